@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tabwright.functions.arrays import array_count_near_zero, array_std, array_steps
-from tabwright.functions.base import number_array
+from tabwright.functions.base import computed_once, number_array
 from tabwright.functions.scalar import rule_classify
 from tabwright.sources.tables import SIGNAL_SAMPLES
 
@@ -25,7 +25,7 @@ def classify_signals(
     Gaps are not bridged. Each row is handled on its own, so this also works on a stream.
     """
     others = [name for name in signals.columns if name not in samples]
-    measured = signals.withColumn("_steps", array_steps(number_array(samples))).select(
+    measured = signals.withColumn("_steps", computed_once(array_steps(number_array(samples)))).select(
         *others, array_std("_steps").alias("diff_std"), array_count_near_zero("_steps", flat_step).alias("diff_0")
     )
     return measured.withColumn("predicted_label", rule_classify(bounds))

@@ -31,6 +31,15 @@ def aliased(expressions: dict[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def computed_once(expression: Column) -> Column:
+    """The expression's value, as a column that Catalyst cannot inline. Select it at the top level.
+
+    A filter on a derived column is otherwise pushed down as a copy of its expression. That repeats costly
+    work, and planning takes exponential time if the expression reads many other derived columns.
+    """
+    return F.explode_outer(F.array(expression))
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

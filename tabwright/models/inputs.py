@@ -38,7 +38,7 @@ class InputEncoder:
     flagged: list[str]
 
     @classmethod
-    def fit(cls, train: DataFrame, roles: ColumnRoles, max_levels: int = 255, min_level_rows: int = 5) -> Self:
+    def fit(cls, train: DataFrame, roles: ColumnRoles, min_level_rows: int, max_levels: int = 255) -> Self:
         """Learn the commonest levels of each category and the mean of each number."""
         levels = {name: [] for name in roles.categorical}
         if levels:
@@ -78,6 +78,6 @@ class InputEncoder:
         parts = F.array(*codes), F.expr(f"array({', '.join(numbers + flags)})")
         return F.concat(*(part.cast("array<double>") for part in parts))
 
-    def vector(self, name: str = "features") -> Column:
-        """The input of a raw row as an MLlib vector, with the category slots marked."""
-        return feature_vector(self.values(), [(slot.name, slot.codes) for slot in self.slots], name)
+    def vector(self) -> Column:
+        """The input of a raw row as the MLlib vector ``features``, with the category slots marked."""
+        return feature_vector(self.values(), [(slot.name, slot.codes) for slot in self.slots])

@@ -6,13 +6,13 @@ from enum import StrEnum
 from functools import cached_property
 from typing import Self
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.concurrency import concurrently
-from tabwright.functions.base import constant_array
+from tabwright.functions.base import computed_once
 from tabwright.functions.scalar import sigmoid_label
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.trees import Node, additive_ensemble, read_trees
@@ -94,7 +94,7 @@ class BoostedModel:
 
     def with_margins(self, df: DataFrame, name: str = "margins") -> DataFrame:
         """Add an array of each ensemble's margin."""
-        scored = df.select("*", self.encoder.vector(_INPUT))
+        scored = self._with_input(df)
         outputs = [f"_margin_{index}" for index in range(len(self.ensembles))]
         for ensemble, output in zip(self.ensembles, outputs):
             scored = ensemble.transform(scored, {ensemble.featuresCol: _INPUT, ensemble.predictionCol: output})
@@ -109,18 +109,6 @@ class BoostedModel:
             prediction = sigmoid_label(margins[0]) if self.task is Task.BINARY else margins[0]
         return self.with_margins(df, name).withColumn(name, prediction)
 
-    def with_round_scores(self, df: DataFrame, name: str = "round_scores") -> DataFrame:
-        """Add an array of the margin after each boosting round."""
-        if self.task is Task.MULTICLASS:
-            raise ValueError("A multiclass model has one margin per class, not one per row.")
-        (ensemble,), (trees,) = self.ensembles, self.trees
-        settings = {ensemble.featuresCol: _INPUT, ensemble.predictionCol: "", ensemble.leafCol: name}
-        reached = ensemble.transform(df.select("*", self.encoder.vector(_INPUT)), settings)
-        leaf_values = constant_array([[leaf.value for leaf in tree.leaves()] for tree in trees], "array<double>")
-        steps = F.zip_with(vector_to_array(F.col(name)), leaf_values, lambda leaf, values: values[leaf.cast("int")])
-        running = F.aggregate(steps, F.array(F.lit(0.0)).cast("array<double>"), lambda sums, step: F.concat(sums, F.array(F.element_at(sums, -1) + step)))
-        return reached.withColumn(name, F.slice(running, 2, len(trees))).drop(_INPUT)
-
     def save(self, path: str) -> None:
         """Write the model to a new folder: the ensembles in MLlib's own format and the rest as JSON."""
         concurrently(self.spark, lambda each: each[1].save(f"{path}/ensemble-{each[0]}"), enumerate(self.ensembles))
@@ -148,3 +136,7 @@ class BoostedModel:
             saved["classes"],
             saved["curve"],
         )
+
+    def _with_input(self, df: DataFrame) -> DataFrame:
+        values = df.select("*", computed_once(self.encoder.values()).alias(_INPUT))
+        return values.withColumn(_INPUT, array_to_vector(F.col(_INPUT)))

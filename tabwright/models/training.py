@@ -14,7 +14,7 @@ from tabwright.concurrency import concurrently
 from tabwright.functions.metrics import RMSE, Metric
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.model import BoostedModel, BoostingParams, Task
-from tabwright.models.trees import additive_ensemble
+from tabwright.models.trees import additive_ensemble, with_round_scores
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.evaluation import TIE_TOLERANCE, metric_by_round
 from tabwright.sources.storage import checkpoint
@@ -26,6 +26,10 @@ MAX_CLASSES = 100
 _FEWEST_VALUES_PER_TASK = 250_000
 _MOST_VALUES_PER_TASK = 16_000_000
 
+# Trees overfit levels with few rows. A level gets its own code from this many rows, or in a small table
+# from the square root of the row count.
+_TRUSTED_LEVEL_ROWS = 100
+
 # How many rounds, beyond its patience, the first attempt at an early-stopped fit allows for the best one.
 _FIRST_ALLOWANCE = 30
 
@@ -35,7 +39,6 @@ class TrainingSet:
     """Labelled rows, encoded once and kept on shared storage for any number of fits."""
 
     task: Task
-    label: str
     classes: list
     encoder: InputEncoder
     rows: DataFrame
@@ -50,12 +53,16 @@ class TrainingSet:
             raise ValueError(f"The label {label!r} must not be a feature.")
         train = train.dropna(subset=[label])
         row_count, classes = _inspect_labels(train, label, task)
-        encoder = InputEncoder.fit(train, roles)
+        encoder = InputEncoder.fit(train, roles, min(math.isqrt(row_count), _TRUSTED_LEVEL_ROWS))
+
         values = row_count * len(encoder.slots)
         busy = min(train.sparkSession.sparkContext.defaultParallelism, values // _FEWEST_VALUES_PER_TASK)
-        tasks = max(busy, math.ceil(values / _MOST_VALUES_PER_TASK))
-        rows = checkpoint(train.select(encoder.vector(), F.col(label).alias("label")).repartition(tasks))
-        return cls(task, label, classes, encoder, rows, None if validation is None else validation.dropna(subset=[label]))
+        rows = checkpoint(_encode(train, encoder, label).repartition(max(busy, math.ceil(values / _MOST_VALUES_PER_TASK))))
+        if validation is not None:
+            validation = checkpoint(_encode(validation, encoder, label))
+            if validation.isEmpty():
+                raise ValueError(f"No validation row has a value for {label!r}.")
+        return cls(task, classes, encoder, rows, validation)
 
     def targets(self, rows: DataFrame) -> list[DataFrame]:
         """The encoded rows as each ensemble sees them: with a numeric label, or one class against the rest."""
@@ -86,35 +93,30 @@ def find_stop(curve: Sequence[float | None], patience: int | None, maximize: boo
 
 def learning_curve(model: BoostedModel, df: DataFrame, label: str, metric: Metric = RMSE) -> list[float | None]:
     """The metric over the labelled rows of ``df`` after each boosting round, from one pass."""
-    labelled = df.dropna(subset=[label])
-    if metric is RMSE and model.task is Task.REGRESSION:
-        rows = labelled.select(model.encoder.vector(), F.col(label).cast("double").alias("label"))
-        return [math.sqrt(loss) for loss in model.ensembles[0].evaluateEachIteration(rows, "squared")]
-    values = dict(metric_by_round(model.with_round_scores(labelled), [], label, "round_scores", metric).collect())
-    return [values.get(number) for number in range(model.rounds)]
+    return _metric_curve(model, _encode(df, model.encoder, label), metric)
 
 
 def boost(data: TrainingSet, params: BoostingParams, metric: Metric | None = None) -> tuple[BoostedModel, Stop]:
     """Boost until the patience or the round limit is reached, and return every tree up to there.
 
     MLlib can neither wait out a patience nor continue a fit. So a fit that ends while the validation score
-    may still improve is repeated with twice the rounds, which stops where round-by-round checking would.
-    The score is ``metric``, or else the training loss.
+    may still improve is repeated with room for a best round twice as late. The result is the one that
+    checking after every round would give. The score is ``metric``, or else the training loss.
     """
-    if data.validation is None or data.validation.isEmpty():
-        raise ValueError("Choosing the number of rounds needs labelled validation rows.")
+    if data.validation is None:
+        raise ValueError("Choosing the number of rounds needs validation rows.")
     rounds = min(params.rounds, params.patience + _FIRST_ALLOWANCE) if params.patience else params.rounds
     while True:
         model, fitted = _fit_rounds(data, params, rounds)
         if metric is None and data.task is not Task.REGRESSION:
             curve = _logistic_losses(data, fitted)
         else:
-            curve = learning_curve(model, data.validation, data.label, metric or RMSE)
+            curve = _metric_curve(model, data.validation, metric or RMSE)
         stop = find_stop(curve, params.patience, metric is not None and metric.maximize)
         if stop.final or rounds == params.rounds:
             kept = stop.stop_round + 1
             return replace(model.truncated(kept), curve=curve[:kept]), stop
-        rounds = min(params.rounds, 2 * rounds)
+        rounds = min(params.rounds, params.patience + 2 * (stop.best_round + 1))
 
 
 def fit(data: TrainingSet, params: BoostingParams, metric: Metric | None = None) -> BoostedModel:
@@ -151,6 +153,10 @@ def fit_multiclass(
     return fit(TrainingSet.build(train, roles, label, Task.MULTICLASS, validation), params)
 
 
+def _encode(df: DataFrame, encoder: InputEncoder, label: str) -> DataFrame:
+    return df.dropna(subset=[label]).select(encoder.vector(), F.col(label).alias("label"))
+
+
 def _inspect_labels(train: DataFrame, label: str, task: Task) -> tuple[int, list]:
     """The number of rows and, for a multiclass task, the sorted classes."""
     if task is Task.REGRESSION:
@@ -191,9 +197,19 @@ def _fit_rounds(data: TrainingSet, params: BoostingParams, rounds: int) -> tuple
     return BoostedModel(spark, data.task, data.encoder, ensembles, params, data.classes), fitted
 
 
+def _metric_curve(model: BoostedModel, rows: DataFrame, metric: Metric) -> list[float | None]:
+    if model.task is Task.MULTICLASS:
+        raise ValueError("A metric needs exactly one margin per label, and a multiclass model has one per class.")
+    (ensemble,) = model.ensembles
+    if metric is RMSE:
+        return [math.sqrt(loss) for loss in ensemble.evaluateEachIteration(rows, "squared")]
+    scores = with_round_scores(rows, ensemble, model.trees[0])
+    values = dict(metric_by_round(scores, [], "label", "round_scores", metric).collect())
+    return [values.get(number) for number in range(model.rounds)]
+
+
 def _logistic_losses(data: TrainingSet, fitted: list) -> list[float]:
     """The validation loss after each round, summed over the ensembles."""
-    rows = data.validation.select(data.encoder.vector(), F.col(data.label).alias("label"))
-    pairs = zip(fitted, data.targets(rows))
-    curves = concurrently(rows.sparkSession, lambda pair: list(pair[0].evaluateEachIteration(pair[1])), pairs)
+    pairs = zip(fitted, data.targets(data.validation))
+    curves = concurrently(data.rows.sparkSession, lambda pair: list(pair[0].evaluateEachIteration(pair[1])), pairs)
     return [sum(losses) for losses in zip(*curves)]

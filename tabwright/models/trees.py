@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.kernels.tree_shapley import Split, TreePaths
 from tabwright.sources.storage import scratch_folder
@@ -77,6 +80,22 @@ def read_trees(spark: SparkSession, ensemble: GBTRegressionModel) -> list[Node]:
     return [build(tables[tree], 0, weight) for tree, weight in enumerate(ensemble.treeWeights)]
 
 
+def with_round_scores(rows: DataFrame, ensemble: GBTRegressionModel, trees: Sequence[Node]) -> DataFrame:
+    """Add ``round_scores``, the ensemble's output after each of its trees, to rows with a ``features`` vector."""
+    leaves = [tree.leaves() for tree in trees]
+    values = np.array([leaf.value for tree_leaves in leaves for leaf in tree_leaves])
+    first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
+
+    @F.arrow_udf("array<double>")
+    def running_sums(reached: pa.Array) -> pa.Array:
+        numbers = reached.flatten().to_numpy().astype(int).reshape(len(reached), len(first_leaf))
+        scores = values[numbers + first_leaf].cumsum(axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(reached) + 1) * len(first_leaf), scores.ravel())
+
+    routed = ensemble.transform(rows, {ensemble.predictionCol: "", ensemble.leafCol: "round_scores"})
+    return routed.withColumn("round_scores", running_sums(vector_to_array(F.col("round_scores"))))
+
+
 def tree_paths(root: Node, feature_of_slot: Sequence[int]) -> TreePaths:
     """A tree in the form that the Shapley kernel takes. Slots of one feature count as one player."""
     splits: list[Split] = []

@@ -76,9 +76,8 @@ def project(
     rename: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Keep, drop and rename columns in one step. Dropping an absent column is not an error."""
-    rename = rename or {}
     names = [name for name in (df.columns if keep is None else keep) if name not in drop]
-    return df.selectExpr(*(f"{quoted(name)} AS {quoted(rename.get(name, name))}" for name in names))
+    return df.selectExpr(*map(quoted, names)).withColumnsRenamed(dict(rename or {}))
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -23,8 +23,8 @@ def nominal(levels: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": levels}}
 
 
-def feature_vector(values: Column, slots: Sequence[tuple[str, int | None]], name: str = "features") -> Column:
-    """An array of doubles as an MLlib vector. A slot is a name and, for a category, its number of codes."""
+def feature_vector(values: Column, slots: Sequence[tuple[str, int | None]]) -> Column:
+    """An array of doubles as the MLlib vector ``features``. A slot is a name and a category's number of codes."""
     attributes = {"nominal": [], "numeric": []}
     for index, (slot, levels) in enumerate(slots):
         if levels is None:
@@ -32,7 +32,7 @@ def feature_vector(values: Column, slots: Sequence[tuple[str, int | None]], name
         else:
             attributes["nominal"].append({"idx": index, "name": slot, "num_vals": levels})
     described = {kind: entries for kind, entries in attributes.items() if entries}
-    return array_to_vector(values).alias(name, metadata={"ml_attr": {"attrs": described, "num_attrs": len(slots)}})
+    return array_to_vector(values).alias("features", metadata={"ml_attr": {"attrs": described, "num_attrs": len(slots)}})
 
 
 class ColumnLevels(NamedTuple):

@@ -56,7 +56,7 @@ def melt(df: DataFrame, ids: Sequence[str], columns: Sequence[str], periods: Seq
     positions earlier, taken from the same input row without a shuffle.
     """
     exploded = df.select(*ids, number_array(columns).alias("_series")).select(
-        "*", F.posexplode("_series").alias("_index", "value")
+        "*", F.posexplode_outer("_series").alias("_index", "value")
     )
     index = F.col("_index")
     differences = [(F.col("value") - F.get("_series", index - period)).alias(f"diff_{period}") for period in periods]

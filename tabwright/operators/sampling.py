@@ -26,7 +26,7 @@ def sample_n(df: DataFrame, n: int, id_column: str, seed: int = DEFAULT_SEED) ->
     timed = copies.withColumn("_time", F.sum(gap).over(Window.partitionBy(id_column).orderBy("_copy")))
     winners = checkpoint(timed.orderBy("_time", id_column).limit(n).select(id_column))
 
-    rows = keep_listed(df, winners, id_column).dropDuplicates([id_column])
+    rows = keep_first(keep_listed(df, winners, id_column), [id_column], [id_column])
     return rows.join(winners, id_column).select(*df.columns)
 
 

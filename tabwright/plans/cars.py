@@ -17,13 +17,8 @@ from tabwright.functions.aggregates import min_max_ratio, sample_std
 from tabwright.functions.sketches import approx_distinct, approx_quantiles
 from tabwright.operators.groups import group_mode, group_named, group_nth_largest, group_stats
 from tabwright.operators.joins import join_all
-from tabwright.operators.rows import top_k, union_tagged
-from tabwright.sources.tables import read_table
-
-
-def read_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test cars in one table, told apart by ``source``."""
-    return union_tagged({source: read_table(spark, data_dir, f"car_{source}") for source in ("train", "test")})
+from tabwright.operators.rows import top_k
+from tabwright.sources.tables import read_cars, read_table
 
 
 def car_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,9 @@ from tabwright.models.training import fit_binary, fit_multiclass
 from tabwright.operators.joins import enrich_once
 from tabwright.operators.rows import filter_in
 from tabwright.operators.splits import holdout_parts, holdout_split
-from tabwright.plans.cars import read_cars
 from tabwright.plans.preparation import car_roles, regression_roles
 from tabwright.sources.outputs import Outputs
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_cars, read_table
 
 BREAKDOWN_PARAMS = BoostingParams(rounds=25, max_depth=3, learning_rate=0.1, min_leaf_rows=5)
 EARLY_BREAKDOWN_PARAMS = BoostingParams(rounds=1000, max_depth=2, learning_rate=0.3, patience=100)

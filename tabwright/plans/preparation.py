@@ -7,9 +7,8 @@ from tabwright.operators.columns import ColumnRoles, column_roles, project, text
 from tabwright.operators.encoding import assemble_features, label_encode, replace_unseen
 from tabwright.operators.rows import filter_rows, union_tagged
 from tabwright.operators.splits import holdout_split, nested_folds
-from tabwright.plans.cars import read_cars
 from tabwright.sources.outputs import Outputs
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_cars, read_table
 
 # ``user_uniq`` is a count, but takes few values and is treated as a category.
 REGRESSION_CATEGORIES = ("model", "car_type", "fuel_type", "user_uniq")

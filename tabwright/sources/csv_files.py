@@ -43,11 +43,12 @@ def read_csv(
     one more pass. A record or header that does not fit the schema is an error. Pass ``multi_line=False``
     when no field holds a line break, so that large files are split across tasks.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
-    if schema is None:
-        inferred = reader.csv(path, inferSchema=True).schema
-        schema = T.StructType([T.StructField(field.name, _plain_type(field.dataType)) for field in inferred])
-    return nan_to_null(reader.csv(path, schema=schema))
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, mode="FAILFAST")
+    if schema is not None:
+        return nan_to_null(reader.csv(path, schema=schema, enforceSchema=False))
+    inferred = reader.csv(path, inferSchema=True).schema
+    plain = T.StructType([T.StructField(field.name, _plain_type(field.dataType)) for field in inferred])
+    return nan_to_null(reader.csv(path, schema=plain))
 
 
 def read_first_available(

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB and pandas."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import SCHEMAS
 
 
@@ -56,3 +59,25 @@ def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def physical_plan(df: DataFrame) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def read_report(outputs: Outputs, name: str) -> pd.DataFrame:
+    """A CSV output as another tool would read it."""
+    return pd.concat(map(pd.read_csv, sorted(Path(outputs.latest(name)).glob("*.csv"))), ignore_index=True)
+
+
+def assert_near_quantile(estimate: float, values: pd.Series, fraction: float, rank_error: float) -> None:
+    ordered = values.dropna().sort_values().to_numpy()
+    if not len(ordered):
+        assert math.isnan(estimate)
+        return
+    lowest = max(math.floor((fraction - rank_error) * len(ordered)), 1)
+    highest = min(math.ceil((fraction + rank_error) * len(ordered)) + 1, len(ordered))
+    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
