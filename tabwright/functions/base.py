@@ -1,7 +1,7 @@
 """Helpers for writing expressions, including ones over hundreds of columns."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -26,7 +26,7 @@ def all_present(columns: Iterable[str]) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
-def aliased(expressions: dict[str, Column]) -> list[Column]:
+def aliased(expressions: Mapping[str, Column]) -> list[Column]:
     """Each expression under the name it is keyed by."""
     return [expression.alias(name) for name, expression in expressions.items()]
 

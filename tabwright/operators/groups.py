@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.aggregates import sample_std, total
 from tabwright.functions.base import aliased, all_present
 from tabwright.operators.joins import join_lookup
-from tabwright.operators.quantiles import Quantile, quantile_aggregates
+from tabwright.operators.quantiles import Quantile, aggregate_with_quantiles
 from tabwright.operators.windows import keep_first
 from tabwright.sources.storage import checkpoint
 
@@ -28,10 +28,10 @@ def group_named(df: DataFrame, keys: Sequence[str], /, **named: Column | Quantil
     """One row per key with the named aggregates and exact quantiles, all from one shuffle."""
     rows = df.where(all_present(keys))
     quantiles = {name: statistic for name, statistic in named.items() if isinstance(statistic, Quantile)}
-    if quantiles:
-        rows, aggregates = quantile_aggregates(rows, keys, quantiles)
-        named = named | aggregates
-    return rows.groupBy(*keys).agg(*aliased(named))
+    if not quantiles:
+        return rows.groupBy(*keys).agg(*aliased(named))
+    aggregates = {name: statistic for name, statistic in named.items() if name not in quantiles}
+    return aggregate_with_quantiles(rows, keys, aggregates, quantiles).select(*keys, *named)
 
 
 def named_statistics(columns: Sequence[str], statistics: Sequence[str]) -> dict[str, Column | Quantile]:

@@ -1,28 +1,25 @@
 """Exact interpolated quantiles for groups of any size.
 
-Spark's ``percentile`` keeps a group's distinct values in memory, which only suits moderate groups. But
-a quantile depends on two neighbouring order statistics alone, so clamping all values to a bracket
-around those two leaves it unchanged. Oversized groups get such a bracket from a few passes of a
-fixed-size sketch, and then go through the same aggregate as the rest with few distinct values left.
+Groups are counted first. One within the session's row limit is simply sorted in memory. An oversized
+group is never gathered, but searched: its values are counted in narrow cells, running totals show which
+cells hold the wanted ranks, and only those are cut again, until each holds a single value. That usually
+takes two passes, and only cell counts are shuffled.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.base import aliased, constant_array, number_array
 from tabwright.operators.joins import hot_keys, join_lookup
 from tabwright.session import group_rows
 from tabwright.sources.storage import checkpoint
 
-# A pass cuts the bracket into equally full slices and keeps about six of them around the wanted rank.
-# The sketch misplaces a cut by at most a quarter of a slice.
-_SLICES = 1000
-_SKETCH_ACCURACY = 4 * _SLICES
-_SPARE_SLICES = 2
-_SHRINK_PER_PASS = 100
+# The first cut is logarithmic, so it needs no knowledge of the range and copes with heavy tails.
+_CELLS_PER_LOG_UNIT = 256
+_CELLS_PER_RECUT = 65_536
 
 
 @dataclass(frozen=True)
@@ -37,64 +34,100 @@ class Quantile:
     skip_nulls: bool = True
 
 
-def quantile_aggregates(
-    df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows to group by ``keys``, and for each quantile an aggregate over them with bounded state."""
-    largest = hot_keys(df, keys).agg(F.max("row_count")).first()[0]
-    if largest is None:
-        values = {name: _shared_percentile(quantile, quantiles) for name, quantile in quantiles.items()}
-    else:
-        df = join_lookup(df, _brackets(df, keys, quantiles, largest), keys, "left")
-        values = {name: _clamped_percentile(name, quantile) for name, quantile in quantiles.items()}
-    for name, quantile in quantiles.items():
-        if not quantile.skip_nulls:
-            values[name] = F.when(F.count(quantile.column) == F.count("*"), values[name])
-    return df, values
-
-
-def _shared_percentile(quantile: Quantile, quantiles: Mapping[str, Quantile]) -> Column:
-    """Quantiles of one column index the same aggregate, which Spark then computes once."""
-    fractions = sorted({float(other.fraction) for other in quantiles.values() if other.column == quantile.column})
-    return F.percentile(quantile.column, fractions)[fractions.index(quantile.fraction)]
-
-
-def _clamped_percentile(name: str, quantile: Quantile) -> Column:
-    value = F.col(quantile.column).cast("double")
-    low, high = map(F.col, _bound_names(name))
-    return F.percentile(F.when(value < low, low).when(value > high, high).otherwise(value), float(quantile.fraction))
-
-
-def _bound_names(name: str) -> tuple[str, str]:
-    return f"_low_{name}", f"_high_{name}"
-
-
-def _brackets(df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], largest: int) -> DataFrame:
-    """One row per oversized group, with bounds around each quantile that enclose few values."""
-    unbounded = [
-        F.lit(bound).alias(bound_name)
-        for name in quantiles
-        for bound, bound_name in zip((-math.inf, math.inf), _bound_names(name))
-    ]
-    brackets = checkpoint(hot_keys(df, keys).select(*keys, *unbounded))
-    narrowed = [bound for name, quantile in quantiles.items() for bound in _narrowed_bounds(name, quantile)]
-    for _ in range(math.ceil(math.log(largest / group_rows(df.sparkSession), _SHRINK_PER_PASS))):
-        brackets = checkpoint(join_lookup(df, brackets, keys, "inner").groupBy(*keys).agg(*narrowed))
-    return brackets
-
-
-def _narrowed_bounds(name: str, quantile: Quantile) -> tuple[Column, Column]:
-    """Aggregates that move a bracket's bounds in to the slices next to the wanted rank."""
-    value = F.col(quantile.column).cast("double")
-    low, high = _bound_names(name)
-    enclosed = F.when((value > F.col(low)) & (value < F.col(high)), value)
-    fractions = F.expr(f"array({', '.join(f'{cut / _SLICES}D' for cut in range(_SLICES + 1))})")
-    cuts = F.percentile_approx(enclosed, fractions, _SKETCH_ACCURACY)
-
-    rank = quantile.fraction * (F.count(value) - 1) - F.count_if(value <= F.col(low))
-    slices_per_value = F.try_divide(F.lit(_SLICES), F.count(enclosed))
-    below = F.floor(F.floor(rank) * slices_per_value) - _SPARE_SLICES
-    above = F.ceil((F.ceil(rank) + 2) * slices_per_value) + _SPARE_SLICES
-    new_low = F.when(below >= 0, cuts[F.least(below, F.lit(_SLICES))])
-    new_high = F.when(above <= _SLICES, cuts[F.greatest(above, F.lit(0))])
-    return F.coalesce(new_low, F.min(low)).alias(low), F.coalesce(new_high, F.min(high)).alias(high)
+def aggregate_with_quantiles(
+    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """Group by the non-null ``keys``, and compute the named quantiles beside ordinary aggregates."""
+    is_large = F.col("count") > group_rows(df.sparkSession)
+    oversized, moderate = df.groupBy(*keys).count().agg(F.count_if(is_large), F.count_if(~is_large)).first()
+
+    searched, is_gathered = df, F.lit(True)
+    if oversized and moderate:
+        marks = checkpoint(hot_keys(df, keys).select(*keys, F.lit(True).alias("_oversized")))
+        df = join_lookup(df, marks, keys, "left")
+        searched, is_gathered = df.where("_oversized"), F.isnull("_oversized")
+
+    # Catalyst prunes the helpers that no result reads.
+    helpers = {}
+    for column in _fractions(quantiles.values()):
+        helpers[f"_sorted_{column}"] = F.sort_array(F.collect_list(F.when(is_gathered, F.col(column).cast("double"))))
+        helpers[f"_complete_{column}"] = F.count(column) == F.count("*")
+    grouped = df.groupBy(*keys).agg(*aliased({**aggregates, **helpers}))
+    if oversized:
+        grouped = grouped.join(_search(searched, keys, quantiles.values()), list(keys), "left")
+
+    def result(index: int, quantile: Quantile) -> Column:
+        value = _from_sorted(F.col(f"_sorted_{quantile.column}"), quantile.fraction)
+        if oversized:
+            value = F.coalesce(F.col("_found")[index], value) if moderate else F.col("_found")[index]
+        return value if quantile.skip_nulls else F.when(F.col(f"_complete_{quantile.column}"), value)
+
+    results = {name: result(index, quantile) for index, (name, quantile) in enumerate(quantiles.items())}
+    return grouped.select(*keys, *aggregates, *aliased(results))
+
+
+def _fractions(quantiles: Collection[Quantile]) -> dict[str, list[float]]:
+    """The fractions wanted of each column."""
+    wanted = {}
+    for quantile in quantiles:
+        wanted.setdefault(quantile.column, []).append(float(quantile.fraction))
+    return wanted
+
+
+def _from_sorted(values: Column, fraction: float) -> Column:
+    position = float(fraction) * (F.size(values) - 1)
+    return _interpolate(F.get(values, F.floor(position)), F.get(values, F.ceil(position)), position)
+
+
+def _interpolate(below: Column, above: Column, position: Column) -> Column:
+    return F.when(below == above, below).otherwise(below + (above - below) * (position % 1))
+
+
+def _search(df: DataFrame, keys: Sequence[str], quantiles: Collection[Quantile]) -> DataFrame:
+    """One row per group with its quantiles as the array ``_found``."""
+    wanted = _fractions(quantiles)
+    values = df.select(*keys, F.posexplode(number_array(wanted)).alias("_column", "_value"))
+    fractions = constant_array(list(wanted.values()), "array<double>")[F.col("_column")]
+    cells = _cells_at_ranks(values.where(F.isnotnull("_value")), [*keys, "_column"], fractions)
+
+    def found(quantile: Quantile) -> Column:
+        is_its_column = F.col("_column") == list(wanted).index(quantile.column)
+        position = F.when(is_its_column, float(quantile.fraction) * (F.col("_total") - 1))
+        below, above = (F.min(F.when(_holds(rank), F.col("_low"))) for rank in (F.floor(position), F.ceil(position)))
+        return _interpolate(below, above, F.min(position))
+
+    return cells.groupBy(*keys).agg(F.array(*map(found, quantiles)).alias("_found"))
+
+
+def _cells_at_ranks(values: DataFrame, series: Sequence[str], fractions: Column) -> DataFrame:
+    """The single-valued cells that hold the ranks on either side of each fraction of a series.
+
+    A cell has ``_rows`` values from ``_low`` to ``_high``, with ``_before`` smaller ones out of ``_total``.
+    """
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    positions = F.transform(fractions, lambda fraction: fraction * (F.col("_total") - 1))
+    is_wanted = F.exists(positions, lambda position: _holds(F.floor(position)) | _holds(F.ceil(position)))
+    is_small = F.col("_rows") <= group_rows(values.sparkSession)
+    finer_cell = F.when(is_small, value).otherwise(F.floor((value - low) / (high - low) * _CELLS_PER_RECUT))
+
+    cells = _count_cells(values, series, F.signum(value), F.floor(F.log(F.abs(value)) * _CELLS_PER_LOG_UNIT))
+    cells = cells.withColumn("_total", F.sum("_rows").over(Window.partitionBy(*series)))
+    cells = checkpoint(cells.withColumnRenamed("_earlier", "_before").where(is_wanted))
+    while not cells.where(low < high).isEmpty():
+        inside = join_lookup(values, cells.where(low < high), series, "inner").where(value.between(low, high))
+        finer = _count_cells(inside, [*series, "_total", "_before"], finer_cell)
+        finer = finer.withColumn("_before", F.col("_before") + F.col("_earlier")).drop("_earlier")
+        cells = checkpoint(cells.where(low == high).unionByName(finer.where(is_wanted)))
+    return cells
+
+
+def _count_cells(values: DataFrame, parent: Sequence[str], *cell: Column) -> DataFrame:
+    """Each cell's size and range, and the number of values in ``_earlier`` cells of the same parent."""
+    measures = {"_rows": F.count("*"), "_low": F.min("_value"), "_high": F.max("_value")}
+    earlier = F.sum("_rows").over(Window.partitionBy(*parent).orderBy("_low")) - F.col("_rows")
+    return values.groupBy(*parent, *cell).agg(*aliased(measures)).select(*parent, *measures, earlier.alias("_earlier"))
+
+
+def _holds(rank: Column) -> Column:
+    """Whether a cell holds the value of this 0-based rank in its series."""
+    return (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_rows"))

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabwright.functions.base import all_of, all_present, computed_once
+from tabwright.operators.rows import filter_rows
+
 # How a value of each type may be written.
 _VALUE_PATTERNS = {
     T.LongType(): r"[+-]?[0-9]++",
     T.DoubleType(): r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
     T.DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
-_MISSING_FIELDS = ["", "NaN", '""', '"NaN"']
 _QUOTED_FIELD_WITH_COMMA = r'(?<![^,])"[^",]*+,[^"]*+"(?![^,])'
 
 
@@ -38,25 +40,41 @@ def parse_records(lines: DataFrame, text: str, schema: T.StructType, required: S
     if unsupported:
         raise ValueError(f"Only bigint, double and date columns can be parsed strictly, not {unsupported}.")
 
-    # No valid value holds a comma, so a quoted field with one is replaced by junk before splitting.
-    fields = F.split(F.regexp_replace(text, _QUOTED_FIELD_WITH_COMMA, "?"), ",")
-    raw = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
-    record = F.struct(*(_typed(raw[field.name], field.dataType).alias(field.name) for field in schema))
+    well_formed = F.col(text).rlike(_whole(",".join(map(_field_pattern, schema))))
+    values = F.when(well_formed, F.split(F.regexp_replace(text, '"|NaN', ""), ","))
+    record = F.struct(*(_typed(F.get("_values", at), field.dataType).alias(field.name) for at, field in enumerate(schema)))
+    parsed = lines.withColumn("_values", computed_once(values)).withColumn("_record", computed_once(record))
+    parsed = parsed.select(*lines.columns, "_values", "_record.*")
 
-    problem = F.when(F.size("_fields") != len(schema), "wrong number of fields")
-    for name in schema.names:
-        problem = problem.when(F.isnull(name) & ~raw[name].isin(_MISSING_FIELDS), f"unreadable {name}")
-    for name in required:
-        problem = problem.when(F.isnull(name), f"missing {name}")
+    # A value can be well written and still not fit its type, like February 30.
+    fits = {name: F.isnotnull(name) | (F.get("_values", at) == "") for at, name in enumerate(schema.names)}
+    is_good = all_of(fits.values()) & all_present(required)
+    bad = filter_rows(parsed, is_good, negate=True).withColumn("problem", _problem(text, schema, fits, required))
+    return ParsedLines(filter_rows(parsed, is_good).drop(text, "_values"), bad.select(*lines.columns, "problem"))
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
 
-    # Unpacking through a generator keeps the filters below from repeating the parse for every column.
-    parsed = lines.withColumn("_fields", fields).select("*", F.inline(F.array(record))).withColumn("problem", problem)
-    return ParsedLines(
-        good=parsed.where(F.isnull("problem")).drop(text, "_fields", "problem"),
-        bad=parsed.where(F.isnotnull("problem")).select(*lines.columns, "problem"),
-    )
 
+def _field_pattern(field: T.StructField) -> str:
+    value = f"(?:{_VALUE_PATTERNS[field.dataType]}|NaN)?+"
+    return f'(?>"{value}"|{value})'
 
-def _typed(field: Column, data_type: T.DataType) -> Column:
-    value = F.regexp_extract(field, rf'\A("?)({_VALUE_PATTERNS[data_type]})\1\z', 2).try_cast(data_type)
+
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    value = F.when(text != "", text.try_cast(data_type))
     return F.when(F.abs(value) < float("inf"), value) if data_type == T.DoubleType() else value
+
+
+def _problem(text: str, schema: T.StructType, fits: dict[str, Column], required: Sequence[str]) -> Column:
+    """The first thing wrong with a rejected line. Only such lines are examined field by field."""
+    # No valid value holds a comma, so a quoted field with one is replaced by junk before splitting.
+    fields = F.split(F.regexp_replace(text, _QUOTED_FIELD_WITH_COMMA, "?"), ",")
+    problem = F.when(F.size(fields) != len(schema), "wrong number of fields")
+    for at, field in enumerate(schema):
+        readable = fields[at].rlike(_whole(_field_pattern(field))) & fits[field.name]
+        problem = problem.when(~readable, f"unreadable {field.name}")
+    for name in required:
+        problem = problem.when(F.isnull(name), f"missing {name}")
+    return problem

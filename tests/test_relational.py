@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabwright.operators import columns, groups, joins, reshape, rows, windows
-from tabwright.operators.quantiles import Quantile, quantile_aggregates
+from tabwright.operators.quantiles import Quantile
 from tabwright.session import GROUP_ROWS
 from tests.support import physical_plan, to_pandas, tuples
 
@@ -128,11 +128,12 @@ def test_quantiles_of_oversized_groups_are_exact(table, cluster_limits):
         assert found[key] == pytest.approx(np.quantile(values, fractions), rel=1e-12), key
 
 
-def test_an_oversized_group_reaches_its_aggregate_with_few_distinct_values(spark, configure):
+def test_an_oversized_group_is_never_gathered_in_memory(spark, configure):
     configure({GROUP_ROWS: "500"})
-    df = spark.range(200_000).select(F.lit(1).alias("key"), F.sqrt("id").alias("x"))
-    bracketed, _ = quantile_aggregates(df, ["key"], {"median": Quantile("x", 0.5)})
-    assert 2 <= bracketed.where("x BETWEEN _low_median AND _high_median").count() <= 500
+    df = spark.range(180_001).select(F.lit(1).alias("key"), F.sqrt("id").alias("x"))
+    result = groups.group_named(df, ["key"], median=Quantile("x", 0.5))
+    assert "collect_list" not in physical_plan(result)
+    assert result.first() == (1, 300)
 
 
 def test_ordinals_run_through_a_group_that_spans_many_partitions(skewed, cluster_limits):
