@@ -16,7 +16,8 @@ from tabwright.sources.outputs import Outputs
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in ``tabwright.plans`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{each.name}") for each in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(each.name) for each in found]
     return {
         name: function
         for module in modules

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tabwright.functions.scalar import product_residual, signed_log
+from tabwright.functions.scalar import parse_timestamp, product_residual, signed_log
+from tabwright.operators.columns import text_columns
 
 RIDE_MEASURES = (
     "rating",
@@ -18,6 +19,11 @@ RIDE_MEASURES = (
 
 
 def ride_row_features(rides: DataFrame) -> DataFrame:
-    """Add ``distance_delta``, expected minus recorded distance, and its signed logarithm ``log_distance_delta``."""
+    """Add ``distance_delta``, expected minus recorded distance, and its signed logarithm ``log_distance_delta``.
+
+    A hand-typed ``fix_date``, if the table has one, becomes a timestamp.
+    """
+    if "fix_date" in text_columns(rides):
+        rides = rides.withColumn("fix_date", parse_timestamp("fix_date"))
     delta = product_residual("speed_avg", "ride_duration", "distance")
     return rides.withColumns({"distance_delta": delta, "log_distance_delta": signed_log(delta)})

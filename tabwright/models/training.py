@@ -57,7 +57,8 @@ class TrainingSet:
 
         values = row_count * len(encoder.slots)
         busy = min(train.sparkSession.sparkContext.defaultParallelism, values // _FEWEST_VALUES_PER_TASK)
-        rows = checkpoint(_encode(train, encoder, label).repartition(max(busy, math.ceil(values / _MOST_VALUES_PER_TASK))))
+        tasks = max(busy, math.ceil(values / _MOST_VALUES_PER_TASK))
+        rows = checkpoint(_encode(train, encoder, label).repartition(tasks))
         if validation is not None:
             validation = checkpoint(_encode(validation, encoder, label))
             if validation.isEmpty():

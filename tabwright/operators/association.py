@@ -83,4 +83,5 @@ def association_significance(
         F.coalesce("g_statistic", F.lit(0.0)).alias("g_statistic"),
         F.when(dof > 0, z_score).otherwise(0.0).alias("z_score"),
     )
-    return scored.withColumn("rank", F.row_number().over(ordered_window(["target"], ["z_score", "feature"])).cast("long"))
+    weakest_first = ordered_window(["target"], ["z_score", "feature"])
+    return scored.withColumn("rank", F.row_number().over(weakest_first).cast("long"))

@@ -63,13 +63,15 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0
 def correlation_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each column's ``pair_count`` and ``correlation`` with the target."""
     cells = number_cells(df.where(F.isnotnull(target)), columns, [F.col(target).cast("double").alias("target")])
-    statistics = group_named(cells, ["column_name"], pair_count=F.count("value"), correlation=pearson("value", "target"))
-    return for_every_column(statistics, columns, ["pair_count"])
+    measures = {"pair_count": F.count("value"), "correlation": pearson("value", "target")}
+    return for_every_column(group_named(cells, ["column_name"], **measures), columns, ["pair_count"])
 
 
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str, digits: int = 3) -> DataFrame:
     """Rounded correlations with the target on rows complete in every column of ``df``, ranked from the lowest."""
     rounded = correlation_with(drop_null_rows(df), columns, target).select(
-        "column_name", F.col("pair_count").alias("row_count"), round_half_even("correlation", digits).alias("correlation")
+        "column_name",
+        F.col("pair_count").alias("row_count"),
+        round_half_even("correlation", digits).alias("correlation"),
     )
-    return top_k(rounded, [(F.col("correlation") + 0.0).asc_nulls_last(), "column_name"], len(columns))
+    return top_k(rounded, ["correlation", "column_name"], len(columns))

@@ -1,12 +1,12 @@
 """The numbers behind histograms, box plots, density curves and pair plots."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.base import all_present, constant_array
+from tabwright.functions.base import all_present, constant_array, number_array, text_array
 from tabwright.functions.scalar import bin_index
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.groups import group_named
@@ -135,32 +135,33 @@ def density(df: DataFrame, columns: Sequence[str], points: int = 1000) -> DataFr
     )
 
 
-def _binned_columns(df: DataFrame, columns: Sequence[str], bins: int) -> Mapping[str, Column]:
-    """Each column's equal-width bin over its whole range. One row per column is collected."""
-    ranges = _values(df, columns).groupBy("column_name").agg(F.min("value"), F.max("value")).collect()
-    bounds = {name: (0.0, 0.0) for name in columns} | {name: (low, high) for name, low, high in ranges}
-    return {name: bin_index(name, F.lit(low), F.lit(high), bins) for name, (low, high) in bounds.items()}
+def _bin_array(df: DataFrame, columns: Sequence[str], bins: int) -> Column:
+    """A row's equal-width bin in each column, over the column's whole range. One row per column is collected."""
+    ranges = group_named(_values(df, columns), ["column_name"], lo=F.min("value"), hi=F.max("value")).collect()
+    range_of = {name: [low, high] for name, low, high in ranges}
+    bounds = constant_array([range_of.get(name) for name in columns], "array<double>")
+    return F.zip_with(number_array(columns), bounds, lambda value, ends: bin_index(value, ends[0], ends[1], bins))
 
 
-def pair_counts(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10, by: Sequence[str] = ()
-) -> DataFrame:
+def pair_counts(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The joint distribution of each pair of columns: ``row_count`` by ``level_a``, ``level_b`` and ``by``.
 
     A level is text: a number's equal-width bin, or any other value itself. Rows missing a side or a class
     are left out of that pair, and so are empty cells. Cells are counted before the shuffle.
     """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    binned = _binned_columns(df, numeric_columns(df.select(*columns)), bins)
-    levels = F.array(*(binned.get(name, F.col(name)).cast("string") for name in columns))
+    paired = list(dict.fromkeys(name for pair in pairs for name in pair))
+    numbers = [name for name in numeric_columns(df) if name in paired]
+    others = [name for name in paired if name not in numbers]
+    levels = F.concat(_bin_array(df, numbers, bins).cast("array<string>"), text_array(others))
+    place = {name: index for index, name in enumerate(numbers + others)}
     layout = constant_array(
-        [{"column_a": a, "column_b": b, "a": columns.index(a), "b": columns.index(b)} for a, b in pairs],
+        [{"column_a": a, "column_b": b, "a": place[a], "b": place[b]} for a, b in pairs],
         "struct<column_a: string, column_b: string, a: int, b: int>",
     )
     cells = (
         df.select(*by, levels.alias("_levels"))
         .select("*", F.posexplode(layout).alias("_pair", "_sides"))
-        .select(*by, "_pair", F.get("_levels", "_sides.a").alias("level_a"), F.get("_levels", "_sides.b").alias("level_b"))
+        .select(*by, "_pair", *(F.get("_levels", f"_sides.{side}").alias(f"level_{side}") for side in "ab"))
     )
     counts = group_named(cells, ["_pair", "level_a", "level_b", *by], row_count=F.count("*"))
     names = [layout[F.col("_pair")][side].alias(side) for side in ("column_a", "column_b")]

@@ -32,7 +32,8 @@ def feature_vector(values: Column, slots: Sequence[tuple[str, int | None]]) -> C
         else:
             attributes["nominal"].append({"idx": index, "name": slot, "num_vals": levels})
     described = {kind: entries for kind, entries in attributes.items() if entries}
-    return array_to_vector(values).alias("features", metadata={"ml_attr": {"attrs": described, "num_attrs": len(slots)}})
+    metadata = {"ml_attr": {"attrs": described, "num_attrs": len(slots)}}
+    return array_to_vector(values).alias("features", metadata=metadata)
 
 
 class ColumnLevels(NamedTuple):

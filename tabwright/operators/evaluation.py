@@ -52,8 +52,9 @@ def blend(predictions: Sequence[DataFrame], id_column: str, prediction: str) ->
 
 def metric_by_round(df: DataFrame, keys: Sequence[str], label: str, round_scores: str, metric: Metric) -> DataFrame:
     """The metric's ``value`` after each 0-based boosting ``round``, from an array of each row's scores by round."""
-    scores = df.select(*keys, label, F.posexplode(round_scores).alias("round", "_score")).dropna(subset=[label, "_score"])
-    curve = group_named(scores, [*keys, "round"], value=metric.aggregate(label, "_score"))
+    scores = df.select(*keys, label, F.posexplode(round_scores).alias("round", "_score"))
+    known = scores.dropna(subset=[label, "_score"])
+    curve = group_named(known, [*keys, "round"], value=metric.aggregate(label, "_score"))
     return curve.withColumn("round", F.col("round").cast("long"))
 
 

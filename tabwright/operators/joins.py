@@ -17,6 +17,7 @@ from tabwright.sources.storage import checkpoint
 # 1/50,000 of the rows, and is joined like any other.
 _MAX_SALTED_KEYS = 50_000
 _MAX_SALTS = 100_000
+_ROWS_TO_SIZE_A_KEY = 1000
 
 
 def stored_bytes(df: DataFrame) -> Column:
@@ -31,10 +32,17 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.agg(stored_bytes(df)).first()[0] <= broadcast_bytes(df.sparkSession)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, each with its ``row_count``."""
-    sizes = df.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return sizes.where(F.col("row_count") > group_rows(df.sparkSession))
+def hot_keys(df: DataFrame, keys: Sequence[str], estimate: bool = False) -> DataFrame:
+    """The keys with more rows than one task should take, each with its ``row_count``.
+
+    An ``estimate`` counts only enough of the rows to size a key at that limit within a few percent. That
+    is all it takes to choose how widely to spread a key, and it spares nearly all of the shuffle.
+    """
+    limit = group_rows(df.sparkSession)
+    share = min(1.0, _ROWS_TO_SIZE_A_KEY / limit) if estimate else 1.0
+    counted = df.select(*keys).where(all_present(keys))
+    counted = counted.sample(share, seed=0) if share < 1 else counted
+    return counted.groupBy(*keys).agg((F.count("*") / share).alias("row_count")).where(F.col("row_count") > limit)
 
 
 def salted_join(
@@ -47,7 +55,7 @@ def salted_join(
     same when a task is retried. Hot keys are counted on ``skewed_like`` if given, as a stream requires.
     """
     salts = F.least(F.ceil(F.col("row_count") / group_rows(df.sparkSession)), F.lit(_MAX_SALTS)).cast("int")
-    heaviest = hot_keys(df if skewed_like is None else skewed_like, keys).orderBy(F.desc("row_count"))
+    heaviest = hot_keys(df if skewed_like is None else skewed_like, keys, estimate=True).orderBy(F.desc("row_count"))
     hot = F.broadcast(checkpoint(heaviest.limit(_MAX_SALTED_KEYS).select(*keys, salts.alias("_salts"))))
 
     salt_count = F.coalesce("_salts", F.lit(1))
@@ -66,7 +74,7 @@ def join_lookup(
     small: bool | None = None,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a table of one row per key to ``df``: by broadcast if it is small enough, else by ``salted_join``.
+    """Join a table of one or a few rows per key to ``df``: by broadcast if it is small enough, else by ``salted_join``.
 
     The lookup is measured first unless ``small`` gives the answer, so checkpoint one that is costly to
     compute. The columns of ``df`` come first, in their own order.

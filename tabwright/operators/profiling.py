@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.aggregates import sample_std, total
-from tabwright.functions.base import constant_array, quoted
+from tabwright.functions.base import all_of, constant_array, quoted
 from tabwright.functions.sketches import approx_distinct, approx_quantiles
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.groups import group_named
@@ -42,7 +42,7 @@ def table_overview(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count")).select(F.inline(layout), "row_count")
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str], quartiles: bool = True) -> DataFrame:
     """The exact ``value_count``, ``mean``, sample ``std``, ``min``, quartiles and ``max`` of numeric columns."""
     statistics = group_named(
         number_cells(df, columns).where(F.isnotnull("value")),
@@ -51,7 +51,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         mean=F.avg("value"),
         std=sample_std("value"),
         min=F.min("value"),
-        **exact_quartiles("value"),
+        **(exact_quartiles("value") if quartiles else {}),
         max=F.max("value"),
     )
     return for_every_column(statistics, columns, ["value_count"])
@@ -71,37 +71,50 @@ def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 0
     return for_every_column(statistics, columns, ["value_count", "distinct_estimate"])
 
 
+def column_quality(df: DataFrame) -> DataFrame:
+    """Missing values, distinct values and zeros in every column, of whatever type, from one scan.
+
+    The result has ``row_count``, ``null_count``, ``null_percent``, the exact ``distinct_count`` of non-null
+    values, its ``distinct_ratio`` to all rows and, for numbers, ``zero_count``.
+    """
+    cells, _ = typed_cells(df, df.columns)
+    return _quality_counts(df, cells.groupBy(*cells.columns).count())
+
+
 def null_profile(df: DataFrame) -> DataFrame:
-    """``row_count``, ``null_count``, ``null_percent`` and, for numbers, ``zero_count``. No values are shuffled."""
-    numeric = set(numeric_columns(df))
+    """``column_quality`` without the distinct counts, which spares it the shuffle of values."""
     cells, _ = typed_cells(df, df.columns)
-    values = cells.drop("column_name")
-    any_value = F.coalesce(*(F.when(F.isnotnull(slot), True) for slot in values.columns))
+    return _quality_counts(df, cells.withColumn("count", F.lit(1))).drop("distinct_count", "distinct_ratio")
+
+
+def cardinality(df: DataFrame) -> DataFrame:
+    """The ``distinct_count`` and ``distinct_ratio`` of ``column_quality``."""
+    return column_quality(df).select("column_name", "distinct_count", "distinct_ratio")
+
+
+def _quality_counts(df: DataFrame, cells: DataFrame) -> DataFrame:
+    """From the ``typed_cells`` of ``df``, each of which stands for ``count`` rows."""
+    values, rows = cells.drop("column_name", "count"), F.col("count")
+    is_null = all_of(map(F.isnull, values.columns))
     is_zero = F.coalesce(*(F.col(slot) == 0 for slot in numeric_columns(values)), F.lit(False))
-    counts = {"row_count": F.count("*"), "null_count": F.count_if(any_value.isNull()), "zero_count": F.count_if(is_zero)}
-    is_numeric = F.array_contains(constant_array(sorted(numeric)), F.col("column_name"))
+    counts = {
+        "row_count": F.sum(rows),
+        "null_count": F.sum(F.when(is_null, rows)),
+        "distinct_count": F.count_if(~is_null),
+        "zero_count": F.sum(F.when(is_zero, rows)),
+    }
+    is_numeric = F.array_contains(constant_array(numeric_columns(df)), F.col("column_name"))
     return for_every_column(group_named(cells, ["column_name"], **counts), df.columns, list(counts)).select(
         "column_name",
         "row_count",
         "null_count",
         F.try_divide(100.0 * F.col("null_count"), "row_count").alias("null_percent"),
+        "distinct_count",
+        F.zeroifnull(F.try_divide("distinct_count", "row_count")).alias("distinct_ratio"),
         F.when(is_numeric, F.col("zero_count")).alias("zero_count"),
     )
 
 
-def cardinality(df: DataFrame) -> DataFrame:
-    """The exact ``distinct_count`` of non-null values, and ``distinct_ratio``, its share of all rows."""
-    cells, _ = typed_cells(df, df.columns)
-    any_value = F.coalesce(*(F.when(F.isnotnull(slot), True) for slot in cells.columns[1:]))
-    counts = group_named(
-        cells.groupBy(*cells.columns).count(),
-        ["column_name"],
-        distinct_count=F.count(any_value),
-        distinct_ratio=F.count(any_value) / F.sum("count"),
-    )
-    return for_every_column(counts, df.columns, ["distinct_count", "distinct_ratio"])
-
-
 def duplicate_count(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: ``row_count``, and ``duplicate_count``, the rows that repeat another on the columns given, or on all."""
     copies = df.groupBy(*map(quoted, df.columns if columns is None else columns)).agg(F.count("*").alias("_copies"))
@@ -109,7 +122,7 @@ def duplicate_count(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of every non-null ``value``, with its ``rank`` in the column: commonest first, ties by value."""
+    """The ``row_count`` of every non-null ``value``, and its ``rank`` in the column: commonest first, then by value."""
     counts = group_named(level_cells(df, columns), ["column_name", "level"], row_count=F.count("*"))
     ranked = with_ordinal(counts, ["column_name"], [F.desc("row_count"), "level"], "rank")
     return ranked.withColumn("rank", F.col("rank") + 1).withColumnRenamed("level", "value")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.columns import numeric_columns, text_columns
 from tabwright.operators.correlation import correlation_matrix, correlation_with
-from tabwright.operators.distributions import box_stats, density, histogram, pair_density
+from tabwright.operators.distributions import box_stats, box_stats_by_category, density, histogram, pair_density
 from tabwright.operators.profiling import (
-    cardinality,
+    QUARTILES,
+    column_quality,
     describe,
     for_every_column,
-    null_profile,
     target_mean_by_category,
     value_counts,
 )
@@ -22,19 +22,20 @@ from tabwright.sources.tables import small_table
 def profile_report(df: DataFrame, target: str) -> DataFrame:
     """One row per column: its kind, missing and distinct values and, for numbers, their distribution."""
     numeric = numeric_columns(df)
-    kinds = dict.fromkeys(df.columns, "other") | dict.fromkeys(text_columns(df), "text") | dict.fromkeys(numeric, "numeric")
+    kinds = dict.fromkeys(df.columns, "other")
+    kinds |= dict.fromkeys(text_columns(df), "text") | dict.fromkeys(numeric, "numeric")
     parts = [
-        null_profile(df).drop("null_percent"),
-        cardinality(df).drop("distinct_ratio"),
-        describe(df, numeric).drop("value_count"),
-        for_every_column(box_stats(df, numeric).select("column_name", "outlier_count"), numeric, ["outlier_count"]),
-        correlation_with(df, numeric, target).select("column_name", F.col("correlation").alias("target_corr")),
+        column_quality(df),
+        describe(df, numeric, quartiles=False),
+        for_every_column(box_stats(df, numeric), numeric, ["outlier_count"]),
+        correlation_with(df, numeric, target).withColumnRenamed("correlation", "target_corr"),
     ]
     report = small_table(df.sparkSession, kinds.items(), "column_name string, kind string")
     for part in parts:
         report = report.join(F.broadcast(part), "column_name", "left")
-    counts = ["column_name", "kind", "row_count", "null_count", "distinct_count", "zero_count"]
-    return report.select(*counts, *(name for name in report.columns if name not in counts))
+    counts = ["row_count", "null_count", "distinct_count", "zero_count"]
+    distribution = ["mean", "std", "min", *QUARTILES, "max", "outlier_count"]
+    return report.select("column_name", "kind", *counts, *distribution, "target_corr")
 
 
 def chart_tables(df: DataFrame, target: str) -> dict[str, Callable[[], DataFrame]]:
@@ -48,4 +49,5 @@ def chart_tables(df: DataFrame, target: str) -> dict[str, Callable[[], DataFrame
         "target_scatter": lambda: pair_density(df, [(name, target) for name in numeric]),
         "value_counts": lambda: value_counts(df, text),
         "target_means": lambda: target_mean_by_category(df, text, target),
+        "target_boxes": lambda: box_stats_by_category(df, text, target),
     }

@@ -77,8 +77,10 @@ def pivot_count(df: DataFrame, index: str, column: str, levels: Sequence[str] |
     if levels is not None:
         return group_named(df, [index], **level_counters(column, levels))
     wide = df.where(all_present([index, column])).groupBy(index).pivot(column).count()
-    counts = (F.coalesce(F.col(quoted(level)), F.lit(0)).alias(f"{level}_count") for level in wide.columns[1:])
-    return wide.select(index, *counts)
+    # Renamed by position, because Spark cannot tell apart column names that differ only in case.
+    found = {f"_{at}": level for at, level in enumerate(wide.columns[1:])}
+    counts = (F.zeroifnull(name).alias(f"{level}_count") for name, level in found.items())
+    return wide.toDF(index, *found).select(index, *counts)
 
 
 def crosstab(df: DataFrame, index: str, column: str, name: str = "row_count") -> DataFrame:

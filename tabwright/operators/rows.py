@@ -64,4 +64,5 @@ def split_by_range(df: DataFrame, order: Sequence[Column], partitions: int | Non
     The input partition is the last range key, so even a flood of rows that sort alike is split.
     """
     count = [] if partitions is None else [partitions]
-    return df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*count, *order, "_origin").drop("_origin")
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")

@@ -18,4 +18,8 @@ def sql_definition(name: str) -> str:
 
 def with_shared_sql(statement: str) -> str:
     """Replace each line like ``-- include: rides, cars`` with those table expressions from ``sql/shared``."""
-    return _INCLUDE.sub(lambda line: ", ".join(sql_definition(f"shared/{name}") for name in line[1].split(", ")), statement)
+
+    def expand(line: re.Match) -> str:
+        return ", ".join(sql_definition(f"shared/{name}") for name in line[1].split(", "))
+
+    return _INCLUDE.sub(expand, statement)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.features.rides import RIDE_MEASURES
-from tabwright.operators.association import association_significance, phi_k_matrix
+from tabwright.operators.association import association_significance, phi_k, phi_k_matrix
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.correlation import correlated_pairs, correlation_matrix, target_correlation
 from tabwright.sources.tables import MIXED_FEATURES, WIDE_FEATURES, read_table
@@ -31,6 +31,11 @@ def mixed_phi_k_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return phi_k_matrix(table, table.columns)
 
 
+def wide_target_phi_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wide feature's Phi-K association with the target, which also sees dependence that is not linear."""
+    return phi_k(read_table(spark, data_dir, "wide_features"), [(feature, "target") for feature in WIDE_FEATURES])
+
+
 def target_association_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How significantly each mixed feature depends on each target. The lowest ranks are the likeliest noise."""
     table = read_table(spark, data_dir, "mixed_features")

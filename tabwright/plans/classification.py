@@ -9,6 +9,7 @@ from tabwright.functions.scalar import sigmoid_label
 from tabwright.models.importance import split_importance
 from tabwright.models.model import BoostingParams
 from tabwright.models.training import fit_binary, fit_multiclass
+from tabwright.operators.columns import cast_columns
 from tabwright.operators.joins import enrich_once
 from tabwright.operators.rows import filter_in
 from tabwright.operators.splits import holdout_parts, holdout_split
@@ -17,7 +18,7 @@ from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_cars, read_table
 
 BREAKDOWN_PARAMS = BoostingParams(rounds=25, max_depth=3, learning_rate=0.1, min_leaf_rows=5)
-EARLY_BREAKDOWN_PARAMS = BoostingParams(rounds=1000, max_depth=2, learning_rate=0.3, patience=100)
+EARLY_BREAKDOWN_PARAMS = BoostingParams(rounds=1000, max_depth=2, learning_rate=0.6, patience=100)
 
 
 def classify_breakdowns(cars: DataFrame, outputs: Outputs, params: BoostingParams, *shown: str) -> DataFrame:
@@ -32,8 +33,9 @@ def classify_breakdowns(cars: DataFrame, outputs: Outputs, params: BoostingParam
     model = fit_multiclass(fitting, roles, "target_class", params, held_out)
 
     is_test = F.col("source") == "test"
-    scored = model.predict(split.unionByName(cars.where(is_test).withColumn("held_out", F.lit(False))), "predicted_class")
-    scored = outputs.write_table("cars", scored.select("source", "car_id", "held_out", "target_class", "predicted_class", *shown))
+    test = cars.where(is_test).withColumn("held_out", F.lit(False))
+    columns = ["source", "car_id", "held_out", "target_class", "predicted_class", *shown]
+    scored = outputs.write_table("cars", model.predict(split.unionByName(test), "predicted_class").select(*columns))
     outputs.write_summary(
         roles=roles.summary(),
         best_round=model.best_round,
@@ -90,4 +92,5 @@ def binary_p4_training(
     scored = outputs.write_table("cars", scored.withColumn("predicted", sigmoid_label("margin")))
     p4 = scored.where("held_out").agg(p4_score("target_bin", "margin")).first()[0]
     outputs.write_summary(best_round=model.best_round, holdout_p4=p4, holdout_p4_by_round=model.curve)
-    return scored.withColumns({"best_round": F.lit(model.best_round).cast("long"), "holdout_p4": F.lit(p4).cast("double")})
+    choice = {"best_round": F.lit(model.best_round), "holdout_p4": F.lit(p4)}
+    return cast_columns(scored.withColumns(choice), {"best_round": "bigint", "holdout_p4": "double"})

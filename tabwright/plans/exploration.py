@@ -20,6 +20,7 @@ from tabwright.operators.distributions import (
 from tabwright.operators.profiling import (
     approx_describe,
     cardinality,
+    column_quality,
     describe,
     duplicate_count,
     null_profile,
@@ -41,7 +42,7 @@ def explore_table(
     """Profile every column but the ``ids`` of any Parquet or CSV table against a numeric target.
 
     Delivers the table's shape, types and repeated rows, and the tables behind its charts: correlations,
-    histograms, boxes, densities, scatter against the target, value counts and target means per level.
+    histograms, boxes, densities, scatter against the target, value counts, and the target per level.
     """
     outputs = Outputs(spark, out_dir)
     table = read_location(spark, location)
@@ -58,6 +59,11 @@ def car_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return explore_table(spark, table_location(spark, data_dir, "car_train"), "target_reg", out_dir, ids=["car_id"])
 
 
+def regression_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile row for each column of the regression table, which shows its gaps and its constant column."""
+    return profile_report(read_table(spark, data_dir, "quickstart_cars").drop("car_id"), "target_reg")
+
+
 def fleet_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count, columns and types of the ride, user, car and repair tables."""
     names = ["rides_info", "driver_info", "car_train", "car_test", "fix_info"]
@@ -76,11 +82,12 @@ def approx_ride_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values and zeros in every column of the ride log."""
-    rides = read_table(spark, data_dir, "rides_info")
-    quality = null_profile(rides).join(F.broadcast(cardinality(rides)), "column_name")
-    return quality.select(
-        "column_name", "row_count", "null_count", "null_percent", "distinct_count", "distinct_ratio", "zero_count"
-    )
+    return column_quality(read_table(spark, data_dir, "rides_info"))
+
+
+def wide_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values and zeros in every wide feature."""
+    return null_profile(project(read_table(spark, data_dir, "wide_features"), keep=WIDE_FEATURES))
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

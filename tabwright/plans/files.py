@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabwright.operators.columns import cast_columns, text_columns
 from tabwright.operators.rows import union_all
 from tabwright.operators.windows import keep_first
 from tabwright.sources.csv_files import CsvLocation, read_csv, read_first_available
@@ -53,7 +54,10 @@ def ride_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def repair_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the repair log as CSV, and return it as loaded again with inferred types and its free text intact."""
-    return read_csv(spark, Outputs(spark, out_dir).write_csv("repairs", read_table(spark, data_dir, "fix_info")))
+    repairs = read_table(spark, data_dir, "fix_info")
+    loaded = read_csv(spark, Outputs(spark, out_dir).write_csv("repairs", repairs))
+    # A column without a single value gives inference nothing to go on, and would come back as text.
+    return cast_columns(loaded, {name: kind for name, kind in repairs.dtypes if name in text_columns(loaded)})
 
 
 def load_regression_files(spark: SparkSession, locations: Mapping[str, Sequence[CsvLocation]]) -> DataFrame:

@@ -1,12 +1,11 @@
 """Jobs on points in a plane whose two classes are separated by distance from the origin."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.functions.scalar import holds, radius, round_half_even
 from tabwright.operators.columns import project
 from tabwright.operators.correlation import correlation_matrix
-from tabwright.operators.distributions import histogram
+from tabwright.operators.distributions import histogram, pair_density
 from tabwright.operators.profiling import distinct_values
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_table
@@ -31,6 +30,12 @@ def radius_histogram_by_class(spark: SparkSession, data_dir: str, bins: int = 30
     return project(counts, drop=["column_name"], rename={"value_count": "point_count"})
 
 
+def radial_point_density(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Where each class lies in the plane: the points' scatter plot as counts on a grid."""
+    cells = pair_density(read_table(spark, data_dir, "radial_points"), [("feature_1", "feature_2")], bins, by=["label"])
+    return project(cells, drop=["column_a", "column_b"], rename={"row_count": "point_count"})
+
+
 def radial_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each point's distance from the origin, and whether it lies inside the threshold.
 

@@ -52,8 +52,9 @@ def complete_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides_with_breakdown_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides of training cars, each with its car's coming kind of breakdown."""
-    rides = read_table(spark, data_dir, "rides_info").select("ride_id", "car_id", "rating", "ride_duration", "ride_cost")
-    return lookup_inner(rides, read_table(spark, data_dir, "car_train"), "car_id", ["target_class"])
+    rides, cars = read_table(spark, data_dir, "rides_info"), read_table(spark, data_dir, "car_train")
+    shown = rides.select("ride_id", "car_id", "rating", "ride_duration", "ride_cost")
+    return lookup_inner(shown, cars, "car_id", ["target_class"])
 
 
 def rides_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

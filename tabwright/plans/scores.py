@@ -61,7 +61,8 @@ def p4_stopping_choice(spark: SparkSession, data_dir: str, patience: int = 100)
 
 def binary_p4_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts, accuracy and P4 score of each two-class run."""
-    scored = filter_in(_logged(spark, data_dir, "binary", "actual", "score"), "actual", [0, 1]).where(F.isnotnull("score"))
+    margins = _logged(spark, data_dir, "binary", "actual", "score").where(F.isnotnull("score"))
+    scored = filter_in(margins, "actual", [0, 1])
     predicted = sigmoid_label("score")
     return group_named(
         scored,

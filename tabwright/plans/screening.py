@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.models.importance import permutation_importance, split_importance
+from tabwright.models.importance import permutation_importance, split_gains, split_importance
 from tabwright.models.model import BoostedModel, BoostingParams, Task
 from tabwright.models.shapley import shapley_summary, shapley_values
 from tabwright.models.training import TrainingSet, fit
@@ -26,8 +26,10 @@ from tabwright.plans.exploration import write_profile
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import MIXED_FEATURES, WIDE_FEATURES, read_table
 
+IMPORTANCES = ("split_importance", "accuracy_drop", "mean_abs_shapley")
+
 RANKING_PARAMS = BoostingParams(rounds=30, learning_rate=0.2)
-SCREENING_PARAMS = BoostingParams(rounds=1000, learning_rate=0.3, patience=100)
+SCREENING_PARAMS = BoostingParams(rounds=1000, learning_rate=0.5, patience=100)
 
 
 def _fit_with_holdout(
@@ -49,7 +51,8 @@ def _fit_wide(table: DataFrame, params: BoostingParams) -> tuple[BoostedModel, D
 
 
 def _shuffle_features(model: BoostedModel, held_out: DataFrame, label: str) -> DataFrame:
-    return permutation_importance(model.predict, held_out, "row_id", model.encoder.features, label)
+    unused = [feature for feature, gain in split_gains(model).items() if not gain]
+    return permutation_importance(model.predict, held_out, "row_id", model.encoder.features, label, ignored=unused)
 
 
 def _rank_against_probes(model: BoostedModel, held_out: DataFrame, label: str, outputs: Outputs) -> DataFrame:
@@ -88,18 +91,16 @@ def mixed_noise_feature_screen(
     """
     outputs = Outputs(spark, out_dir)
     table = add_random_probes(read_table(spark, data_dir, "mixed_features"), "row_id", seed=params.seed)
-    columns = table.drop("row_id")
+    columns, features = table.drop("row_id"), [*MIXED_FEATURES, *DEFAULT_PROBES]
     outputs.write_reports(
         {
             "distinct_counts": lambda: cardinality(columns),
             "target_correlation": lambda: target_correlation(columns, numeric_columns(columns), "target_reg"),
-            "target_phi_k": lambda: phi_k(columns, [(name, "target_reg") for name in (*MIXED_FEATURES, *DEFAULT_PROBES)]),
+            "target_phi_k": lambda: phi_k(columns, [(name, "target_reg") for name in features]),
         }
     )
     ranked = _rank_against_probes(*_fit_mixed(table, params), "target_class", outputs)
-    verdicts = ranked.select(
-        "feature", "is_probe", "split_importance", "accuracy_drop", "mean_abs_shapley", (~F.col("beats_probes")).alias("is_noise")
-    )
+    verdicts = ranked.select("feature", "is_probe", *IMPORTANCES, (~F.col("beats_probes")).alias("is_noise"))
     return outputs.write_table("verdicts", verdicts)
 
 
@@ -119,10 +120,8 @@ def wide_feature_screen(
     ranked = _rank_against_probes(*_fit_wide(remaining, params), "target", outputs)
     dropped = noise.where("is_standard_noise").selectExpr("column_name AS feature", "true AS standard_noise")
     verdicts = ranked.unionByName(dropped, allowMissingColumns=True).fillna(False)
-    scores = ["split_importance", "accuracy_drop", "mean_abs_shapley"]
-    return outputs.write_table(
-        "verdicts", verdicts.select("feature", "is_probe", "standard_noise", *scores, F.col("beats_probes").alias("selected"))
-    )
+    columns = ["feature", "is_probe", "standard_noise", *IMPORTANCES, F.col("beats_probes").alias("selected")]
+    return outputs.write_table("verdicts", verdicts.select(*columns))
 
 
 def permutation_importance_ranking(

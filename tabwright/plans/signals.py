@@ -27,7 +27,8 @@ def signal_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal and period of 1, 2, 4 and 8 samples: the mean and spread of its differences, and how many are flat."""
     flat = {f"{name}_flat": count_near_zero(name, FLAT_STEP) for name in DIFFERENCES}
     statistics = named_statistics(DIFFERENCES, ["mean", "std"])
-    return group_named(signal_long_differences(spark, data_dir), ["signal_id"], **statistics, **flat, label=F.min("label"))
+    samples = signal_long_differences(spark, data_dir)
+    return group_named(samples, ["signal_id"], **statistics, **flat, label=F.min("label"))
 
 
 def signal_sample_by_class(spark: SparkSession, data_dir: str, per_class: int = 2) -> DataFrame:
@@ -58,7 +59,8 @@ def signal_rule_submission(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     outputs = Outputs(spark, out_dir)
     classified = classify_signals(read_table(spark, data_dir, "signals"))
-    signals = outputs.write_table("signals", classified.select("signal_id", "diff_std", "diff_0", "predicted_label", "label"))
+    columns = ["signal_id", "diff_std", "diff_0", "predicted_label", "label"]
+    signals = outputs.write_table("signals", classified.select(*columns))
     outputs.write_summary(**_agreement(signals).first().asDict())
     outputs.write_predictions(signals.where(F.isnull("label")), "signal_id", "predicted_label", "label")
     return signals

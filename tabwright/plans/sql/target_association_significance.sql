@@ -23,4 +23,7 @@ WITH
     )
     GROUP BY target, feature
 )
-SELECT *, row_number() OVER (PARTITION BY target ORDER BY z_score, feature) AS rank FROM tests
+SELECT target, feature, coalesce(COLUMNS(['dof', 'g_statistic', 'z_score']), 0),
+       row_number() OVER (PARTITION BY target ORDER BY coalesce(z_score, 0), feature) AS rank
+FROM (SELECT unnest(['target_reg', 'target_class']) AS target, 'feature_' || range AS feature FROM range(20))
+LEFT JOIN tests USING (target, feature)

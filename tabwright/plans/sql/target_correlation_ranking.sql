@@ -10,4 +10,7 @@ WITH
     FROM mixed_numbers JOIN complete USING (row_id) JOIN mixed_features USING (row_id)
     GROUP BY column_name
 )
-SELECT *, row_number() OVER (ORDER BY correlation NULLS LAST, column_name) AS rank FROM correlations
+SELECT column_name, coalesce(row_count, 0) AS row_count, correlation,
+       row_number() OVER (ORDER BY correlation NULLS LAST, column_name) AS rank
+FROM (SELECT column_name FROM (DESCRIBE mixed_features) WHERE column_type = 'DOUBLE')
+LEFT JOIN correlations USING (column_name)

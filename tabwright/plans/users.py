@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.features.users import car_types, user_aggregates
+from tabwright.features.users import CAR_TYPES, car_types, user_aggregates
 from tabwright.operators.groups import group_named
 from tabwright.operators.joins import enrich_left
-from tabwright.operators.reshape import crosstab
+from tabwright.operators.reshape import crosstab, pivot_count
 from tabwright.sources.tables import read_table
 
 
@@ -17,7 +17,13 @@ def _rides_with_car_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user: rides by car class, distance and cost statistics, cars used and a speeding flag."""
-    return group_named(_rides_with_car_type(spark, data_dir), ["user_id"], **user_aggregates(F.count_distinct("car_id")))
+    profile = user_aggregates(distinct_cars=F.count_distinct("car_id"))
+    return group_named(_rides_with_car_type(spark, data_dir), ["user_id"], **profile)
+
+
+def user_car_class_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's rides in each of the four car classes, one column per class."""
+    return pivot_count(_rides_with_car_type(spark, data_dir), "user_id", "car_type", CAR_TYPES)
 
 
 def user_car_type_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

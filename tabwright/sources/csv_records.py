@@ -42,7 +42,7 @@ def parse_records(lines: DataFrame, text: str, schema: T.StructType, required: S
 
     well_formed = F.col(text).rlike(_whole(",".join(map(_field_pattern, schema))))
     values = F.when(well_formed, F.split(F.regexp_replace(text, '"|NaN', ""), ","))
-    record = F.struct(*(_typed(F.get("_values", at), field.dataType).alias(field.name) for at, field in enumerate(schema)))
+    record = F.struct(*(_typed(F.get("_values", at), field).alias(field.name) for at, field in enumerate(schema)))
     parsed = lines.withColumn("_values", computed_once(values)).withColumn("_record", computed_once(record))
     parsed = parsed.select(*lines.columns, "_values", "_record.*")
 
@@ -62,9 +62,9 @@ def _field_pattern(field: T.StructField) -> str:
     return f'(?>"{value}"|{value})'
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
-    value = F.when(text != "", text.try_cast(data_type))
-    return F.when(F.abs(value) < float("inf"), value) if data_type == T.DoubleType() else value
+def _typed(text: Column, field: T.StructField) -> Column:
+    value = F.when(text != "", text.try_cast(field.dataType))
+    return F.when(F.abs(value) < float("inf"), value) if field.dataType == T.DoubleType() else value
 
 
 def _problem(text: str, schema: T.StructType, fits: dict[str, Column], required: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabwright.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 from tabwright.sources.outputs import Outputs
@@ -55,6 +56,12 @@ def table(spark) -> Callable[..., DataFrame]:
     return lambda schema, rows: small_table(spark, rows, schema)
 
 
+@pytest.fixture
+def records(table) -> Callable[..., DataFrame]:
+    """A table from dictionaries; columns that are not named are NULL."""
+    return lambda schema, rows: table(schema, [list(map(row.get, StructType.fromDDL(schema).names)) for row in rows])
+
+
 @pytest.fixture
 def outputs(spark, tmp_path) -> Outputs:
     return Outputs(spark, str(tmp_path / "out"))

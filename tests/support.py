@@ -70,7 +70,8 @@ def physical_plan(df: DataFrame) -> str:
 
 def read_report(outputs: Outputs, name: str) -> pd.DataFrame:
     """A CSV output as another tool would read it."""
-    return pd.concat(map(pd.read_csv, sorted(Path(outputs.latest(name)).glob("*.csv"))), ignore_index=True)
+    parts = map(pd.read_csv, sorted(Path(outputs.latest(name)).glob("*.csv")))
+    return pd.concat([part for part in parts if not part.empty], ignore_index=True)
 
 
 def assert_near_quantile(estimate: float, values: pd.Series, fraction: float, rank_error: float) -> None:

@@ -46,10 +46,11 @@ def test_assembled_input_has_no_gaps_and_trains_a_tree_on_unordered_codes(table)
 
 def test_the_model_encoder_pools_rare_levels_and_fills_unusable_numbers(table):
     schema = "kind string, `top speed` double"
-    train = table(schema, [("it's", -1.0), ("it's", -3.0), ("it's", None), ("b", math.inf), ("b", math.nan), ("rare", -2.0)])
+    train = table(schema, [("it's", -1), ("it's", -3), ("it's", None), ("b", math.inf), ("b", math.nan), ("rare", -2)])
     encoder = InputEncoder.fit(train, ColumnRoles(("kind", "top speed"), ("kind",)), min_level_rows=2)
     rows = table(schema, [("it's", 9.0), ("b", math.nan), ("rare", -math.inf), (None, None)])
-    assert [values for (values,) in rows.select(encoder.values()).collect()] == [[1, 9, 0], [2, -2, 1], [0, -2, 1], [0, -2, 1]]
+    encoded = [values for (values,) in rows.select(encoder.values()).collect()]
+    assert encoded == [[1, 9, 0], [2, -2, 1], [0, -2, 1], [0, -2, 1]]
 
 
 def test_prepared_tables_are_aligned_and_marked(spark, data_dir, outputs):
@@ -63,7 +64,8 @@ def test_prepared_tables_are_aligned_and_marked(spark, data_dir, outputs):
 
 
 def test_the_filtered_wide_table_keeps_its_rows_id_and_target(spark, data_dir, outputs):
-    kept = {row.column_name for row in uninformative_column_filter(spark, data_dir, outputs.folder).collect() if row.kept}
+    verdicts = uninformative_column_filter(spark, data_dir, outputs.folder)
+    kept = {row.column_name for row in verdicts.collect() if row.kept}
     filtered = spark.read.parquet(outputs.latest("kept_features"))
     assert filtered.columns == ["row_id", *(name for name in WIDE_FEATURES if name in kept), "target"]
     assert filtered.count() == len(read_pandas(data_dir, "wide_features"))
@@ -76,11 +78,13 @@ def test_a_feature_must_beat_every_probe(table):
 
 def test_models_are_compared_by_their_best_fold_and_then_by_name(table):
     errors = table("run string, fold int, rmse double", [("b", 0, 2), ("b", 1, 1), ("b", 2, 3), ("a", 0, 1)])
-    assert tuples(compare_models(errors, ["run"])) == [("a", 0, 1, 1, 0, True), ("b", 1, 1, 2, pytest.approx(0.816497), False)]
+    expected = [("a", 0, 1, 1, 0, True), ("b", 1, 1, 2, pytest.approx(0.816497), False)]
+    assert tuples(compare_models(errors, ["run"])) == expected
 
 
 def test_a_blend_needs_every_model(table):
-    models = [table("id int, y double", rows) for rows in ([(1, 1), (2, 1), (3, 1)], [(1, 2), (2, None)], [(1, 6), (2, 1)])]
+    predictions = [(1, 1), (2, 1), (3, 1)], [(1, 2), (2, None)], [(1, 6), (2, 1)]
+    models = [table("id int, y double", rows) for rows in predictions]
     assert tuples(blend(models, "id", "y")) == [(1, 3), (2, None), (3, None)]
 
 
@@ -95,4 +99,5 @@ def test_patience_ends_before_a_late_improvement():
 def test_logged_curves_stop_where_training_would(table, curves, patience, maximize):
     rows = [(key, number, value) for key, curve in enumerate(curves) for number, value in enumerate(curve)]
     stops = early_stop(table("key int, round bigint, value double", rows), ["key"], patience, maximize)
-    assert [(best, stop) for _, best, _, stop in tuples(stops)] == [find_stop(each, patience, maximize)[:2] for each in curves]
+    expected = [find_stop(curve, patience, maximize)[:2] for curve in curves]
+    assert [(best, stop) for _, best, _, stop in tuples(stops)] == expected

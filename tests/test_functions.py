@@ -82,7 +82,8 @@ def test_the_last_bin_is_closed_and_an_empty_range_has_one_bin(evaluate):
 def test_array_steps_do_not_bridge_gaps(evaluate):
     signals = [[1.0, 2.0, None, 7.0, 7.01, 10.01], [1.0, None, 2.0], [1e9, 1e9 + 1]]
     steps = arrays.array_steps("x")
-    assert evaluate(arrays.array_std(steps), signals, "array<double>") == pytest.approx([np.std([1, 0.01, 3], ddof=1), None, None])
+    spreads = [np.std([1, 0.01, 3], ddof=1), None, None]
+    assert evaluate(arrays.array_std(steps), signals, "array<double>") == pytest.approx(spreads)
     assert evaluate(arrays.array_count_near_zero(steps, 0.05), signals, "array<double>") == [1, 0, 0]
 
 
@@ -130,7 +131,8 @@ def test_classification_metrics(table):
     scores = table("label int, margin double", [(1, 2)] * 2 + [(0, 0)] * 3 + [(0, 900), (1, -1), (1, None)])
     predicted = scalar.sigmoid_label("margin")
     assert scores.agg(*metrics.confusion_counts("label", predicted).values()).first() == (2, 3, 1, 1)
-    assert scores.agg(metrics.p4_score("label", "margin"), metrics.accuracy("label", predicted)).first() == (24 / 34, 5 / 7)
+    assert scores.agg(metrics.accuracy("label", predicted)).first()[0] == 5 / 7
+    assert scores.agg(metrics.p4_score("label", "margin")).first()[0] == 24 / 34
     assert scores.where("margin = 2").agg(metrics.p4_score("label", "margin")).first()[0] is None
 
 
@@ -147,5 +149,6 @@ def test_random_draws_follow_their_distributions_independently(spark):
     assert (draws.normal.mean(), draws.normal.std()) == pytest.approx((4, 1.5), abs=0.03)
     assert draws.normal.between(2.5, 5.5).mean() == pytest.approx(0.683, abs=0.01)
     assert set(draws.whole) == {-2, -1, 0, 1, 2}
-    assert draws.choice.value_counts(normalize=True).to_dict() == pytest.approx({1: 0.4, 10: 0.3, 100: 0.2, 1000: 0.1}, abs=0.01)
+    shares = draws.choice.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({1: 0.4, 10: 0.3, 100: 0.2, 1000: 0.1}, abs=0.01)
     assert np.abs(draws.corr().to_numpy() - np.eye(6)).max() < 0.02

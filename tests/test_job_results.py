@@ -9,9 +9,8 @@ from tabwright.plans import sql_definition
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 JOBS = find_jobs()
-STATED = sorted(
-    entry.name.removesuffix(".sql") for entry in resources.files("tabwright.plans").joinpath("sql").iterdir() if entry.is_file()
-)
+SQL_FILES = resources.files("tabwright.plans").joinpath("sql").iterdir()
+STATED = sorted(entry.name.removesuffix(".sql") for entry in SQL_FILES if entry.is_file())
 SIZE_DEPENDENT = [
     "car_feature_table",
     "category_value_counts",

@@ -1,4 +1,4 @@
-"""The modelling jobs end to end. They run on a short budget of boosting rounds and must still clear their quality bars."""
+"""The modelling jobs end to end. They get few boosting rounds and must still clear their quality bars."""
 
 import math
 
@@ -35,7 +35,8 @@ def assert_cross_validated(cars, outputs):
     np.testing.assert_allclose(cars.fold_rmse, cars.model_fold.map(errors))
     assert max(errors.values()) < 0.9 * labelled.target_reg.std()
     summary, values = outputs.read_summary(), list(errors.values())
-    assert [summary[f"{name}_rmse"] for name in ("best", "mean", "std")] == pytest.approx([min(values), np.mean(values), np.std(values)])
+    reported = [summary["best_rmse"], summary["mean_rmse"], summary["std_rmse"]]
+    assert reported == pytest.approx([min(values), np.mean(values), np.std(values)])
     assert_predictions_written(outputs, test, "prediction", "target_reg")
 
 
@@ -48,7 +49,8 @@ def spread(dirty_dir):
 def by_correlation(dirty_dir):
     """The numeric features of the regression table, the most correlated with the target first."""
     cars = read_pandas(dirty_dir, "quickstart_cars")
-    return list(cars.loc[:, "car_rating":"wash_count"].corrwith(cars.target_reg).abs().sort_values(ascending=False).index)
+    strength = cars.loc[:, "car_rating":"wash_count"].corrwith(cars.target_reg).abs()
+    return list(strength.sort_values(ascending=False).index)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,8 @@ def test_breakdown_classifiers_beat_the_commonest_class(spark, dirty_dir, output
     cars = to_pandas(job(spark, dirty_dir, outputs.folder, SHORT))
     classes = read_pandas(dirty_dir, "car_train").target_class.dropna()
     held_out, test = cars[cars.held_out], cars[cars.source == "test"]
-    assert (len(cars), len(held_out)) == (len(classes) + len(read_pandas(dirty_dir, "car_test")), math.ceil(len(classes) / 5))
+    assert len(cars) == len(classes) + len(read_pandas(dirty_dir, "car_test"))
+    assert len(held_out) == math.ceil(len(classes) / 5)
     assert cars.predicted_class.isin(classes).all()
     accuracy = (held_out.predicted_class == held_out.target_class).mean()
     assert outputs.read_summary()["holdout_accuracy"] == accuracy > classes.value_counts(normalize=True).max() + lift
@@ -87,7 +90,8 @@ def test_the_two_class_job_reports_the_p4_of_its_held_out_cars(spark, dirty_dir,
 
 
 def test_the_baseline_regression_predicts_out_of_fold(spark, dirty_dir, outputs):
-    assert_cross_validated(to_pandas(regression.regression_baseline_submission(spark, dirty_dir, outputs.folder, PATIENT)), outputs)
+    cars = to_pandas(regression.regression_baseline_submission(spark, dirty_dir, outputs.folder, PATIENT))
+    assert_cross_validated(cars, outputs)
 
 
 def test_the_nested_search_refits_the_better_setting(spark, dirty_dir, outputs):
@@ -104,12 +108,14 @@ def test_the_ensemble_blends_two_models_and_delivers_the_study(spark, dirty_dir,
         assert np.isfinite(cars[column]).all() and error(cars, column) < 0.8 * spread
         assert_predictions_written(outputs, cars[cars.target_reg.isna()], column, "target_reg", f"{column}s")
     assert read_report(outputs, "comparison").is_best.sum() == 1
-    assert BoostedModel.load(spark, outputs.latest("selected_model")).encoder.features == outputs.read_summary()["selected_features"]
+    selected = BoostedModel.load(spark, outputs.latest("selected_model"))
+    assert selected.encoder.features == outputs.read_summary()["selected_features"]
     assert outputs.has("tuned_model") and outputs.has("tuned_importance")
 
 
 def test_the_search_marks_the_lowest_mean_error(spark, dirty_dir, outputs, spread):
-    trials = to_pandas(regression.random_parameter_search(spark, dirty_dir, outputs.folder, SMALL_SPACE, {"learning_rate": 0.5}))
+    fixed = {"learning_rate": 0.5}
+    trials = to_pandas(regression.random_parameter_search(spark, dirty_dir, outputs.folder, SMALL_SPACE, fixed))
     np.testing.assert_allclose(trials.mean_rmse, trials.filter(regex="^rmse_").mean(axis=1))
     (best,) = trials[trials.is_best].itertuples()
     assert best.mean_rmse == trials.mean_rmse.min() < 0.9 * spread
@@ -117,11 +123,13 @@ def test_the_search_marks_the_lowest_mean_error(spark, dirty_dir, outputs, sprea
 
 
 def test_elimination_drops_the_least_useful_feature_in_each_step(spark, dirty_dir, outputs, spread, by_correlation):
-    history = to_pandas(regression.recursive_feature_elimination(spark, dirty_dir, outputs.folder, BoostingParams(rounds=3)))
+    params = BoostingParams(rounds=3)
+    history = to_pandas(regression.recursive_feature_elimination(spark, dirty_dir, outputs.folder, params))
     assert len(history) == 75 and history.holdout_rmse.max() < 0.9 * spread
     assert history.loss_change.isna().equals(history.status == "gone")
     for step, verdicts in history.groupby("step"):
-        assert list(verdicts.sort_values(["loss_change", "feature"]).status) == ["dropped", *["kept"] * (15 - step), *["gone"] * (step - 1)]
+        weakest_first = verdicts.sort_values(["loss_change", "feature"])
+        assert list(weakest_first.status) == ["dropped", *["kept"] * (15 - step), *["gone"] * (step - 1)]
     kept = outputs.read_summary()["kept_features"]
     assert kept == list(history.query("step == 5 and status == 'kept'").feature)
     assert set(by_correlation[:2]) & set(kept)
@@ -152,7 +160,8 @@ def test_split_importance_favours_the_correlated_features(spark, dirty_dir, by_c
 
 
 def test_the_mixed_screen_keeps_the_feature_that_best_separates_the_classes(spark, dirty_dir, outputs):
-    verdicts = to_pandas(screening.mixed_noise_feature_screen(spark, dirty_dir, outputs.folder, PATIENT)).set_index("feature")
+    screened = screening.mixed_noise_feature_screen(spark, dirty_dir, outputs.folder, PATIENT)
+    verdicts = to_pandas(screened).set_index("feature")
     rows = read_pandas(dirty_dir, "mixed_features")
     numbers = rows.filter(like="feature").select_dtypes(float)
     separation = numbers.groupby(rows.target_class).mean().apply(np.ptp) / numbers.std()
@@ -186,7 +195,8 @@ def test_attributions_add_up_to_margins_that_predict_the_class(spark, dirty_dir)
     values = to_pandas(screening.shapley_attributions(spark, dirty_dir, SHORT))
     classes = read_pandas(dirty_dir, "mixed_features").set_index("row_id").target_class.dropna()
     assert len(values) == math.ceil(len(classes) / 5) * 3 * 20
-    sums = values.groupby(["row_id", "class_name"]).agg({"contribution": "sum", "base_value": "first", "margin": "first"})
+    scores = values.groupby(["row_id", "class_name"])
+    sums = scores.agg({"contribution": "sum", "base_value": "first", "margin": "first"})
     np.testing.assert_allclose(sums.base_value + sums.contribution, sums.margin, atol=1e-9)
     predicted = sums.margin.unstack().idxmax(axis=1)
     assert (predicted == classes[predicted.index]).mean() > classes.value_counts(normalize=True).max() + 0.15

@@ -6,15 +6,27 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import functions as F
 
 from tabwright.functions.metrics import P4, p4_score, rmse
 from tabwright.models import training
+from tabwright.models.evaluator import P4Evaluator
 from tabwright.models.importance import permutation_importance, split_gains, with_donors
 from tabwright.models.model import BoostedModel, BoostingParams, Task
 from tabwright.models.search import SearchResult, SearchSpace, Trial, nested_search
 from tabwright.models.shapley import shapley_values
-from tabwright.models.training import TrainingSet, boost, find_stop, fit_binary, fit_multiclass, fit_regressor, learning_curve
+from tabwright.models.training import (
+    TrainingSet,
+    boost,
+    find_stop,
+    fit_binary,
+    fit_multiclass,
+    fit_regressor,
+    learning_curve,
+)
 from tabwright.operators.columns import ColumnRoles
 from tests.support import to_pandas, tuples
 
@@ -70,7 +82,8 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(planted, regressor):
     values = shapley_values(regressor, rows, ["id"]).collect()
     assert len(values) == 12 * len(ROLES.features)
     for value in values:
-        assert value.contribution == pytest.approx(shapley_by_definition(regressor, inputs[value.id], value.feature), abs=1e-10)
+        expected = shapley_by_definition(regressor, inputs[value.id], value.feature)
+        assert value.contribution == pytest.approx(expected, abs=1e-10)
 
 
 def test_shapley_values_lead_from_the_mean_margin_to_each_prediction(planted, regressor):
@@ -114,13 +127,23 @@ def test_a_custom_metric_chooses_the_rounds(planted):
     assert scored == max(model.curve) > 0.75
 
 
+def test_mllib_can_tune_by_p4(planted):
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(planted)
+    tree = DecisionTreeClassifier(labelCol="early")
+    grid = [{tree.maxDepth: depth} for depth in (0, 1)]
+    search = TrainValidationSplit(estimator=tree, estimatorParamMaps=grid, evaluator=P4Evaluator("early"), seed=1)
+    tuned = search.fit(rows)
+    assert tuned.validationMetrics[0] == 0 and tuned.bestModel.depth == 1
+
+
 def test_a_saved_classifier_gives_the_same_classes_even_for_odd_rows(spark, table, planted, tmp_path):
     model = fit_multiclass(planted, ROLES, "grade", SHORT)
     model.save(str(tmp_path / "model"))
     odd = table(SCHEMA, [(-1, *[None] * 8), (-2, "unseen", math.nan, math.inf, *[None] * 5)])
     rows = planted.union(odd)
     predictions = tuples(model.predict(rows).select("id", "grade", "prediction"))
-    assert tuples(BoostedModel.load(spark, str(tmp_path / "model")).predict(rows).select("id", "grade", "prediction")) == predictions
+    loaded = BoostedModel.load(spark, str(tmp_path / "model"))
+    assert tuples(loaded.predict(rows).select("id", "grade", "prediction")) == predictions
     assert {predicted for *_, predicted in predictions} == {"low", "mid", "high"}
     assert np.mean([grade == predicted for _, grade, predicted in predictions]) > 0.7
 
@@ -156,7 +179,8 @@ def test_a_search_draws_distinct_settings_without_listing_the_grid():
 
 
 def test_fixed_parameters_override_the_first_best_trial():
-    trials = [Trial(number, {"max_depth": number, "min_leaf_rows": 3}, errors) for number, errors in enumerate([(3, 3), (1, 3), (2, 2)])]
+    errors = [(3, 3), (1, 3), (2, 2)]
+    trials = [Trial(number, {"max_depth": number, "min_leaf_rows": 3}, each) for number, each in enumerate(errors)]
     assert SearchResult(trials).best_setting({"min_leaf_rows": 9}) == {"max_depth": 1, "min_leaf_rows": 9}
 
 
@@ -174,5 +198,7 @@ def test_shuffling_costs_only_the_feature_that_a_rule_reads(planted):
 
     labelled = planted.withColumn("sign", F.col("x") > 0)
     shuffles = to_pandas(permutation_importance(rule, labelled, "id", ["x", "noise"], "sign", repeats=4))
+    skipping = permutation_importance(rule, labelled, "id", ["x", "noise"], "sign", repeats=4, ignored=["noise"])
+    assert tuples(skipping) == sorted(shuffles.itertuples(index=False))
     assert len(shuffles) == 8 and set(shuffles.base_accuracy) == {1}
     assert shuffles.groupby("feature").mean_drop.first().to_dict() == {"noise": 0, "x": pytest.approx(0.5, abs=0.05)}

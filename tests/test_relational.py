@@ -14,6 +14,8 @@ from tabwright.operators.quantiles import Quantile
 from tabwright.session import GROUP_ROWS
 from tests.support import physical_plan, to_pandas, tuples
 
+FEW_VALUES = st.none() | st.integers(-3, 3).map(float)
+
 
 @pytest.fixture
 def skewed(spark):
@@ -30,7 +32,8 @@ def largest_partition_share(df):
 def test_roles_keep_table_order_and_take_text_as_categories(table):
     cars = table("id int, seats int, model string, age double, days double", [])
     roles = columns.column_roles(cars, ["days"], ["id"], ["seats"])
-    assert (roles.features, roles.categorical, roles.numeric) == (("seats", "model", "age"), ("seats", "model"), ("age",))
+    assert roles.features == ("seats", "model", "age")
+    assert (roles.categorical, roles.numeric) == (("seats", "model"), ("age",))
     assert roles.only(["age", "seats"]) == columns.ColumnRoles(("seats", "age"), ("seats",), ("days",), ("id", "model"))
     with pytest.raises(ValueError, match="days"):
         columns.column_roles(cars, ["days"], categorical=["days"])
@@ -86,12 +89,12 @@ def test_joins_refuse_clashing_columns_and_enrich_only_once(table):
         joins.enrich_left(enriched, features, "id")
 
 
-@given(st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.none() | st.integers(-3, 3).map(float)), min_size=1, max_size=30))
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), FEW_VALUES), min_size=1, max_size=30))
 def test_group_statistics_agree_with_pandas(table, pairs):
     names = list(groups.STATISTICS)
     found = to_pandas(groups.group_stats(table("key int, x double", pairs), ["key"], ["x"], names))
     expected = pd.DataFrame(pairs, columns=["key", "x"], dtype=float).groupby("key").x.agg(names)
-    np.testing.assert_allclose(found.set_index("key").sort_index().to_numpy(float), expected.to_numpy(float), atol=1e-12)
+    np.testing.assert_allclose(found.set_index("key").sort_index().to_numpy(float), expected, atol=1e-12)
 
 
 def test_mode_second_largest_and_tail_median(table):
@@ -152,14 +155,16 @@ def test_first_rows_are_chosen_before_the_shuffle(skewed):
 
 
 def test_melt_keeps_gaps_and_orders_positions_as_numbers(table):
-    long = reshape.melt(table("id int, p1 int, p2 double, p3 double, p4 double", [(7, 1, 4, math.nan, 9)]), ["id"], ["p1", "p2", "p3", "p4"], [1, 2])
+    wide = table("id int, p1 int, p2 double, p3 double, p4 double", [(7, 1, 4, math.nan, 9)])
+    long = reshape.melt(wide, ["id"], ["p1", "p2", "p3", "p4"], [1, 2])
     assert tuples(long) == [(7, 1, 1, None, None), (7, 2, 4, 3, None), (7, 3, None, None, None), (7, 4, 9, None, 5)]
 
 
 def test_pivots_fill_empty_cells_with_zero(table):
-    rides = table("user int, kind string", [(1, "a"), (1, "a"), (2, "b.c"), (2, None), (None, "d")])
+    rides = table("user int, kind string", [(1, "a"), (1, "a"), (2, "A"), (2, None), (None, "d")])
     found = reshape.pivot_count(rides, "user", "kind")
-    assert (found.columns, tuples(found)) == (["user", "a_count", "b.c_count"], [(1, 2, 0), (2, 0, 1)])
+    assert (found.columns, tuples(found)) == (["user", "A_count", "a_count"], [(1, 0, 2), (2, 1, 0)])
     assert tuples(reshape.pivot_count(rides, "user", "kind", ["z", "a"])) == [(1, 0, 2), (2, 0, 0)]
-    assert tuples(reshape.crosstab(rides, "user", "kind")) == [(1, "a", 2), (1, "b.c", 0), (2, "a", 0), (2, "b.c", 1)]
+    assert tuples(reshape.crosstab(rides, "user", "kind")) == [(1, "A", 0), (1, "a", 2), (2, "A", 1), (2, "a", 0)]
+    assert reshape.pivot_count(rides.replace("A", "b.c"), "user", "kind").columns[-1] == "b.c_count"
     assert reshape.crosstab(rides.where("kind IS NULL"), "user", "kind").isEmpty()

@@ -24,7 +24,8 @@ from tests.support import assert_same_rows, read_pandas, read_report, run_sql, t
 
 def test_free_text_survives_a_csv_round_trip(spark, table, tmp_path):
     # Awkward on purpose, made up for this test.
-    texts = ['a,"b"', "back\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "  padded ", "\n", "#", "NaN", "点検 🔧", '"', "x" * 50_000]
+    texts = ['a,"b"', '"', "back\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline", "  padded ", "\n"]
+    texts += ["#", "NaN", "点検 🔧", "x" * 50_000]
     rows = [(number, text, "2024-1-2 3:04", 2.0) for number, text in enumerate(texts)]
     df = table("id bigint, text string, typed_time string, hours double", [*rows, (None, "", None, math.nan)])
     write_csv(df.coalesce(1), str(tmp_path / "out"))
@@ -113,7 +114,8 @@ def test_a_keyed_table_upserts_removes_and_compacts(spark, table, tmp_path):
 
 def test_applying_the_ride_feed_again_changes_nothing(spark, data_dir, outputs):
     ride_feed_upsert(spark, data_dir, outputs.folder)
-    assert_same_rows(ride_feed_upsert(spark, data_dir, outputs.folder), run_sql(data_dir, sql_definition("ride_feed_upsert")))
+    again = ride_feed_upsert(spark, data_dir, outputs.folder)
+    assert_same_rows(again, run_sql(data_dir, sql_definition("ride_feed_upsert")))
 
 
 def test_the_car_summary_neither_loses_nor_repeats_a_delivery(spark, data_root, tmp_path, monkeypatch):

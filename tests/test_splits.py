@@ -46,7 +46,8 @@ def test_the_holdout_job_is_unrelated_to_the_ids(spark, data_dir):
 def test_nested_folds_are_even_and_independent(spark, dirty_dir):
     folds = to_pandas(nested_fold_assignment(spark, dirty_dir))
     validation = folds[folds.is_validation].set_index("car_id").outer_fold
-    assert sorted(validation.index) == sorted(read_pandas(dirty_dir, "quickstart_cars").dropna(subset="target_reg").car_id)
+    labelled = read_pandas(dirty_dir, "quickstart_cars").dropna(subset="target_reg")
+    assert sorted(validation.index) == sorted(labelled.car_id)
     assert len(folds) == 3 * len(validation)
     assert folds.inner_fold.isna().equals(folds.is_validation)
     assert validation.value_counts().max() - validation.value_counts().min() <= 1

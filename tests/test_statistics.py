@@ -12,7 +12,7 @@ from tabwright.kernels.phi_k import solve
 from tabwright.operators import association, correlation, distributions, profiling
 from tabwright.operators.profiling import QUARTILES
 from tabwright.plans import exploration
-from tabwright.plans.associations import mixed_phi_k_matrix
+from tabwright.plans.associations import mixed_phi_k_matrix, wide_target_phi_k
 from tabwright.plans.cars import approx_car_summary
 from tabwright.plans.radial import radial_feature_table
 from tests.support import assert_near_quantile, read_pandas, read_report, to_pandas, tuples
@@ -47,12 +47,12 @@ def binned_normal_chi_square(rho, rows, columns):
 def levels_of(column):
     if column.dtype == object:
         return column
-    return np.floor(10 * (column - column.min()) / (column.max() - column.min())).clip(upper=9)
+    return np.floor(10 * (column - column.min()) / (column.max() - column.min() or 1)).clip(upper=9)
 
 
 def test_quality_counts_on_odd_values(table):
-    big = 2**62
-    rows = [(0.0, big, "", date(2024, 1, 1)), (-0.0, big + 1, None, None), (None, 0, "0", date(2024, 1, 1)), (None, 0, "", None)]
+    big, day = 2**62, date(2024, 1, 1)
+    rows = [(0.0, big, "", day), (-0.0, big + 1, None, None), (None, 0, "0", day), (None, 0, "", None)]
     df = table("x double, whole bigint, text string, day date", rows)
     assert tuples(profiling.null_profile(df)) == [
         ("day", 4, 2, 50, None),
@@ -86,6 +86,16 @@ def test_the_overview_lists_each_table(spark, data_dir):
         assert (list(listed.column_name), set(listed.row_count)) == (list(stored.columns), {len(stored)})
 
 
+def test_the_regression_profile_agrees_with_pandas(spark, dirty_dir):
+    cars = read_pandas(dirty_dir, "quickstart_cars").drop(columns="car_id")
+    profile = to_pandas(exploration.regression_profile_report(spark, dirty_dir)).set_index("column_name")
+    assert profile.null_count.to_dict() == cars.isna().sum().to_dict()
+    assert profile.distinct_count.to_dict() == cars.nunique().to_dict()
+    described = cars.describe().T.drop(columns="count")
+    np.testing.assert_allclose(profile.loc[described.index, "mean":"max"], described)
+    np.testing.assert_allclose(profile.target_corr[described.index], cars.corr(numeric_only=True).target_reg)
+
+
 def test_ride_densities_match_the_exact_kernel_sum(spark, dirty_dir):
     curves, rides = to_pandas(exploration.ride_density_curves(spark, dirty_dir)), read_pandas(dirty_dir, "rides_info")
     assert curves.column_name.value_counts().to_dict() == dict.fromkeys(RIDE_MEASURES, 1000)
@@ -125,11 +135,13 @@ def test_the_approximate_car_summary_keeps_its_error_bounds(spark, dirty_dir):
 
 
 def test_outliers_are_counted_exactly_against_the_estimated_fences(spark, dirty_dir):
-    scan, wide = to_pandas(exploration.approx_wide_outlier_scan(spark, dirty_dir)), read_pandas(dirty_dir, "wide_features")
+    scan = to_pandas(exploration.approx_wide_outlier_scan(spark, dirty_dir))
+    wide = read_pandas(dirty_dir, "wide_features")
     assert len(scan) == 310
     for row in scan.itertuples():
         values, reach = wide[row.column_name].dropna(), 1.5 * (row.q3 - row.q1) + 1e-9
-        assert (row.value_count, row.outlier_count) == (len(values), (~values.between(row.q1 - reach, row.q3 + reach)).sum())
+        assert row.value_count == len(values)
+        assert row.outlier_count == (~values.between(row.q1 - reach, row.q3 + reach)).sum()
         for name, fraction in QUARTILES.items():
             assert_near_quantile(getattr(row, name), values, fraction, 0.001)
 
@@ -161,7 +173,8 @@ def test_phi_k_inverts_the_binned_normal(rows, columns):
     correlations = [0.05, 0.4, 0.8, 0.97]
     shares = pd.Series([binned_normal_chi_square(rho, rows, columns) for rho in correlations])
     shares /= binned_normal_chi_square(1, rows, columns)
-    assert list(solve(shares, pd.Series([rows] * 4), pd.Series([columns] * 4))) == pytest.approx(correlations, abs=0.003)
+    solved = solve(shares, pd.Series([rows] * 4), pd.Series([columns] * 4))
+    assert list(solved) == pytest.approx(correlations, abs=0.003)
 
 
 def test_phi_k_recovers_a_normal_correlation_and_handles_degenerate_tables(table):
@@ -176,14 +189,21 @@ def test_phi_k_recovers_a_normal_correlation_and_handles_degenerate_tables(table
     assert (found["constant"][2:], found["empty"][2:]) == ((20_000, None, None), (0, None, None))
 
 
-def test_the_phi_k_matrix_has_the_chi_square_of_each_full_table(spark, dirty_dir):
-    levels = read_pandas(dirty_dir, "mixed_features").apply(levels_of)
-    pairs = mixed_phi_k_matrix(spark, dirty_dir).collect()
-    assert len(pairs) == math.comb(22, 2)
+@pytest.mark.parametrize(
+    ("job", "name", "pair_count"),
+    [(mixed_phi_k_matrix, "mixed_features", math.comb(22, 2)), (wide_target_phi_k, "wide_features", 310)],
+)
+def test_phi_k_jobs_have_the_chi_square_of_each_full_table(spark, dirty_dir, job, name, pair_count):
+    levels = read_pandas(dirty_dir, name).apply(levels_of)
+    pairs = job(spark, dirty_dir).collect()
+    assert len(pairs) == pair_count
     for pair in pairs:
         observed = pd.crosstab(levels[pair.column_a], levels[pair.column_b]).to_numpy()
-        expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
         assert pair.pair_count == observed.sum()
+        if min(observed.shape) < 2:
+            assert pair.chi_square is pair.phi_k is None
+            continue
+        expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
         assert pair.chi_square == pytest.approx(((observed - expected) ** 2 / expected).sum(), rel=1e-9)
         assert 0 <= pair.phi_k <= 1
         assert (pair.phi_k > 0) == (pair.chi_square > np.prod(np.subtract(observed.shape, 1)))
@@ -193,10 +213,12 @@ def test_exploring_a_csv_table_delivers_every_chart(spark, outputs, tmp_path):
     location = tmp_path / "cars.csv"
     location.write_text("id,kind,age,days\n1,a,1,10\n1,a,1,10\n2,b,2,\n3,,4,2.5\n")
     profile = exploration.explore_table(spark, str(location), "days", outputs.folder, ids=["id"])
-    assert tuples(profile.select("column_name", "kind", "null_count")) == [("age", "numeric", 0), ("days", "numeric", 1), ("kind", "text", 1)]
+    expected = [("age", "numeric", 0), ("days", "numeric", 1), ("kind", "text", 1)]
+    assert tuples(profile.select("column_name", "kind", "null_count")) == expected
     types = {"id": "bigint", "kind": "string", "age": "bigint", "days": "double"}
     assert outputs.read_summary() == {"row_count": 4, "duplicate_count": 1, "column_count": 4, "column_types": types}
-    sizes = {"correlations": 4, "histograms": 20, "boxes": 2, "densities": 2000, "target_scatter": 4, "value_counts": 2, "target_means": 2}
+    sizes = {"correlations": 4, "histograms": 20, "boxes": 2, "densities": 2000, "target_scatter": 4}
+    sizes |= {"value_counts": 2, "target_means": 2, "target_boxes": 1}
     assert {name: len(read_report(outputs, name)) for name in sizes} == sizes
 
 

@@ -5,7 +5,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import StructType
 
 from tabwright.models.model import BoostingParams
 from tabwright.sources.keyed_table import KeyedTable
@@ -22,12 +21,6 @@ def feed(tmp_path, configure):
     return Feed(str(tmp_path / "landing"), files_per_batch=1)
 
 
-@pytest.fixture
-def records(table):
-    """A table from dictionaries; columns that are not named are NULL."""
-    return lambda schema, rows: table(schema, [list(map(row.get, StructType.fromDDL(schema).names)) for row in rows])
-
-
 @pytest.fixture
 def deliver(records, feed):
     return lambda *rows, schema=RIDE_RECORD: records(schema, rows).coalesce(1).write.mode("append").parquet(feed.folder)
@@ -54,12 +47,15 @@ def test_late_rides_raise_move_and_withdraw_alerts(spark, feed, deliver, outputs
         return [ride(0, car, number, deviation_normal=float(value)) for car, number, value in triples]
 
     deliver(*readings((1, 1, 0), (1, 3, 6), (2, 1, 0), (2, 3, 6), (3, 3, 9), (4, 1, 0), (4, 2, 5)))
-    assert tuples(maintain_deviation_alerts(spark, feed, outputs.folder)) == [(1, day(3), 6), (2, day(3), 6), (4, day(2), 5)]
+    alerts = maintain_deviation_alerts(spark, feed, outputs.folder)
+    assert tuples(alerts) == [(1, day(3), 6), (2, day(3), 6), (4, day(2), 5)]
     deliver(*readings((1, 2, 3), (2, 2, 8), (3, 1, 2)))
-    assert tuples(maintain_deviation_alerts(spark, feed, outputs.folder)) == [(2, day(2), 8), (3, day(3), 7), (4, day(2), 5)]
+    alerts = maintain_deviation_alerts(spark, feed, outputs.folder)
+    assert tuples(alerts) == [(2, day(2), 8), (3, day(3), 7), (4, day(2), 5)]
 
 
-def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, table, feed, deliver, outputs, monkeypatch, cluster_limits):
+@pytest.mark.usefixtures("cluster_limits")
+def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, table, feed, deliver, outputs, monkeypatch):
     types = table("car_id bigint, car_type string", [(1, "economy"), (2, "Economy")])
     deliver(*[ride(1, 1, 1, user_id=5, distance=2.0)] * 30, ride(2, None, 1, user_id=5))
     maintain_user_profiles(spark, feed, types, outputs.folder)
@@ -86,14 +82,16 @@ def test_each_unlabelled_signal_is_labelled_once(spark, feed, deliver, outputs):
     label_signal_stream(spark, feed, outputs.folder)
     deliver(signal(3, 0.0), {"signal_id": 4}, schema=SCHEMAS["signals"])
     assert tuples(label_signal_stream(spark, feed, outputs.folder)) == [(1, 1), (3, 0), (4, 0)]
-    assert {file.read_text().splitlines()[0] for file in Path(outputs.path("labels")).glob("*.csv")} == {"signal_id,label"}
+    headers = {file.read_text().splitlines()[0] for file in Path(outputs.path("labels")).glob("*.csv")}
+    assert headers == {"signal_id,label"}
 
 
 def test_resumed_scoring_uses_the_saved_model(spark, records, feed, deliver, outputs):
-    cars = [{"car_id": number, "model": model, "target_class": model.upper()} for number, model in enumerate("aab" * 20)]
+    cars = [{"model": model, "target_class": model.upper()} for model in "aab" * 20]
     train, params = records(f"{CAR_RECORD}, target_class string", cars), BoostingParams(rounds=2, max_depth=1)
     arriving = f"source string, {CAR_RECORD}"
     deliver({"source": "test", "car_id": 1, "model": "a"}, schema=arriving)
     score_car_stream(spark, feed, train, outputs.folder, params)
     deliver({"source": "test", "car_id": 2, "model": "b", "car_rating": math.nan}, schema=arriving)
-    assert tuples(score_car_stream(spark, feed, train.limit(0), outputs.folder, params)) == [("test", 1, "A"), ("test", 2, "B")]
+    predictions = score_car_stream(spark, feed, train.limit(0), outputs.folder, params)
+    assert tuples(predictions) == [("test", 1, "A"), ("test", 2, "B")]
