@@ -16,7 +16,7 @@ from tabwright.operators.daily import daily_means, daily_name, edges_of_daily_me
 from tabwright.operators.groups import group_named, group_nunique, group_tail_median
 from tabwright.operators.joins import enrich_left, join_all
 from tabwright.operators.quantiles import Quantile
-from tabwright.operators.windows import ordered_window, with_diff, with_series_positions
+from tabwright.operators.windows import ordered_window, with_series_positions, with_steps
 
 CAR = ("car_id",)
 DAY = ("ride_date",)
@@ -65,13 +65,13 @@ def ride_summary(rides: DataFrame) -> DataFrame:
 
 
 def car_days(rides: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The car-by-day table: daily means of eight ride and driver measures."""
+    """The car-by-day table: daily means of eight ride and user measures."""
     return daily_means(enrich_left(ride_row_features(rides), drivers, "user_id"), "car_id", "ride_date", DAILY_MEASURES)
 
 
 def _daily_series(days: DataFrame) -> DataFrame:
     positioned = with_series_positions(days, CAR, DAY)
-    return with_diff(positioned, CAR, DAY, daily_name("deviation_normal"), "deviation_step")
+    return with_steps(positioned, CAR, DAY, daily_name("deviation_normal"), "deviation_step")
 
 
 def _profile_aggregates(measures: Sequence[str]) -> dict[str, Column]:
@@ -142,8 +142,8 @@ def changepoint_features(rides: DataFrame) -> DataFrame:
     found on daily means, which need only reach it. Either is 0 without such a rise.
     """
     series = with_series_positions(first_rides(rides), CAR, DAY)
-    series = with_diff(series, CAR, DAY, "deviation_normal", "first_ride_step")
-    series = with_diff(series, CAR, DAY, "deviation_avg", "mean_step")
+    series = with_steps(series, CAR, DAY, "deviation_normal", "first_ride_step")
+    series = with_steps(series, CAR, DAY, "deviation_avg", "mean_step")
     return group_named(
         series,
         CAR,

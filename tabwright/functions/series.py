@@ -1,7 +1,7 @@
 """Aggregates over an ordered series, such as one entity's daily means.
 
 They read the position columns that ``operators.windows.with_series_positions`` adds, and the steps
-that ``operators.windows.with_diff`` adds, so one window sort serves all of them.
+that ``operators.windows.with_steps`` adds, so one window sort serves all of them.
 """
 
 from pyspark.sql import Column
@@ -13,6 +13,11 @@ FROM_START = "from_start"
 FROM_END = "from_end"
 
 
+def peak_flag(step: str) -> str:
+    """The name of the column that marks the rows where a step is the largest of its series."""
+    return f"{step}_is_largest"
+
+
 def first_in_series(column: ColumnLike) -> Column:
     """The value in the first row, even if it is missing."""
     return F.min_by(column, FROM_START)
@@ -33,23 +38,23 @@ def tail_mean(column: ColumnLike, rows: int) -> Column:
     return F.avg(F.when(F.col(FROM_END) < rows, as_column(column)))
 
 
-def max_jump(step: ColumnLike, threshold: float, inclusive: bool = True) -> Column:
+def max_jump(step: str, threshold: float, inclusive: bool = True) -> Column:
     """The largest upward step if it reaches the threshold (passes it, unless ``inclusive``), else 0."""
     largest = F.max(step)
     return F.when(largest >= threshold if inclusive else largest > threshold, largest).otherwise(0.0)
 
 
-def value_at_max_step(step: ColumnLike, take: ColumnLike) -> Column:
+def value_at_max_step(step: str, take: ColumnLike) -> Column:
     """``take`` in the row that ends the largest step, the earliest on ties; NULL without steps."""
-    step = as_column(step)
-    return F.max_by(take, F.when(step.isNotNull(), F.struct(step, -F.col(FROM_START))))
+    # Ordering by a struct of step and position would need no flag, but rules out hash aggregation.
+    return F.min_by(take, F.when(F.col(peak_flag(step)), F.col(FROM_START)))
 
 
-def max_jump_position(step: ColumnLike) -> Column:
+def max_jump_position(step: str) -> Column:
     """The 0-based position of the row that ends the largest step, however small; -1 without steps."""
     return F.coalesce(value_at_max_step(step, FROM_START), F.lit(-1))
 
 
-def value_at_max_jump(step: ColumnLike, take: ColumnLike, threshold: float) -> Column:
+def value_at_max_jump(step: str, take: ColumnLike, threshold: float) -> Column:
     """The number ``take`` at the largest step if that step reaches the threshold, else 0."""
     return F.when(F.max(step) >= threshold, value_at_max_step(step, take)).otherwise(0)

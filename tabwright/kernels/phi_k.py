@@ -12,6 +12,8 @@ import pandas as pd
 _ANGLE_STEPS = 256
 # Finer grids give the same chi-square, except at correlations within 0.005 of one.
 _FINEST_GRID = 256
+# Past this many cells the density is flat within each, and the largest chi-square has a closed form.
+_FLAT_GRID = 10_000
 
 
 def solve(share: pd.Series, levels_a: pd.Series, levels_b: pd.Series) -> pd.Series:
@@ -45,6 +47,9 @@ def _share_curve(rows: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _largest_chi_square(rows: int, columns: int) -> float:
     """At correlation one all mass lies on the diagonal, which both sets of edges cut into pieces."""
+    coarse, fine = sorted((rows, columns))
+    if fine > _FLAT_GRID:
+        return coarse - 1 - (coarse**2 - math.gcd(rows, columns) ** 2) / (3 * fine)
     x, y = np.linspace(-5, 5, rows + 1), np.linspace(-5, 5, columns + 1)
     cuts = np.union1d(x, y)
     in_x, in_y = (np.searchsorted(edges, cuts[:-1], side="right") - 1 for edges in (x, y))

@@ -16,7 +16,7 @@ from tabwright.functions.base import computed_once
 from tabwright.functions.scalar import sigmoid_label
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.trees import Node, additive_ensemble, read_trees
-from tabwright.sources.storage import read_text, write_text
+from tabwright.storage import read_text, write_text
 
 _INPUT = "_input"
 _DESCRIPTION = "model.json"

@@ -17,7 +17,7 @@ from tabwright.models.model import BoostedModel, BoostingParams, Task
 from tabwright.models.trees import additive_ensemble, with_round_scores
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.evaluation import TIE_TOLERANCE, metric_by_round
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 MAX_CLASSES = 100
 
@@ -30,8 +30,8 @@ _MOST_VALUES_PER_TASK = 16_000_000
 # from the square root of the row count.
 _TRUSTED_LEVEL_ROWS = 100
 
-# How many rounds, beyond its patience, the first attempt at an early-stopped fit allows for the best one.
-_FIRST_ALLOWANCE = 30
+# The first attempt at an early-stopped fit expects its best round no later than this, in case there is little to learn.
+_FIRST_ALLOWANCE = 100
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ class TrainingSet:
     task: Task
     classes: list
     encoder: InputEncoder
+    row_count: int
     rows: DataFrame
     validation: DataFrame | None
 
@@ -63,7 +64,7 @@ class TrainingSet:
             validation = checkpoint(_encode(validation, encoder, label))
             if validation.isEmpty():
                 raise ValueError(f"No validation row has a value for {label!r}.")
-        return cls(task, classes, encoder, rows, validation)
+        return cls(task, classes, encoder, row_count, rows, validation)
 
     def targets(self, rows: DataFrame) -> list[DataFrame]:
         """The encoded rows as each ensemble sees them: with a numeric label, or one class against the rest."""
@@ -101,13 +102,16 @@ def boost(data: TrainingSet, params: BoostingParams, metric: Metric | None = Non
     """Boost until the patience or the round limit is reached, and return every tree up to there.
 
     MLlib can neither wait out a patience nor continue a fit. So a fit that ends while the validation score
-    may still improve is repeated with room for a best round twice as late. The result is the one that
+    may still improve is repeated with room for a much later best round. The result is the one that
     checking after every round would give. The score is ``metric``, or else the training loss.
     """
     if data.validation is None:
         raise ValueError("Choosing the number of rounds needs validation rows.")
-    rounds = min(params.rounds, params.patience + _FIRST_ALLOWANCE) if params.patience else params.rounds
+    # Only a guess that saves repeats: more rows support more trees before they overfit.
+    likely_best = round(5 * math.cbrt(data.row_count))
+    allowance = min(likely_best, _FIRST_ALLOWANCE)
     while True:
+        rounds = min(params.rounds, params.patience + allowance) if params.patience else params.rounds
         model, fitted = _fit_rounds(data, params, rounds)
         if metric is None and data.task is not Task.REGRESSION:
             curve = _logistic_losses(data, fitted)
@@ -117,7 +121,7 @@ def boost(data: TrainingSet, params: BoostingParams, metric: Metric | None = Non
         if stop.final or rounds == params.rounds:
             kept = stop.stop_round + 1
             return replace(model.truncated(kept), curve=curve[:kept]), stop
-        rounds = min(params.rounds, params.patience + 2 * (stop.best_round + 1))
+        allowance = max(likely_best, 2 * (stop.best_round + 1))
 
 
 def fit(data: TrainingSet, params: BoostingParams, metric: Metric | None = None) -> BoostedModel:

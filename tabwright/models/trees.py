@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.kernels.tree_shapley import Split, TreePaths
-from tabwright.sources.storage import scratch_folder
+from tabwright.storage import scratch_folder
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from tabwright.kernels.phi_k import solve
 from tabwright.operators.distributions import pair_counts
 from tabwright.operators.groups import group_named
 from tabwright.operators.joins import fits_broadcast, join_lookup
+from tabwright.operators.rows import small_table
 from tabwright.operators.windows import ordered_window
-from tabwright.sources.storage import checkpoint
-from tabwright.sources.tables import small_table
+from tabwright.storage import checkpoint
 
 _PAIR = ["column_a", "column_b"]
 

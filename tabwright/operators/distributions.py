@@ -14,7 +14,7 @@ from tabwright.operators.joins import join_lookup
 from tabwright.operators.profiling import QUARTILES, approx_quartiles, exact_quartiles, for_every_column
 from tabwright.operators.quantiles import Quantile
 from tabwright.operators.reshape import level_cells, number_cells
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 WHISKER_REACH = 1.5
 # A value this close to a fence is inside, so rounding in the fence cannot make an outlier.
@@ -94,7 +94,7 @@ def density(df: DataFrame, columns: Sequence[str], points: int = 1000) -> DataFr
     """A Gaussian kernel ``density`` with Scott's bandwidth, at equally spaced ``x`` over twice each column's range.
 
     Values are first pooled into narrow cells, and a cell adds only to the grid points near it, so the work
-    after the scan does not grow with the rows. A cell of width ``1 / (8 z)`` bandwidths changes the kernel
+    after the scan hardly grows with the rows. A cell of width ``1 / (8 z)`` bandwidths changes the kernel
     ``z`` bandwidths away by under 0.2%, which keeps that accuracy even if every grid point lies in a far tail.
     Columns with under two distinct values have no curve.
     """

@@ -15,7 +15,7 @@ from tabwright.operators.joins import join_lookup, stored_bytes
 from tabwright.operators.reshape import number_cells, typed_cells
 from tabwright.operators.windows import with_ordinal
 from tabwright.session import broadcast_bytes
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 
 def nominal(levels: int) -> dict:

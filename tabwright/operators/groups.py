@@ -10,7 +10,7 @@ from tabwright.functions.base import aliased, all_present
 from tabwright.operators.joins import join_lookup
 from tabwright.operators.quantiles import Quantile, aggregate_with_quantiles
 from tabwright.operators.windows import keep_first
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 STATISTICS = {
     "count": F.count,

@@ -11,7 +11,7 @@ from tabwright.functions.aggregates import total
 from tabwright.functions.base import all_present
 from tabwright.operators.columns import columns_of_type
 from tabwright.session import broadcast_bytes, group_rows
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 # The list of salted keys is broadcast, so it is bounded. A key that misses the list holds under
 # 1/50,000 of the rows, and is joined like any other.

@@ -12,8 +12,8 @@ from tabwright.operators.columns import numeric_columns
 from tabwright.operators.groups import group_named
 from tabwright.operators.quantiles import Quantile
 from tabwright.operators.reshape import level_cells, number_cells, typed_cells
+from tabwright.operators.rows import small_table
 from tabwright.operators.windows import with_ordinal
-from tabwright.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

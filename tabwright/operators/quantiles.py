@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.base import aliased, constant_array, number_array
 from tabwright.operators.joins import hot_keys, join_lookup
 from tabwright.session import group_rows
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 # The first cut is logarithmic, so it needs no knowledge of the range and copes with heavy tails.
 _CELLS_PER_LOG_UNIT = 256

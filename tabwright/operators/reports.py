@@ -16,7 +16,7 @@ from tabwright.operators.profiling import (
     target_mean_by_category,
     value_counts,
 )
-from tabwright.sources.tables import small_table
+from tabwright.operators.rows import small_table
 
 
 def profile_report(df: DataFrame, target: str) -> DataFrame:

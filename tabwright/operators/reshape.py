@@ -13,7 +13,7 @@ from tabwright.functions.base import ColumnLike, all_present, constant_array, nu
 from tabwright.operators.groups import group_named
 from tabwright.operators.joins import join_lookup
 from tabwright.operators.windows import with_ordinal
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 
 def _cells(df: DataFrame, columns: Sequence[str], values: Column, keep: Sequence[ColumnLike], name: str) -> DataFrame:

@@ -1,15 +1,25 @@
-"""Filtering, ordering and stacking rows."""
+"""Making, filtering, ordering and stacking rows."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.functions.base import ColumnLike, quoted
 from tabwright.functions.scalar import holds
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows held in memory, such as one per feature or fold. It starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def filter_rows(df: DataFrame, condition: Column, negate: bool = False) -> DataFrame:
     """The rows where the condition holds or, with ``negate``, all the others, those it is unknown for included."""
     return df.where(~holds(condition) if negate else condition)

@@ -7,7 +7,7 @@ from tabwright.functions.base import all_present
 from tabwright.functions.randomness import DEFAULT_SEED, row_hash, uniform
 from tabwright.operators.joins import keep_listed
 from tabwright.operators.windows import keep_first
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 
 def sample_n(df: DataFrame, n: int, id_column: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,7 +1,7 @@
 """Operators that depend on the order of rows within a group.
 
-``with_series_positions`` and ``with_diff`` sort each group in one task. They are for series with one
-row per period, whose length the calendar bounds. The others are safe on raw logs with hot keys.
+``with_series_positions``, ``with_diff`` and ``with_steps`` sort each group in one task. They are for series
+with one row per period, whose length the calendar bounds. The others are safe on raw logs with hot keys.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.functions.base import ColumnLike
-from tabwright.functions.series import FROM_END, FROM_START
+from tabwright.functions.series import FROM_END, FROM_START, peak_flag
 from tabwright.operators.rows import sort_order, split_by_range
-from tabwright.sources.storage import checkpoint
+from tabwright.storage import checkpoint
 
 
 def ordered_window(keys: Sequence[str], order_by: Sequence[ColumnLike]) -> WindowSpec:
@@ -35,6 +35,12 @@ def with_diff(
     return df.withColumn(name, F.col(column) - F.lag(column, periods).over(ordered_window(keys, order_by)))
 
 
+def with_steps(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], column: str, name: str) -> DataFrame:
+    """Add the step from the previous row, and mark the largest of each series, for the jump aggregates."""
+    is_largest = F.col(name) == F.max(name).over(Window.partitionBy(*keys))
+    return with_diff(df, keys, order_by, column, name).withColumn(peak_flag(name), is_largest)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], rows: int = 1) -> DataFrame:
     """The first ``rows`` rows of each group.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.cars import car_features, ride_summary
+from tabwright.features.roles import car_roles, regression_roles
 from tabwright.functions.metrics import P4, accuracy, p4_score
 from tabwright.functions.scalar import sigmoid_label
 from tabwright.models.importance import split_importance
@@ -13,7 +14,6 @@ from tabwright.operators.columns import cast_columns
 from tabwright.operators.joins import enrich_once
 from tabwright.operators.rows import filter_in
 from tabwright.operators.splits import holdout_parts, holdout_split
-from tabwright.plans.preparation import car_roles, regression_roles
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_cars, read_table
 

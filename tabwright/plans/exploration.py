@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.rides import RIDE_MEASURES
+from tabwright.features.roles import REGRESSION_CATEGORIES
 from tabwright.functions.scalar import round_half_even
 from tabwright.operators.columns import numeric_columns, project, text_columns
 from tabwright.operators.distributions import (
@@ -30,7 +31,6 @@ from tabwright.operators.profiling import (
 )
 from tabwright.operators.reports import chart_tables, profile_report
 from tabwright.operators.rows import union_tagged
-from tabwright.plans.preparation import REGRESSION_CATEGORIES
 from tabwright.sources.csv_files import read_csv
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import SIGNAL_SAMPLES, WIDE_FEATURES, read_location, read_table, table_location

@@ -1,6 +1,8 @@
 """Keeping a per-car ride summary current as deliveries of rides arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,7 @@ _SUMMARY = (
     "distance_sum double, last_loaded_at timestamp_ntz, deviation_normal_median double, user_uniq bigint"
 )
 _HISTORY = "car_id bigint, user_id bigint, deviation_normal double"
+_DELIVERY_NAME = "until-%Y-%m-%dT%H%M%S.%f"
 
 
 class CarSummaryStore:
@@ -71,7 +74,9 @@ class CarSummaryStore:
         """The history of the applied deliveries and this one. What an interrupted attempt left is passed over."""
         schema = StructType.fromDDL(_HISTORY)
         self._history.commit(rides.select(*schema.names).write.parquet, delivery)
-        newest = {version.label: version.path for version in self._history.versions()}
+        newest = {}
+        for version in self._history.newest_first():
+            newest.setdefault(version.label, version.path)
         return self.spark.read.schema(schema).parquet(*(newest[name] for name in [*self.applied(), delivery]))
 
     def _merged_totals(self, rides: DataFrame) -> DataFrame:
@@ -101,11 +106,18 @@ class CarSummaryStore:
 def car_summary_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored per-car summary after applying each calendar month of ``loaded_at`` as a delivery, oldest first.
 
-    Months already applied under ``out_dir`` are skipped, so run it once a month's rides are all in.
+    A delivery is named after its latest load time. Running again on the same ``out_dir`` takes only the rides
+    loaded after that, so it is safe in the middle of a month.
     """
-    rides = read_table(spark, data_dir, "rides_info")
     store = CarSummaryStore(spark, Outputs(spark, out_dir).folder)
-    for (month,) in sorted(rides.select(F.trunc("loaded_at", "month")).distinct().collect()):
-        start, end = F.lit(month).cast("timestamp_ntz"), F.add_months(F.lit(month), 1).cast("timestamp_ntz")
-        store.apply(f"{month:%Y-%m}", rides.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+    rides, loaded_at = read_table(spark, data_dir, "rides_info"), F.col("loaded_at")
+    if applied := store.applied():
+        rides = rides.where(loaded_at > _load_time(datetime.strptime(max(applied), _DELIVERY_NAME)))
+    months = rides.groupBy(F.trunc(loaded_at, "month")).agg(F.min(loaded_at), F.max(loaded_at))
+    for _, first, last in sorted(months.collect()):
+        store.apply(last.strftime(_DELIVERY_NAME), rides.where(loaded_at.between(_load_time(first), _load_time(last))))
     return store.read()
+
+
+def _load_time(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

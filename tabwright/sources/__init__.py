@@ -1 +1 @@
-"""Reading and writing: input tables, CSV, job outputs, keyed tables and shared scratch space."""
+"""Reading and writing: input tables, CSV, job outputs and keyed tables."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tabwright.operators.columns import nan_to_null
-from tabwright.sources.storage import exists
+from tabwright.storage import exists
 
 CSV_DIALECT = {
     "header": "true",

@@ -1,26 +1,30 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tabwright.operators.rows import union_all
+from tabwright.functions.scalar import holds
+from tabwright.operators.rows import small_table, union_all
 from tabwright.operators.windows import keep_first
-from tabwright.sources.tables import small_table
 from tabwright.sources.versions import Version, VersionedFolder
+from tabwright.storage import read_text, write_text
 
 _REMOVED = "_removed"
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
+_LABELS = "_LABELS"
 
 
 class KeyedTable:
     """A stored table with one row per non-null key, kept as a base and the change sets made since.
 
     An upsert writes only the rows it changes, and takes effect whole or not at all. Reading takes each
-    key's newest row. After ``compact_after`` change sets a new base is written, which keeps reads cheap.
+    key's newest row. After ``compact_after`` change sets a snapshot becomes the new base, which keeps reads
+    cheap. The versions before a snapshot are never read again.
     """
 
     def __init__(
@@ -34,7 +38,7 @@ class KeyedTable:
 
     def labels(self) -> list[str]:
         """The labels of the upserts that have taken effect, oldest first."""
-        return [version.label for version in self._folder.versions() if version.label != _SNAPSHOT]
+        return [label for version in self._live_versions() for label in self._labels_in(version)]
 
     def upsert(self, rows: DataFrame, label: str, remove: Column | None = None) -> DataFrame:
         """Add or replace ``rows``, one per key, and remove the keys of those where ``remove`` is true.
@@ -43,9 +47,10 @@ class KeyedTable:
         """
         if label == _SNAPSHOT:
             raise ValueError(f"The label {_SNAPSHOT!r} is reserved.")
-        version = self._write(rows, label, remove)
+        removed = F.lit(False) if remove is None else holds(remove)
+        version = self._folder.commit(partial(self._write, rows, removed), label)
         if len(self._live_versions()) > self.compact_after:
-            self._write(self.read(), _SNAPSHOT)
+            self._folder.commit(self._write_snapshot, _SNAPSHOT)
         return self._load(version).drop(_REMOVED)
 
     def read(self) -> DataFrame:
@@ -62,13 +67,25 @@ class KeyedTable:
         return current.where(~F.col(_REMOVED)).select(*self.schema.names)
 
     def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        """The newest base and the change sets after it, oldest first."""
+        live = []
+        for version in self._folder.newest_first():
+            live.append(version)
+            if version.label == _SNAPSHOT:
+                break
+        return live[::-1]
 
-    def _write(self, rows: DataFrame, label: str, remove: Column | None = None) -> Version:
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        return self._folder.commit(rows.select(*self.schema.names, removed.alias(_REMOVED)).write.parquet, label)
+    def _write(self, rows: DataFrame, removed: Column, path: str) -> None:
+        rows.select(*self.schema.names, removed.alias(_REMOVED)).write.parquet(path)
+
+    def _write_snapshot(self, path: str) -> None:
+        self._write(self.read(), F.lit(False), path)
+        write_text(self.spark, f"{path}/{_LABELS}", "\n".join(self.labels()))
+
+    def _labels_in(self, version: Version) -> list[str]:
+        if version.label == _SNAPSHOT:
+            return read_text(self.spark, f"{version.path}/{_LABELS}").splitlines()
+        return [version.label]
 
     def _load(self, version: Version) -> DataFrame:
         stored = StructType([*self.schema, StructField(_REMOVED, BooleanType())])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tabwright.concurrency import concurrently
 from tabwright.sources.csv_files import write_csv
-from tabwright.sources.storage import read_text, scratch_folder, write_text
 from tabwright.sources.versions import VersionedFolder
+from tabwright.storage import read_text, scratch_folder, write_text
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ class Outputs:
 
     def has(self, name: str) -> bool:
         """Whether the output has been written in full at least once."""
-        return bool(VersionedFolder(self.spark, self.path(name)).versions())
+        return any(VersionedFolder(self.spark, self.path(name)).newest_first())
 
     def latest(self, name: str) -> str:
         """The path of an output's current version."""

@@ -6,8 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.rows import sort_order, split_by_range
-from tabwright.sources.tables import small_table
+from tabwright.operators.rows import small_table, sort_order, split_by_range
 
 # Spark pads the task number in a file name to five digits; past that, name order is not task order.
 _MAX_FILES = 100_000

@@ -1,15 +1,12 @@
 """The fleet's input tables and their declared schemas."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.operators.columns import nan_to_null
 from tabwright.operators.rows import union_tagged
 from tabwright.sources.csv_files import read_csv
-from tabwright.sources.storage import exists
+from tabwright.storage import exists
 
 SIGNAL_SAMPLES = [f"p{position}" for position in range(1, 129)]
 MIXED_FEATURES = [f"feature_{number}" for number in range(20)]
@@ -75,11 +72,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test cars in one table, told apart by ``source``."""
     return union_tagged({source: read_table(spark, data_dir, f"car_{source}") for source in ("train", "test")})
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few rows held in memory, such as one per feature or fold. It starts no Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)

@@ -1,12 +1,12 @@
 """A folder whose content is replaced by adding a version, so that no write ever destroys data."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tabwright.sources.storage import exists, list_names, write_text
+from tabwright.storage import exists, list_names, write_text
 
 _VERSION_NAME = re.compile(r"v([0-9]+)(?:-([\w.-]+))?")
 _MARKER = "_COMMITTED"
@@ -32,16 +32,16 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        return [version for version in self._attempts() if exists(self.spark, f"{version.path}/{_MARKER}")]
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. Older ones are looked at only if the caller reads that far."""
+        return (version for version in reversed(self._attempts()) if exists(self.spark, f"{version.path}/{_MARKER}"))
 
     def latest(self) -> Version:
         """The version that replaces all others."""
-        versions = self.versions()
-        if not versions:
+        version = next(self.newest_first(), None)
+        if version is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return versions[-1]
+        return version
 
     def commit(self, write: Callable[[str], object], label: str = "") -> Version:
         """Have ``write`` fill a new subfolder, then mark it as finished."""

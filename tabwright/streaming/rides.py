@@ -17,9 +17,10 @@ from tabwright.operators.joins import enrich_left, keep_listed
 from tabwright.operators.rows import drop_null_rows, union_all
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.outputs import Outputs
-from tabwright.sources.storage import checkpoint
 from tabwright.sources.tables import RIDE_RECORD
+from tabwright.storage import checkpoint
 from tabwright.streaming.feed import Feed
+from tabwright.streaming.repeats import drop_repeats
 
 STREAMED_MEASURES = ("rating", "speed_max", "speed_avg", "user_ride_quality", "deviation_normal")
 
@@ -38,7 +39,7 @@ def _keep_current(feed: Feed, aggregate: DataFrame, keys: tuple[str, ...], outpu
 def maintain_daily_means(spark: SparkSession, feed: Feed, out_dir: str) -> DataFrame:
     """Each car's ride count and means per day. A ride counts once, however often and however far apart it is sent."""
     rides = drop_null_rows(feed.stream(spark, RIDE_RECORD), [*CAR, *DAY])
-    unique = rides.select("ride_id", *CAR, *DAY, *STREAMED_MEASURES).dropDuplicates(["ride_id"])
+    unique = drop_repeats(rides.select("ride_id", *CAR, *DAY, *STREAMED_MEASURES), ["ride_id"])
     days = daily_means(unique, "car_id", "ride_date", STREAMED_MEASURES, ride_count=F.count("*"))
     return _keep_current(feed, days, (*CAR, *DAY), Outputs(spark, out_dir), "daily_means")
 
@@ -72,6 +73,7 @@ def maintain_user_profiles(spark: SparkSession, feed: Feed, car_types: DataFrame
     rides = feed.stream(spark, RIDE_RECORD)
     landed = spark.read.schema(RIDE_RECORD).parquet(feed.folder)
     typed = enrich_left(rides, checkpoint(car_types), "car_id", skewed_like=landed)
-    first_sightings = drop_null_rows(rides.selectExpr("user_id", "car_id AS new_car")).dropDuplicates()
+    sightings = drop_null_rows(rides.selectExpr("user_id", "car_id AS new_car"))
+    first_sightings = drop_repeats(sightings, sightings.columns)
     profiles = group_named(union_all([typed, first_sightings]), ["user_id"], **user_aggregates(F.count("new_car")))
     return _keep_current(feed, profiles, ("user_id",), Outputs(spark, out_dir), "user_profiles")

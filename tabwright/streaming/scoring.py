@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.features.roles import car_roles
 from tabwright.features.signals import classify_signals
 from tabwright.models.model import BoostedModel, BoostingParams
 from tabwright.models.training import fit_multiclass
 from tabwright.plans.classification import BREAKDOWN_PARAMS
-from tabwright.plans.preparation import car_roles
 from tabwright.sources.csv_files import CSV_DIALECT, read_csv
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import CAR_RECORD, SCHEMAS

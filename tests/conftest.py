@@ -7,9 +7,9 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabwright.operators.rows import small_table
 from tabwright.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 from tabwright.sources.outputs import Outputs
-from tabwright.sources.tables import small_table
 
 pytest.register_assert_rewrite("tests.support")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions import aggregates, arrays, metrics, randomness, scalar, series
-from tabwright.operators.windows import with_diff, with_series_positions
+from tabwright.operators.windows import with_series_positions, with_steps
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def over_series(table):
     def run(aggregate, *lists):
         rows = [(key, day, value) for key, values in enumerate(lists) for day, value in enumerate(values)]
         positioned = with_series_positions(table("key int, day int, x double", reversed(rows)), ["key"], ["day"])
-        stepped = with_diff(positioned, ["key"], ["day"], "x", "step")
+        stepped = with_steps(positioned, ["key"], ["day"], "x", "step")
         return [value for _, value in sorted(stepped.groupBy("key").agg(aggregate).collect())]
 
     return run

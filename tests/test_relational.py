@@ -146,6 +146,11 @@ def test_ordinals_run_through_a_group_that_spans_many_partitions(skewed, cluster
         assert group.x.is_monotonic_increasing
 
 
+def test_differences_stay_within_their_series(table):
+    days = table("key int, day int, x int", [(1, 3, 9), (1, 1, 1), (1, 2, None), (2, 4, 5)])
+    assert [row[-1] for row in tuples(windows.with_diff(days, ["key"], ["day"], "x", "d", 2))] == [None, None, 8, None]
+
+
 def test_range_partitioning_splits_rows_that_sort_alike(skewed):
     assert largest_partition_share(rows.split_by_range(skewed, rows.sort_order(["x"]), 8)) < 0.25
 

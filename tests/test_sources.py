@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from tabwright.cli import main
 from tabwright.plans import sql_definition
 from tabwright.plans.files import load_regression_files, ride_csv_load, ride_feed_upsert, rides_sorted_export
-from tabwright.plans.refresh import CarSummaryStore
+from tabwright.plans.refresh import CarSummaryStore, car_summary_incremental_refresh
 from tabwright.sources.csv_files import CsvLocation, read_csv, read_first_available, write_csv
 from tabwright.sources.csv_records import parse_records
 from tabwright.sources.keyed_table import KeyedTable
-from tabwright.sources.storage import shared_folder
 from tabwright.sources.tables import read_table
+from tabwright.storage import shared_folder
 from tests.support import assert_same_rows, read_pandas, read_report, run_sql, tuples
 
 
@@ -109,7 +109,7 @@ def test_a_keyed_table_upserts_removes_and_compacts(spark, table, tmp_path):
         stored.upsert(table(schema, changes), f"step-{number}", remove=F.col("x") == "gone")
         assert tuples(stored.read()) == expected
     assert stored.labels() == ["step-0", "step-1", "step-2", "step-3"]
-    assert list(tmp_path.glob("*-snapshot"))
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"v000004-snapshot", "v000005-step-3"}
 
 
 def test_applying_the_ride_feed_again_changes_nothing(spark, data_dir, outputs):
@@ -134,6 +134,15 @@ def test_the_car_summary_neither_loses_nor_repeats_a_delivery(spark, data_root,
     assert_same_rows(resumed.read(), run_sql(folder, sql_definition("car_summary_incremental_refresh")))
 
 
+def test_a_refresh_in_the_middle_of_a_month_is_completed_by_the_next(spark, data_root, tmp_path, outputs):
+    folder = str(data_root / "sf0.001")
+    so_far = read_table(spark, folder, "rides_info").where("loaded_at < '2024-02-15'")
+    so_far.write.parquet(str(tmp_path / "rides_info.parquet"))
+    car_summary_incremental_refresh(spark, str(tmp_path), outputs.folder)
+    summary = car_summary_incremental_refresh(spark, folder, outputs.folder)
+    assert_same_rows(summary, run_sql(folder, sql_definition("car_summary_incremental_refresh")))
+
+
 def test_sorted_files_are_in_order_when_taken_by_name(spark, dirty_dir, outputs, cluster_limits):
     rides_sorted_export(spark, dirty_dir, outputs.folder)
     files = sorted(Path(outputs.latest("rides")).glob("*.parquet"))

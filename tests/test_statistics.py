@@ -177,6 +177,13 @@ def test_phi_k_inverts_the_binned_normal(rows, columns):
     assert list(solved) == pytest.approx(correlations, abs=0.003)
 
 
+def test_phi_k_takes_any_number_of_levels():
+    levels = pd.Series([10_000, 10_001, 10_000, 10_001, 10**12]), pd.Series([6007, 6007, 3, 3, 3])
+    solved = solve(pd.Series([1e-4, 1e-4, 0.1, 0.1, 0.1]), *levels)
+    assert list(solved) == pytest.approx([solved[0]] * 2 + [solved[2]] * 3, abs=0.001)
+    assert solved.between(0.3, 0.9).all()
+
+
 def test_phi_k_recovers_a_normal_correlation_and_handles_degenerate_tables(table):
     x, noise = np.random.default_rng(2).normal(size=(2, 20_000))
     rows = [(a, -0.6 * a + 0.8 * b, b, "same", None, str(a > 0), str(a <= 0)) for a, b in zip(x, noise)]
