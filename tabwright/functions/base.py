@@ -50,9 +50,14 @@ def constant_array(values: Sequence, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def number(column: str) -> Column:
+    """The column of exactly that name as a double, NaN as NULL."""
+    return F.expr(_number_sql(column))
+
+
 def number_array(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles, NaN as NULL."""
-    elements = ", ".join(f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)" for column in columns)
+    elements = ", ".join(map(_number_sql, columns))
     return F.expr(f"CAST(array({elements}) AS ARRAY<DOUBLE>)")
 
 
@@ -60,3 +65,7 @@ def text_array(columns: Iterable[str]) -> Column:
     """The columns as one array of strings."""
     elements = ", ".join(f"CAST({quoted(column)} AS STRING)" for column in columns)
     return F.expr(f"CAST(array({elements}) AS ARRAY<STRING>)")
+
+
+def _number_sql(column: str) -> str:
+    return f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)"

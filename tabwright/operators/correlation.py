@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.aggregates import clip_correlation, pearson
-from tabwright.functions.base import constant_array, quoted
+from tabwright.functions.base import constant_array, number, quoted
 from tabwright.functions.scalar import round_half_even
 from tabwright.kernels.comoments import SCHEMA, partition_moments
 from tabwright.operators.groups import group_named
@@ -62,7 +62,7 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0
 
 def correlation_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each column's ``pair_count`` and ``correlation`` with the target."""
-    cells = number_cells(df.where(F.isnotnull(target)), columns, [F.col(target).cast("double").alias("target")])
+    cells = number_cells(df.where(number(target).isNotNull()), columns, [number(target).alias("target")])
     measures = {"pair_count": F.count("value"), "correlation": pearson("value", "target")}
     return for_every_column(group_named(cells, ["column_name"], **measures), columns, ["pair_count"])
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.base import all_present, constant_array, number_array, text_array
+from tabwright.functions.base import all_present, constant_array, number, number_array, text_array
 from tabwright.functions.scalar import bin_index
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.groups import group_named
@@ -85,7 +85,7 @@ def approx_outliers(df: DataFrame, columns: Sequence[str], rank_error: float = 0
 def box_stats_by_category(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``box_stats`` of the target within every non-null ``level`` of each column."""
     keys = ["column_name", "level"]
-    cells = level_cells(df.where(F.isnotnull(target)), columns, [F.col(target).cast("double").alias("value")])
+    cells = level_cells(df.where(number(target).isNotNull()), columns, [number(target).alias("value")])
     quartiles = checkpoint(group_named(cells, keys, **exact_quartiles("value")))
     return _boxes(join_lookup(cells, quartiles, keys, "inner"), keys)
 

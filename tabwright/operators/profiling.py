@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.aggregates import sample_std, total
-from tabwright.functions.base import all_of, constant_array, quoted
+from tabwright.functions.base import all_of, constant_array, number, quoted
 from tabwright.functions.sketches import approx_distinct, approx_quantiles
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.groups import group_named
@@ -135,5 +135,5 @@ def distinct_values(df: DataFrame, columns: Sequence[str], name: str = "row_coun
 
 def target_mean_by_category(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``row_count`` and ``target_mean`` for every non-null ``level`` of each column."""
-    cells = level_cells(df, columns, [F.col(target).alias("target")])
+    cells = level_cells(df, columns, [number(target).alias("target")])
     return group_named(cells, ["column_name", "level"], row_count=F.count("*"), target_mean=F.avg("target"))

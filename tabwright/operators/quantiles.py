@@ -33,13 +33,19 @@ class Quantile:
     fraction: float
     skip_nulls: bool = True
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.fraction <= 1:
+            raise ValueError(f"A quantile's fraction must lie between 0 and 1, got {self.fraction}.")
+
 
 def aggregate_with_quantiles(
     df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
     """Group by the non-null ``keys``, and compute the named quantiles beside ordinary aggregates."""
-    is_large = F.col("count") > group_rows(df.sparkSession)
-    oversized, moderate = df.groupBy(*keys).count().agg(F.count_if(is_large), F.count_if(~is_large)).first()
+    sizes = df.groupBy(*keys).agg((F.count("*") > group_rows(df.sparkSession)).alias("_large"))
+    oversized, moderate = sizes.agg(F.count_if("_large"), F.count_if(~F.col("_large"))).first()
+    if oversized and not keys:
+        return aggregate_with_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], aggregates, quantiles).drop("_all")
 
     searched, is_gathered = df, F.lit(True)
     if oversized and moderate:

@@ -47,6 +47,8 @@ def explore_table(
     outputs = Outputs(spark, out_dir)
     table = read_location(spark, location)
     columns = project(table, drop=ids)
+    if target not in numeric_columns(columns):
+        raise ValueError(f"The target must be a numeric column of the table, and {target!r} is not.")
     outputs.write_summary(
         **duplicate_count(table).first().asDict(), column_count=len(table.columns), column_types=dict(table.dtypes)
     )

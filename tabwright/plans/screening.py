@@ -38,7 +38,8 @@ def _fit_with_holdout(
     """A model of the first target from all other columns but the targets, and the fifth of rows held out from it."""
     label = targets[0]
     fitting, held_out = holdout_parts(holdout_split(table.where(F.isnotnull(label)), "row_id", seed=params.seed))
-    data = TrainingSet.build(fitting, column_roles(table, targets, drop=["row_id"]), label, task, held_out)
+    roles = column_roles(table, targets, drop=["row_id"])
+    data = TrainingSet.build(fitting, roles, label, task, validation=held_out if params.patience else None)
     return fit(data, params), held_out
 
 

@@ -137,6 +137,12 @@ def test_an_oversized_group_is_never_gathered_in_memory(spark, configure):
     result = groups.group_named(df, ["key"], median=Quantile("x", 0.5))
     assert "collect_list" not in physical_plan(result)
     assert result.first() == (1, 300)
+    assert groups.group_named(df, [], median=Quantile("x", 0.5)).first() == (300,)
+
+
+def test_a_percentage_is_refused_as_a_fraction():
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        Quantile("x", 90)
 
 
 def test_ordinals_run_through_a_group_that_spans_many_partitions(skewed, cluster_limits):

@@ -229,6 +229,14 @@ def test_exploring_a_csv_table_delivers_every_chart(spark, outputs, tmp_path):
     assert {name: len(read_report(outputs, name)) for name in sizes} == sizes
 
 
+def test_exploring_takes_any_column_names_but_needs_a_numeric_target(spark, tmp_path):
+    location = tmp_path / "names.csv"
+    location.write_text("value,count,kind (x),ok?,y.z\n1,2,a,true,3.5\n2,,b,false,1\n")
+    assert exploration.explore_table(spark, str(location), "y.z").count() == 5
+    with pytest.raises(ValueError, match="numeric"):
+        exploration.explore_table(spark, str(location), "kind (x)")
+
+
 def test_the_radius_job_delivers_its_reports(spark, data_dir, outputs):
     radial_feature_table(spark, data_dir, outputs.folder)
     points = read_pandas(data_dir, "radial_points").drop(columns="point_id")
