@@ -11,8 +11,13 @@ from tabwright.functions.scalar import bin_index
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.groups import group_named
 from tabwright.operators.joins import join_lookup
-from tabwright.operators.profiling import QUARTILES, approx_quartiles, exact_quartiles, for_every_column
-from tabwright.operators.quantiles import Quantile
+from tabwright.operators.profiling import (
+    QUARTILES,
+    approx_quartiles,
+    column_statistics,
+    exact_quartiles,
+    for_every_column,
+)
 from tabwright.operators.reshape import level_cells, number_cells
 from tabwright.storage import checkpoint
 
@@ -25,13 +30,13 @@ _KERNEL_REACH = 7.0
 _KERNEL_UNDERFLOW = 39.0
 
 
-def _values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return number_cells(df, columns, keep).where(all_present([*keep, "value"]))
+def _values_with(df: DataFrame, columns: Sequence[str], statistics: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns' non-null values, each with its column's statistics. What is broadcast is one row per column."""
+    return number_cells(df, columns, keep).where(F.isnotnull("value")).join(F.broadcast(statistics), "column_name")
 
 
-def _with_column_stats(cells: DataFrame, **statistics: Column | Quantile) -> DataFrame:
-    """Put each column's statistics on its values. What is broadcast is one row per column."""
-    return cells.join(F.broadcast(group_named(cells, ["column_name"], **statistics)), "column_name")
+def _ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return column_statistics(df, columns, lo=F.min("value"), hi=F.max("value"))
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10, by: str | None = None) -> DataFrame:
@@ -42,8 +47,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10, by: str | N
     """
     classes = [] if by is None else [by]
     series = ["column_name", *classes, "lo", "hi"]
+    rows = df.where(all_present(classes))
     counts = (
-        _with_column_stats(_values(df, columns, classes), lo=F.min("value"), hi=F.max("value"))
+        _values_with(rows, columns, _ranges(rows, columns), classes)
         .groupBy(*series, bin_index("value", "lo", "hi", bins).alias("bin"))
         .count()
         .groupBy(*series)
@@ -72,13 +78,14 @@ def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers at the furthest values within 1.5 interquartile ranges, and the outlier count."""
-    return _boxes(_with_column_stats(_values(df, columns), **exact_quartiles("value")), ["column_name"])
+    quartiles = column_statistics(df, columns, **exact_quartiles("value"))
+    return _boxes(_values_with(df, columns, quartiles), ["column_name"])
 
 
 def approx_outliers(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Estimated quartiles, and the exact number of values outside the fences they give. Always two passes."""
-    fenced = _with_column_stats(_values(df, columns), **approx_quartiles("value", rank_error))
-    boxes = _boxes(fenced, ["column_name"]).drop("whisker_low", "whisker_high")
+    quartiles = column_statistics(df, columns, **approx_quartiles("value", rank_error))
+    boxes = _boxes(_values_with(df, columns, quartiles), ["column_name"]).drop("whisker_low", "whisker_high")
     return for_every_column(boxes, columns, ["value_count", "outlier_count"])
 
 
@@ -98,11 +105,10 @@ def density(df: DataFrame, columns: Sequence[str], points: int = 1000) -> DataFr
     ``z`` bandwidths away by under 0.2%, which keeps that accuracy even if every grid point lies in a far tail.
     Columns with under two distinct values have no curve.
     """
-    values = _values(df, columns)
     span = F.max("value") - F.min("value")
-    grids = group_named(
-        values,
-        ["column_name"],
+    grids = column_statistics(
+        df,
+        columns,
         rows=F.count("*"),
         start=F.min("value") - span / 2,
         step=2 * span / (points - 1),
@@ -114,7 +120,7 @@ def density(df: DataFrame, columns: Sequence[str], points: int = 1000) -> DataFr
 
     cell = F.floor((F.col("value") - start) / bandwidth * 8 * reach)
     cells = (
-        values.join(F.broadcast(grids), "column_name")
+        _values_with(df, columns, grids)
         .groupBy("column_name", cell)
         .agg(F.count("*").alias("weight"), F.avg(F.col("value") - start).alias("centre"))
     )
@@ -137,8 +143,7 @@ def density(df: DataFrame, columns: Sequence[str], points: int = 1000) -> DataFr
 
 def _bin_array(df: DataFrame, columns: Sequence[str], bins: int) -> Column:
     """A row's equal-width bin in each column, over the column's whole range. One row per column is collected."""
-    ranges = group_named(_values(df, columns), ["column_name"], lo=F.min("value"), hi=F.max("value")).collect()
-    range_of = {name: [low, high] for name, low, high in ranges}
+    range_of = {name: [low, high] for name, low, high in _ranges(df, columns).collect()}
     bounds = constant_array([range_of.get(name) for name in columns], "array<double>")
     return F.zip_with(number_array(columns), bounds, lambda value, ends: bin_index(value, ends[0], ends[1], bins))
 

@@ -24,14 +24,20 @@ STATISTICS = {
 }
 
 
-def group_named(df: DataFrame, keys: Sequence[str], /, **named: Column | Quantile) -> DataFrame:
-    """One row per key with the named aggregates and exact quantiles, all from one shuffle."""
+def group_named(
+    df: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None, /, **named: Column | Quantile
+) -> DataFrame:
+    """One row per key with the named aggregates and exact quantiles, which share one shuffle.
+
+    Quantiles need the size of each group first. Pass ``sizes``, the keys with an upper bound on their
+    ``row_count``, if that is known more cheaply than by counting.
+    """
     rows = df.where(all_present(keys))
     quantiles = {name: statistic for name, statistic in named.items() if isinstance(statistic, Quantile)}
     if not quantiles:
         return rows.groupBy(*keys).agg(*aliased(named))
     aggregates = {name: statistic for name, statistic in named.items() if name not in quantiles}
-    return aggregate_with_quantiles(rows, keys, aggregates, quantiles).select(*keys, *named)
+    return aggregate_with_quantiles(rows, keys, aggregates, quantiles, sizes).select(*keys, *named)
 
 
 def named_statistics(columns: Sequence[str], statistics: Sequence[str]) -> dict[str, Column | Quantile]:

@@ -32,16 +32,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.agg(stored_bytes(df)).first()[0] <= broadcast_bytes(df.sparkSession)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], estimate: bool = False) -> DataFrame:
-    """The keys with more rows than one task should take, each with its ``row_count``.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should take, each with its estimated ``row_count``.
 
-    An ``estimate`` counts only enough of the rows to size a key at that limit within a few percent. That
-    is all it takes to choose how widely to spread a key, and it spares nearly all of the shuffle.
+    Only enough rows are counted to size a key at that limit within a few percent, which spares nearly
+    all of the shuffle. The estimate decides how widely a key is spread, never what a join returns.
     """
     limit = group_rows(df.sparkSession)
-    share = min(1.0, _ROWS_TO_SIZE_A_KEY / limit) if estimate else 1.0
-    counted = df.select(*keys).where(all_present(keys))
-    counted = counted.sample(share, seed=0) if share < 1 else counted
+    share = min(1.0, _ROWS_TO_SIZE_A_KEY / limit)
+    counted = df.select(*keys).where(all_present(keys)).sample(share, seed=0)
     return counted.groupBy(*keys).agg((F.count("*") / share).alias("row_count")).where(F.col("row_count") > limit)
 
 
@@ -55,7 +54,7 @@ def salted_join(
     same when a task is retried. Hot keys are counted on ``skewed_like`` if given, as a stream requires.
     """
     salts = F.least(F.ceil(F.col("row_count") / group_rows(df.sparkSession)), F.lit(_MAX_SALTS)).cast("int")
-    heaviest = hot_keys(df if skewed_like is None else skewed_like, keys, estimate=True).orderBy(F.desc("row_count"))
+    heaviest = hot_keys(df if skewed_like is None else skewed_like, keys).orderBy(F.desc("row_count"))
     hot = F.broadcast(checkpoint(heaviest.limit(_MAX_SALTED_KEYS).select(*keys, salts.alias("_salts"))))
 
     salt_count = F.coalesce("_salts", F.lit(1))

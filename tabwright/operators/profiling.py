@@ -35,6 +35,12 @@ def for_every_column(statistics: DataFrame, columns: Sequence[str], counts: Sequ
     return names.join(F.broadcast(statistics), "column_name", "left").fillna(0, list(counts))
 
 
+def column_statistics(df: DataFrame, columns: Sequence[str], /, **statistics: Column | Quantile) -> DataFrame:
+    """The named statistics of each numeric column's non-null ``value``."""
+    sizes = df.agg(F.count("*").alias("row_count")).withColumn("column_name", F.explode(constant_array(columns)))
+    return group_named(number_cells(df, columns).where(F.isnotnull("value")), ["column_name"], sizes, **statistics)
+
+
 def table_overview(df: DataFrame) -> DataFrame:
     """Each column's ``position`` from 1 and ``data_type``, with the table's ``row_count``."""
     fields = [{"column_name": name, "position": at, "data_type": kind} for at, (name, kind) in enumerate(df.dtypes, 1)]
@@ -44,9 +50,9 @@ def table_overview(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str], quartiles: bool = True) -> DataFrame:
     """The exact ``value_count``, ``mean``, sample ``std``, ``min``, quartiles and ``max`` of numeric columns."""
-    statistics = group_named(
-        number_cells(df, columns).where(F.isnotnull("value")),
-        ["column_name"],
+    statistics = column_statistics(
+        df,
+        columns,
         value_count=F.count("*"),
         mean=F.avg("value"),
         std=sample_std("value"),
@@ -59,9 +65,9 @@ def describe(df: DataFrame, columns: Sequence[str], quartiles: bool = True) -> D
 
 def approx_describe(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """A one-pass profile: exact ``value_count``, ``min`` and ``max``, estimated distinct count and quartiles."""
-    statistics = group_named(
-        number_cells(df, columns).where(F.isnotnull("value")),
-        ["column_name"],
+    statistics = column_statistics(
+        df,
+        columns,
         value_count=F.count("*"),
         distinct_estimate=approx_distinct("value"),
         min=F.min("value"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.base import aliased, constant_array, number_array
-from tabwright.operators.joins import hot_keys, join_lookup
+from tabwright.operators.joins import join_lookup
 from tabwright.session import group_rows
 from tabwright.storage import checkpoint
 
@@ -39,26 +39,33 @@ class Quantile:
 
 
 def aggregate_with_quantiles(
-    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], quantiles: Mapping[str, Quantile]
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    quantiles: Mapping[str, Quantile],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Group by the non-null ``keys``, and compute the named quantiles beside ordinary aggregates."""
-    sizes = df.groupBy(*keys).agg((F.count("*") > group_rows(df.sparkSession)).alias("_large"))
-    oversized, moderate = sizes.agg(F.count_if("_large"), F.count_if(~F.col("_large"))).first()
+    """Group by the non-null ``keys``, and compute the named quantiles beside ordinary aggregates.
+
+    ``sizes``, a table of the keys and an upper bound on each group's ``row_count``, spares the counting pass.
+    """
+    oversized, moderate, large_groups = _sort_out_groups(df, keys, sizes)
     if oversized and not keys:
         return aggregate_with_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], aggregates, quantiles).drop("_all")
 
     searched, is_gathered = df, F.lit(True)
     if oversized and moderate:
-        marks = checkpoint(hot_keys(df, keys).select(*keys, F.lit(True).alias("_oversized")))
-        df = join_lookup(df, marks, keys, "left")
+        df = join_lookup(df, large_groups.withColumn("_oversized", F.lit(True)), keys, "left")
         searched, is_gathered = df.where("_oversized"), F.isnull("_oversized")
 
-    # Catalyst prunes the helpers that no result reads.
-    helpers = {}
-    for column in _fractions(quantiles.values()):
-        helpers[f"_sorted_{column}"] = F.sort_array(F.collect_list(F.when(is_gathered, F.col(column).cast("double"))))
-        helpers[f"_complete_{column}"] = F.count(column) == F.count("*")
-    grouped = df.groupBy(*keys).agg(*aliased({**aggregates, **helpers}))
+    needed = dict(aggregates)
+    for quantile in quantiles.values():
+        value = F.col(quantile.column).cast("double")
+        if moderate or not oversized:
+            needed[f"_sorted_{quantile.column}"] = F.sort_array(F.collect_list(F.when(is_gathered, value)))
+        if not quantile.skip_nulls:
+            needed[f"_complete_{quantile.column}"] = F.count(value) == F.count("*")
+    grouped = df.groupBy(*keys).agg(*aliased(needed)) if needed else large_groups
     if oversized:
         grouped = grouped.join(_search(searched, keys, quantiles.values()), list(keys), "left")
 
@@ -72,6 +79,19 @@ def aggregate_with_quantiles(
     return grouped.select(*keys, *aggregates, *aliased(results))
 
 
+def _sort_out_groups(df: DataFrame, keys: Sequence[str], sizes: DataFrame | None) -> tuple[bool, bool, DataFrame]:
+    """Whether there are oversized groups, whether there are others, and the keys of the oversized ones."""
+    limit = group_rows(df.sparkSession)
+    if sizes is None:
+        marked = df.groupBy(*keys).agg((F.count("*") > limit).alias("_large"))
+    else:
+        marked = sizes.withColumn("_large", F.col("row_count") > limit)
+    # All the other groups collapse into a single NULL, so little is stored.
+    groups = checkpoint(marked.select(F.when(F.col("_large"), F.struct(*keys, "_large")).alias("key")).distinct())
+    oversized, moderate = groups.agg(F.count("key") > 0, F.count_if(F.isnull("key")) > 0).first()
+    return oversized, moderate, groups.select("key.*").where("_large").drop("_large")
+
+
 def _fractions(quantiles: Collection[Quantile]) -> dict[str, list[float]]:
     """The fractions wanted of each column."""
     wanted = {}

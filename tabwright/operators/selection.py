@@ -10,9 +10,7 @@ from tabwright.functions.aggregates import varies
 from tabwright.functions.randomness import DEFAULT_SEED, normal, weighted_choice
 from tabwright.functions.scalar import holds
 from tabwright.operators.columns import project
-from tabwright.operators.groups import group_named
-from tabwright.operators.profiling import for_every_column
-from tabwright.operators.reshape import number_cells
+from tabwright.operators.profiling import column_statistics, for_every_column
 
 # A probe is any draw from ``functions.randomness`` with its distribution filled in.
 DEFAULT_PROBES = {
@@ -49,9 +47,9 @@ def uninformative_columns(
     A constant has at most one distinct value. Standard noise has a mean near 0 and a sample standard
     deviation not much over 1, with no lower bound.
     """
-    verdicts = group_named(
-        number_cells(df, columns),
-        ["column_name"],
+    verdicts = column_statistics(
+        df,
+        columns,
         varies=varies("value"),
         noisy=(F.abs(F.avg("value")) < mean_below) & (F.stddev_samp("value") < std_below),
     )
