@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.aggregates import sample_std, total
 from tabwright.functions.base import aliased, all_present
 from tabwright.operators.joins import join_lookup
-from tabwright.operators.quantiles import Quantile, aggregate_with_quantiles
+from tabwright.operators.quantiles import Quantile, aggregate_with_quantiles, quantile_of_sorted
 from tabwright.operators.windows import keep_first
 from tabwright.storage import checkpoint
 
@@ -75,7 +75,9 @@ def group_tail_median(
 ) -> DataFrame:
     """The median over each key's last ``rows`` rows, or all if fewer; NULL if any of their values is missing."""
     tail = keep_first(df, keys, [F.desc_nulls_first(key) for key in order_by], rows)
-    return group_named(tail, keys, **{name: F.when(F.count(column) == F.count("*"), F.median(column))})
+    values = F.sort_array(F.collect_list(F.col(column).cast("double")))
+    complete = group_named(tail, keys, _values=F.when(F.count(column) == F.count("*"), values))
+    return complete.select(*keys, quantile_of_sorted(F.col("_values"), 0.5).alias(name))
 
 
 def with_group_stats(df: DataFrame, statistics: Mapping[tuple[str, ...], Mapping[str, Column | Quantile]]) -> DataFrame:

@@ -70,7 +70,7 @@ def aggregate_with_quantiles(
         grouped = grouped.join(_search(searched, keys, quantiles.values()), list(keys), "left")
 
     def result(index: int, quantile: Quantile) -> Column:
-        value = _from_sorted(F.col(f"_sorted_{quantile.column}"), quantile.fraction)
+        value = quantile_of_sorted(F.col(f"_sorted_{quantile.column}"), quantile.fraction)
         if oversized:
             value = F.coalesce(F.col("_found")[index], value) if moderate else F.col("_found")[index]
         return value if quantile.skip_nulls else F.when(F.col(f"_complete_{quantile.column}"), value)
@@ -79,6 +79,12 @@ def aggregate_with_quantiles(
     return grouped.select(*keys, *aggregates, *aliased(results))
 
 
+def quantile_of_sorted(values: Column, fraction: float) -> Column:
+    """The interpolated quantile of a sorted array of doubles; NULL if it is empty."""
+    position = float(fraction) * (F.size(values) - 1)
+    return _interpolate(F.get(values, F.floor(position)), F.get(values, F.ceil(position)), position)
+
+
 def _sort_out_groups(df: DataFrame, keys: Sequence[str], sizes: DataFrame | None) -> tuple[bool, bool, DataFrame]:
     """Whether there are oversized groups, whether there are others, and the keys of the oversized ones."""
     limit = group_rows(df.sparkSession)
@@ -100,11 +106,6 @@ def _fractions(quantiles: Collection[Quantile]) -> dict[str, list[float]]:
     return wanted
 
 
-def _from_sorted(values: Column, fraction: float) -> Column:
-    position = float(fraction) * (F.size(values) - 1)
-    return _interpolate(F.get(values, F.floor(position)), F.get(values, F.ceil(position)), position)
-
-
 def _interpolate(below: Column, above: Column, position: Column) -> Column:
     return F.when(below == above, below).otherwise(below + (above - below) * (position % 1))
 

@@ -15,6 +15,7 @@ from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_table
 from tabwright.sources.versions import VersionedFolder
+from tabwright.storage import checkpoint
 
 _SUMMARY = (
     "car_id bigint, ride_count bigint, rating_count bigint, rating_sum double, rating_min double, speed_max double, "
@@ -48,7 +49,7 @@ class CarSummaryStore:
         if delivery in self.applied():
             return
         rides = rides.where(F.isnotnull("car_id"))
-        history = keep_listed(self._history_with(delivery, rides), rides, "car_id")
+        history = checkpoint(keep_listed(self._history_with(delivery, rides), rides, "car_id"))
         parts = [
             self._merged_totals(rides),
             group_named(history, CAR, deviation_normal_median=Quantile("deviation_normal", 0.5)),
