@@ -35,8 +35,9 @@ class MergeTable:
         self.made_at[merges[:, 2]] = np.arange(len(merges))
 
         lengths = np.array([len(spelling) for spelling in spellings.values()])
-        _, counts = self.merge_exactly(np.array([each for word in spellings.values() for each in word]), lengths)
-        self._build_trie({token: word for (token, word), count in zip(spellings.items(), counts) if count == 1})
+        tokens, counts = self.merge_exactly(np.array([each for word in spellings.values() for each in word]), lengths)
+        self_encoding = tokens[np.repeat(counts == 1, counts)]
+        self._build_trie({token: spellings[token] for token in self_encoding.tolist()})
 
     def encode(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words, end to end, and how many each word has."""
