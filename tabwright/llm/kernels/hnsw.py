@@ -1,7 +1,7 @@
 """A hierarchical navigable small-world graph (Malkov and Yashunin, 2018) over unit vectors, run in batches.
 
 Vectors must come in random order. Layer ``l`` then holds the first ``n / degree ** l`` of them, which is the usual
-geometric draw of levels, and node 0 is the entry point. A layer is a matrix of neighbours, filled up with -1.
+geometric draw of levels. A layer is a matrix of neighbours, filled up with -1.
 """
 
 from collections.abc import Iterator
@@ -47,7 +47,7 @@ class Graph:
         starts, neighbours = self._undirected()
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             part = queries[first : first + QUERIES_AT_ONCE]
-            nodes, cosines = self._search(0, part, self._descend(part, 0), beam)
+            nodes, cosines = self._search(0, part, self._descend(part, 0, beam), beam)
             query, column = np.nonzero(cosines >= cosine)
             matches, seen = [(query, nodes[query, column])], np.zeros((len(part), len(self.vectors)), bool)
             seen[matches[0]] = True
@@ -64,10 +64,18 @@ class Graph:
                     if close.any():
                         matches.append((asker[close], other[close]))
 
-    def _descend(self, queries: np.ndarray, level: int) -> np.ndarray:
-        """Walk greedily down the layers above ``level``, to each query's entry node for that layer."""
-        entry = np.zeros(len(queries), np.int64)
-        for above in range(len(self.layers) - 1, level, -1):
+    def _descend(self, queries: np.ndarray, level: int, beam: int) -> np.ndarray:
+        """Walk greedily down the layers above ``level``, to each query's entry node for that layer.
+
+        A dense group of near copies can trap a walk that starts in it. So the walk starts at the best node of the
+        lowest layer that costs no more to scan than the beam does to search, and a wider beam gets a surer start.
+        """
+        if level == len(self.layers) - 1:
+            return np.zeros(len(queries), np.int64)
+        affordable = sum(len(layer) > beam * self.layers[0].shape[1] for layer in self.layers)
+        start = max(level + 1, affordable)
+        entry = (queries @ self.vectors[: len(self.layers[start])].T).argmax(axis=1)
+        for above in range(start - 1, level, -1):
             entry = self._search(above, queries, entry, 1)[0][:, 0]
         return entry
 
@@ -107,7 +115,7 @@ class Graph:
             queries = self.vectors[nodes[part]]
             # The graph does not hold the rest of the batch yet, so the closest of those are offered directly.
             closest = np.argpartition(-queries @ self.vectors[nodes].T, min(degree, len(nodes) - 1))
-            peers, entry = nodes[closest[:, : degree + 1]], self._descend(queries, top)
+            peers, entry = nodes[closest[:, : degree + 1]], self._descend(queries, top, beam)
             for level in range(top, -1, -1):
                 found, _ = self._search(level, queries, entry, beam)
                 chosen[level, part], entry = self._select(nodes[part], np.hstack([found, peers]), degree), found[:, 0]
