@@ -119,7 +119,7 @@ def _set_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _reunite(clean: DataFrame, suspects: DataFrame, row: Column) -> DataFrame:
-    return clean.union(suspects.select(F.inline(F.array(row))))
+    return clean.union(suspects.select(row.alias("row")).select("row.*"))
 
 
 def _candidates(suspects: DataFrame, ownership: Ownership) -> DataFrame:
