@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.randomness import DEFAULT_SEED, row_hash
 from tabwright.llm.blocks import entries, entry_counts
 from tabwright.llm.components import connected_components
-from tabwright.llm.kernels.arrays import list_array, offsets_of, unite
+from tabwright.llm.kernels.arrays import distinct, list_array, offsets_of, unite
 from tabwright.llm.kernels.hnsw import Graph, audited_beam, displaced
 from tabwright.operators.joins import join_lookup
 from tabwright.storage import checkpoint
@@ -138,7 +138,8 @@ class _Shard:
         self.vectors, self.norms = _scaled_vectors(rows)
         neighbours, widths = entries(rows, "neighbours"), entry_counts(rows, "neighbours")
         starts, stops = offsets_of(widths)[:-1, None], range(2 * degree, widths[0] + 1, degree)
-        layers = [neighbours[starts[widths >= stop] + np.arange(start, stop)] for start, stop in zip([0, *stops], stops)]
+        bounds = zip([0, *stops], stops)
+        layers = [neighbours[starts[widths >= stop] + np.arange(start, stop)] for start, stop in bounds]
         self.graph = Graph((self.vectors / self.norms[:, None]).astype(np.float32), layers)
 
     def matches(self, asking: "_Shard", threshold: float, search: GraphSearch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -171,7 +172,7 @@ def _compare(pair: pa.Table, threshold: float, search: GraphSearch) -> pa.Table:
     labels, links = np.arange(ids.num_rows), np.zeros(ids.num_rows, np.int64)
     for left, right in _candidates(low, high, threshold, search):
         codes = left * width + right
-        codes = np.unique(codes[met[codes >> 3] >> (codes & 7) & 1 == 0])
+        codes = distinct(codes[met[codes >> 3] >> (codes & 7) & 1 == 0])
         np.bitwise_or.at(met, codes >> 3, (1 << (codes & 7)).astype(np.uint8))
         left, right = np.divmod(codes, width)
         cosines = np.einsum("ij,ij->i", low.vectors[left], high.vectors[right]) / (low.norms[left] * high.norms[right])

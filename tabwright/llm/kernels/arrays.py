@@ -30,6 +30,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting finds them faster than the hashing that ``np.unique`` would choose."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit`` each. A heavier item gets a slice of its own."""
     offsets, start = offsets_of(weights), 0

@@ -4,11 +4,12 @@ Vectors must come in random order. Layer ``l`` then holds the first ``n / degree
 geometric draw of levels. A layer is a matrix of neighbours, filled up with -1.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
-from tabwright.llm.kernels.arrays import ranges, weighted_slices
+from tabwright.llm.kernels.arrays import distinct, ranges, weighted_slices
 
 QUERIES_AT_ONCE = 256
 _LARGEST_BATCH = 2048
@@ -41,28 +42,31 @@ class Graph:
     def within(self, queries: np.ndarray, beam: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In bounded pieces, the (query, node) pairs found at ``cosine`` or above, each once.
 
-        The beam only has to reach one match. From there the search spreads along all edges, in both directions,
-        for as long as it keeps finding matches, so the number of results is not limited by the beam.
+        The beam only has to come near. From there the search spreads along all edges, in both directions, through
+        every node within one and a half times the wanted angle. So the number of results is not limited by the
+        beam, and a match is found even if its only edge leads to a near miss.
         """
         starts, neighbours = self._undirected()
+        near = math.cos(min(1.5 * math.acos(max(cosine, -1)), math.pi))
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             part = queries[first : first + QUERIES_AT_ONCE]
             nodes, cosines = self._search(0, part, self._descend(part, 0, beam), beam)
-            query, column = np.nonzero(cosines >= cosine)
-            matches, seen = [(query, nodes[query, column])], np.zeros((len(part), len(self.vectors)), bool)
-            seen[matches[0]] = True
-            while matches:
-                query, node = matches.pop()
-                yield first + query, node
+            query, column = np.nonzero(cosines >= near)
+            reached = [(query, nodes[query, column], cosines[query, column])]
+            seen = np.zeros((len(part), len(self.vectors)), bool)
+            seen[query, nodes[query, column]] = True
+            while reached:
+                query, node, cosines = reached.pop()
+                yield first + query[cosines >= cosine], node[cosines >= cosine]
                 degrees = starts[node + 1] - starts[node]
                 for piece in weighted_slices(degrees, _EDGES_AT_ONCE):
                     pairs = np.repeat(query[piece] * len(self.vectors), degrees[piece])
                     pairs += neighbours[ranges(starts[node[piece]], degrees[piece])]
-                    asker, other = np.divmod(np.unique(pairs[~seen.take(pairs)]), len(self.vectors))
+                    asker, other = np.divmod(distinct(pairs[~seen.take(pairs)]), len(self.vectors))
                     seen[asker, other] = True
-                    close = np.einsum("ij,ij->i", part[asker], self.vectors[other]) >= cosine
-                    if close.any():
-                        matches.append((asker[close], other[close]))
+                    cosines = np.einsum("ij,ij->i", part[asker], self.vectors[other])
+                    if (close := cosines >= near).any():
+                        reached.append((asker[close], other[close], cosines[close]))
 
     def _descend(self, queries: np.ndarray, level: int, beam: int) -> np.ndarray:
         """Walk greedily down the layers above ``level``, to each query's entry node for that layer.
