@@ -25,7 +25,11 @@ _SLICE_BYTES = 3 * MEGABYTE
 
 # The text preparation of the supported tokenizer files: NFC, lower case, and this split into words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -81,7 +85,8 @@ class BpeTokenizer:
             ids = self.encode_texts(texts)
             return pa.StructArray.from_arrays([ids, self.decode_ids(ids)], ["token_ids", "decoded"])
 
-        pairs = docs.withColumn("token_ids", map_texts("text", both, "token_ids array<int>, decoded string", _SLICE_BYTES))
+        fields = "token_ids array<int>, decoded string"
+        pairs = docs.withColumn("token_ids", map_texts("text", both, fields, _SLICE_BYTES))
         return pairs.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded")})
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:

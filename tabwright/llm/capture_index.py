@@ -89,7 +89,8 @@ def _request_blocks(wanted: pa.Table, directory: pa.Table, schema: pa.Schema) ->
     for key in wanted["key"].to_pylist():
         for block in _covering(blocks["first_key"], blocks["last_key"], key):
             keys_by_block.setdefault(block, []).append(key)
-    rows = ((blocks["file"][at], blocks["offset"][at], blocks["length"][at], keys) for at, keys in keys_by_block.items())
+    places = list(zip(blocks["file"], blocks["offset"], blocks["length"]))
+    rows = ((*places[block], keys) for block, keys in keys_by_block.items())
     return pa.Table.from_batches(row_batches(rows, schema), schema)
 
 

@@ -85,7 +85,8 @@ def suffix_order(contexts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarra
     by_parse = np.argsort(_parse_suffix_ranks(parse, opening)[opening + 1])
     wanted = (np.diff(offsets) - length + 1)[by_parse]
     in_dictionary = ranges((offsets_of(sizes)[entry] + longest_lead)[by_parse] - wanted + 1, wanted)
-    rank, place = np.divmod(np.sort(dictionary_rank[in_dictionary] * count + np.repeat(np.arange(count), wanted)), count)
+    combined = dictionary_rank[in_dictionary] * count + np.repeat(np.arange(count), wanted)
+    rank, place = np.divmod(np.sort(combined), count)
     context, lead = by_parse[place], lead_of_rank[rank]
 
     # Neighbours with one phrase suffix are equal if the text from their triggers on agrees for the remaining bytes.

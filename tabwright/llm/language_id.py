@@ -106,7 +106,9 @@ class LanguageIdentifier:
         return list_array(pa.record_batch(columns).to_struct_array(), np.bincount(owner[starts], minlength=len(texts)))
 
 
-def fit_language_identifier(docs: DataFrame, label: str = "lang", training: Training = Training()) -> LanguageIdentifier:
+def fit_language_identifier(
+    docs: DataFrame, label: str = "lang", training: Training = Training()
+) -> LanguageIdentifier:
     """Train on a bounded sample, balanced by language, of the rows that have a label and a letter in their text.
 
     Hashes of the texts choose the sample, so the result does not depend on ids, row order or partitioning.

@@ -174,6 +174,7 @@ def _stopping_points(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFra
 
 def _crossing(drawn: DataFrame, step: str) -> DataFrame:
     """For each leaf, the value of ``step`` at which its running tokens reach ``needed``, and what is needed of it."""
-    steps = drawn.groupBy("leaf", "needed", step).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents"))
+    sizes = F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents")
+    steps = drawn.groupBy("leaf", "needed", step).agg(*sizes)
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
     return steps.withColumn("needed", F.col("needed") - before).where(F.col("needed").between(1, F.col("tokens")))

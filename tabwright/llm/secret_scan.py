@@ -65,7 +65,7 @@ class Ownership:
 
 
 def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """Add ``secrets``: each find's ``start``, exclusive ``end``, ``kind``, ``verdict``, ``repositories`` and ``owners``.
+    """Add ``secrets``, each a ``start``, exclusive ``end``, ``kind``, ``verdict``, ``repositories`` and ``owners``.
 
     Positions count code points, and cover the secret without the name it is assigned to. Finds are ordered by start,
     then as in ``RULES``; those of different kinds may overlap. A NULL or empty text has none, and a long one is
@@ -114,7 +114,8 @@ def _set_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     assigned = "|".join(rule.pattern(rule.shortest) for rule in BASE_RULES if rule.lead)
     text = whole_text()
     suspicious = text.rlike(long_run) | ((text.contains("=") | text.contains(":")) & text.rlike(assigned))
-    numbered = docs.where(suspicious).select(F.monotonically_increasing_id().alias("suspect"), F.struct("*").alias("row"))
+    number = F.monotonically_increasing_id().alias("suspect")
+    numbered = docs.where(suspicious).select(number, F.struct("*").alias("row"))
     return docs.where(~suspicious), checkpoint(numbered)
 
 

@@ -6,7 +6,8 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(sha, i // 4 * 5 + 1, 5))::BIGINT >> (15 - i % 4 * 5)) % 32]
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (('0x' || substr(sha, i // 4 * 5 + 1, 5))::BIGINT >> (15 - i % 4 * 5)) % 32]
         FOR i IN range(32)
     ], '') AS payload_digest,
     if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,

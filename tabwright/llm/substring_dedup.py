@@ -103,7 +103,8 @@ class _Steps:
         for number, docs in open_blocks(batches):
             hashes, times = np.unique(self._contexts(docs)[0], return_counts=True)
             # The shard stands for a hash's high bits. Triggers that collide in the rest are merely sorted in vain.
-            yield address(number, shard_of(hashes, shards), trigger=hashes.astype(np.int32), times=times.astype(np.int32))
+            triggers = hashes.astype(np.int32)
+            yield address(number, shard_of(hashes, shards), trigger=triggers, times=times.astype(np.int32))
 
     def judge_triggers(self, shard: pa.Table) -> pa.Table:
         trigger = np.unique(entries(shard, "trigger"), return_inverse=True)[1]
