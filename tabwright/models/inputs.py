@@ -1,17 +1,18 @@
 """From raw columns to the dense vector that MLlib's trees need."""
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.base import constant_array, quoted
+from tabwright.functions.base import computed_once, quoted
 from tabwright.operators.columns import ColumnRoles
-from tabwright.operators.encoding import feature_vector
+from tabwright.operators.encoding import Vocabulary, feature_vector
 from tabwright.operators.groups import group_named
-from tabwright.operators.reshape import level_cells, number_cells
-from tabwright.operators.windows import keep_first
+from tabwright.operators.reshape import number_cells
+from tabwright.storage import read_text, write_text
 
 
 class Slot(NamedTuple):
@@ -26,58 +27,68 @@ class Slot(NamedTuple):
 class InputEncoder:
     """What a model remembers of its training rows in order to read any row, however incomplete.
 
-    A tree can neither split on unlimited levels nor learn from rare ones, so rare, unseen and missing
-    levels share code 0. That also bounds the encoder's size: it is applied as plain expressions, without
-    a join, and is saved as JSON. A missing or infinite number becomes the training mean and, if training
-    had such gaps, sets a flag that the trees can split on.
+    Every training level of a category has a code of its own, however rare it is and however many there are.
+    Missing and unseen values share one more. A missing or infinite number becomes the training mean and, if
+    training had such gaps, sets a flag that the trees can split on.
     """
 
     features: list[str]
-    levels: dict[str, list[str]]
+    vocabulary: Vocabulary
     means: dict[str, float]
     flagged: list[str]
 
     @classmethod
-    def fit(cls, train: DataFrame, roles: ColumnRoles, min_level_rows: int, max_levels: int = 255) -> Self:
-        """Learn the commonest levels of each category and the mean of each number."""
-        levels = {name: [] for name in roles.categorical}
-        if levels:
-            counts = group_named(level_cells(train, roles.categorical), ["column_name", "level"], rows=F.count("*"))
-            frequent = counts.where(F.col("rows") >= min_level_rows)
-            commonest = keep_first(frequent, ["column_name"], [F.desc("rows"), "level"], max_levels).collect()
-            for name, level, _ in sorted(commonest, key=lambda row: (-row["rows"], row["level"])):
-                levels[name].append(level)
-
+    def fit(cls, train: DataFrame, roles: ColumnRoles) -> Self:
+        """Learn the levels of each category and the mean of each number."""
         finite = F.when(F.abs("value") < float("inf"), F.col("value"))
         numbers = group_named(
             number_cells(train, roles.numeric), ["column_name"], mean=F.avg(finite), gaps=F.bool_or(finite.isNull())
         ).collect()
         means = dict.fromkeys(roles.numeric, 0.0) | {name: mean for name, mean, _ in numbers if mean is not None}
+        # The last digits of a distributed sum depend on the partitioning, and would carry over into the trees.
+        means = {name: float(f"{mean:.12g}") for name, mean in means.items()}
         flagged = sorted(name for name, mean, gaps in numbers if gaps and mean is not None)
-        return cls(list(roles.features), levels, means, flagged)
+        return cls(list(roles.features), Vocabulary.fit(train, roles.categorical), means, flagged)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the encoder to a new folder."""
+        self.vocabulary.save(spark, f"{path}/levels")
+        numbers = {"features": self.features, "means": self.means, "flagged": self.flagged}
+        write_text(spark, f"{path}/inputs.json", json.dumps(numbers, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved encoder."""
+        numbers = json.loads(read_text(spark, f"{path}/inputs.json"))
+        return cls(vocabulary=Vocabulary.load(spark, f"{path}/levels"), **numbers)
 
     @property
     def slots(self) -> list[Slot]:
         """The layout of the input vector: category codes, then numbers, then missing-value flags."""
         return [
-            *(Slot(name, name, len(levels) + 1) for name, levels in self.levels.items()),
+            *(Slot(name, name, levels.count + 1) for name, levels in self.vocabulary.columns.items()),
             *(Slot(name, name) for name in self.means),
             *(Slot(f"{name}_missing", name) for name in self.flagged),
         ]
 
-    def values(self) -> Column:
-        """The input of a raw row as an array of doubles."""
-        codes = [
-            F.coalesce(F.array_position(constant_array(levels), F.col(quoted(name)).cast("string")), F.lit(0))
-            for name, levels in self.levels.items()
-        ]
+    def with_values(self, df: DataFrame, column: str) -> DataFrame:
+        """Add the input of each raw row as an array of doubles."""
+        coded, unknown = df, {}
+        for number, (name, levels) in enumerate(self.vocabulary.columns.items()):
+            coded, unknown[f"_code_{number}"] = self.vocabulary.with_code(coded, name, f"_code_{number}"), levels.count
+        codes = [f"double(coalesce({code}, {otherwise}))" for code, otherwise in unknown.items()]
         # NaN sorts above infinity in Spark, so the one comparison rules out both, and NULL.
         usable = {name: f"abs(double({quoted(name)})) < double('inf')" for name in self.means}
         numbers = [f"if({usable[name]}, double({quoted(name)}), {mean!r}D)" for name, mean in self.means.items()]
         flags = [f"if({usable[name]}, 0D, 1D)" for name in self.flagged]
-        parts = F.array(*codes), F.expr(f"array({', '.join(numbers + flags)})")
-        return F.concat(*(part.cast("array<double>") for part in parts))
+        values = computed_once(F.expr(f"array({', '.join(codes + numbers + flags)})"))
+        return coded.select("*", values.alias(column)).drop(*unknown)
+
+    def vector(self, column: str, most_codes: int) -> Column:
+        """The array of ``with_values`` as the MLlib vector ``features``, with the category slots marked.
 
-    def vector(self) -> Column:
-        """The input of a raw row as the MLlib vector ``features``, with the category slots marked."""
-        return feature_vector(self.values(), [(slot.name, slot.codes) for slot in self.slots])
+        MLlib refuses a category with more codes than there are rows, so one with over ``most_codes`` is left unmarked
+        and split by the order of its codes.
+        """
+        slots = [(name, codes if codes and codes <= most_codes else None) for name, _, codes in self.slots]
+        return feature_vector(F.col(column), slots)

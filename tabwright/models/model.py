@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.concurrency import concurrently
-from tabwright.functions.base import computed_once
 from tabwright.functions.scalar import sigmoid_label
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.trees import Node, additive_ensemble, read_trees
@@ -58,11 +57,13 @@ class BoostingParams:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Scores raw rows, in a batch or a stream, without a shuffle or Python workers.
+    """Scores raw rows, in a batch or a stream, without Python workers. Only a very large vocabulary needs a shuffle.
 
     There is one ensemble of trees, or for a multiclass model one per class against the rest. An ensemble's
     output is its margin: the predicted value in regression, and log-odds otherwise. ``curve`` is the
     validation score after each round up to where boosting stopped, if it had validation rows.
+    ``rounds_fitted`` counts all the rounds that were paid for, those of repeated attempts included.
+    ``leaf_rows`` holds the fitting rows in each leaf where the trees themselves saw only samples of them.
     """
 
     spark: SparkSession = field(repr=False)
@@ -72,6 +73,8 @@ class BoostedModel:
     params: BoostingParams
     classes: list = field(default_factory=list)
     curve: list[float | None] = field(default_factory=list)
+    rounds_fitted: int = 0
+    leaf_rows: list[list[list[int]]] | None = None
 
     @property
     def rounds(self) -> int:
@@ -86,15 +89,22 @@ class BoostedModel:
     @cached_property
     def trees(self) -> list[list[Node]]:
         """Each ensemble's trees, for inspection."""
-        return concurrently(self.spark, lambda ensemble: read_trees(self.spark, ensemble), self.ensembles)
+        ensembles = concurrently(self.spark, lambda ensemble: read_trees(self.spark, ensemble), self.ensembles)
+        if self.leaf_rows is None:
+            return ensembles
+        return [[tree.recounted(iter(rows)) for tree, rows in zip(*pair)] for pair in zip(ensembles, self.leaf_rows)]
+
+    def round_counts(self) -> dict[str, int]:
+        """For a job's summary: the best round, and the rounds kept beside the rounds fitted."""
+        return {"best_round": self.best_round, "rounds_kept": self.rounds, "rounds_fitted": self.rounds_fitted}
 
     def truncated(self, rounds: int) -> Self:
         """The model that scores with the first ``rounds`` trees only."""
         return replace(self, ensembles=[additive_ensemble(self.spark, each, rounds) for each in self.ensembles])
 
-    def with_margins(self, df: DataFrame, name: str = "margins") -> DataFrame:
-        """Add an array of each ensemble's margin."""
-        scored = self._with_input(df)
+    def with_margins(self, df: DataFrame, name: str = "margins", inputs: str = _INPUT) -> DataFrame:
+        """Add an array of each ensemble's margin and, if ``inputs`` names a column for it, the encoded input."""
+        scored = self.encoder.with_values(df, inputs).withColumn(_INPUT, array_to_vector(F.col(inputs)))
         outputs = [f"_margin_{index}" for index in range(len(self.ensembles))]
         for ensemble, output in zip(self.ensembles, outputs):
             scored = ensemble.transform(scored, {ensemble.featuresCol: _INPUT, ensemble.predictionCol: output})
@@ -110,15 +120,17 @@ class BoostedModel:
         return self.with_margins(df, name).withColumn(name, prediction)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder: the ensembles in MLlib's own format and the rest as JSON."""
+        """Write the model to a new folder: the ensembles in MLlib's own format, its encoder, and the rest as JSON."""
         concurrently(self.spark, lambda each: each[1].save(f"{path}/ensemble-{each[0]}"), enumerate(self.ensembles))
+        self.encoder.save(self.spark, f"{path}/encoder")
         description = {
             "task": self.task,
-            "encoder": asdict(self.encoder),
             "ensembles": len(self.ensembles),
             "params": asdict(self.params),
             "classes": self.classes,
             "curve": self.curve,
+            "rounds_fitted": self.rounds_fitted,
+            "leaf_rows": self.leaf_rows,
         }
         write_text(self.spark, f"{path}/{_DESCRIPTION}", json.dumps(description, indent=2))
 
@@ -130,13 +142,11 @@ class BoostedModel:
         return cls(
             spark,
             Task(saved["task"]),
-            InputEncoder(**saved["encoder"]),
+            InputEncoder.load(spark, f"{path}/encoder"),
             concurrently(spark, GBTRegressionModel.load, folders),
             BoostingParams(**saved["params"]),
             saved["classes"],
             saved["curve"],
+            saved["rounds_fitted"],
+            saved["leaf_rows"],
         )
-
-    def _with_input(self, df: DataFrame) -> DataFrame:
-        values = df.select("*", computed_once(self.encoder.values()).alias(_INPUT))
-        return values.withColumn(_INPUT, array_to_vector(F.col(_INPUT)))

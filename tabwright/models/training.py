@@ -14,24 +14,22 @@ from tabwright.concurrency import concurrently
 from tabwright.functions.metrics import RMSE, Metric
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.model import BoostedModel, BoostingParams, Task
-from tabwright.models.trees import additive_ensemble, with_round_scores
+from tabwright.models.trees import additive_ensemble, count_leaf_rows, with_round_scores
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.evaluation import TIE_TOLERANCE, metric_by_round
+from tabwright.operators.splits import holdout_parts, holdout_split
 from tabwright.storage import checkpoint
 
-MAX_CLASSES = 100
-
 # MLlib runs one job per tree level, so tasks are sized in input values: large enough to be worth
 # scheduling thousands of times, and small enough to stay in an executor's memory.
 _FEWEST_VALUES_PER_TASK = 250_000
 _MOST_VALUES_PER_TASK = 16_000_000
+_TASKS_BEFORE_THEY_GROW = 64
 
-# Trees overfit levels with few rows. A level gets its own code from this many rows, or in a small table
-# from the square root of the row count.
-_TRUSTED_LEVEL_ROWS = 100
-
-# The first attempt at an early-stopped fit expects its best round no later than this, in case there is little to learn.
-_FIRST_ALLOWANCE = 100
+# A first attempt at early stopping leaves room for a best round by which the learning rates add up to this.
+_FIRST_ALLOWANCE = 8.0
+# A curve is taken to have levelled off once a whole patience gains less than this share of its value.
+_LEVELLED_OFF = 0.002
 
 
 @dataclass(frozen=True)
@@ -47,19 +45,30 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, train: DataFrame, roles: ColumnRoles, label: str, task: Task, validation: DataFrame | None = None
+        cls,
+        train: DataFrame,
+        roles: ColumnRoles,
+        label: str,
+        task: Task,
+        validation: DataFrame | None = None,
+        max_classes: int | None = None,
     ) -> Self:
-        """Learn the encoding from the labelled rows of ``train``. Validation rows only ever choose the rounds."""
+        """Learn the encoding from the labelled rows of ``train``. Validation rows only ever choose the rounds.
+
+        MLlib samples by partition, so rows are dealt and ordered by their own hash, into a number of partitions that
+        depends on the data alone. The same rows then give the same trees on any cluster.
+        """
         if label in roles.features:
             raise ValueError(f"The label {label!r} must not be a feature.")
         train = train.dropna(subset=[label])
-        row_count, classes = _inspect_labels(train, label, task)
-        encoder = InputEncoder.fit(train, roles, min(math.isqrt(row_count), _TRUSTED_LEVEL_ROWS))
+        row_count, classes = _inspect_labels(train, label, task, max_classes)
+        encoder = InputEncoder.fit(train, roles)
 
         values = row_count * len(encoder.slots)
-        busy = min(train.sparkSession.sparkContext.defaultParallelism, values // _FEWEST_VALUES_PER_TASK)
+        busy = min(_TASKS_BEFORE_THEY_GROW, values // _FEWEST_VALUES_PER_TASK)
         tasks = max(busy, math.ceil(values / _MOST_VALUES_PER_TASK))
-        rows = checkpoint(_encode(train, encoder, label).repartition(tasks))
+        rows = _encode(train.withColumn("_place", F.expr("xxhash64(*)")), encoder, label, row_count, "_place")
+        rows = checkpoint(rows.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place"))
         if validation is not None:
             validation = checkpoint(_encode(validation, encoder, label))
             if validation.isEmpty():
@@ -102,34 +111,67 @@ def boost(data: TrainingSet, params: BoostingParams, metric: Metric | None = Non
     """Boost until the patience or the round limit is reached, and return every tree up to there.
 
     MLlib can neither wait out a patience nor continue a fit. So a fit that ends while the validation score
-    may still improve is repeated with room for a much later best round. The result is the one that
+    may still improve is repeated, with as many rounds as its curve calls for. The result is the one that
     checking after every round would give. The score is ``metric``, or else the training loss.
     """
     if data.validation is None:
         raise ValueError("Choosing the number of rounds needs validation rows.")
-    # Only a guess that saves repeats: more rows support more trees before they overfit.
-    likely_best = round(5 * math.cbrt(data.row_count))
-    allowance = min(likely_best, _FIRST_ALLOWANCE)
+    maximize, spent = metric is not None and metric.maximize, 0
+    wanted = params.patience + math.ceil(_FIRST_ALLOWANCE / params.learning_rate) if params.patience else params.rounds
     while True:
-        rounds = min(params.rounds, params.patience + allowance) if params.patience else params.rounds
+        rounds = min(params.rounds, wanted)
         model, fitted = _fit_rounds(data, params, rounds)
+        spent += rounds
         if metric is None and data.task is not Task.REGRESSION:
             curve = _logistic_losses(data, fitted)
         else:
             curve = _metric_curve(model, data.validation, metric or RMSE)
-        stop = find_stop(curve, params.patience, metric is not None and metric.maximize)
+        stop = find_stop(curve, params.patience, maximize)
         if stop.final or rounds == params.rounds:
             kept = stop.stop_round + 1
-            return replace(model.truncated(kept), curve=curve[:kept]), stop
-        allowance = max(likely_best, 2 * (stop.best_round + 1))
+            return replace(model.truncated(kept), curve=curve[:kept], rounds_fitted=spent), stop
+        wanted = rounds_to_retry(curve, params.patience, maximize)
+
+
+def rounds_to_retry(curve: Sequence[float | None], patience: int, maximize: bool = False) -> int:
+    """How many rounds to fit next, after a curve that ended before its patience did.
+
+    Gains per round fall off about as the inverse square of the round. The gain over the last third of the curve
+    then tells where it levels off. Attempts grow by half at least, so all of them cost at most three times the last.
+    """
+    recent = max(1, len(curve) // 3)
+    before, now = (curve[find_stop(part, None, maximize).best_round] for part in (curve[:-recent], curve))
+    pace = abs(now - before) / max(abs(now), abs(before)) / recent if now and before else 0
+    levels_off = len(curve) * math.sqrt(pace * patience / _LEVELLED_OFF)
+    likely_best = max(find_stop(curve, None, maximize).best_round + 1, min(levels_off, 4 * len(curve)))
+    return math.ceil(max(likely_best + patience, 1.5 * len(curve)))
 
 
 def fit(data: TrainingSet, params: BoostingParams, metric: Metric | None = None) -> BoostedModel:
     """Fit a model. If the data has validation rows, it keeps the trees up to their best round only."""
     if data.validation is None and params.patience is None:
-        return _fit_rounds(data, params, params.rounds)[0]
-    model, stop = boost(data, params, metric)
-    return model.truncated(stop.best_round + 1)
+        model = _fit_rounds(data, params, params.rounds)[0]
+    else:
+        model, stop = boost(data, params, metric)
+        model = model.truncated(stop.best_round + 1)
+    if params.subsample == 1:
+        return model
+    return replace(model, leaf_rows=[count_leaf_rows(data.rows, ensemble) for ensemble in model.ensembles])
+
+
+def fit_all_rows(
+    df: DataFrame, id_column: str, roles: ColumnRoles, label: str, task: Task, params: BoostingParams
+) -> BoostedModel:
+    """Fit on every labelled row. With a patience, the learning curve of a held-out fifth first sets the rounds."""
+    labelled, spent = df.dropna(subset=[label]), 0
+    if params.patience:
+        fitting, held_out = holdout_parts(holdout_split(labelled, id_column, seed=params.seed))
+        # A single row is all held out, and one tree learns it.
+        trial = None if fitting.isEmpty() else fit(TrainingSet.build(fitting, roles, label, task, held_out), params)
+        spent = trial.rounds_fitted if trial else 0
+        params = replace(params, rounds=trial.rounds if trial else 1, patience=None)
+    model = fit(TrainingSet.build(labelled, roles, label, task), params)
+    return replace(model, rounds_fitted=spent + model.rounds_fitted)
 
 
 def fit_regressor(
@@ -152,28 +194,39 @@ def fit_binary(
 
 
 def fit_multiclass(
-    train: DataFrame, roles: ColumnRoles, label: str, params: BoostingParams, validation: DataFrame | None = None
+    train: DataFrame,
+    roles: ColumnRoles,
+    label: str,
+    params: BoostingParams,
+    validation: DataFrame | None = None,
+    max_classes: int | None = None,
 ) -> BoostedModel:
-    """Logistic boosting of each class against the rest, side by side. Predictions are the original labels."""
-    return fit(TrainingSet.build(train, roles, label, Task.MULTICLASS, validation), params)
+    """Logistic boosting of each class against the rest, side by side. Predictions are the original labels.
+
+    Every class costs an ensemble, so ``max_classes`` can guard against a label that is really an id.
+    """
+    return fit(TrainingSet.build(train, roles, label, Task.MULTICLASS, validation, max_classes), params)
 
 
-def _encode(df: DataFrame, encoder: InputEncoder, label: str) -> DataFrame:
-    return df.dropna(subset=[label]).select(encoder.vector(), F.col(label).alias("label"))
+def _encode(df: DataFrame, encoder: InputEncoder, label: str, most_codes: int = 0, *keep: str) -> DataFrame:
+    encoded = encoder.with_values(df.dropna(subset=[label]), "_values")
+    return encoded.select(encoder.vector("_values", most_codes), F.col(label).alias("label"), *keep)
 
 
-def _inspect_labels(train: DataFrame, label: str, task: Task) -> tuple[int, list]:
+def _inspect_labels(train: DataFrame, label: str, task: Task, max_classes: int | None) -> tuple[int, list]:
     """The number of rows and, for a multiclass task, the sorted classes."""
+    most = 2 if task is Task.BINARY else max_classes
     if task is Task.REGRESSION:
         counts = {None: train.count()}
     else:
-        counts = dict(train.groupBy(label).count().head(MAX_CLASSES + 1))
+        classes = train.groupBy(label).count()
+        counts = dict(classes.collect() if most is None else classes.head(most + 1))
     if not sum(counts.values()):
         raise ValueError(f"No row has a value for {label!r} to learn from.")
     if task is Task.BINARY and not set(counts) <= {0, 1}:
         raise ValueError(f"The label {label!r} must be 0 or 1.")
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"The label {label!r} has more than {MAX_CLASSES} classes.")
+    if most is not None and len(counts) > most:
+        raise ValueError(f"The label {label!r} has more than {most} classes.")
     return sum(counts.values()), sorted(counts) if task is Task.MULTICLASS else []
 
 
@@ -199,7 +252,7 @@ def _fit_rounds(data: TrainingSet, params: BoostingParams, rounds: int) -> tuple
     spark = data.rows.sparkSession
     fitted = concurrently(spark, lambda rows: _estimator(data, params, rounds).fit(rows), data.targets(data.rows))
     ensembles = [additive_ensemble(spark, each, rounds) for each in fitted]
-    return BoostedModel(spark, data.task, data.encoder, ensembles, params, data.classes), fitted
+    return BoostedModel(spark, data.task, data.encoder, ensembles, params, data.classes, rounds_fitted=rounds), fitted
 
 
 def _metric_curve(model: BoostedModel, rows: DataFrame, metric: Metric) -> list[float | None]:

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -41,6 +41,11 @@ class Node:
         """The tree's mean output over its fitting rows."""
         return sum(leaf.value * leaf.rows for leaf in self.leaves()) / self.rows
 
+    def recounted(self, leaf_rows: Iterator[int]) -> Self:
+        """The same tree with other row counts, given for its leaves from left to right."""
+        children = tuple(child.recounted(leaf_rows) for child in self.children)
+        return replace(self, children=children, rows=sum(child.rows for child in children) or next(leaf_rows))
+
 
 def additive_ensemble(
     spark: SparkSession, model: GBTRegressionModel | GBTClassificationModel, rounds: int
@@ -80,6 +85,16 @@ def read_trees(spark: SparkSession, ensemble: GBTRegressionModel) -> list[Node]:
     return [build(tables[tree], 0, weight) for tree, weight in enumerate(ensemble.treeWeights)]
 
 
+def count_leaf_rows(rows: DataFrame, ensemble: GBTRegressionModel) -> list[list[int]]:
+    """For each tree, how many of its fitting rows, which reach every leaf, end in each leaf from left to right."""
+    routed = ensemble.transform(rows, {ensemble.predictionCol: "", ensemble.leafCol: "leaves"})
+    reached = routed.select(F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf"))
+    counts = [[] for _ in range(ensemble.getNumTrees)]
+    for tree, _, count in sorted(reached.groupBy("tree", "leaf").count().collect()):
+        counts[tree].append(count)
+    return counts
+
+
 def with_round_scores(rows: DataFrame, ensemble: GBTRegressionModel, trees: Sequence[Node]) -> DataFrame:
     """Add ``round_scores``, the ensemble's output after each of its trees, to rows with a ``features`` vector."""
     leaves = [tree.leaves() for tree in trees]

@@ -1,21 +1,24 @@
 """Integer codes for categories and means for missing numbers, learned from a training table alone."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.base import number_array
+from tabwright.functions.base import number_array, quoted
 from tabwright.functions.scalar import flag
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.joins import join_lookup, stored_bytes
 from tabwright.operators.reshape import number_cells, typed_cells
 from tabwright.operators.windows import with_ordinal
 from tabwright.session import broadcast_bytes
-from tabwright.storage import checkpoint
+from tabwright.storage import checkpoint, read_text, write_text
+
+_SLOTS = "_SLOTS.json"
 
 
 def nominal(levels: int) -> dict:
@@ -37,7 +40,7 @@ def feature_vector(values: Column, slots: Sequence[tuple[str, int | None]]) -> C
 
 
 class ColumnLevels(NamedTuple):
-    """One column's training levels as a table of the column and ``_code``, and what is known about that table."""
+    """One column's training levels as a table of ``_level`` and ``_code``, and what is known about that table."""
 
     table: DataFrame
     count: int
@@ -54,14 +57,34 @@ class Vocabulary:
     """
 
     columns: dict[str, ColumnLevels]
+    levels: DataFrame | None = None
+    slot_of: dict[str, str] | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Self:
         """Learn all the columns from one scan."""
+        if not columns:
+            return cls({})
         cells, slot_of = typed_cells(train, columns)
         slots = cells.columns[1:]
         frequencies = cells.dropna(how="all", subset=slots).groupBy(*cells.columns).count()
-        levels = checkpoint(with_ordinal(frequencies, ["column_name"], slots, "_code"))
+        return cls._describe(checkpoint(with_ordinal(frequencies, ["column_name"], slots, "_code")), slot_of)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the levels and their codes to a new folder."""
+        if self.columns:
+            self.levels.write.parquet(path)
+        write_text(spark, f"{path}/{_SLOTS}", json.dumps(self.slot_of))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved vocabulary."""
+        slot_of = json.loads(read_text(spark, f"{path}/{_SLOTS}"))
+        return cls._describe(spark.read.parquet(path), slot_of) if slot_of else cls({})
+
+    @classmethod
+    def _describe(cls, levels: DataFrame, slot_of: dict[str, str]) -> Self:
+        slots = sorted(set(slot_of.values()))
         summaries = levels.groupBy("column_name").agg(
             F.count("*").alias("levels"),
             stored_bytes(levels).alias("bytes"),
@@ -70,20 +93,20 @@ class Vocabulary:
         summary_of = {row["column_name"]: row for row in summaries.collect()}
 
         def describe(name: str) -> ColumnLevels:
-            table = levels.where(F.col("column_name") == name).select(F.col(slot_of[name]).alias(name), "_code")
+            table = levels.where(F.col("column_name") == name).select(F.col(slot_of[name]).alias("_level"), "_code")
             if name not in summary_of:
                 return ColumnLevels(table, 0, None, None, True)
             _, count, size, commonest = summary_of[name]
-            small = size <= broadcast_bytes(train.sparkSession)
+            small = size <= broadcast_bytes(levels.sparkSession)
             return ColumnLevels(table, count, commonest[slot_of[name]], commonest["_code"], small)
 
-        return cls({name: describe(name) for name in columns})
+        return cls({name: describe(name) for name in slot_of}, levels, slot_of)
 
     def replace_unseen(self, df: DataFrame) -> DataFrame:
         """Replace NULL, and any value training never saw, with the commonest training value."""
         for name, levels in self.columns.items():
             value = F.when(F.isnotnull("_code"), F.col(name)).otherwise(F.lit(levels.commonest))
-            df = self._with_code(df, name).withColumn(name, value).drop("_code")
+            df = self.with_code(df, name).withColumn(name, value).drop("_code")
         return df
 
     def encode(self, df: DataFrame, unseen: Literal["commonest", "extra"] = "commonest") -> DataFrame:
@@ -96,12 +119,18 @@ class Vocabulary:
                 "commonest": (levels.commonest_code, levels.count),
                 "extra": (levels.count, levels.count + 1),
             }[unseen]
-            coded = self._with_code(df, name).withColumn(name, F.coalesce("_code", F.lit(fallback)))
+            coded = self.with_code(df, name).withColumn(name, F.coalesce("_code", F.lit(fallback)))
             df = coded.drop("_code").withMetadata(name, nominal(codes))
         return df
 
-    def _with_code(self, df: DataFrame, name: str) -> DataFrame:
-        return join_lookup(df, self.columns[name].table, [name], "left", small=self.columns[name].small)
+    def with_code(self, df: DataFrame, name: str, code: str = "_code") -> DataFrame:
+        """Add the code of one column's value, NULL if training never saw it. ``df`` may be a stream."""
+        levels, keyed = self.columns[name], df.withColumn("_level", F.col(quoted(name)))
+        table = levels.table.withColumnRenamed("_code", code)
+        if df.isStreaming and not levels.small:
+            # A stream cannot be sampled for hot keys; the size of its batches bounds them instead.
+            return keyed.join(table, "_level", "left").drop("_level")
+        return join_lookup(keyed, table, ["_level"], "left", small=levels.small).drop("_level")
 
 
 def replace_unseen(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,7 +151,7 @@ def assemble_features(train: DataFrame, df: DataFrame, roles: ColumnRoles) -> Da
     training mean, or 0 if there is none, and sets ``<column>_missing``. The ``features`` vector holds all
     of these, with the codes marked as unordered.
     """
-    vocabulary = Vocabulary.fit(train, roles.categorical) if roles.categorical else Vocabulary({})
+    vocabulary = Vocabulary.fit(train, roles.categorical)
     means = dict(number_cells(train, roles.numeric).groupBy("column_name").avg("value").collect())
     filled = {name: F.coalesce(name, F.lit(means.get(name) or 0.0)) for name in roles.numeric}
     flags = {f"{name}_missing": flag(F.isnull(name)) for name in roles.numeric}

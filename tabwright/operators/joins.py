@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tabwright.functions.aggregates import total
-from tabwright.functions.base import all_present
+from tabwright.functions.base import all_present, quoted
 from tabwright.operators.columns import columns_of_type
 from tabwright.session import broadcast_bytes, group_rows
 from tabwright.storage import checkpoint
@@ -86,7 +86,7 @@ def join_lookup(
         joined = df.join(F.broadcast(lookup), list(keys), how)
     else:
         joined = salted_join(df, lookup, keys, how, skewed_like)
-    return joined.select(*df.columns, *added)
+    return joined.selectExpr(*map(quoted, [*df.columns, *added]))
 
 
 def enrich_left(df: DataFrame, lookup: DataFrame, on: str, skewed_like: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from tabwright.operators.splits import holdout_parts, holdout_split
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_cars, read_table
 
-BREAKDOWN_PARAMS = BoostingParams(rounds=25, max_depth=3, learning_rate=0.1, min_leaf_rows=5)
+BREAKDOWN_PARAMS = BoostingParams(rounds=1000, max_depth=3, learning_rate=0.1, min_leaf_rows=5, patience=20)
 EARLY_BREAKDOWN_PARAMS = BoostingParams(rounds=1000, max_depth=2, learning_rate=0.6, patience=100)
 
 
@@ -38,7 +38,7 @@ def classify_breakdowns(cars: DataFrame, outputs: Outputs, params: BoostingParam
     scored = outputs.write_table("cars", model.predict(split.unionByName(test), "predicted_class").select(*columns))
     outputs.write_summary(
         roles=roles.summary(),
-        best_round=model.best_round,
+        **model.round_counts(),
         holdout_accuracy=scored.where("held_out").agg(accuracy("target_class", "predicted_class")).first()[0],
     )
     outputs.write_csv("importance", split_importance(model))
@@ -91,6 +91,6 @@ def binary_p4_training(
     scored = model.with_margins(split).select("car_id", "target_bin", "held_out", margin.alias("margin"))
     scored = outputs.write_table("cars", scored.withColumn("predicted", sigmoid_label("margin")))
     p4 = scored.where("held_out").agg(p4_score("target_bin", "margin")).first()[0]
-    outputs.write_summary(best_round=model.best_round, holdout_p4=p4, holdout_p4_by_round=model.curve)
+    outputs.write_summary(**model.round_counts(), holdout_p4=p4, holdout_p4_by_round=model.curve)
     choice = {"best_round": F.lit(model.best_round), "holdout_p4": F.lit(p4)}
     return cast_columns(scored.withColumns(choice), {"best_round": "bigint", "holdout_p4": "double"})

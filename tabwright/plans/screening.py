@@ -28,7 +28,7 @@ from tabwright.sources.tables import MIXED_FEATURES, WIDE_FEATURES, read_table
 
 IMPORTANCES = ("split_importance", "accuracy_drop", "mean_abs_shapley")
 
-RANKING_PARAMS = BoostingParams(rounds=30, learning_rate=0.2)
+RANKING_PARAMS = BoostingParams(rounds=1000, learning_rate=0.2, patience=100)
 SCREENING_PARAMS = BoostingParams(rounds=1000, learning_rate=0.5, patience=100)
 
 
@@ -59,7 +59,7 @@ def _shuffle_features(model: BoostedModel, held_out: DataFrame, label: str) -> D
 def _rank_against_probes(model: BoostedModel, held_out: DataFrame, label: str, outputs: Outputs) -> DataFrame:
     """Three importances per feature, and whether it beats the probes. Delivers the held-out accuracy."""
     shuffles = outputs.write_table("shuffles", _shuffle_features(model, held_out, label))
-    outputs.write_summary(holdout_accuracy=shuffles.first()["base_accuracy"], best_round=model.best_round)
+    outputs.write_summary(holdout_accuracy=shuffles.first()["base_accuracy"], **model.round_counts())
     measures = [
         split_importance(model).select("feature", F.col("importance").alias("split_importance")),
         shuffles.select("feature", F.col("mean_drop").alias("accuracy_drop")).distinct(),

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, so wide stages are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every stage allocates a whole block to broadcast its small task, and boosting runs thousands of stages.
+    "spark.broadcast.blockSize": "512k",
     # Recording a Python call site for every expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

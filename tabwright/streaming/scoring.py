@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tabwright.features.roles import car_roles
 from tabwright.features.signals import classify_signals
-from tabwright.models.model import BoostedModel, BoostingParams
-from tabwright.models.training import fit_multiclass
+from tabwright.models.model import BoostedModel, BoostingParams, Task
+from tabwright.models.training import fit_all_rows
 from tabwright.plans.classification import BREAKDOWN_PARAMS
 from tabwright.sources.csv_files import CSV_DIALECT, read_csv
 from tabwright.sources.outputs import Outputs
@@ -33,7 +33,8 @@ def score_car_stream(
     """
     outputs = Outputs(spark, out_dir)
     if not outputs.has("model"):
-        outputs.publish("model", fit_multiclass(train, car_roles(train), "target_class", params).save)
+        fitted = fit_all_rows(train, "car_id", car_roles(train), "target_class", Task.MULTICLASS, params)
+        outputs.publish("model", fitted.save)
     model = BoostedModel.load(spark, outputs.latest("model"))
     cars = feed.stream(spark, f"source string, {CAR_RECORD}")
     predictions = model.predict(cars, "predicted_class").select("source", "car_id", "predicted_class")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tabwright.models.inputs import InputEncoder
-from tabwright.models.training import find_stop
+from tabwright.models.training import find_stop, rounds_to_retry
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.encoding import assemble_features, label_encode, nominal, replace_unseen
 from tabwright.operators.evaluation import blend, compare_models, early_stop
@@ -44,13 +44,13 @@ def test_assembled_input_has_no_gaps_and_trains_a_tree_on_unordered_codes(table)
     assert DecisionTreeRegressor(maxDepth=1).fit(assembled).transform(assembled).where("prediction != label").isEmpty()
 
 
-def test_the_model_encoder_pools_rare_levels_and_fills_unusable_numbers(table):
+def test_the_model_encoder_codes_even_rare_levels_and_fills_unusable_numbers(table):
     schema = "kind string, `top speed` double"
     train = table(schema, [("it's", -1), ("it's", -3), ("it's", None), ("b", math.inf), ("b", math.nan), ("rare", -2)])
-    encoder = InputEncoder.fit(train, ColumnRoles(("kind", "top speed"), ("kind",)), min_level_rows=2)
-    rows = table(schema, [("it's", 9.0), ("b", math.nan), ("rare", -math.inf), (None, None)])
-    encoded = [values for (values,) in rows.select(encoder.values()).collect()]
-    assert encoded == [[1, 9, 0], [2, -2, 1], [0, -2, 1], [0, -2, 1]]
+    encoder = InputEncoder.fit(train, ColumnRoles(("kind", "top speed"), ("kind",)))
+    rows = table(schema, [("it's", 9.0), ("b", math.nan), ("rare", -math.inf), (None, None), ("new", 1)])
+    encoded = dict(encoder.with_values(rows, "values").select("kind", "values").collect())
+    assert encoded == {"b": [0, -2, 1], "it's": [1, 9, 0], "rare": [2, -2, 1], None: [3, -2, 1], "new": [3, 1, 0]}
 
 
 def test_prepared_tables_are_aligned_and_marked(spark, data_dir, outputs):
@@ -94,6 +94,12 @@ def test_patience_ends_before_a_late_improvement():
     assert find_stop([None, 0.5, 0.5, None], patience=None, maximize=True) == (1, 3, False)
 
 
+def test_a_retry_is_sized_by_how_fast_the_curve_still_improves():
+    level, steep = [10 - 1e-5 * number for number in range(60)], [10 - 0.1 * number for number in range(60)]
+    assert rounds_to_retry(level, patience=20) == rounds_to_retry([None] * 60, 20) == 90
+    assert rounds_to_retry(steep, patience=20) == rounds_to_retry(steep[::-1], 20, maximize=True) == 240 + 20
+
+
 @given(st.lists(st.lists(st.integers(0, 6), min_size=1, max_size=12), min_size=1), st.integers(1, 4), st.booleans())
 @example([[5, 4, 4, 4, 1]], 2, False)
 def test_logged_curves_stop_where_training_would(table, curves, patience, maximize):

@@ -1,4 +1,4 @@
-"""The modelling jobs end to end. They get few boosting rounds and must still clear their quality bars."""
+"""The modelling jobs end to end. Most get few boosting rounds here, and must still clear their quality bars."""
 
 import math
 
@@ -122,6 +122,31 @@ def test_the_search_marks_the_lowest_mean_error(spark, dirty_dir, outputs, sprea
     assert outputs.read_summary()["best_params"].items() >= {"max_depth": best.max_depth, "learning_rate": 0.5}.items()
 
 
+def test_retuning_compares_two_studies_on_the_same_features_and_folds(spark, dirty_dir, outputs):
+    job = regression.selected_feature_retuning
+    rows = to_pandas(job(spark, dirty_dir, outputs.folder, SMALL_SPACE, PATIENT, BoostingParams(rounds=2, max_depth=2)))
+    untuned, tuned = (cars.set_index("car_id", drop=False).sort_index() for _, cars in rows.groupby("tuning"))
+    summary = outputs.read_summary()
+    assert set(rows.features) == {",".join(summary["selected_features"])} and len(summary["selected_features"]) == 10
+    assert untuned.fold.equals(tuned.fold) and np.isfinite(rows.prediction).all()
+    for name, cars in (("untuned", untuned), ("tuned", tuned)):
+        errors = {fold: error(part) for fold, part in cars.groupby("fold")}
+        np.testing.assert_allclose(cars.fold_rmse, cars.model_fold.map(errors))
+        assert summary[name]["best_rmse"] == pytest.approx(min(errors.values()))
+        assert set(cars.is_best) == {cars.fold_rmse.min() == rows.fold_rmse.min()}
+    assert_predictions_written(outputs, untuned[untuned.target_reg.isna()], "prediction", "target_reg")
+
+
+def test_sampling_and_bin_settings_each_change_a_trial(spark, dirty_dir, outputs):
+    values = {"subsample": [0.5, 1.0], "feature_fraction": [0.3, 1.0], "max_bins": [256, 1024], "min_gain": [0.0, 15.0]}
+    space = SearchSpace(values, rounds=1, candidates=16, folds=2)
+    trials = to_pandas(regression.sampling_and_bin_search(spark, dirty_dir, outputs.folder, space, {"subsample": 0.7}))
+    for name in values:
+        assert trials.groupby([other for other in values if other != name]).mean_rmse.nunique().max() == 2
+    (best,) = trials[trials.is_best].itertuples()
+    assert outputs.read_summary()["best_params"].items() >= {"subsample": 0.7, "max_bins": best.max_bins}.items()
+
+
 def test_elimination_drops_the_least_useful_feature_in_each_step(spark, dirty_dir, outputs, spread, by_correlation):
     params = BoostingParams(rounds=3)
     history = to_pandas(regression.recursive_feature_elimination(spark, dirty_dir, outputs.folder, params))

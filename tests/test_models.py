@@ -1,8 +1,9 @@
 """Fitting, stopping and explaining, on small tables with a planted signal."""
 
 import math
+from collections import Counter
 from dataclasses import replace
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pytest
@@ -28,6 +29,7 @@ from tabwright.models.training import (
     learning_curve,
 )
 from tabwright.operators.columns import ColumnRoles
+from tabwright.session import BROADCAST_BYTES, GROUP_ROWS
 from tests.support import to_pandas, tuples
 
 ROLES = ColumnRoles(("kind", "x", "gappy", "noise", "constant"), categorical=("kind",))
@@ -78,7 +80,7 @@ def shapley_by_definition(model, inputs, feature):
 
 def test_shapley_values_equal_the_sum_over_all_coalitions(planted, regressor):
     rows = planted.where("id < 12")
-    inputs = dict(rows.select("id", regressor.encoder.values()).collect())
+    inputs = dict(regressor.encoder.with_values(rows, "inputs").select("id", "inputs").collect())
     values = shapley_values(regressor, rows, ["id"]).collect()
     assert len(values) == 12 * len(ROLES.features)
     for value in values:
@@ -86,8 +88,10 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(planted, regressor):
         assert value.contribution == pytest.approx(expected, abs=1e-10)
 
 
-def test_shapley_values_lead_from_the_mean_margin_to_each_prediction(planted, regressor):
-    values = to_pandas(shapley_values(regressor, planted, ["id"]))
+@pytest.mark.parametrize("subsample", [1.0, 0.6])
+def test_shapley_values_lead_from_the_mean_margin_to_each_prediction(planted, subsample):
+    model = fit_regressor(planted, ROLES, "y", replace(SHORT, subsample=subsample))
+    values = to_pandas(shapley_values(model, planted, ["id"]))
     rows = values.groupby("id").agg({"contribution": "sum", "base_value": "first", "margin": "first"})
     np.testing.assert_allclose(rows.base_value, rows.margin.mean())
     np.testing.assert_allclose(rows.base_value + rows.contribution, rows.margin, atol=1e-10)
@@ -116,7 +120,33 @@ def test_a_fit_that_is_repeated_with_more_rounds_stops_where_one_long_fit_would(
     monkeypatch.setattr(training, "_FIRST_ALLOWANCE", 1)
     model, stop = boost(data, replace(params, patience=2))
     assert stop == expected and stop.final and stop.best_round > 1
-    assert model.rounds == len(model.curve) == stop.stop_round + 1
+    assert model.rounds_fitted > model.rounds == len(model.curve) == stop.stop_round + 1
+
+
+@pytest.mark.parametrize(("levels", "rows_each", "broadcast"), [(50, 40, "1000000"), (300, 4, "0"), (8, 1, "1000000")])
+def test_a_label_that_only_the_level_decides_is_learned(spark, configure, tmp_path, levels, rows_each, broadcast):
+    configure({BROADCAST_BYTES: broadcast})
+    rows = spark.range(levels * rows_each).selectExpr(f"'level ' || id % {levels} AS kind", "xxhash64(kind) & 1 AS y")
+    params = BoostingParams(rounds=1, max_depth=7, min_leaf_rows=1)
+    fit_binary(rows, ColumnRoles(("kind",), ("kind",)), "y", params).save(str(tmp_path / "model"))
+    loaded = BoostedModel.load(spark, str(tmp_path / "model"))
+    assert loaded.encoder.slots[0].codes == levels + 1
+    assert tuples(loaded.predict(rows).groupBy(F.col("y") == F.col("prediction")).count()) == [(True, rows.count())]
+
+
+def test_the_same_rows_give_the_same_model_in_any_layout(spark, configure, monkeypatch):
+    monkeypatch.setattr(training, "_FEWEST_VALUES_PER_TASK", 10_000)
+    rows = spark.range(15_000).selectExpr("id", "sin(id) AS a", "if(id % 9 = 0, NULL, cos(7 * id)) AS b", "a * a AS y")
+    params, roles = BoostingParams(rounds=2, subsample=0.8), ColumnRoles(("a", "b"))
+    first = fit_regressor(rows.coalesce(1), roles, "y", params)
+    configure({GROUP_ROWS: "20", "spark.sql.shuffle.partitions": "3"})
+    second = fit_regressor(rows.repartition(7), roles, "y", params)
+    both = to_pandas(second.predict(first.predict(rows, "first"), "second"))
+    np.testing.assert_allclose(both["first"], both["second"], rtol=1e-9)
+
+
+def test_any_number_of_classes_is_taken(planted):
+    assert len(TrainingSet.build(planted, ROLES.only(["x"]), "id", Task.MULTICLASS).classes) == 600
 
 
 def test_a_custom_metric_chooses_the_rounds(planted):
@@ -161,7 +191,7 @@ def test_a_model_with_nothing_to_learn_explains_nothing(planted):
         (lambda rows: fit_regressor(rows, ROLES, "x", SHORT), "must not be a feature"),
         (lambda rows: fit_regressor(rows, ROLES, "y", replace(SHORT, patience=2)), "validation rows"),
         (lambda rows: fit_binary(rows, ROLES, "grade", SHORT), "0 or 1"),
-        (lambda rows: fit_multiclass(rows, ROLES, "id", SHORT), "classes"),
+        (lambda rows: fit_multiclass(rows, ROLES, "id", SHORT, max_classes=100), "classes"),
         (lambda rows: nested_search(rows, "id", ROLES, "y", SearchSpace({}, rounds=5), SHORT), "patience"),
         (lambda rows: SearchSpace({}, rounds=None), "round limit"),
     ],
@@ -186,12 +216,21 @@ def test_fixed_parameters_override_the_first_best_trial():
 
 def test_every_row_donates_once_in_each_repeat(spark, cluster_limits):
     rows = spark.range(500).withColumn("x", F.when(F.col("id") > 0, F.col("id")))
-    paired = to_pandas(with_donors(rows, "id", ["x"], 2, 1, 500).select("repeat", "id", "_donor.x")).fillna(0)
+    paired = to_pandas(with_donors(rows, "id", ["x"], 2, 1).select("repeat", "id", "_donor.x")).fillna(0)
     donors = paired.pivot(index="id", columns="repeat", values="x")
     assert sorted(donors[0]) == sorted(donors[1]) == list(range(500))
     assert (donors[0] == donors[1]).mean() < 0.05 and (donors[0] == donors.index).mean() < 0.05
 
 
+def test_donors_are_uniform_and_do_not_depend_on_the_layout(spark, configure):
+    rows = spark.range(3).withColumn("x", F.col("id"))
+    donors = tuples(with_donors(rows, "id", ["x"], 600, 1).select("repeat", "id", "_donor.x"))
+    arrangements = Counter(batched((x for *_, x in donors), 3))
+    assert len(arrangements) == 6 and min(arrangements.values()) > 70
+    configure({GROUP_ROWS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert tuples(with_donors(rows.repartition(2), "id", ["x"], 600, 1).select("repeat", "id", "_donor.x")) == donors
+
+
 def test_shuffling_costs_only_the_feature_that_a_rule_reads(planted):
     def rule(df):
         return df.withColumn("prediction", F.col("x") > 0)
