@@ -18,10 +18,10 @@ from tabwright.sources.sorted_files import read_sorted, write_sorted
 from tabwright.sources.tables import RIDE_RECORD, SCHEMAS, read_table
 
 
-def parse_ride_feed(lines: DataFrame) -> ParsedLines:
+def parse_ride_feed(lines: DataFrame, store: bool = False) -> ParsedLines:
     """The good rides and the bad lines of the feed. Each file's header and empty lines are neither."""
     records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    return parse_records(records, "line_text", StructType.fromDDL(RIDE_RECORD), required=["ride_id"])
+    return parse_records(records, "line_text", StructType.fromDDL(RIDE_RECORD), required=["ride_id"], store=store)
 
 
 def ride_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,11 +43,12 @@ def ride_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if not rides.labels():
         rides.upsert(log, "log")
 
-    good, bad = parse_ride_feed(read_table(spark, data_dir, "ride_lines"))
+    good, bad = parse_ride_feed(read_table(spark, data_dir, "ride_lines"), store=True)
     outputs.write_table("bad_lines", bad)
     newest = keep_first(good, ["ride_id"], [F.desc("line_id")])
+    stored = rides.read(rides.buckets.touched_by(good)).select("ride_id", "origin")
     origin = F.when(F.col("origin").isin("log", "updated"), "updated").otherwise("inserted")
-    changes = newest.join(rides.read().select("ride_id", "origin"), "ride_id", "left").withColumn("origin", origin)
+    changes = newest.join(stored, "ride_id", "left").withColumn("origin", origin)
     rides.upsert(changes, "feed")
     return rides.read()
 
@@ -57,7 +58,8 @@ def repair_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     repairs = read_table(spark, data_dir, "fix_info")
     loaded = read_csv(spark, Outputs(spark, out_dir).write_csv("repairs", repairs))
     # A column without a single value gives inference nothing to go on, and would come back as text.
-    return cast_columns(loaded, {name: kind for name, kind in repairs.dtypes if name in text_columns(loaded)})
+    doubtful = {name: kind for name, kind in repairs.dtypes if kind != "string" and name in text_columns(loaded)}
+    return cast_columns(loaded, {name: kind for name, kind in doubtful.items() if loaded.dropna(subset=name).isEmpty()})
 
 
 def load_regression_files(spark: SparkSession, locations: Mapping[str, Sequence[CsvLocation]]) -> DataFrame:

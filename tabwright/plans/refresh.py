@@ -1,87 +1,81 @@
 """Keeping a per-car ride summary current as deliveries of rides arrive."""
 
-from datetime import datetime
+from collections.abc import Collection, Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabwright.concurrency import concurrently
 from tabwright.features.cars import CAR
 from tabwright.functions.aggregates import total
 from tabwright.operators.groups import group_named, group_nunique
-from tabwright.operators.joins import join_all, keep_listed
+from tabwright.operators.joins import fits_broadcast, join_all, join_lookup
 from tabwright.operators.quantiles import Quantile
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_table
 from tabwright.sources.versions import VersionedFolder
-from tabwright.storage import checkpoint
+from tabwright.storage import checkpoint, scratch_folder
 
+_RIDE_COLUMNS = ["car_id", "user_id", "rating", "speed_max", "distance", "deviation_normal", "loaded_at"]
 _SUMMARY = (
-    "car_id bigint, ride_count bigint, rating_count bigint, rating_sum double, rating_min double, speed_max double, "
-    "distance_sum double, last_loaded_at timestamp_ntz, deviation_normal_median double, user_uniq bigint"
+    "car_id bigint, ride_count bigint, mean_rating double, rating_min double, speed_max double, "
+    "deviation_normal_median double, distance_sum double, user_uniq bigint, last_loaded_at timestamp_ntz"
 )
-_HISTORY = "car_id bigint, user_id bigint, deviation_normal double"
-_DELIVERY_NAME = "until-%Y-%m-%dT%H%M%S.%f"
+_HISTORY = {
+    "totals": (
+        "car_id bigint, ride_count bigint, rating_count bigint, rating_sum double, distance_sum double, "
+        "rating_min double, speed_max double, last_loaded_at timestamp_ntz"
+    ),
+    "users": "car_id bigint, user_id bigint",
+    "deviations": "car_id bigint, deviation_normal double",
+}
 
 
 class CarSummaryStore:
     """A stored summary of each car's rides that takes one delivery at a time.
 
-    Counts, sums and extremes are merged into the stored row. A median and an exact distinct count cannot
-    be, so the three columns they need are also kept, and read back for the delivered cars only.
+    Of each delivery it keeps what the summary is made from: totals per car, the distinct pairs of car and user,
+    and the deviations, which an exact median needs in full. All are stored in the summary's buckets of cars, and a
+    delivery reads and writes only the buckets of its own cars.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._summary = KeyedTable(spark, f"{folder}/cars", CAR, StructType.fromDDL(_SUMMARY))
+        self._buckets = self._summary.buckets
         self._history = VersionedFolder(spark, f"{folder}/history")
 
-    def applied(self) -> list[str]:
-        """The names of the deliveries that the summary includes."""
-        return self._summary.labels()
+    def applied(self) -> dict[str, int]:
+        """The deliveries that the summary includes, each with its number of rows."""
+        records = (label.rpartition(".") for label in self._summary.labels())
+        return {delivery: int(rows) for delivery, _, rows in records}
 
     def apply(self, delivery: str, rides: DataFrame) -> None:
-        """Upsert the cars of a delivery, unless one of that name has been applied.
+        """Upsert the cars of a delivery. One that was applied with another number of rows is replaced by this one.
 
         The upsert is both the change and its record, so a stop at any point neither loses nor repeats it.
         """
-        if delivery in self.applied():
+        before, rows = self.applied(), rides.count()
+        if before.get(delivery) == rows:
             return
-        rides = rides.where(F.isnotnull("car_id"))
-        history = checkpoint(keep_listed(self._history_with(delivery, rides), rides, "car_id"))
-        parts = [
-            self._merged_totals(rides),
-            group_named(history, CAR, deviation_normal_median=Quantile("deviation_normal", 0.5)),
-            group_nunique(history, CAR, "user_id", "user_uniq"),
-        ]
-        self._summary.upsert(join_all(parts, "car_id"), delivery)
+        self._history.commit(partial(self._write_history, rides.dropna(subset=CAR)), f"{delivery}.{rows}")
+
+        concerned = {(delivery, rows), (delivery, before.get(delivery, rows))}
+        cars = checkpoint(self._read_history("totals", concerned).select(*CAR).distinct())
+        buckets, small, after = self._buckets.touched_by(cars), fits_broadcast(cars), before | {delivery: rows}
+        history = [self._read_history(part, after.items(), buckets) for part in _HISTORY]
+        summary = _summarise(cars, *(join_lookup(part, cars, CAR, "left_semi", small) for part in history))
+        self._summary.upsert(summary, f"{delivery}.{rows}", remove=F.isnull("ride_count"))
 
     def read(self) -> DataFrame:
         """One row per car, equal to a single pass over all delivered rides."""
-        return self._summary.read().select(
-            "car_id",
-            "ride_count",
-            F.try_divide("rating_sum", "rating_count").alias("mean_rating"),
-            "rating_min",
-            "speed_max",
-            "deviation_normal_median",
-            "distance_sum",
-            "user_uniq",
-            "last_loaded_at",
-        )
+        return self._summary.read()
 
-    def _history_with(self, delivery: str, rides: DataFrame) -> DataFrame:
-        """The history of the applied deliveries and this one. What an interrupted attempt left is passed over."""
-        schema = StructType.fromDDL(_HISTORY)
-        self._history.commit(rides.select(*schema.names).write.parquet, delivery)
-        newest = {}
-        for version in self._history.newest_first():
-            newest.setdefault(version.label, version.path)
-        return self.spark.read.schema(schema).parquet(*(newest[name] for name in [*self.applied(), delivery]))
-
-    def _merged_totals(self, rides: DataFrame) -> DataFrame:
-        delivered = group_named(
+    def _write_history(self, rides: DataFrame, path: str) -> None:
+        totals = group_named(
             rides,
             CAR,
             ride_count=F.count("*"),
@@ -92,33 +86,53 @@ class CarSummaryStore:
             speed_max=F.max("speed_max"),
             last_loaded_at=F.max("loaded_at"),
         )
-        stored = self._summary.read().select("car_id", F.struct(*delivered.columns[1:]).alias("stored"))
-        sums = ("ride_count", "rating_count", "rating_sum", "distance_sum")
-        return join_all([delivered, stored], "car_id").withColumns(
-            {
-                **{name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in sums},
-                "rating_min": F.least("rating_min", "stored.rating_min"),
-                "speed_max": F.greatest("speed_max", "stored.speed_max"),
-                "last_loaded_at": F.greatest("last_loaded_at", "stored.last_loaded_at"),
-            }
-        )
+        parts = {
+            "totals": totals,
+            "users": rides.select(*CAR, "user_id").distinct(),
+            "deviations": rides.select(*CAR, "deviation_normal").dropna(),
+        }
+        concurrently(self.spark, lambda name: self._buckets.write(parts[name], f"{path}/{name}"), parts)
+
+    def _read_history(
+        self, part: str, deliveries: Iterable[tuple[str, int]], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """One part of the history of some deliveries. What an interrupted attempt left is passed over."""
+        newest = {version.label: version.path for version in sorted(self._history.newest_first())}
+        stored = (self._buckets.folders(f"{newest[f'{delivery}.{rows}']}/{part}") for delivery, rows in deliveries)
+        wanted = (folder for each in stored for bucket, folder in each.items() if buckets is None or bucket in buckets)
+        return self._buckets.read(wanted, StructType.fromDDL(_HISTORY[part]))
+
+
+def _summarise(cars: DataFrame, totals: DataFrame, users: DataFrame, deviations: DataFrame) -> DataFrame:
+    merged = group_named(
+        totals,
+        CAR,
+        ride_count=F.sum("ride_count"),
+        mean_rating=F.try_divide(F.sum("rating_sum"), F.sum("rating_count")),
+        rating_min=F.min("rating_min"),
+        speed_max=F.max("speed_max"),
+        distance_sum=F.sum("distance_sum"),
+        last_loaded_at=F.max("last_loaded_at"),
+    )
+    sizes = merged.select(*CAR, F.col("ride_count").alias("row_count"))
+    medians = group_named(deviations, CAR, sizes, deviation_normal_median=Quantile("deviation_normal", 0.5))
+    return join_all([cars, merged, medians, group_nunique(users, CAR, "user_id", "user_uniq")], "car_id")
 
 
 def car_summary_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored per-car summary after applying each calendar month of ``loaded_at`` as a delivery, oldest first.
 
-    A delivery is named after its latest load time. Running again on the same ``out_dir`` takes only the rides
-    loaded after that, so it is safe in the middle of a month.
+    Running again on the same ``out_dir`` redoes just the months whose number of rows has changed, so no ride is
+    lost whatever its load time. The input must hold all rows so far of each month that it holds at all.
     """
     store = CarSummaryStore(spark, Outputs(spark, out_dir).folder)
-    rides, loaded_at = read_table(spark, data_dir, "rides_info"), F.col("loaded_at")
-    if applied := store.applied():
-        rides = rides.where(loaded_at > _load_time(datetime.strptime(max(applied), _DELIVERY_NAME)))
-    months = rides.groupBy(F.trunc(loaded_at, "month")).agg(F.min(loaded_at), F.max(loaded_at))
-    for _, first, last in sorted(months.collect()):
-        store.apply(last.strftime(_DELIVERY_NAME), rides.where(loaded_at.between(_load_time(first), _load_time(last))))
+    month = F.coalesce(F.date_format(F.to_date("loaded_at"), "yyyy-MM"), F.lit("undated"))
+    rides = read_table(spark, data_dir, "rides_info").select(*_RIDE_COLUMNS, month.alias("month"))
+    applied = store.applied()
+    due = sorted(name for name, rows in rides.groupBy("month").count().collect() if applied.get(name) != rows)
+    if due:
+        by_month = scratch_folder(spark, "deliveries")
+        rides.where(F.col("month").isin(due)).write.partitionBy("month").parquet(by_month)
+        for name in due:
+            store.apply(name, spark.read.schema(rides.drop("month").schema).parquet(f"{by_month}/month={name}"))
     return store.read()
-
-
-def _load_time(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

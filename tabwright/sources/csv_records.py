@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwright.functions.base import all_of, all_present, computed_once
-from tabwright.operators.rows import filter_rows
+from tabwright.functions.scalar import holds
+from tabwright.storage import checkpoint
 
 # How a value of each type may be written.
 _VALUE_PATTERNS = {
@@ -30,11 +31,14 @@ class ParsedLines(NamedTuple):
     bad: DataFrame
 
 
-def parse_records(lines: DataFrame, text: str, schema: T.StructType, required: Sequence[str] = ()) -> ParsedLines:
+def parse_records(
+    lines: DataFrame, text: str, schema: T.StructType, required: Sequence[str] = (), store: bool = False
+) -> ParsedLines:
     """Sort lines into typed records and rejects. Both keep the other columns of ``lines``.
 
     A field may be wrapped in double quotes; empty and ``NaN`` mean NULL. A line is bad if it has another
     number of fields, a field that is not of its column's type, or no value for a ``required`` column.
+    With ``store`` the lines are parsed at once and checkpointed, for a caller that reads the result several times.
     """
     unsupported = [field.name for field in schema if field.dataType not in _VALUE_PATTERNS]
     if unsupported:
@@ -49,8 +53,11 @@ def parse_records(lines: DataFrame, text: str, schema: T.StructType, required: S
     # A value can be well written and still not fit its type, like February 30.
     fits = {name: F.isnotnull(name) | (F.get("_values", at) == "") for at, name in enumerate(schema.names)}
     is_good = all_of(fits.values()) & all_present(required)
-    bad = filter_rows(parsed, is_good, negate=True).withColumn("problem", _problem(text, schema, fits, required))
-    return ParsedLines(filter_rows(parsed, is_good).drop(text, "_values"), bad.select(*lines.columns, "problem"))
+    rejection = F.when(~holds(is_good), F.struct(text, _problem(text, schema, fits, required).alias("problem")))
+    judged = parsed.withColumn("_rejection", computed_once(rejection)).drop(text, "_values")
+    judged = checkpoint(judged) if store else judged
+    bad = judged.where(F.isnotnull("_rejection")).select("*", "_rejection.*").select(*lines.columns, "problem")
+    return ParsedLines(judged.where(F.isnull("_rejection")).drop("_rejection"), bad)
 
 
 def _whole(pattern: str) -> str:

@@ -1,44 +1,64 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tabwright.functions.scalar import holds
-from tabwright.operators.rows import small_table, union_all
 from tabwright.operators.windows import keep_first
-from tabwright.sources.versions import Version, VersionedFolder
+from tabwright.sources.buckets import Buckets
+from tabwright.sources.versions import VersionedFolder
 from tabwright.storage import read_text, write_text
 
 _REMOVED = "_removed"
 _VERSION = "_version"
 _SNAPSHOT = "snapshot"
-_LABELS = "_LABELS"
+_REPLACED_BUCKETS = "_REPLACES"
 
 
 class KeyedTable:
-    """A stored table with one row per non-null key, kept as a base and the change sets made since.
+    """A stored table with one row per non-null key, kept in hash buckets of a base and the changes made since.
 
-    An upsert writes only the rows it changes, and takes effect whole or not at all. Reading takes each
-    key's newest row. After ``compact_after`` change sets a snapshot becomes the new base, which keeps reads
-    cheap. The versions before a snapshot are never read again.
+    An upsert writes only the rows it changes, and takes effect whole or not at all. Reading takes each key's
+    newest row. A bucket with over ``compact_after`` parts is rewritten as one, which keeps reads cheap; other
+    buckets are left alone. ``bucket_by`` may name a part of the key, to keep related rows in one bucket.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        compact_after: int = 16,
+        bucket_by: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.schema = schema.toNullable()
         self.compact_after = compact_after
+        self.buckets = Buckets(spark, path, bucket_by or keys)
+        self._stored_schema = StructType([*self.schema]).add(_REMOVED, "boolean").add(_VERSION, "long")
         self._folder = VersionedFolder(spark, path)
+        self._newest = 0
+        self._labels: list[str] = []
+        self._parts: dict[int, list[str]] = defaultdict(list)
 
     def labels(self) -> list[str]:
         """The labels of the upserts that have taken effect, oldest first."""
-        return [label for version in self._live_versions() for label in self._labels_in(version)]
+        self._catch_up()
+        return list(self._labels)
+
+    def live_folders(self) -> list[str]:
+        """The bucket folders that are still read. Any other bucket folder of the table may be removed."""
+        self._catch_up()
+        return [folder for parts in self._parts.values() for folder in parts]
 
     def upsert(self, rows: DataFrame, label: str, remove: Column | None = None) -> DataFrame:
         """Add or replace ``rows``, one per key, and remove the keys of those where ``remove`` is true.
@@ -49,44 +69,40 @@ class KeyedTable:
             raise ValueError(f"The label {_SNAPSHOT!r} is reserved.")
         removed = F.lit(False) if remove is None else holds(remove)
         version = self._folder.commit(partial(self._write, rows, removed), label)
-        if len(self._live_versions()) > self.compact_after:
-            self._folder.commit(self._write_snapshot, _SNAPSHOT)
-        return self._load(version).drop(_REMOVED)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = self._live_versions()
-        if not versions:
-            return small_table(self.spark, [], self.schema)
-        base, *later = versions
-        current = self._load(base)
-        if later:
-            changes = union_all(self._load(version).withColumn(_VERSION, F.lit(version.number)) for version in later)
-            newest = keep_first(changes, self.keys, [F.desc(_VERSION)]).drop(_VERSION)
+        self._catch_up()
+        if crowded := [bucket for bucket, parts in self._parts.items() if len(parts) > self.compact_after]:
+            self._folder.commit(partial(self._write_snapshot, crowded), _SNAPSHOT)
+        return self.buckets.read(self.buckets.folders(version.path).values(), self.schema)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some."""
+        self._catch_up()
+        wanted = [parts for bucket, parts in self._parts.items() if buckets is None or bucket in buckets]
+        current = self.buckets.read((parts[0] for parts in wanted), self._stored_schema)
+        if later := [folder for parts in wanted for folder in parts[1:]]:
+            changes = self.buckets.read(later, self._stored_schema)
+            newest = keep_first(changes, self.keys, [F.desc(_VERSION)])
             current = current.join(changes, self.keys, "left_anti").unionByName(newest)
         return current.where(~F.col(_REMOVED)).select(*self.schema.names)
 
-    def _live_versions(self) -> list[Version]:
-        """The newest base and the change sets after it, oldest first."""
-        live = []
-        for version in self._folder.newest_first():
-            live.append(version)
+    def _catch_up(self) -> None:
+        """Take in the versions that were committed since the last look."""
+        for version in sorted(takewhile(lambda each: each.number > self._newest, self._folder.newest_first())):
             if version.label == _SNAPSHOT:
-                break
-        return live[::-1]
+                for bucket in json.loads(read_text(self.spark, f"{version.path}/{_REPLACED_BUCKETS}")):
+                    self._parts.pop(bucket, None)
+            else:
+                self._labels.append(version.label)
+            for bucket, folder in self.buckets.folders(version.path).items():
+                self._parts[bucket].append(folder)
+            self._newest = version.number
 
     def _write(self, rows: DataFrame, removed: Column, path: str) -> None:
-        rows.select(*self.schema.names, removed.alias(_REMOVED)).write.parquet(path)
-
-    def _write_snapshot(self, path: str) -> None:
-        self._write(self.read(), F.lit(False), path)
-        write_text(self.spark, f"{path}/{_LABELS}", "\n".join(self.labels()))
-
-    def _labels_in(self, version: Version) -> list[str]:
-        if version.label == _SNAPSHOT:
-            return read_text(self.spark, f"{version.path}/{_LABELS}").splitlines()
-        return [version.label]
-
-    def _load(self, version: Version) -> DataFrame:
-        stored = StructType([*self.schema, StructField(_REMOVED, BooleanType())])
-        return self.spark.read.schema(stored).parquet(version.path)
+        self._catch_up()
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        version = F.lit(self._newest + 1).cast("long")
+        self.buckets.write(rows.select(*typed, removed.alias(_REMOVED), version.alias(_VERSION)), path)
+
+    def _write_snapshot(self, buckets: list[int], path: str) -> None:
+        self._write(self.read(buckets), F.lit(False), path)
+        write_text(self.spark, f"{path}/{_REPLACED_BUCKETS}", json.dumps(buckets))

@@ -16,13 +16,14 @@ from tabwright.storage import read_text, scratch_folder, write_text
 log = logging.getLogger(__name__)
 
 _SUMMARY = "summary"
+_POINTER = "CURRENT"
 
 
 class Outputs:
     """The named outputs of one job, under ``folder`` or else in a new folder on shared storage.
 
     Writing a name again replaces it with a new version, in one step and without deleting the old one.
-    ``latest(name)`` is the path to read.
+    ``latest(name)`` is the path to read. For other tools, the fixed file ``<name>/CURRENT`` names that subfolder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -44,6 +45,7 @@ class Outputs:
     def publish(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new version of an output, and return its path."""
         path = VersionedFolder(self.spark, self.path(name)).commit(write).path
+        write_text(self.spark, f"{self.path(name)}/{_POINTER}", path.rpartition("/")[2] + "\n", replace=True)
         log.info("Wrote %s", path)
         return path
 

@@ -33,10 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. Fails if it exists."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Write a small UTF-8 file. Fails if it exists, unless its content is to be replaced."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, replace)
     try:
         stream.write(bytearray(text.encode()))
     finally:

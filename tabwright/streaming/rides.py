@@ -51,13 +51,14 @@ def maintain_deviation_alerts(spark: SparkSession, feed: Feed, out_dir: str) ->
     """
     outputs = Outputs(spark, out_dir)
     means = daily_means(feed.stream(spark, RIDE_RECORD), "car_id", "ride_date", ["deviation_normal"])
-    days = KeyedTable(spark, outputs.path("daily_deviation"), [*CAR, *DAY], means.schema)
+    days = KeyedTable(spark, outputs.path("daily_deviation"), [*CAR, *DAY], means.schema, bucket_by=CAR)
     alert_schema = StructType.fromDDL("car_id bigint, shift_date date, max_shift double")
     alerts = KeyedTable(spark, outputs.path("alerts"), CAR, alert_schema)
 
     def revise(changed_days: DataFrame, batch: int) -> None:
         changed = days.upsert(changed_days, f"batch-{batch}")
-        steps = largest_deviation_step(keep_listed(days.read(), changed, "car_id"))
+        nearby = days.read(days.buckets.touched_by(changed))
+        steps = largest_deviation_step(keep_listed(nearby, changed, "car_id"))
         alerts.upsert(steps, f"batch-{batch}", remove=~holds(F.col("max_shift") >= JUMP_THRESHOLD))
 
     feed.run(means.writeStream.outputMode("update").foreachBatch(revise), outputs)

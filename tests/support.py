@@ -70,7 +70,8 @@ def physical_plan(df: DataFrame) -> str:
 
 def read_report(outputs: Outputs, name: str) -> pd.DataFrame:
     """A CSV output as another tool would read it."""
-    parts = map(pd.read_csv, sorted(Path(outputs.latest(name)).glob("*.csv")))
+    folder = Path(outputs.path(name))
+    parts = map(pd.read_csv, sorted(folder.glob(f"{(folder / 'CURRENT').read_text().strip()}/*.csv")))
     return pd.concat([part for part in parts if not part.empty], ignore_index=True)
 
 

@@ -12,14 +12,23 @@ from pyspark.sql.types import StructType
 
 from tabwright.cli import main
 from tabwright.plans import sql_definition
-from tabwright.plans.files import load_regression_files, ride_csv_load, ride_feed_upsert, rides_sorted_export
+from tabwright.plans.exploration import wide_profile_export
+from tabwright.plans.files import (
+    load_regression_files,
+    repair_csv_round_trip,
+    ride_csv_load,
+    ride_feed_upsert,
+    rides_sorted_export,
+)
 from tabwright.plans.refresh import CarSummaryStore, car_summary_incremental_refresh
+from tabwright.plans.scores import prediction_blend
+from tabwright.sources.buckets import Buckets
 from tabwright.sources.csv_files import CsvLocation, read_csv, read_first_available, write_csv
 from tabwright.sources.csv_records import parse_records
 from tabwright.sources.keyed_table import KeyedTable
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import SCHEMAS, read_table
 from tabwright.storage import shared_folder
-from tests.support import assert_same_rows, read_pandas, read_report, run_sql, tuples
+from tests.support import assert_same_rows, read_pandas, read_report, run_sql, to_pandas, tuples
 
 
 def test_free_text_survives_a_csv_round_trip(spark, table, tmp_path):
@@ -95,7 +104,8 @@ def test_an_output_is_replaced_only_by_a_finished_write(table, outputs):
     assert read_report(outputs, "predictions").to_dict("list") == {"id": [7], "days": [2.5]}
 
 
-def test_a_keyed_table_upserts_removes_and_compacts(spark, table, tmp_path):
+def test_a_keyed_table_upserts_removes_and_compacts(spark, table, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
     schema = "key int, x string"
     stored = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema), compact_after=2)
     assert stored.read().isEmpty()
@@ -109,7 +119,31 @@ def test_a_keyed_table_upserts_removes_and_compacts(spark, table, tmp_path):
         stored.upsert(table(schema, changes), f"step-{number}", remove=F.col("x") == "gone")
         assert tuples(stored.read()) == expected
     assert stored.labels() == ["step-0", "step-1", "step-2", "step-3"]
-    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"v000004-snapshot", "v000005-step-3"}
+    assert {Path(file).parents[1].name for file in stored.read().inputFiles()} == {"v000004-snapshot", "v000005-step-3"}
+
+
+def test_a_small_upsert_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, configure):
+    rows = spark.range(100).withColumn("x", F.lit(0))
+    KeyedTable(spark, str(tmp_path), ["id"], rows.schema).upsert(rows, "all")
+    configure({"spark.sql.shuffle.partitions": "3"})
+    stored = KeyedTable(spark, str(tmp_path), ["id"], rows.schema, compact_after=1)
+    (bucket,) = stored.buckets.touched_by(stored.upsert(rows.where("id = 7").withColumn("x", F.lit(1)), "one"))
+
+    rewritten = [Path(folder) for folder in stored.live_folders() if "-all" not in folder]
+    assert rewritten == [tmp_path / "v000003-snapshot" / f"_bucket={bucket}"] and len(stored.live_folders()) == 8
+    assert [Path(file).parent.name for file in stored.read([bucket]).inputFiles()] == [f"_bucket={bucket}"]
+    assert tuples(stored.read()) == [(number, number == 7) for number in range(100)]
+
+
+@pytest.mark.parametrize(("job", "name"), [(prediction_blend, "predictions"), (wide_profile_export, "column_summary")])
+def test_a_second_export_is_the_one_found_from_the_fixed_path(spark, data_root, data_dir, outputs, job, name):
+    job(spark, data_dir, outputs.folder)
+    first = read_report(outputs, name)
+    returned = to_pandas(job(spark, str(data_root / "sf0.001"), outputs.folder))
+    assert not read_report(outputs, name).equals(first)
+    both = read_report(outputs, name), returned
+    written, returned = (rows.sort_values(first.columns[0], ignore_index=True) for rows in both)
+    pd.testing.assert_frame_equal(written, returned)
 
 
 def test_applying_the_ride_feed_again_changes_nothing(spark, data_dir, outputs):
@@ -130,17 +164,44 @@ def test_the_car_summary_neither_loses_nor_repeats_a_delivery(spark, data_root,
     resumed = CarSummaryStore(spark, str(tmp_path))
     for name, delivery in (("early", early), ("late", late), ("late", late)):
         resumed.apply(name, delivery)
-    assert resumed.applied() == ["early", "late"]
+    assert resumed.applied() == {"early": early.count(), "late": late.count()}
     assert_same_rows(resumed.read(), run_sql(folder, sql_definition("car_summary_incremental_refresh")))
 
 
-def test_a_refresh_in_the_middle_of_a_month_is_completed_by_the_next(spark, data_root, tmp_path, outputs):
-    folder = str(data_root / "sf0.001")
-    so_far = read_table(spark, folder, "rides_info").where("loaded_at < '2024-02-15'")
-    so_far.write.parquet(str(tmp_path / "rides_info.parquet"))
-    car_summary_incremental_refresh(spark, str(tmp_path), outputs.folder)
-    summary = car_summary_incremental_refresh(spark, folder, outputs.folder)
-    assert_same_rows(summary, run_sql(folder, sql_definition("car_summary_incremental_refresh")))
+def test_rides_that_land_later_with_equal_or_earlier_load_times_are_counted(spark, data_root, tmp_path, outputs):
+    rides = pd.read_parquet(data_root / "sf0.001" / "rides_info.parquet", dtype_backend="numpy_nullable")
+    rides = rides.assign(loaded_at=rides.loaded_at.dt.floor("D")).query("loaded_at >= '2024-03-01'")
+    for landed in (rides[::2], rides, rides):
+        landed.to_parquet(tmp_path / "rides_info.parquet", index=False)
+        summary = car_summary_incremental_refresh(spark, str(tmp_path), outputs.folder)
+    assert_same_rows(summary, run_sql(tmp_path, sql_definition("car_summary_incremental_refresh")))
+    assert len(list(Path(outputs.folder, "cars").glob("v*"))) == 2 * rides.loaded_at.dt.month.nunique()
+
+
+def test_a_one_car_delivery_needs_only_that_cars_bucket(spark, records, tmp_path):
+    def rides(*cars):
+        return records(SCHEMAS["rides_info"], [{"car_id": car, "user_id": 1, "deviation_normal": 2.0} for car in cars])
+
+    store = CarSummaryStore(spark, str(tmp_path))
+    store.apply("first", rides(*range(40)))
+    (own,) = Buckets(spark, str(tmp_path / "cars"), ["car_id"]).touched_by(rides(7))
+    # The files of all other buckets are made unreadable on purpose while the delivery is applied.
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != f"_bucket={own}"}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    store.apply("second", rides(7, 7))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert tuples(store.read().where("ride_count > 1").select("car_id", "ride_count", "user_uniq")) == [(7, 3, 1)]
+
+    store.apply("first", rides(1))
+    assert tuples(store.read().select("car_id", "ride_count")) == [(1, 1), (7, 2)]
+
+
+def test_only_a_column_without_values_gets_its_type_from_the_source(spark, records, tmp_path):
+    repairs = records(SCHEMAS["fix_info"], [{"car_id": 1, "fix_date": "soon", "work_type": "a", "remark": "b"}])
+    repairs.write.parquet(str(tmp_path / "fix_info.parquet"))
+    assert_same_rows(repair_csv_round_trip(spark, str(tmp_path)), repairs.toArrow())
 
 
 def test_sorted_files_are_in_order_when_taken_by_name(spark, dirty_dir, outputs, cluster_limits):
