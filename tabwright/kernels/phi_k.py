@@ -2,6 +2,10 @@
 
 Phi-K is the correlation at which a standard bivariate normal, binned like the table on [-5, 5] squared,
 shows the same share of its largest possible chi-square as the table does.
+
+Binning a normal into cells of width ``h`` blurs its correlation by less than ``h ** 2``. So cells narrower than the
+square root of the tolerance cannot be told from that width, and are integrated at it. That bounds the work for
+any number of levels.
 """
 
 import math
@@ -9,46 +13,45 @@ import math
 import numpy as np
 import pandas as pd
 
-_ANGLE_STEPS = 256
-# Finer grids give the same chi-square, except at correlations within 0.005 of one.
-_FINEST_GRID = 256
-# Past this many cells the density is flat within each, and the largest chi-square has a closed form.
-_FLAT_GRID = 10_000
+TOLERANCE = 0.001
+_SPAN = 10
 
 
-def solve(share: pd.Series, levels_a: pd.Series, levels_b: pd.Series) -> pd.Series:
+def solve(share: pd.Series, levels_a: pd.Series, levels_b: pd.Series, tolerance: float = TOLERANCE) -> pd.Series:
     """The correlation for each table, given its shape and its chi-square as a share of the largest."""
     result = share.clip(0, 1)
     undecided = pd.DataFrame({"share": share, "a": levels_a, "b": levels_b})[(share > 0) & (share < 1)]
     for (rows, columns), tables in undecided.groupby(["a", "b"]):
-        result[tables.index] = np.interp(tables["share"], *_share_curve(int(rows), int(columns)))
+        result[tables.index] = np.interp(tables["share"], *_share_curve(int(rows), int(columns), tolerance))
     return result
 
 
-def _share_curve(rows: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+def _share_curve(rows: int, columns: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The binned normal's share of its largest chi-square, and the correlations it was taken at.
 
     With the correlation written as sin(angle), the joint distribution function exceeds its value under
     independence by an integral over the angle (Sheppard's formula), so one sweep yields the whole curve.
     """
-    x, y = (np.linspace(-5, 5, min(cells, _FINEST_GRID) + 1) for cells in (rows, columns))
+    resolution = math.ceil(_SPAN / math.sqrt(tolerance))
+    x, y = (np.linspace(-5, 5, min(cells, resolution) + 1) for cells in (rows, columns))
     independent = np.outer(_masses(x), _masses(y))
-    step = math.pi / 2 / _ANGLE_STEPS
-    angles = np.arange(_ANGLE_STEPS + 1) * step
+    step = math.pi / 2 / resolution
+    angles = np.arange(resolution + 1) * step
     squares, products = np.add.outer(x * x, y * y), 2 * np.outer(x, y)
     excess = np.zeros_like(squares)
     chi_squares = [0.0]
     for angle in angles[1:-1] - step / 2:
         excess += np.exp((products * math.sin(angle) - squares) / (2 * math.cos(angle) ** 2)) * step / math.tau
         chi_squares.append((np.diff(np.diff(excess, axis=0), axis=1) ** 2 / independent).sum())
-    shares = np.append(np.array(chi_squares) / _largest_chi_square(rows, columns), 1.0)
+    shares = np.append(np.array(chi_squares) / _largest_chi_square(rows, columns, tolerance), 1.0)
     return np.maximum.accumulate(shares), np.sin(angles)
 
 
-def _largest_chi_square(rows: int, columns: int) -> float:
+def _largest_chi_square(rows: int, columns: int, tolerance: float) -> float:
     """At correlation one all mass lies on the diagonal, which both sets of edges cut into pieces."""
     coarse, fine = sorted((rows, columns))
-    if fine > _FLAT_GRID:
+    if _SPAN / fine < tolerance:
+        # The density is flat within the tolerance across such a narrow cell, which gives the sum a closed form.
         return coarse - 1 - (coarse**2 - math.gcd(rows, columns) ** 2) / (3 * fine)
     x, y = np.linspace(-5, 5, rows + 1), np.linspace(-5, 5, columns + 1)
     cuts = np.union1d(x, y)

@@ -6,7 +6,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.kernels.phi_k import solve
+from tabwright.kernels.phi_k import TOLERANCE, solve
 from tabwright.operators.distributions import pair_counts
 from tabwright.operators.groups import group_named
 from tabwright.operators.joins import fits_broadcast, join_lookup
@@ -50,8 +50,8 @@ def independence_tests(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: in
     return tests.withColumns({"dof": dof, **statistics})
 
 
-def phi_k(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10) -> DataFrame:
-    """``pair_count``, ``chi_square`` and ``phi_k``, an association from 0 to 1, for each pair of columns."""
+def phi_k(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10, tolerance: float = TOLERANCE) -> DataFrame:
+    """``pair_count``, ``chi_square`` and ``phi_k``, an association from 0 to 1 within ``tolerance``, for each pair."""
     largest = F.col("pair_count").cast("double") * (F.least("levels_a", "levels_b") - 1)
     chi_square, noise = F.col("chi_square"), F.col("dof")
     share = (
@@ -59,7 +59,8 @@ def phi_k(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10) -> Da
         .when(chi_square >= largest, 1.0)
         .otherwise(F.try_divide(chi_square - noise, largest - noise))
     )
-    correlation = F.pandas_udf(solve, "double")(share, "levels_a", "levels_b")
+    invert = F.pandas_udf(lambda shares, rows, columns: solve(shares, rows, columns, tolerance), "double")
+    correlation = invert(share, "levels_a", "levels_b")
     return independence_tests(df, pairs, bins).select(*_PAIR, "pair_count", "chi_square", correlation.alias("phi_k"))
 
 
@@ -69,9 +70,12 @@ def phi_k_matrix(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
 
 
 def association_significance(
-    df: DataFrame, features: Sequence[str], targets: Sequence[str], bins: int = 10
+    df: DataFrame, features: Sequence[str], targets: Sequence[str], bins: int = 10, tie_decimals: int = 9
 ) -> DataFrame:
-    """A G-test of each feature against each target as a Wilson-Hilferty ``z_score``, ranked weakest first."""
+    """A G-test of each feature against each target as a Wilson-Hilferty ``z_score``, ranked weakest first.
+
+    Scores that agree to ``tie_decimals`` are ranked by name.
+    """
     tests = independence_tests(df, list(product(targets, features)), bins)
     dof = F.col("dof")
     variance = 2 / (9 * dof)
@@ -83,5 +87,5 @@ def association_significance(
         F.coalesce("g_statistic", F.lit(0.0)).alias("g_statistic"),
         F.when(dof > 0, z_score).otherwise(0.0).alias("z_score"),
     )
-    weakest_first = ordered_window(["target"], ["z_score", "feature"])
+    weakest_first = ordered_window(["target"], [F.round("z_score", tie_decimals), "feature"])
     return scored.withColumn("rank", F.row_number().over(weakest_first).cast("long"))
