@@ -88,9 +88,19 @@ def column_quality(df: DataFrame) -> DataFrame:
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """``column_quality`` without the distinct counts, which spares it the shuffle of values."""
-    cells, _ = typed_cells(df, df.columns)
-    return _quality_counts(df, cells.withColumn("count", F.lit(1))).drop("distinct_count", "distinct_ratio")
+    """``column_quality`` without the distinct counts, which leaves only plain counters to add up."""
+    numeric = numeric_columns(df)
+    zeros = [f"count_if({quoted(name)} = 0)" if name in numeric else "bigint(NULL)" for name in df.columns]
+    counters = [f"struct(count({quoted(name)}) AS filled, {zero} AS zeros)" for name, zero in zip(df.columns, zeros)]
+    totals = df.selectExpr("count(*) AS row_count", f"array({', '.join(counters)}) AS counters")
+    nulls = F.col("row_count") - F.col("col.filled")
+    return totals.select("row_count", F.posexplode_outer("counters")).select(
+        constant_array(df.columns)[F.col("pos")].alias("column_name"),
+        "row_count",
+        nulls.alias("null_count"),
+        F.try_divide(100.0 * nulls, "row_count").alias("null_percent"),
+        F.col("col.zeros").alias("zero_count"),
+    )
 
 
 def cardinality(df: DataFrame) -> DataFrame:

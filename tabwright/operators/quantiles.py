@@ -56,7 +56,9 @@ def aggregate_with_quantiles(
     searched, is_gathered = df, F.lit(True)
     if oversized and moderate:
         df = join_lookup(df, large_groups.withColumn("_oversized", F.lit(True)), keys, "left")
-        searched, is_gathered = df.where("_oversized"), F.isnull("_oversized")
+        # The search takes several passes, so its few groups are set aside rather than sought in the table each time.
+        columns = dict.fromkeys([*keys, *(quantile.column for quantile in quantiles.values())])
+        searched, is_gathered = checkpoint(df.where("_oversized").select(*columns)), F.isnull("_oversized")
 
     needed = dict(aggregates)
     for quantile in quantiles.values():

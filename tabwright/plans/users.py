@@ -8,11 +8,12 @@ from tabwright.operators.groups import group_named
 from tabwright.operators.joins import enrich_left
 from tabwright.operators.reshape import crosstab, pivot_count
 from tabwright.sources.tables import read_table
+from tabwright.storage import checkpoint
 
 
 def _rides_with_car_type(spark: SparkSession, data_dir: str) -> DataFrame:
     types = car_types(read_table(spark, data_dir, "car_train"), read_table(spark, data_dir, "car_test"))
-    return enrich_left(read_table(spark, data_dir, "rides_info"), types, "car_id")
+    return enrich_left(read_table(spark, data_dir, "rides_info"), checkpoint(types), "car_id")
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
