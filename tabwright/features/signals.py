@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tabwright.functions.arrays import array_count_near_zero, array_std, array_steps
 from tabwright.functions.base import computed_once, number_array
@@ -12,6 +13,7 @@ from tabwright.sources.tables import SIGNAL_SAMPLES
 # A step smaller than FLAT_STEP counts as flat. Class 1 has few flat steps and a small spread of steps.
 FLAT_STEP = 0.05
 RULE_BOUNDS = {"diff_0": 57, "diff_std": 0.11}
+RULE_LIMITS = ("count_limit", "std_hundredths")
 
 
 def classify_signals(
@@ -29,3 +31,34 @@ def classify_signals(
         *others, array_std("_steps").alias("diff_std"), array_count_near_zero("_steps", flat_step).alias("diff_0")
     )
     return measured.withColumn("predicted_label", rule_classify(bounds))
+
+
+def score_all_rules(measured: DataFrame, count_limits: int = len(SIGNAL_SAMPLES), std_steps: int = 100) -> DataFrame:
+    """The confusion counts and ``accuracy`` of the rule under every ``count_limit`` and ``std_hundredths``.
+
+    ``measured`` comes from ``classify_signals``, and its rows with a ``label`` of 0 or 1 count. A signal that passes
+    some limits passes all larger ones. So it is counted once, at its smallest, and running sums over the grid do
+    the rest: the cost does not multiply signals by rules.
+    """
+    hundredths = F.sequence(F.lit(1), F.lit(std_steps))
+    failed_steps = F.size(F.filter(hundredths, lambda step: F.isnull("diff_std") | (F.col("diff_std") >= step / 100)))
+    smallest = [(F.col("diff_0") + 1).alias("count_limit"), (failed_steps + 1).cast("long").alias("std_hundredths")]
+    classes = [F.count_if(F.col("label") == label).alias(name) for label, name in ((1, "tp"), (0, "fp"))]
+    cells = measured.groupBy(*smallest).agg(*classes)
+
+    # Each rule is added as an empty cell, so that it gets a row even if no signal first passes there.
+    rules = measured.sparkSession.range(1, count_limits + 1).toDF("count_limit")
+    rules = rules.select("*", F.explode(hundredths).alias("std_hundredths"), F.lit(0).alias("tp"), F.lit(0).alias("fp"))
+    grid = cells.union(rules).groupBy(*RULE_LIMITS).agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+    grid = grid.withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy()) for name in ("tp", "fp")})
+    for fixed, rising in (RULE_LIMITS, RULE_LIMITS[::-1]):
+        along = Window.partitionBy(fixed).orderBy(rising)
+        grid = grid.withColumns({name: F.sum(name).over(along) for name in ("tp", "fp")})
+    return grid.where((F.col("count_limit") <= count_limits) & (F.col("std_hundredths") <= std_steps)).selectExpr(
+        *RULE_LIMITS,
+        "tp",
+        "all_fp - fp AS tn",
+        "fp",
+        "all_tp - tp AS fn",
+        "try_divide(tp + all_fp - fp, all_tp + all_fp) AS accuracy",
+    )

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from tabwright.functions.base import ColumnLike
 
 
-def array_steps(values: ColumnLike) -> Column:
-    """The differences between neighbours, leaving out those with a missing side."""
-    following = F.slice(values, 2, F.size(values))
+def array_steps(values: ColumnLike, period: int = 1) -> Column:
+    """The differences between elements ``period`` places apart, leaving out those with a missing side."""
+    following = F.slice(values, period + 1, F.size(values))
     return F.array_compact(F.zip_with(values, following, lambda earlier, later: later - earlier))
 
 
+def array_mean(values: ColumnLike) -> Column:
+    """The mean of an array without NULLs; NULL if it is empty."""
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda running, value: running + value), F.size(values))
+
+
 def array_std(values: ColumnLike) -> Column:
     """The sample standard deviation of an array without NULLs; NULL under two elements."""
-    size = F.size(values)
-    mean = F.aggregate(values, F.lit(0.0), lambda running, value: running + value) / size
+    size, mean = F.size(values), array_mean(values)
 
     # The mean travels in the accumulator; named inside the lambda it would be recomputed per element.
     def add_square(state: Column, value: Column) -> Column:

@@ -1,14 +1,17 @@
 """Judging and combining logged predictions, whatever model made them."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.arrays import array_mean
+from tabwright.functions.base import constant_array
 from tabwright.functions.metrics import Metric, rmse
 from tabwright.functions.scalar import holds
 from tabwright.operators.groups import group_named
-from tabwright.operators.rows import best_row, union_all
+from tabwright.operators.rows import best_row, small_table, union_all
 from tabwright.operators.windows import ordered_window
 
 # Scores this close, in relative terms, are a tie: they differ only by the order a sum was taken in.
@@ -50,6 +53,25 @@ def blend(predictions: Sequence[DataFrame], id_column: str, prediction: str) ->
     return group_named(stacked, [id_column], **{prediction: mean})
 
 
+def score_blends(errors: DataFrame, id_column: str, most_runs: int) -> DataFrame:
+    """The ``row_count`` and ``rmse`` of every equal-weight blend of up to ``most_runs``, whose ``members`` are sorted.
+
+    ``errors`` has one signed ``error`` per id and ``run``. Only ids that every run has count, so that all blends are
+    judged on the same rows. The names of the runs are collected.
+    """
+    runs = sorted(run for (run,) in errors.select("run").distinct().collect())
+    blends = [members for size in range(1, most_runs + 1) for members in combinations(range(len(runs)), size)]
+    in_order = F.sort_array(F.collect_list(F.struct("run", "error")))["error"]
+    by_id = errors.groupBy(id_column).agg(in_order.alias("errors"))
+    listed = F.posexplode(constant_array(blends, "array<int>")).alias("blend", "members")
+    tried = by_id.where(F.size("errors") == len(runs)).select("errors", listed)
+    error = array_mean(F.transform("members", lambda member: F.col("errors")[member]))
+    scores = tried.groupBy("blend").agg(F.count("*").alias("row_count"), F.sqrt(F.avg(error**2)).alias("rmse"))
+    named = enumerate([runs[member] for member in members] for members in blends)
+    every_blend = small_table(errors.sparkSession, named, "blend int, members array<string>")
+    return every_blend.join(F.broadcast(scores), "blend", "left").drop("blend").fillna({"row_count": 0})
+
+
 def metric_by_round(df: DataFrame, keys: Sequence[str], label: str, round_scores: str, metric: Metric) -> DataFrame:
     """The metric's ``value`` after each 0-based boosting ``round``, from an array of each row's scores by round."""
     scores = df.select(*keys, label, F.posexplode(round_scores).alias("round", "_score"))

@@ -68,6 +68,11 @@ def best_row(df: DataFrame, score: ColumnLike, tiebreak: Sequence[str]) -> DataF
     return sort_rows(df, [score, *tiebreak]).limit(1)
 
 
+def mark_best(candidates: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
+    """Add ``is_best``, true for the first row of an ordering. For a table of scores, which one task ranks."""
+    return candidates.withColumn("is_best", F.row_number().over(Window.orderBy(*sort_order(order_by))) == 1)
+
+
 def split_by_range(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Partition rows into consecutive, similarly sized ranges of an ordering.
 

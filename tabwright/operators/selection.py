@@ -40,18 +40,18 @@ def screen_by_probes(importance: DataFrame, score: str, probes: Collection[str]
 
 
 def uninformative_columns(
-    df: DataFrame, columns: Sequence[str], mean_below: float = 0.09, std_below: float = 1.09
+    df: DataFrame, columns: Sequence[str], mean_below: float = 0.09, std_below: float = 1.09, margin: float = 0.0
 ) -> DataFrame:
     """Per column: ``is_constant``, ``is_standard_noise``, and ``kept`` if it is neither.
 
     A constant has at most one distinct value. Standard noise has a mean near 0 and a sample standard
-    deviation not much over 1, with no lower bound.
+    deviation not much over 1, with no lower bound. It must lie more than ``margin`` inside both limits.
     """
     verdicts = column_statistics(
         df,
         columns,
         varies=varies("value"),
-        noisy=(F.abs(F.avg("value")) < mean_below) & (F.stddev_samp("value") < std_below),
+        noisy=(F.abs(F.avg("value")) < mean_below - margin) & (F.stddev_samp("value") < std_below - margin),
     )
     is_constant, is_noise = ~holds(F.col("varies")), holds(F.col("noisy"))
     return for_every_column(verdicts, columns).select(

@@ -1,13 +1,21 @@
 """Jobs that measure how columns depend on each other and on the targets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tabwright.features.rides import RIDE_MEASURES
 from tabwright.operators.association import association_significance, phi_k, phi_k_matrix
 from tabwright.operators.columns import numeric_columns
 from tabwright.operators.correlation import correlated_pairs, correlation_matrix, target_correlation
+from tabwright.operators.distributions import pair_density
+from tabwright.operators.selection import drop_flagged, uninformative_columns
 from tabwright.sources.tables import MIXED_FEATURES, WIDE_FEATURES, read_table
 
+# A feature whose mean or spread is this close to a limit of the noise screen survives it.
+_SCREEN_MARGIN = 1e-9
+
 
 def ride_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation between every two ride measures, each pair on the rows that have both."""
@@ -40,3 +48,35 @@ def target_association_significance(spark: SparkSession, data_dir: str) -> DataF
     """How significantly each mixed feature depends on each target. The lowest ranks are the likeliest noise."""
     table = read_table(spark, data_dir, "mixed_features")
     return association_significance(table, MIXED_FEATURES, ["target_reg", "target_class"])
+
+
+def _wide_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide features that do not look like standard normal noise, and then the target."""
+    table = read_table(spark, data_dir, "wide_features").drop("row_id")
+    verdicts = uninformative_columns(table, WIDE_FEATURES, margin=_SCREEN_MARGIN)
+    return drop_flagged(table, verdicts, F.col("is_standard_noise"))
+
+
+def wide_survivor_phi_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Phi-K association between every two wide features that survive the noise screen, and with the target."""
+    survivors = _wide_survivors(spark, data_dir)
+    return phi_k_matrix(survivors, survivors.columns)
+
+
+def wide_survivor_significance(spark: SparkSession, data_dir: str, keep: int = 12) -> DataFrame:
+    """The surviving wide features by how significantly they depend on the target, with the strongest selected.
+
+    A feature that cannot be tested, as when it is constant, is never selected.
+    """
+    survivors = _wide_survivors(spark, data_dir)
+    ranked = association_significance(survivors, survivors.columns[:-1], ["target"], tie_decimals=6)
+    testable = F.col("dof") > 0
+    place = F.count_if(testable).over(Window.partitionBy("target").orderBy(F.desc("rank")))
+    return ranked.withColumn("selected", testable & (place <= keep)).drop("target")
+
+
+def wide_selected_pair_density(spark: SparkSession, data_dir: str, keep: int = 12) -> DataFrame:
+    """The joint distribution by class of every two selected wide features, as the binned form of a pair plot."""
+    selected = {row["feature"] for row in wide_survivor_significance(spark, data_dir, keep).where("selected").collect()}
+    pairs = list(combinations([name for name in WIDE_FEATURES if name in selected], 2))
+    return pair_density(read_table(spark, data_dir, "wide_features"), pairs, by=["target"])

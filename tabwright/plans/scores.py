@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.metrics import P4, RMSE, accuracy, confusion_counts, p4_score
 from tabwright.functions.scalar import sigmoid, sigmoid_label
-from tabwright.operators.evaluation import blend, compare_models, early_stop, fold_errors, metric_by_round
+from tabwright.operators.evaluation import blend, compare_models, early_stop, fold_errors, metric_by_round, score_blends
 from tabwright.operators.groups import group_named
-from tabwright.operators.rows import filter_in
+from tabwright.operators.rows import filter_in, mark_best
 from tabwright.sources.csv_files import read_csv
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import read_table
+from tabwright.storage import checkpoint
 
 RUN = ("model_name", "tuning")
 BLENDED_RUNS = (("even_trees_selected", False), ("dropout_trees", True))
@@ -45,6 +46,29 @@ def prediction_blend(
     return read_csv(spark, Outputs(spark, out_dir).write_csv("predictions", blended), blended.schema, multi_line=False)
 
 
+def blend_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None, most_runs: int = 3) -> DataFrame:
+    """Score every equal-weight blend of a few regression runs on their validation predictions, and mark the best.
+
+    A run is labelled ``<model_name>:<tuning>``. Ties go to fewer runs, then to the first labels. Delivers the best
+    blend's test predictions, if any car could be scored.
+    """
+    outputs = Outputs(spark, out_dir)
+    validated = _logged(spark, data_dir, "regression", "fold", "actual", "score").dropna()
+    errors = validated.selectExpr("car_id", "concat(model_name, ':', string(tuning)) AS run", "score - actual AS error")
+    scores = score_blends(checkpoint(errors), "car_id", most_runs)
+    ranked = mark_best(scores, [F.round("rmse", 9), F.size("members"), "members"]).select(
+        *(F.coalesce(F.get("members", place), F.lit("")).alias(f"run_{place + 1}") for place in range(most_runs)),
+        F.col("row_count").alias("car_count"),
+        "rmse",
+        (F.col("is_best") & F.isnotnull("rmse")).alias("is_best"),
+    )
+    blends = outputs.write_table("blends", ranked)
+    if best := blends.where("is_best").first():
+        labels = (label.rpartition(":") for label in best[:most_runs] if label)
+        prediction_blend(spark, data_dir, outputs.folder, [(name, tuning == "true") for name, _, tuning in labels])
+    return blends
+
+
 def early_stopping_choice(spark: SparkSession, data_dir: str, patience: int = 20) -> DataFrame:
     """The boosting round that early stopping keeps for each regression run and fold, and where it stops."""
     scores = _logged(spark, data_dir, "regression", "fold", "actual", "round_scores")

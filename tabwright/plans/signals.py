@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.features.signals import FLAT_STEP, classify_signals
-from tabwright.functions.aggregates import count_near_zero
+from tabwright.features.signals import FLAT_STEP, RULE_LIMITS, classify_signals, score_all_rules
+from tabwright.functions.arrays import array_count_near_zero, array_mean, array_std, array_steps
+from tabwright.functions.base import computed_once, number_array
 from tabwright.functions.metrics import accuracy, confusion_counts
-from tabwright.operators.groups import group_named, named_statistics
+from tabwright.operators.groups import group_named
 from tabwright.operators.reshape import melt
-from tabwright.operators.rows import filter_in
+from tabwright.operators.rows import filter_in, mark_best
 from tabwright.operators.sampling import sample_entities
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import SIGNAL_SAMPLES, read_table
@@ -25,10 +26,17 @@ def signal_long_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal and period of 1, 2, 4 and 8 samples: the mean and spread of its differences, and how many are flat."""
-    flat = {f"{name}_flat": count_near_zero(name, FLAT_STEP) for name in DIFFERENCES}
-    statistics = named_statistics(DIFFERENCES, ["mean", "std"])
-    samples = signal_long_differences(spark, data_dir)
-    return group_named(samples, ["signal_id"], **statistics, **flat, label=F.min("label"))
+    signals = read_table(spark, data_dir, "signals")
+    steps = signals.select("signal_id", "label", computed_once(number_array(SIGNAL_SAMPLES)).alias("samples"))
+    for period, name in zip(PERIODS, DIFFERENCES):
+        steps = steps.withColumn(name, computed_once(array_steps("samples", period)))
+    statistics = {"mean": array_mean, "std": array_std}
+    return steps.select(
+        "signal_id",
+        *(measure(name).alias(f"{name}_{kind}") for name in DIFFERENCES for kind, measure in statistics.items()),
+        *(array_count_near_zero(name, FLAT_STEP).alias(f"{name}_flat") for name in DIFFERENCES),
+        "label",
+    )
 
 
 def signal_sample_by_class(spark: SparkSession, data_dir: str, per_class: int = 2) -> DataFrame:
@@ -64,3 +72,19 @@ def signal_rule_submission(spark: SparkSession, data_dir: str, out_dir: str | No
     outputs.write_summary(**_agreement(signals).first().asDict())
     outputs.write_predictions(signals.where(F.isnull("label")), "signal_id", "predicted_label", "label")
     return signals
+
+
+def signal_threshold_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the signal rule under every pair of thresholds on the labelled signals, and mark the most accurate.
+
+    Ties go to the lowest thresholds. Delivers that rule's predictions for the unlabelled signals.
+    """
+    outputs, signals = Outputs(spark, out_dir), read_table(spark, data_dir, "signals")
+    scores = score_all_rules(classify_signals(filter_in(signals, "label", [0, 1])))
+    rules = outputs.write_table("rules", mark_best(scores, [F.desc(F.col("tp") + F.col("tn")), *RULE_LIMITS]))
+    best = rules.where("is_best").first()
+    bounds = {"diff_0": best["count_limit"], "diff_std": best["std_hundredths"] / 100}
+    outputs.write_summary(bounds=bounds, accuracy=best["accuracy"])
+    predicted = classify_signals(signals.where(F.isnull("label")), bounds=bounds)
+    outputs.write_predictions(predicted, "signal_id", "predicted_label", "label")
+    return rules

@@ -39,3 +39,7 @@ def test_job_matches_its_sql(spark, dirty_dir, name):
 def test_job_matches_its_sql_on_the_paths_for_large_tables(spark, data_root, cluster_limits, name):
     folder = str(data_root / "sf0.001")
     assert_same_rows(JOBS[name](spark, folder), run_sql(folder, sql_definition(name)))
+
+
+def test_step_features_need_no_shuffle(spark, data_dir):
+    assert "Exchange" not in physical_plan(JOBS["signal_step_features"](spark, data_dir))

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from tabwright.kernels.phi_k import solve
 from tabwright.operators import association, correlation, distributions, profiling
 from tabwright.operators.profiling import QUARTILES
 from tabwright.plans import exploration
-from tabwright.plans.associations import mixed_phi_k_matrix, wide_target_phi_k
+from tabwright.plans.associations import mixed_phi_k_matrix, wide_survivor_phi_k, wide_target_phi_k
 from tabwright.plans.cars import approx_car_summary
 from tabwright.plans.radial import radial_feature_table
 from tests.support import assert_near_quantile, read_pandas, read_report, to_pandas, tuples
@@ -31,10 +32,10 @@ def assert_density_is_close(curve, values):
     np.testing.assert_allclose(curve.density, exact, rtol=0, atol=0.002 * exact.max())
 
 
-def binned_normal_chi_square(rho, rows, columns):
+def binned_normal_chi_square(rho, rows, columns, steps_per_row=None):
     """By integrating the conditional distribution over a fine grid, which shares nothing with the kernel's method."""
     cumulative = np.vectorize(lambda z: (1 + math.erf(z / math.sqrt(2))) / 2)
-    fine = np.linspace(-5, 5, rows * columns * 20 + 1)
+    fine = np.linspace(-5, 5, rows * (steps_per_row or columns * 20) + 1)
     middles, edges = (fine[1:] + fine[:-1]) / 2, np.linspace(-5, 5, columns + 1)
 
     def cells(correlation):
@@ -177,6 +178,15 @@ def test_phi_k_inverts_the_binned_normal(rows, columns):
     assert list(solved) == pytest.approx(correlations, abs=0.003)
 
 
+@pytest.mark.parametrize(("rows", "columns", "tolerance"), [(400, 400, 0.001), (1000, 10, 0.001), (400, 200, 0.05)])
+def test_phi_k_keeps_its_tolerance_on_grids_finer_than_it_integrates(rows, columns, tolerance):
+    correlations = [0.3, 0.9, 0.999]
+    shares = pd.Series([binned_normal_chi_square(rho, rows, columns, 3) for rho in correlations])
+    shares /= binned_normal_chi_square(1, rows, columns, 3)
+    solved = solve(shares, pd.Series([rows] * 3), pd.Series([columns] * 3), tolerance)
+    assert list(solved) == pytest.approx(correlations, abs=tolerance)
+
+
 def test_phi_k_takes_any_number_of_levels():
     levels = pd.Series([10_000, 10_001, 10_000, 10_001, 10**12]), pd.Series([6007, 6007, 3, 3, 3])
     solved = solve(pd.Series([1e-4, 1e-4, 0.1, 0.1, 0.1]), *levels)
@@ -216,6 +226,20 @@ def test_phi_k_jobs_have_the_chi_square_of_each_full_table(spark, dirty_dir, job
         assert (pair.phi_k > 0) == (pair.chi_square > np.prod(np.subtract(observed.shape, 1)))
 
 
+def test_the_survivor_matrix_has_each_pair_of_features_that_are_not_noise(spark, dirty_dir):
+    wide = read_pandas(dirty_dir, "wide_features").drop(columns="row_id")
+    survivors = wide.loc[:, ~((wide.mean().abs() < 0.09) & (wide.std() < 1.09))]
+    pairs = {row[:2]: row for row in wide_survivor_phi_k(spark, dirty_dir).collect()}
+    assert set(pairs) == set(combinations(survivors.columns, 2))
+    correlations = survivors.corr().abs()
+    near_copies = [row for pair, row in pairs.items() if correlations.loc[pair] > 0.95]
+    assert near_copies and all(row.phi_k > 0.9 for row in near_copies)
+    for row in near_copies:
+        observed = pd.crosstab(levels_of(wide[row.column_a]), levels_of(wide[row.column_b])).to_numpy()
+        expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / row.pair_count
+        assert row.chi_square == pytest.approx(((observed - expected) ** 2 / expected).sum())
+
+
 def test_exploring_a_csv_table_delivers_every_chart(spark, outputs, tmp_path):
     location = tmp_path / "cars.csv"
     location.write_text("id,kind,age,days\n1,a,1,10\n1,a,1,10\n2,b,2,\n3,,4,2.5\n")
