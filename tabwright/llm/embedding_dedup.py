@@ -21,7 +21,7 @@ from tabwright.llm.blocks import entries, entry_counts
 from tabwright.llm.components import connected_components
 from tabwright.llm.kernels.arrays import distinct, list_array, offsets_of, unite
 from tabwright.llm.kernels.hnsw import Graph, audited_beam, displaced
-from tabwright.operators.joins import join_lookup
+from tabwright.operators.joins import salted_join
 from tabwright.storage import checkpoint
 
 # Graphs work in single precision, so they offer matches from slightly below the threshold.
@@ -60,7 +60,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
 
     A row links with nothing if its id is NULL, or its vector is NULL, empty, zero or has a NULL or non-finite
     component. Vectors of different lengths never link. Repeated rows are all returned and count as each other's
-    links; rows that share an id share a component. Other columns are ignored. An empty table gives an empty result.
+    links; usable rows that share an id share a component. Other columns are ignored; an empty table stays empty.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) <= sys.float_info.max)
@@ -70,13 +70,12 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
     nodes = checkpoint(distinct.withColumn("entry", F.monotonically_increasing_id()))
 
     findings = checkpoint(_search_all_shards(nodes, threshold, search))
-    totals = findings.groupBy("entry").agg(F.sum("links").alias("links"), F.min("recall").alias("audit_recall"))
-    members = checkpoint(join_lookup(rows, nodes, ["vector"], "left", small=False).drop("vector"))
+    totals = findings.groupBy("entry", "node").agg(F.sum("links").alias("links"), F.min("recall").alias("audit_recall"))
+    members = checkpoint(salted_join(rows, nodes, ["vector"], "left").drop("vector"))
     components = connected_components(findings.select("node", "other").union(members.select("vec_id", "node")))
 
-    counted = join_lookup(members, checkpoint(totals), ["entry"], "left")
-    labelled = join_lookup(counted, components.withColumnRenamed("node", "vec_id"), ["vec_id"], "left")
-    component = F.coalesce("component_id", "vec_id")
+    labelled = salted_join(members, totals.join(components, "node", "left").drop("node"), ["entry"], "left")
+    component = F.coalesce("component_id", "node", "vec_id")
     return labelled.select(
         "vec_id",
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
@@ -100,7 +99,8 @@ def _search_all_shards(nodes: DataFrame, threshold: float, search: GraphSearch)
 
 def _in_tasks(rows: DataFrame, groups: int, *keys: str):
     """Group into enough partitions that few groups share one. They are small in bytes but long in work."""
-    return rows.repartition(4 * groups, *keys).groupBy(*keys)
+    spare = 3 * min(groups, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(groups + spare, *keys).groupBy(*keys)
 
 
 def _scaled_vectors(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,8 @@ import numpy as np
 from tabwright.llm.kernels.arrays import distinct, ranges, weighted_slices
 
 QUERIES_AT_ONCE = 256
+# The beam that stands for comparing with every node, which is the last resort of an audit.
+EXHAUSTIVE = 2**62
 _LARGEST_BATCH = 2048
 _EDGES_AT_ONCE = 32_768
 # A beam entry packs distance, node and an "expanded" bit into one number, so a plain sort ranks a beam.
@@ -46,6 +48,11 @@ class Graph:
         every node within one and a half times the wanted angle. So the number of results is not limited by the
         beam, and a match is found even if its only edge leads to a near miss.
         """
+        if beam == EXHAUSTIVE:
+            for part in weighted_slices(np.full(len(queries), len(self.vectors)), _EDGES_AT_ONCE):
+                query, node = np.nonzero(queries[part] @ self.vectors.T >= cosine)
+                yield part.start + query, node
+            return
         starts, neighbours = self._undirected()
         near = math.cos(min(1.5 * math.acos(max(cosine, -1)), math.pi))
         for first in range(0, len(queries), QUERIES_AT_ONCE):
@@ -173,8 +180,8 @@ def _pack(cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def audited_beam(graph: Graph, queries: np.ndarray, cosine: float, beam: int, target: float) -> tuple[int, float]:
     """Widen ``beam`` until the queries' mean recall against brute force reaches ``target``; return both.
 
-    Every query with a match weighs the same, so a few large groups cannot hide missed pairs. Widening ends when
-    the beam holds the whole shard.
+    Every query with a match weighs the same, so a few large groups cannot hide missed pairs. If even a beam
+    that holds the whole shard falls short, parts of the graph cannot be reached, and the search becomes exhaustive.
     """
     truth = queries @ graph.vectors.T >= cosine
     queries, truth = queries[truth.any(axis=1)], truth[truth.any(axis=1)]
@@ -182,9 +189,9 @@ def audited_beam(graph: Graph, queries: np.ndarray, cosine: float, beam: int, ta
         pieces = graph.within(queries, beam, cosine)
         found = sum(np.bincount(query, truth[query, node], len(queries)) for query, node in pieces)
         recall = float(np.mean(found / truth.sum(axis=1)))
-        if recall >= target or beam >= len(graph.vectors):
+        if recall >= target or beam == EXHAUSTIVE:
             return beam, recall
-        beam += max(1, beam // 2)
+        beam = beam + max(1, beam // 2) if beam < len(graph.vectors) else EXHAUSTIVE
     return beam, 1.0
 
 

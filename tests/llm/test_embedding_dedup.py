@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabwright.llm.embedding_dedup import GraphSearch, embedding_groups
-from tabwright.llm.kernels.hnsw import Graph, audited_beam, displaced
+from tabwright.llm.kernels.hnsw import EXHAUSTIVE, Graph, audited_beam, displaced
 from tests.llm.support import multiset, smallest_reachable, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -22,7 +22,12 @@ def test_the_beam_is_widened_until_fresh_queries_are_found_too():
     assert [len(layer) for layer in graph.layers] == [3000, 500, 83, 13, 2]
     beam, recall = audited_beam(graph, displaced(graph.vectors[-300:], 0.96, draw), 0.95, 1, 0.97)
     found = sum(len(query) for query, _ in graph.within(displaced(graph.vectors, 0.96, draw), beam, 0.95))
-    assert beam > 4 and recall >= 0.97 and found >= 0.93 * 3000
+    assert 4 < beam < 300 and recall >= 0.97 and found >= 0.93 * 3000
+
+
+def test_a_graph_that_no_beam_can_cross_is_searched_exhaustively():
+    vectors = unit_vectors(20, 16, np.random.default_rng(0))
+    assert audited_beam(Graph(vectors, [np.full((20, 4), -1, np.int32)]), vectors, 0.95, 1, 0.99) == (EXHAUSTIVE, 1)
 
 
 def test_groups_equal_brute_force_on_pairs_chains_and_a_large_cluster(table):
