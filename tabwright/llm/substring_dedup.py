@@ -8,7 +8,8 @@ suffix order can be built in independent shards of triggers:
 3. A shard parses its contexts, combines the suffix arrays of dictionary and parse, and reads off the repeats.
 4. The repeated ranges return to their blocks, which cut them out.
 
-Hashes only route and prune. Whether two strings are equal is always decided on their bytes.
+Copies of whole texts are set aside first by their SHA-256. Otherwise hashes only route and prune, and whether two
+strings are equal is decided on their bytes.
 """
 
 import math
@@ -149,8 +150,9 @@ class _Steps:
 
     def _contexts(self, docs: pa.RecordBatch) -> list[np.ndarray]:
         contexts = prefix_free.trigger_contexts(*flat_bytes(docs["text"]), self.min_bytes)
-        parsed = pc.and_not(docs["doc_id"].is_valid(), docs["is_copy"]).to_numpy(zero_copy_only=False)[contexts[1]]
-        return [values[parsed] for values in contexts]
+        parsed = pc.and_not(docs["doc_id"].is_valid(), docs["is_copy"]).to_numpy(zero_copy_only=False)
+        parsed = parsed & (_first_alike(docs) == np.arange(docs.num_rows))
+        return [values[parsed[contexts[1]]] for values in contexts]
 
     def _suspects(self, docs: pa.RecordBatch, data: np.ndarray, verdicts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The routing hash, row, start and size of each context that may hold a repeat.
@@ -170,6 +172,12 @@ class _Steps:
         )
 
 
+def _first_alike(docs: pa.RecordBatch) -> np.ndarray:
+    """For each row of a block, the first with the same id and text. Only that one is parsed, and speaks for all."""
+    firsts, texts = {}, docs["text"].dictionary_encode().indices.to_pylist()
+    return np.array([firsts.setdefault(key, row) for row, key in enumerate(zip(docs["doc_id"].to_pylist(), texts))])
+
+
 def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
     _, docs = open_block(block)
     data, offsets = flat_bytes(docs["text"])
@@ -186,11 +194,10 @@ def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
     edges = np.column_stack([starts, ends]).ravel()
     stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
     lost = np.bincount(row, ends - starts, docs.num_rows).astype(np.int64)
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "n_bytes": np.diff(offsets),
-            "removed": list_array(runs, np.bincount(row, minlength=docs.num_rows)),
-            "kept": binary_array(data[stays], np.diff(offsets) - lost).cast(pa.binary()),
-        }
-    )
+    columns = {
+        "doc_id": docs["doc_id"],
+        "n_bytes": np.diff(offsets),
+        "removed": list_array(runs, np.bincount(row, minlength=docs.num_rows)),
+        "kept": binary_array(data[stays], np.diff(offsets) - lost).cast(pa.binary()),
+    }
+    return pa.table(columns).take(_first_alike(docs))
