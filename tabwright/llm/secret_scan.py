@@ -108,9 +108,10 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
 
 def _set_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows in which no rule can match, and the others, stored as a ``row`` under a unique ``suspect`` number."""
-    # A rule without a lead needs a long run of token characters, which is cheap to rule out at each word's start.
-    runs = "|".join(f"[{OPAQUE.characters}]*?{rule.pattern(rule.shortest)}" for rule in BASE_RULES if not rule.lead)
-    long_run = f"{OPAQUE.lead}(?=[{OPAQUE.characters}]{{20}})(?:{runs}|[{OPAQUE.characters}]*?[0-9])"
+    # The rules without a name to assign to all need a long token, which is cheap to rule out at each word's start.
+    bare, token = [rule for rule in BASE_RULES if not rule.lead], f"[{OPAQUE.characters}]"
+    signs = "|".join(["[0-9]", *(rule.pattern(rule.shortest) for rule in bare)])
+    long_run = f"{OPAQUE.lead}(?={token}{{{min(rule.shortest for rule in (*bare, OPAQUE))}}}){token}*?(?:{signs})"
     assigned = "|".join(rule.pattern(rule.shortest) for rule in BASE_RULES if rule.lead)
     text = whole_text()
     suspicious = text.rlike(long_run) | ((text.contains("=") | text.contains(":")) & text.rlike(assigned))
