@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,10 @@ from tabwright.session import build_session
 from tabwright.sources.outputs import Outputs
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``tabwright.plans`` that take a session and a data folder, by name."""
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that take a session and a data folder, by name; by default those in ``tabwright.plans``."""
     found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(each.name) for each in found]
+    modules = modules or [importlib.import_module(each.name) for each in found]
     return {
         name: function
         for module in modules
@@ -28,9 +29,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """List the jobs, or run one and store its result as Parquet under ``<out_dir>/result``."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     parser = argparse.ArgumentParser(prog="tabwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
