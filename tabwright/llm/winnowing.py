@@ -8,7 +8,6 @@ Everything here is a row-wise expression: nothing is shuffled, and the work is l
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,9 @@ GRAM_WORDS = 5
 WINDOW = 8
 
 # Thai, Lao, kana and CJK ideographs are written without spaces, so each such character counts as a word.
-_UNSPACED = r"฀-໿⺀-鿿"
-_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = r"[\u0E00-\u0EFF\u2E80-\u9FFF]"
+# To find a window's minimum and its place in one step, the lowest bits of a hash give way to its position.
+_POSITION_BITS = 2**31 - 1
 
 
 def winnow(text: ColumnLike = "text", gram_words: int = GRAM_WORDS, window: int = WINDOW) -> Column:
@@ -30,9 +30,10 @@ def winnow(text: ColumnLike = "text", gram_words: int = GRAM_WORDS, window: int
     Case and white space do not matter. A text too short for a gram is one gram, one too short for a window is one
     window, and one that is NULL or has no words gives an empty array.
     """
-    if gram_words < 1 or window < 1:
-        raise ValueError("gram_words and window must be positive.")
-    words = F.transform(F.regexp_extract_all(F.lower(whole_text(text)), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+    if not 1 <= gram_words <= 32 or window < 1:
+        raise ValueError("gram_words must be from 1 to 32, and window positive.")
+    spaced = F.regexp_replace(F.lower(whole_text(text)), _UNSPACED, " $0 ")
+    words = F.transform(F.array_remove(F.split(spaced, r"\s"), ""), lambda word: F.xxhash64(word))
     hashes = _once(words, lambda values: _rolling_hashes(values, gram_words))
     return _once(hashes, lambda values: _window_minima(values, window))
 
@@ -63,38 +64,44 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _starts(values: Column, width: int) -> Column:
-    """An array with an element for each run of ``width`` values; one if there are fewer, none if there are none."""
-    return F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(1)))
-
-
 def _rolling_hashes(words: Column, gram_words: int) -> Column:
-    """The cyclic-polynomial rolling hash of each gram: rotate by one bit, then mix in the next word.
+    """Each gram's polynomial hash over GF(2): shift by one bit for every further word, and add that word in.
 
-    Rolling leaves each word's hash rotated by its distance from the gram's end, which is computed here directly.
+    These are the values that rolling word by word gives. An expression cannot carry state along an array, so the
+    hashes of shorter runs are rolled together instead.
     """
 
-    def rotated(value: Column, bits: int) -> Column:
-        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+    def roll(earlier: Column, later: Column, later_words: int) -> Column:
+        return F.shiftleft(earlier, later_words).bitwiseXOR(later)
 
-    def hashes(padded: Column) -> Column:
-        def gram(_: Column, at: Column) -> Column:
-            terms = (rotated(padded[at + word], (gram_words - 1 - word) % 64) for word in range(gram_words))
-            return reduce(lambda so_far, term: so_far.bitwiseXOR(term), terms)
+    missing = F.when(F.size(words) > 0, gram_words - F.size(words)).otherwise(0)
+    padded = F.concat(words, F.array_repeat(F.lit(0).cast("long"), missing))
+    return _once(padded, lambda values: _fold_runs(values, gram_words, roll))
 
-        return F.transform(_starts(words, gram_words), gram)
 
-    return _once(F.concat(words, F.array_repeat(F.lit(0).cast("long"), gram_words - F.size(words))), hashes)
+def _window_minima(hashes: Column, window: int) -> Column:
+    """Hashes are compared by their upper 33 bits. Positions count down in the rest, so the rightmost wins a tie."""
+    keys = F.transform(hashes, lambda value, at: value.bitwiseOR(_POSITION_BITS).bitwiseXOR(at))
+    minima = _once(keys, lambda values: _fold_runs(values, window, lambda earlier, later, _: F.least(earlier, later)))
+    positions = F.transform(F.array_distinct(minima), lambda key: F.bitwise_not(key).bitwiseAND(_POSITION_BITS))
+    return F.transform(positions, lambda position: F.struct(position.alias("position"), hashes[position].alias("hash")))
 
 
-def _window_minima(hashes: Column, window: int) -> Column:
-    def from_the_right(mirrored: Column) -> Column:
-        # Searching the mirrored hashes finds the rightmost of equal minima first.
-        def minimum(_: Column, at: Column) -> Column:
-            seen = F.slice(mirrored, at + 1, window)
-            return (F.size(mirrored) - at - F.array_position(seen, F.array_min(seen))).cast("int")
+def _fold_runs(values: Column, width: int, combine: Callable[[Column, Column, int], Column]) -> Column:
+    """Fold every run of ``width`` values, or all if there are fewer, by joining runs of half the width.
+
+    ``combine`` gets the folds of two adjacent runs and the length of the second. Past the end that one is NULL.
+    """
+
+    def joined(first: Column, first_width: int, second: Column, second_width: int) -> Column:
+        following = F.slice(second, first_width + 1, F.size(second))
+        return F.zip_with(first, following, lambda earlier, later: combine(earlier, later, second_width))
 
-        return F.reverse(F.array_distinct(F.transform(_starts(mirrored, window), minimum)))
+    def folded(size: int) -> Column:
+        if size == 1:
+            return values
+        if size % 2:
+            return joined(folded(size - 1), size - 1, values, 1)
+        return _once(folded(size // 2), lambda half: joined(half, size // 2, half, size // 2))
 
-    chosen = _once(F.reverse(hashes), from_the_right)
-    return F.transform(chosen, lambda position: F.struct(position.alias("position"), hashes[position].alias("hash")))
+    return F.slice(folded(width), 1, F.greatest(F.size(values) - width + 1, F.lit(1)))
