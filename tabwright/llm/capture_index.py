@@ -4,26 +4,27 @@ Captures are sorted by a key that puts a site's pages together, and written as c
 A sparse directory has one row per block. A lookup binary-searches the directory, reads just the blocks that can
 hold its keys, and binary-searches those.
 
-The directory of a very large archive is itself large, so it is never gathered in one place. It is kept in
-*parts*, one per sorting task, and each key is sent to the parts whose range covers it.
+The directory of a very large archive is itself large, so it is never gathered in one place. Each sorting task
+writes its own *part* of it, and a lookup task loads only the parts that its range of keys runs through.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from functools import partial
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import batched, groupby
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.base import ColumnLike
 from tabwright.llm.kernels.gzip_members import MemberReader, MemberWriter
-from tabwright.llm.texts import MEGABYTE, arrow_schema, map_rows, row_batches, whole_text
+from tabwright.llm.texts import MEGABYTE, map_rows, whole_text
 
+# Captures, blocks and parts are all listed as lines of one or two keys and then a place.
 _PLACE = "file string, offset long, length long"
-_DIRECTORY = f"part int, first_key string, last_key string, {_PLACE}"
-_BLOCK_REQUESTS = f"{_PLACE}, keys array<string>"
+_PARTS = f"first_key string, last_key string, {_PLACE}"
+_KEYS_PER_REQUEST = 1000
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)\.?(:\d*)?(?=[/?#]|\z)([^?#]*)\??([^#]*)"
 
 
@@ -45,60 +46,59 @@ def url_key(url: ColumnLike = "url") -> Column:
 def write_index(captures: DataFrame, folder: str, block_captures: int = 1000) -> None:
     """Index the rows (``key``, ``file``, ``offset``, ``length``) in a new folder.
 
-    The place is part of the sort order, so even one key with very many captures is shared among tasks. The
-    directory is written by Spark's commit protocol and names only the blocks of attempts that succeeded.
+    The place is part of the sort order, so even one key with very many captures is shared among tasks. The list
+    of parts is written by Spark's commit protocol and leads only to the files of attempts that succeeded.
     """
-    order = ["key", "file", "offset"]
-    ordered = captures.repartitionByRange(*order).sortWithinPartitions(*order)
-    lines = ordered.select(F.spark_partition_id(), "key", F.concat_ws(" ", *order, "length"))
 
-    def write_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def write_part(rows: Iterator[tuple]) -> Iterator[tuple]:
         with MemberWriter(f"{folder}/blocks", ".cdx.gz", 1024 * MEGABYTE) as blocks:
-            for block in batched(rows, block_captures):
-                parts, keys, texts = zip(*block)
-                yield parts[0], keys[0], keys[-1], *blocks.append("\n".join([*texts, ""]).encode())
+            runs = batched(rows, block_captures)
+            directory = [(run[0][0], run[-1][0], *blocks.append(_as_lines(run))) for run in runs]
+        if directory:
+            with MemberWriter(f"{folder}/directory", ".idx.gz", 1024 * MEGABYTE) as parts:
+                yield directory[0][0], directory[-1][1], *parts.append(_as_lines(directory))
 
-    map_rows(lines, write_blocks, _DIRECTORY).write.parquet(f"{folder}/directory")
+    order = ["key", "file", "offset"]
+    ordered = captures.select(*order, "length").repartitionByRange(*order).sortWithinPartitions(*order)
+    map_rows(ordered, write_part, _PARTS).write.parquet(f"{folder}/parts")
 
 
 def find_captures(keys: DataFrame, folder: str) -> DataFrame:
     """(``key``, ``file``, ``offset``, ``length``) of every capture of each distinct ``key``."""
-    directory = keys.sparkSession.read.schema(_DIRECTORY).parquet(f"{folder}/directory")
-    bounds = directory.groupBy("part").agg(F.min("first_key").alias("first"), F.max("last_key").alias("last"))
-    parts, firsts, lasts = bounds.toArrow().sort_by("part").to_pydict().values()
-
-    def route(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((parts[at], key) for (key,) in rows for at in _covering(firsts, lasts, key))
-
-    routed = map_rows(keys.select("key").distinct(), route, "part int, key string")
-    request_blocks = partial(_request_blocks, schema=arrow_schema(_BLOCK_REQUESTS))
-    by_part = routed.groupBy("part").cogroup(directory.groupBy("part"))
-    requests = by_part.applyInArrow(lambda wanted, blocks: request_blocks(wanted, blocks), _BLOCK_REQUESTS)
+    parts = sorted(map(tuple, keys.sparkSession.read.schema(_PARTS).parquet(f"{folder}/parts").collect()))
+    wanted = keys.select("key").distinct().orderBy("key")
+    requests = map_rows(wanted, partial(_request_blocks, parts=parts, folder=folder), f"{_PLACE}, keys array<string>")
     spread = requests.repartition(max(1, len(parts)))
     return map_rows(spread, partial(_search_blocks, folder=folder), f"key string, {_PLACE}")
 
 
-def _covering(firsts: list[str], lasts: list[str], key: str) -> range:
-    """Which of some consecutive key ranges hold the key. Its captures may fill several."""
-    return range(bisect_left(lasts, key), bisect_right(firsts, key))
+def _as_lines(rows: Iterable[Sequence]) -> bytes:
+    return "".join(" ".join(map(str, row)) + "\n" for row in rows).encode()
+
+
+def _read_lines(files: MemberReader, *place) -> list[tuple]:
+    lines = (line.split(" ") for line in files.read(*place).decode().split("\n")[:-1])
+    return [(*texts, int(offset), int(length)) for *texts, offset, length in lines]
+
+
+def _covering(lines: list[tuple], key: str) -> list[tuple]:
+    """The places in those sorted lines whose key, or range of keys, holds this one. Its captures may fill several."""
+    found = lines[bisect_left(lines, key, key=itemgetter(-4)) : bisect_right(lines, key, key=itemgetter(0))]
+    return [line[-3:] for line in found]
 
 
-def _request_blocks(wanted: pa.Table, directory: pa.Table, schema: pa.Schema) -> pa.Table:
-    blocks = directory.sort_by([("first_key", "ascending"), ("last_key", "ascending")]).to_pydict()
-    keys_by_block = {}
-    for key in wanted["key"].to_pylist():
-        for block in _covering(blocks["first_key"], blocks["last_key"], key):
-            keys_by_block.setdefault(block, []).append(key)
-    places = list(zip(blocks["file"], blocks["offset"], blocks["length"]))
-    rows = ((*places[block], keys) for block, keys in keys_by_block.items())
-    return pa.Table.from_batches(row_batches(rows, schema), schema)
+def _request_blocks(keys: Iterator[tuple], parts: list[tuple], folder: str) -> Iterator[tuple]:
+    with MemberReader(f"{folder}/directory") as files:
+        directory = lru_cache(maxsize=1)(partial(_read_lines, files))
+        routed = ((directory(*part), key) for (key,) in keys for part in _covering(parts, key))
+        hits = ((block, key) for blocks, key in routed for block in _covering(blocks, key))
+        for block, same_block in groupby(hits, itemgetter(0)):
+            for request in batched(same_block, _KEYS_PER_REQUEST):
+                yield *block, [key for _, key in request]
 
 
 def _search_blocks(requests: Iterator[tuple], folder: str) -> Iterator[tuple]:
-    with MemberReader(f"{folder}/blocks") as blocks:
-        for *place, wanted in requests:
-            captures = [line.split(" ") for line in blocks.read(*place).decode().split("\n")[:-1]]
-            keys = [capture[0] for capture in captures]
-            for key in wanted:
-                for _, file, offset, length in captures[bisect_left(keys, key) : bisect_right(keys, key)]:
-                    yield key, file, int(offset), int(length)
+    with MemberReader(f"{folder}/blocks") as files:
+        for *block, keys in requests:
+            captures = _read_lines(files, *block)
+            yield from ((key, *place) for key in keys for place in _covering(captures, key))

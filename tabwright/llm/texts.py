@@ -1,6 +1,6 @@
 """Handing whole texts to Python in slices of bounded size, whatever the size of Spark's Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -41,20 +41,11 @@ def map_texts(text: ColumnLike, work: Callable[[pa.Array], pa.Array], result_typ
 
 def map_rows(df: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``work`` as tuples, for steps that write or read a record at a time."""
-    fields = arrow_schema(schema)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        return row_batches(work(row for part in parts for row in zip(*part.to_pydict().values())), fields)
+        results = work(row for part in parts for row in zip(*part.to_pydict().values()))
+        return (pa.record_batch(list(zip(*rows)), schema=fields) for rows in batched(results, _ROWS_AT_ONCE))
 
-    return df.toDF(*(f"column_{number}" for number in range(len(df.columns)))).mapInArrow(apply, schema)
-
-
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema in DDL."""
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Tuples as small Arrow batches."""
-    return (pa.record_batch(list(zip(*part)), schema=schema) for part in batched(rows, _ROWS_AT_ONCE))
+    return df.mapInArrow(apply, schema)

@@ -51,7 +51,8 @@ def write_archive(
                 record = format_record(Capture(page_id, url), payload, date, original and Capture(**original))
                 yield key, *files.append(record)
 
-    rows = _with_originals(pages, min_revisit_bytes).select(url_key(), "page_id", "url", "payload", "original")
+    rows = _with_originals(pages, min_revisit_bytes)
+    rows = rows.select(url_key().alias("key"), "page_id", "url", "payload", "original")
     captures = map_rows(rows, write_records, "key string, file string, offset long, length long")
     write_index(checkpoint(captures), f"{folder}/index", block_captures)
 

@@ -85,18 +85,19 @@ def test_the_files_are_plain_warc_and_revisits_name_their_response(archive):
         assert fields["WARC-Payload-Digest"] == f"sha1:{digest(payload)}" and len(fields.get_all("WARC-Type")) == 1
 
 
-def test_a_lookup_reads_only_its_own_blocks_and_records(spark, table, tmp_path, cluster_limits):
+def test_a_lookup_reads_only_its_own_blocks_and_records(table, tmp_path, cluster_limits):
     write_archive(table(PAGES, ROWS[1:]), str(tmp_path), min_revisit_bytes=5, block_captures=6)
     assert {fields["WARC-Type"] for fields, _ in scan(tmp_path)} == {"response"}
-    directory, key = spark.read.parquet(f"{tmp_path}/index/directory").collect(), "com,example,hot)/"
-    assert len({block.part for block in directory if block.first_key <= key <= block.last_key}) > 1
+    parts = [gzip.decompress(file.read_bytes()).decode() for file in (tmp_path / "index" / "directory").iterdir()]
+    key = "com,example,hot)/"
+    assert sum(key in part for part in parts) > 1
 
     # Every other block is damaged on purpose, so that reading one would fail.
-    for block in directory:
-        if not block.first_key <= key <= block.last_key:
-            with open(tmp_path / "index" / "blocks" / block.file, "r+b") as file:
-                file.seek(block.offset)
-                file.write(bytes(block.length))
+    for first_key, last_key, name, offset, length in map(str.split, "".join(parts).splitlines()):
+        if not first_key <= key <= last_key:
+            with open(tmp_path / "index" / "blocks" / name, "r+b") as file:
+                file.seek(int(offset))
+                file.write(bytes(int(length)))
     found = fetch_records(table("url string", [("http://www.HOT.example.com",), ("zzz",)]), str(tmp_path))
     assert sorted(row.page_id for row in found.collect()) == list(range(100, 140))
     with pytest.raises(PythonException, match=zlib.error.__name__):
