@@ -27,7 +27,9 @@ from tabwright.storage import checkpoint
 _END = xxh64_intdigest(b" ")
 _STORED = ("filter", "tokens", "token_counts")
 _EMPTY_SHARD = (bytes(8), b"", b"")
-_SHARDS = "shard long, filter binary, tokens binary, token_counts binary, types long, total long, quantised_total double"
+_SHARDS = (
+    "shard long, filter binary, tokens binary, token_counts binary, types long, total long, quantised_total double"
+)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -155,7 +157,7 @@ class BloomLanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, smoothing: Smoothing = Smoothing(), bits_per_entry: int = 10, shard_bytes: int = 16 * MEGABYTE
+    docs: DataFrame, smoothing: Smoothing = Smoothing(), bits_per_entry: int = 10, shard_bytes: int = 8 * MEGABYTE
 ) -> BloomLanguageModel:
     """Count the n-grams of every ``text`` and store them in one filter shard per ``shard_bytes`` of text.
 
@@ -168,7 +170,7 @@ def fit_language_model(
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], shard_bytes // 3):
+            for part in text_slices(batch["text"], shard_bytes // 2):
                 hashes, whole, _ = _hash_grams(batch["text"][part], smoothing.order)
                 keys, times = np.unique(hashes[whole], return_counts=True)
                 yield address(0, shard_of(keys, count), key=keys.view(np.int64), times=times.astype(np.int32))
@@ -213,7 +215,7 @@ def _build_shard(counted: pa.Table, bits_per_entry: int) -> pa.Table:
         "shard": counted["shard"][0].as_py(),
         "filter": build_filter(keys, counts, bits_per_entry).tobytes(),
         "tokens": keys[single].tobytes(),
-        "token_counts": counts[single].tobytes(),
+        "token_counts": counts[single].astype(np.min_scalar_type(counts.max())).tobytes(),
         "types": int(single.sum()),
         "total": int(counts[single].sum()),
         "quantised_total": float(LEVEL_COUNTS[quantise(counts[single])].sum()),
@@ -223,9 +225,11 @@ def _build_shard(counted: pa.Table, bits_per_entry: int) -> pa.Table:
 
 def _look_up(shard: tuple[bytes, bytes, bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The filter's level for each key, and the exact count of those that are single tokens."""
-    words, tokens, token_counts = (np.frombuffer(part, np.uint64) for part in shard)
+    words, tokens = (np.frombuffer(part, np.uint64) for part in shard[:2])
     exact = np.zeros(len(keys), np.int64)
     if len(tokens):
+        # The counts are stored in as few bytes each as the shard's largest needs.
+        token_counts = np.frombuffer(shard[2], f"u{len(shard[2]) // len(tokens)}")
         single = np.flatnonzero(keys & 1)
         place = np.minimum(np.searchsorted(tokens, keys[single]), len(tokens) - 1)
         exact[single] = token_counts[place] * (tokens[place] == keys[single])

@@ -24,7 +24,10 @@ def whole_text(text: ColumnLike = "text") -> Column:
 
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Runs of texts with at most ``slice_bytes`` together. A longer text is a slice of its own."""
-    return weighted_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
+    for rows in weighted_slices(pc.binary_length(texts).to_numpy(), slice_bytes):
+        yield rows
+        # Arrow would otherwise keep what the slice's work has freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: ColumnLike, work: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int) -> Column:
