@@ -10,13 +10,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.randomness import DEFAULT_SEED, row_hash
+from tabwright.functions.randomness import DEFAULT_SEED, row_hash, uniform
 from tabwright.llm.kernels import gru
 from tabwright.llm.kernels.arrays import flat_bytes, list_array, owners, ranges, run_starts
 from tabwright.llm.texts import MEGABYTE, map_texts
+from tabwright.operators.joins import join_lookup
+from tabwright.operators.windows import with_ordinal
+from tabwright.storage import checkpoint
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -32,7 +35,7 @@ class Training:
     """
 
     sample_rows: int = 20_000
-    rows_per_language: int = 999
+    rows_per_language: int = 1000
     excerpt_bytes: int = 1024
     window_bytes: int = 64
     units: int = 8
@@ -125,14 +128,20 @@ def fit_language_identifier(
 
 
 def _excerpts(docs: DataFrame, label: str, training: Training) -> pa.Table:
-    content, draw = F.col("text").cast("binary"), row_hash("text", training.seed, "language sample")
+    """Excerpts of each language's distinct texts with the smallest hashes."""
+    content, draw = F.col("text").cast("binary"), uniform("text", training.seed, "language sample")
     places = F.greatest(F.length(content) - training.excerpt_bytes + 1, F.lit(1))
-    excerpt = F.substring(content, (F.pmod(draw, places) + 1).cast("int"), F.lit(training.excerpt_bytes))
+    start = F.pmod(row_hash("text", training.seed, "excerpt"), places) + 1
+    excerpt = F.substring(content, start.cast("int"), F.lit(training.excerpt_bytes))
     labelled = docs.where(F.isnotnull(label) & F.col("text").rlike(_LETTER))
     drawn = labelled.select(F.col(label).cast("string").alias("label"), draw.alias("draw"), excerpt.alias("excerpt"))
-    # Spark applies a rank limit of under 1,000 before the shuffle too, so a dominant language floods no task.
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    balanced = ranked.where(F.col("rank") <= training.rows_per_language).orderBy("rank", "label")
+
+    # A first pass tells how small a hash must be to have a chance, so that only a few thousand rows are ranked.
+    cutoff = (2 * training.rows_per_language + 100) / F.approx_count_distinct("draw")
+    cutoffs = checkpoint(drawn.groupBy("label").agg(cutoff.alias("cutoff")))
+    hopeful = join_lookup(drawn, cutoffs, ["label"], "inner").where(F.col("draw") < F.col("cutoff")).distinct()
+    ranked = with_ordinal(checkpoint(hopeful), ["label"], ["draw"], "rank")
+    balanced = ranked.where(F.col("rank") < training.rows_per_language).orderBy("rank", "label")
     return balanced.limit(training.sample_rows).toArrow()
 
 
