@@ -83,3 +83,27 @@ def assert_near_quantile(estimate: float, values: pd.Series, fraction: float, ra
     lowest = max(math.floor((fraction - rank_error) * len(ordered)), 1)
     highest = min(math.ceil((fraction + rank_error) * len(ordered)) + 1, len(ordered))
     assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
+def assert_survives_lost_shuffles(result: DataFrame) -> None:
+    """The rows are the same after half of the result's shuffle output is lost and computed again."""
+    environment = result.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    earlier = _map_tasks(tracker)
+    expected = tuples(result)
+    own = {shuffle: tasks for shuffle, tasks in _map_tasks(tracker).items() if shuffle not in earlier}
+    assert own
+    for shuffle, tasks in own.items():
+        for task in range(0, tasks, 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+        assert tracker.getNumAvailableOutputs(shuffle) < tasks
+    assert tuples(result) == expected
+
+
+def _map_tasks(tracker) -> dict[int, int]:
+    """The number of map tasks in each live shuffle."""
+    sizes, entries = {}, tracker.shuffleStatuses().iterator()
+    while entries.hasNext():
+        entry = entries.next()
+        sizes[entry._1()] = len(entry._2().mapStatuses())
+    return sizes
