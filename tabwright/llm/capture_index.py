@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.base import ColumnLike
 from tabwright.llm.kernels.gzip_members import MemberReader, MemberWriter
-from tabwright.llm.texts import MEGABYTE, map_rows, whole_text
+from tabwright.llm.kernels.warc_records import NO_URL
+from tabwright.llm.texts import MEGABYTE, map_rows
 
 # Captures, blocks and parts are all listed as lines of one or two keys and then a place.
 _PLACE = "file string, offset long, length long"
@@ -31,9 +32,12 @@ _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)\.?(:\d*)?(?
 def url_key(url: ColumnLike = "url") -> Column:
     """The sort key of a URL: ``https://www.Blog.example.com/a?y=2&x=1#top`` gives ``com,example,blog)/a?x=1&y=2``.
 
-    Scheme, user, ``www``, a default port and the fragment are dropped. Any string, and NULL, has a key.
+    Scheme, user, ``www``, a default port and the fragment are dropped. Any string, and NULL, has a key, the same
+    as the percent-encoded form in its record's header.
     """
-    visible = F.regexp_replace(whole_text(url), r"[\x00-\x20]", "%20")
+    encoded = F.replace(F.url_encode(F.coalesce(F.nullif(url, F.lit("")), F.lit(NO_URL))), F.lit("+"), F.lit("%20"))
+    # Encoding the escapes of all but visible ASCII a second time lets them outlast the decoding.
+    visible = F.url_decode(F.regexp_replace(encoded, "%(?=[0189A-F]|20|7F)", "%25"))
     host, port, path, query = (F.regexp_extract(visible, _URL, group) for group in range(1, 5))
     return F.concat(
         F.array_join(F.reverse(F.split(F.regexp_replace(F.lower(host), r"^www\d*\.", ""), r"\.")), ","),

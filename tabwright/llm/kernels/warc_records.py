@@ -35,6 +35,7 @@ class Record(NamedTuple):
     target_uri: str
     record_type: str
     refers_to: int | None
+    refers_to_uri: str | None
     payload_bytes: int
     payload_digest: str
     payload: bytes | None
@@ -82,7 +83,8 @@ def parse_record(content: bytes) -> Record:
         raise ValueError(f"The payload of the record {fields['warc-record-id']} does not have its stated digest.")
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
     size, payload = (int(http["content-length"]), None) if is_revisit else (len(payload), payload)
-    return Record(page_id, fields["warc-target-uri"], fields["warc-type"], refers_to, size, digest, payload)
+    original = refers_to, fields.get("warc-refers-to-target-uri")
+    return Record(page_id, fields["warc-target-uri"], fields["warc-type"], *original, size, digest, payload)
 
 
 def _head(first_line: str, fields: dict[str, object]) -> bytes:

@@ -20,8 +20,8 @@ from tabwright.storage import checkpoint, exists, qualified
 
 _BYTES_PER_READ_GROUP = 4 * MEGABYTE
 _RECORDS = (
-    "page_id long, target_uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-    "payload binary, url_key string, file string, offset long"
+    "page_id long, target_uri string, record_type string, refers_to long, refers_to_uri string, payload_bytes long, "
+    "payload_digest string, payload binary, url_key string, file string, offset long"
 )
 
 
@@ -77,6 +77,15 @@ def fetch_records(urls: DataFrame, folder: str) -> DataFrame:
     return map_rows(nearby.sortWithinPartitions("file", "offset"), read_records, _RECORDS)
 
 
+def restore_payloads(records: DataFrame, folder: str) -> DataFrame:
+    """Give each revisit from ``fetch_records`` its ``payload``, by fetching the response that it refers to."""
+    fetched = fetch_records(records.select(F.col("refers_to_uri").alias("url")).dropna(), folder)
+    link = ["refers_to_uri", "payload_digest"]
+    originals = fetched.select("target_uri", "payload_digest", "payload").toDF(*link, "original").dropna()
+    joined = join_lookup(records, checkpoint(originals.dropDuplicates(link)), link, "left")
+    return joined.withColumn("payload", F.coalesce("payload", "original")).drop("original")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` page that each revisit refers to. Only digests are shuffled to find them."""
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload"))

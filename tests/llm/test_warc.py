@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from tabwright.llm.capture_index import url_key
 from tabwright.llm.kernels.warc_records import Capture, format_record, parse_record
-from tabwright.llm.warc import fetch_records, write_archive
+from tabwright.llm.warc import fetch_records, restore_payloads, write_archive
 from tests.llm.support import multiset, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -57,9 +57,9 @@ def test_url_keys_put_a_site_together(table):
         "https://www.Blog.example.com/A?y=2&x=1#top": "com,example,blog)/A?x=1&y=2",
         "http://user:word@example.com.:80": "com,example)/",
         "http://example.com:8080/a@b?": "com,example:8080)/a@b",
-        "example.com/a b": "com,example)/a%20b",
+        "example.com/a b+é%41": "com,example)/a%20b+%C3%A9%41",
         "http://[::1]:443/": "[::1])/",
-        None: ")/",
+        None: "about:blank)/",
     }
     assert dict(table("url string", zip(keys)).select("url", url_key()).collect()) == keys
 
@@ -76,6 +76,12 @@ def test_every_page_comes_back_through_the_index(archive, table):
     assert multiset(records.select(columns)) == multiset(expected)
 
 
+def test_a_revisit_gets_its_payload_from_the_response(archive, table):
+    records = fetch_records(table("url string", [("not a url",), (None,)]), archive)
+    restored = restore_payloads(records, archive).select("page_id", "payload")
+    assert multiset(restored) == multiset([(None, b"same"), (3, b""), (4, b"")])
+
+
 def test_the_files_are_plain_warc_and_revisits_name_their_response(archive):
     records = list(scan(archive))
     responses = {fields["WARC-Record-ID"]: payload for fields, payload in records if fields["WARC-Type"] == "response"}
