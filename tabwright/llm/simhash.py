@@ -22,7 +22,7 @@ from tabwright.llm.kernels.arrays import list_array, offsets_of, owners, ranges,
 from tabwright.llm.kernels.bit_slices import close_pairs, from_bits, to_bits
 from tabwright.llm.kernels.words import lower_words
 from tabwright.llm.texts import MEGABYTE, map_texts
-from tabwright.operators.joins import join_lookup
+from tabwright.operators.joins import join_lookup, salted_join
 from tabwright.operators.windows import keep_first
 from tabwright.storage import checkpoint
 
@@ -69,10 +69,10 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     compare = partial(_link_cells, max_distance=max_distance)
     near = cells.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(compare, LINKS)
 
-    members = checkpoint(join_lookup(rows, nodes, ["fingerprint"], "left"))
+    members = checkpoint(salted_join(rows, nodes, ["fingerprint"], "left"))
     components = connected_components(near.union(members.select("doc_id", "node")))
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component_id", "node", "doc_id"))
-    labelled = join_lookup(members, components, ["node"], "left")
+    labelled = salted_join(members, components, ["node"], "left")
     return labelled.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
