@@ -9,10 +9,9 @@ executor never costs more than the stage that is running.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.jobs import read_corpus
 from tabwright.llm.language_id import fit_language_identifier
 from tabwright.llm.mixing import mix_sources
-from tabwright.llm.recipes import load_tokenizer, training_mixture
+from tabwright.llm.recipes import load_tokenizer, read_corpus, training_mixture
 from tabwright.llm.secret_scan import redact_secrets
 from tabwright.llm.simhash import drop_near_duplicates
 from tabwright.storage import scratch_folder

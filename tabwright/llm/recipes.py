@@ -1,8 +1,8 @@
-"""The settings that the ready-made jobs and the corpus pipeline share."""
+"""The inputs and settings that the ready-made jobs and the corpus pipeline share."""
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.bpe import BpeTokenizer, read_tokenizer
@@ -20,6 +20,11 @@ DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.2, "news": 0.25, "forums": 0.1}
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
+def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """One of the corpus tables."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def training_mixture() -> Mixture:
     """Four fifths as many tokens as the corpus has, by domain, then language, then equally by source."""
     domains = (F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAIN_SOURCES.items())
