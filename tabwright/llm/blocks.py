@@ -17,12 +17,15 @@ from tabwright.llm.kernels.arrays import list_array
 from tabwright.llm.texts import text_slices
 from tabwright.storage import checkpoint
 
+# A block is stored and then shuffled, so it is worth compressing harder than Arrow does by default.
+_COMPRESSION_LEVEL = 5
+
 
 def store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Checkpoint rows as (``block``, ``content``), each with about ``block_bytes`` of a ``text`` without NULLs."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _COMPRESSION_LEVEL), use_threads=False)
         for batch in batches:
             for rows in text_slices(batch["text"], block_bytes):
                 sink = pa.BufferOutputStream()
