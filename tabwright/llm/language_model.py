@@ -1,9 +1,9 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 A text's tokens are its words (see ``kernels.words``) and one end mark, which is also the history of the first
-word. Every n-gram of the training corpus is counted under a 64-bit hash and none is pruned, so the filter grows
-with the corpus. It is built in shards of bounded size. These are broadcast while their measured total allows it;
-beyond that the probes travel to the shards instead, with the same result.
+word. Every n-gram of the training corpus is counted under a hash and none is pruned, so the filter grows with the
+corpus. It is built in shards of bounded size. These are broadcast while their measured total allows it; beyond
+that the probes travel to the shards instead, with the same result. Hashes travel sorted, as packed gaps.
 """
 
 import math
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tabwright.llm.blocks import address, entries, entry_counts, open_block, open_blocks, store_blocks
-from tabwright.llm.kernels.arrays import list_array, offsets_of, ranges, run_starts, scramble, shard_of
+from tabwright.llm.blocks import open_block, open_blocks, store_blocks
+from tabwright.llm.kernels.arrays import offsets_of, ranges, run_starts, scramble, shard_of
 from tabwright.llm.kernels.log_bloom import LEVEL_COUNTS, build_filter, probe_levels, quantise
+from tabwright.llm.kernels.packing import pack, pack_sorted, unpack, unpack_sorted
 from tabwright.llm.kernels.words import lower_words
 from tabwright.llm.texts import MEGABYTE, text_slices, whole_text
 from tabwright.storage import checkpoint
@@ -120,7 +121,7 @@ class BloomLanguageModel:
             shards = [shared[number].value if number in shared else _EMPTY_SHARD for number in range(count)]
             for batch in batches:
                 for part in text_slices(batch["text"], block_bytes):
-                    grams = _Grams(batch["text"][part], scorer.smoothing.order)
+                    grams = _Grams(batch["text"][part], scorer.smoothing.order, count)
                     cuts = np.searchsorted(shard_of(grams.keys, count), np.arange(1, count))
                     answers = map(_look_up, shards, np.split(grams.keys, cuts))
                     yield scorer.scores(batch["doc_id"][part], grams, *map(np.concatenate, zip(*answers)))
@@ -132,27 +133,28 @@ class BloomLanguageModel:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, docs in open_blocks(batches):
-                keys = _Grams(docs["text"], scorer.smoothing.order).keys
-                yield address(number, shard_of(keys, count), key=keys.view(np.int64))
+                asked = _by_shard(_Grams(docs["text"], scorer.smoothing.order, count).keys, count)
+                yield asked.append_column("block", pa.repeat(number, asked.num_rows))
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             stored = [shard[name][0].as_py() for name in _STORED] if shard.num_rows else _EMPTY_SHARD
-            found = _look_up(stored, entries(asked, "key").view(np.uint64))
-            level, exact = (list_array(values, entry_counts(asked, "key")) for values in found)
+            keys, lengths = unpack_sorted(asked["keys"])
+            level, exact = (pack(values, lengths) for values in _look_up(stored, keys))
             return pa.table({"shard": asked["shard"], "block": asked["block"], "level": level, "exact": exact})
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             (_, docs), answers = open_block(block), answers.sort_by("shard")
-            grams = _Grams(docs["text"], scorer.smoothing.order)
-            return pa.table(scorer.scores(docs["doc_id"], grams, entries(answers, "level"), entries(answers, "exact")))
+            grams = _Grams(docs["text"], scorer.smoothing.order, count)
+            levels, counts = (unpack(answers[name])[0].view(np.int64) for name in ("level", "exact"))
+            return pa.table(scorer.scores(docs["doc_id"], grams, levels, counts))
 
         # Shards are copied until each copy answers the n-grams of a few blocks' worth of text.
         copies = 1 + blocks.count() // (8 * count)
-        asked = blocks.mapInArrow(ask, "shard long, block long, key array<long>")
+        asked = blocks.mapInArrow(ask, "shard long, keys binary, block long")
         asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
         shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         by_shard = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-        answers = by_shard.applyInArrow(answer, "shard long, block long, level array<tinyint>, exact array<long>")
+        answers = by_shard.applyInArrow(answer, "shard long, block long, level binary, exact binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
@@ -171,11 +173,11 @@ def fit_language_model(
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], shard_bytes // 2):
-                hashes, whole, _ = _hash_grams(batch["text"][part], smoothing.order)
+                hashes, whole, _ = _hash_grams(batch["text"][part], smoothing.order, count)
                 keys, times = np.unique(hashes[whole], return_counts=True)
-                yield address(0, shard_of(keys, count), key=keys.view(np.int64), times=times.astype(np.int32))
+                yield _by_shard(keys, count, times=times)
 
-    counted = texts.mapInArrow(count_grams, "shard long, block long, key array<long>, times array<int>")
+    counted = texts.mapInArrow(count_grams, "shard long, keys binary, times binary")
     shards = checkpoint(counted.groupBy("shard").applyInArrow(lambda rows: _build_shard(rows, bits_per_entry), _SHARDS))
     sums = [sum(map(F.octet_length, _STORED)), "types", "total", "quantised_total"]
     stored_bytes, *totals = (value or 0 for value in shards.agg(*map(F.sum, sums)).first())
@@ -185,13 +187,13 @@ def fit_language_model(
 class _Grams:
     """The distinct n-grams of some texts as sorted ``keys``, and ``numbers[n - 1, token]``: which one ends where."""
 
-    def __init__(self, texts: pa.Array, order: int) -> None:
-        hashes, self.whole, self.lengths = _hash_grams(texts, order)
+    def __init__(self, texts: pa.Array, order: int, shards: int) -> None:
+        hashes, self.whole, self.lengths = _hash_grams(texts, order, shards)
         self.keys, numbers = np.unique(hashes, return_inverse=True)
         self.numbers = numbers.reshape(hashes.shape)
 
 
-def _hash_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_grams(texts: pa.Array, order: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of the n-gram that ends at each token, whether it lies within one text, and each text's tokens.
 
     Single tokens have odd hashes and longer n-grams even ones.
@@ -201,15 +203,31 @@ def _hash_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np
     distinct = np.fromiter(map(xxh64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     hashes = [np.insert(distinct[words.indices.to_numpy()], np.cumsum(counts), _END) | 1]
     for _ in range(1, order):
-        hashes.append(scramble(scramble(np.roll(hashes[-1], 1)) + hashes[0]) << 1)
+        hashes.append(_narrow(scramble(scramble(np.roll(hashes[-1], 1)) + hashes[0]), shards))
     return np.stack(hashes), ranges(1, counts + 1) >= np.arange(order)[:, None], counts + 1
 
 
+def _narrow(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Even hashes that keep their shard and 31 more bits, so that a shard's lie close together and pack well.
+
+    A shard has about a million n-grams at any corpus size, so one in 2,000 collides: far fewer than the filter errs on.
+    """
+    shard_starts = ((shard_of(hashes, shards) << 32) + shards - 1) // shards
+    return (shard_starts.view(np.uint64) << 32) | (hashes & 0xFFFFFFFE)
+
+
+def _by_shard(keys: np.ndarray, shards: int, **numbers: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``shard`` that has some of the sorted ``keys``: those, and their numbers, packed."""
+    shard, lengths = np.unique(shard_of(keys, shards), return_counts=True)
+    packed = {name: pack(values, lengths) for name, values in numbers.items()}
+    return pa.record_batch({"shard": shard, "keys": pack_sorted(keys, lengths), **packed})
+
+
 def _build_shard(counted: pa.Table, bits_per_entry: int) -> pa.Table:
-    keys = entries(counted, "key").view(np.uint64)
+    (keys, _), (times, _) = unpack_sorted(counted["keys"]), unpack(counted["times"])
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
-    keys, counts = keys[order[firsts]], np.add.reduceat(entries(counted, "times")[order], firsts, dtype=np.int64)
+    keys, counts = keys[order[firsts]], np.add.reduceat(times.view(np.int64)[order], firsts)
     single = (keys & 1).astype(bool)
     row = {
         "shard": counted["shard"][0].as_py(),
