@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.sources.outputs import Outputs
 from tabwright.sources.tables import SCHEMAS
@@ -89,9 +89,9 @@ def assert_survives_lost_shuffles(result: DataFrame) -> None:
     """The rows are the same after half of the result's shuffle output is lost and computed again."""
     environment = result.sparkSession._jvm.org.apache.spark.SparkEnv.get()
     tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    earlier = _map_tasks(tracker)
+    earlier = live_shuffles(result.sparkSession)
     expected = tuples(result)
-    own = {shuffle: tasks for shuffle, tasks in _map_tasks(tracker).items() if shuffle not in earlier}
+    own = {shuffle: tasks for shuffle, tasks in live_shuffles(result.sparkSession).items() if shuffle not in earlier}
     assert own
     for shuffle, tasks in own.items():
         for task in range(0, tasks, 2):
@@ -100,8 +100,9 @@ def assert_survives_lost_shuffles(result: DataFrame) -> None:
     assert tuples(result) == expected
 
 
-def _map_tasks(tracker) -> dict[int, int]:
+def live_shuffles(spark: SparkSession) -> dict[int, int]:
     """The number of map tasks in each live shuffle."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
     sizes, entries = {}, tracker.shuffleStatuses().iterator()
     while entries.hasNext():
         entry = entries.next()
