@@ -21,6 +21,18 @@ from tabwright.storage import checkpoint
 _COMPRESSION_LEVEL = 5
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and give up the shuffles behind it, so that a job's steps do not hold disk all at once.
+
+    Spark would keep them until a garbage collection happens to find them. Nothing reads them again: what comes
+    after an executor's loss is computed from the checkpoint.
+    """
+    own_plan = df.select("*")
+    stored = checkpoint(own_plan)
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Checkpoint rows as (``block``, ``content``), each with about ``block_bytes`` of a ``text`` without NULLs."""
 
@@ -34,7 +46,7 @@ def store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
 
     packed = docs.mapInArrow(pack, "content binary")
-    return checkpoint(packed.select(F.monotonically_increasing_id().alias("block"), "content"))
+    return settle(packed.select(F.monotonically_increasing_id().alias("block"), "content"))
 
 
 def open_block(blocks: pa.Table | pa.RecordBatch, row: int = 0) -> tuple[int, pa.RecordBatch]:

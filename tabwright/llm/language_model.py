@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tabwright.llm.blocks import open_block, open_blocks, store_blocks
+from tabwright.llm.blocks import open_block, open_blocks, settle, store_blocks
 from tabwright.llm.kernels.arrays import offsets_of, ranges, run_starts, scramble, shard_of
 from tabwright.llm.kernels.log_bloom import LEVEL_COUNTS, build_filter, probe_levels, quantise
 from tabwright.llm.kernels.packing import pack, pack_sorted, unpack, unpack_sorted
 from tabwright.llm.kernels.words import lower_words
 from tabwright.llm.texts import MEGABYTE, text_slices, whole_text
-from tabwright.storage import checkpoint
 
 _END = xxh64_intdigest(b" ")
 _STORED = ("filter", "tokens", "token_counts")
@@ -178,7 +177,7 @@ def fit_language_model(
                 yield _by_shard(keys, count, times=times)
 
     counted = texts.mapInArrow(count_grams, "shard long, keys binary, times binary")
-    shards = checkpoint(counted.groupBy("shard").applyInArrow(lambda rows: _build_shard(rows, bits_per_entry), _SHARDS))
+    shards = settle(counted.groupBy("shard").applyInArrow(lambda rows: _build_shard(rows, bits_per_entry), _SHARDS))
     sums = [sum(map(F.octet_length, _STORED)), "types", "total", "quantised_total"]
     stored_bytes, *totals = (value or 0 for value in shards.agg(*map(F.sum, sums)).first())
     return BloomLanguageModel(shards, count, stored_bytes, _Scorer(smoothing, *totals))

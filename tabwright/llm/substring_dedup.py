@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.blocks import address, entries, entry_counts, open_block, open_blocks, store_blocks
+from tabwright.llm.blocks import address, entries, entry_counts, open_block, open_blocks, settle, store_blocks
 from tabwright.llm.kernels import prefix_free
 from tabwright.llm.kernels.arrays import (
     binary_array,
@@ -68,13 +68,13 @@ def remove_repeats(
 
     counting_shards = math.ceil(blocks.count() / _BLOCKS_PER_COUNTING_SHARD)
     counts = blocks.mapInArrow(lambda batches: steps.count_triggers(batches, counting_shards), _COUNTS)
-    verdicts = checkpoint(counts.groupBy("shard").applyInArrow(lambda shard: steps.judge_triggers(shard), _VERDICTS))
+    verdicts = settle(counts.groupBy("shard").applyInArrow(lambda shard: steps.judge_triggers(shard), _VERDICTS))
 
     sorting_shards = 1 + (verdicts.agg(F.sum("contexts")).first()[0] or 0) // shard_contexts
     contexts = _by_block(blocks, verdicts).applyInArrow(
         lambda block, replies: steps.send_contexts(block, replies, sorting_shards), _CONTEXTS
     )
-    repeats = contexts.groupBy("shard").applyInArrow(lambda shard: steps.find_repeats(shard), _RANGES)
+    repeats = settle(contexts.groupBy("shard").applyInArrow(lambda shard: steps.find_repeats(shard), _RANGES))
     result = _by_block(blocks, repeats).applyInArrow(_cut_out, _RESULT)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
