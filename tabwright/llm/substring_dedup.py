@@ -74,7 +74,8 @@ def remove_repeats(
     contexts = _by_block(blocks, verdicts).applyInArrow(
         lambda block, replies: steps.send_contexts(block, replies, sorting_shards), _CONTEXTS
     )
-    repeats = settle(contexts.groupBy("shard").applyInArrow(lambda shard: steps.find_repeats(shard), _RANGES))
+    # The last two steps stay in one plan, where they share one shuffle of the blocks.
+    repeats = contexts.groupBy("shard").applyInArrow(lambda shard: steps.find_repeats(shard), _RANGES)
     result = _by_block(blocks, repeats).applyInArrow(_cut_out, _RESULT)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
