@@ -66,8 +66,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
     finite = F.forall(vector, lambda value: F.abs(value) <= sys.float_info.max)
     usable = F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("vector"))
-    distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = checkpoint(distinct.withColumn("entry", F.monotonically_increasing_id()))
+    by_vector = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = checkpoint(by_vector.withColumn("entry", F.monotonically_increasing_id()))
 
     findings = checkpoint(_search_all_shards(nodes, threshold, search))
     totals = findings.groupBy("entry", "node").agg(F.sum("links").alias("links"), F.min("recall").alias("audit_recall"))
