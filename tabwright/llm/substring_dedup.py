@@ -120,21 +120,24 @@ class _Steps:
 
     def send_contexts(self, block: pa.Table, verdicts: pa.Table, shards: int) -> pa.Table:
         number, docs = open_block(block)
-        data, _ = flat_bytes(docs["text"])
+        data, offsets = flat_bytes(docs["text"])
         routes, row, starts, sizes = self._suspects(docs, data, entries(verdicts.sort_by("shard"), "verdict"))
         ids = pc.fill_null(docs["doc_id"], 0).to_numpy()[row]
 
-        # A context that this block also has under a smaller id is settled: it travels on as a bare range.
+        # Contexts that this block also has under a smaller id are known repeats: whole runs of them need no text.
         same = substrings(data, starts, sizes).dictionary_encode().indices.to_numpy()
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, same, ids)
-        settled = ids > least[same]
-        shard = shard_of(np.where(settled, scramble((starts + number).view(np.uint64)), routes), shards)
+        known = ids > least[same]
+        runs, run_ends = _merge_ranges(starts[known], (starts + sizes)[known], offsets)
 
-        order = np.argsort(shard, kind="stable")
-        contexts = substrings(data, starts[order], np.where(settled, 0, sizes)[order]).cast(pa.binary())
-        places = {"start": starts[order].astype(np.int32), "size": sizes[order].astype(np.int32)}
-        return pa.table(address(number, shard[order], context=contexts, doc_id=ids[order], **places))
+        shard = shard_of(np.append(routes[~known], scramble((runs + number).view(np.uint64))), shards)
+        order, nothing = np.argsort(shard, kind="stable"), np.zeros_like(runs)
+        fields = (starts, runs), (sizes, run_ends - runs), (sizes, nothing), (ids, nothing)
+        starts, sizes, text_sizes, ids = (np.append(of_context[~known], of_run)[order] for of_context, of_run in fields)
+        contexts = substrings(data, starts, text_sizes).cast(pa.binary())
+        places = {"start": starts.astype(np.int32), "size": sizes.astype(np.int32)}
+        return pa.table(address(number, shard[order], context=contexts, doc_id=ids, **places))
 
     def find_repeats(self, shard: pa.Table) -> pa.Table:
         contexts = pc.list_flatten(shard["context"]).combine_chunks()
@@ -179,17 +182,22 @@ def _first_alike(docs: pa.RecordBatch) -> np.ndarray:
     return np.array([firsts.setdefault(key, row) for row, key in enumerate(zip(docs["doc_id"].to_pylist(), texts))])
 
 
+def _merge_ranges(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs, in order, that these ranges cover within the documents that begin at ``offsets``."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    # With starts and ends sorted apart, a run opens where all earlier ranges have ended, or a document begins.
+    opens = (starts > np.append(-1, ends)[:-1]) | np.isin(starts, offsets)
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
     _, docs = open_block(block)
     data, offsets = flat_bytes(docs["text"])
     copies = np.flatnonzero(docs["is_copy"].to_numpy(zero_copy_only=False))
     found = entries(repeats, "start").astype(np.int64)
-    starts = np.sort(np.concatenate([found, offsets[copies]]))
-    ends = np.sort(np.concatenate([found + entries(repeats, "size"), offsets[copies + 1]]))
+    found_ends = found + entries(repeats, "size")
+    starts, ends = _merge_ranges(np.append(found, offsets[copies]), np.append(found_ends, offsets[copies + 1]), offsets)
 
-    # With starts and ends sorted apart, a run opens where all earlier ranges have ended, or a document begins.
-    opens = (starts > np.append(-1, ends)[:-1]) | np.isin(starts, offsets)
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
     row = np.searchsorted(offsets, starts, "right") - 1
     runs = pa.record_batch({"start": starts - offsets[row], "end": ends - offsets[row]}).to_struct_array()
     edges = np.column_stack([starts, ends]).ravel()
