@@ -107,17 +107,21 @@ def learning_curve(model: BoostedModel, df: DataFrame, label: str, metric: Metri
     return _metric_curve(model, _encode(df, model.encoder, label), metric)
 
 
-def boost(data: TrainingSet, params: BoostingParams, metric: Metric | None = None) -> tuple[BoostedModel, Stop]:
+def boost(
+    data: TrainingSet, params: BoostingParams, metric: Metric | None = None, likely_best: int | None = None
+) -> tuple[BoostedModel, Stop]:
     """Boost until the patience or the round limit is reached, and return every tree up to there.
 
     MLlib can neither wait out a patience nor continue a fit. So a fit that ends while the validation score
     may still improve is repeated, with as many rounds as its curve calls for. The result is the one that
-    checking after every round would give. The score is ``metric``, or else the training loss.
+    checking after every round would give. The score is ``metric``, or else the training loss. ``likely_best``
+    is a guess at the best round, such as a similar fit's; it sizes the first attempt and never changes the result.
     """
     if data.validation is None:
         raise ValueError("Choosing the number of rounds needs validation rows.")
     maximize, spent = metric is not None and metric.maximize, 0
-    wanted = params.patience + math.ceil(_FIRST_ALLOWANCE / params.learning_rate) if params.patience else params.rounds
+    allowance = likely_best or math.ceil(_FIRST_ALLOWANCE / params.learning_rate)
+    wanted = params.patience + allowance if params.patience else params.rounds
     while True:
         rounds = min(params.rounds, wanted)
         model, fitted = _fit_rounds(data, params, rounds)
@@ -147,12 +151,14 @@ def rounds_to_retry(curve: Sequence[float | None], patience: int, maximize: bool
     return math.ceil(max(likely_best + patience, 1.5 * len(curve)))
 
 
-def fit(data: TrainingSet, params: BoostingParams, metric: Metric | None = None) -> BoostedModel:
+def fit(
+    data: TrainingSet, params: BoostingParams, metric: Metric | None = None, likely_best: int | None = None
+) -> BoostedModel:
     """Fit a model. If the data has validation rows, it keeps the trees up to their best round only."""
     if data.validation is None and params.patience is None:
         model = _fit_rounds(data, params, params.rounds)[0]
     else:
-        model, stop = boost(data, params, metric)
+        model, stop = boost(data, params, metric, likely_best)
         model = model.truncated(stop.best_round + 1)
     if params.subsample == 1:
         return model
