@@ -3,7 +3,7 @@
 A text's tokens are its words (see ``kernels.words``) and one end mark, which is also the history of the first
 word. Every n-gram of the training corpus is counted under a hash and none is pruned, so the filter grows with the
 corpus. It is built in shards of bounded size. These are broadcast while their measured total allows it; beyond
-that the probes travel to the shards instead, with the same result. Hashes travel sorted, as packed gaps.
+that the probes travel to the shards instead, with the same result. Hashes travel as ``relays`` describes.
 """
 
 import math
@@ -13,14 +13,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tabwright.llm import relays
 from tabwright.llm.blocks import open_block, open_blocks, settle, store_blocks
-from tabwright.llm.kernels.arrays import offsets_of, ranges, run_starts, scramble, shard_of
+from tabwright.llm.kernels.arrays import offsets_of, ranges, scramble, shard_of
 from tabwright.llm.kernels.log_bloom import LEVEL_COUNTS, build_filter, probe_levels, quantise
-from tabwright.llm.kernels.packing import pack, pack_sorted, unpack, unpack_sorted
+from tabwright.llm.kernels.packing import unpack_sorted
 from tabwright.llm.kernels.words import lower_words
 from tabwright.llm.texts import MEGABYTE, text_slices, whole_text
 
@@ -89,6 +91,7 @@ class BloomLanguageModel:
 
     shards: DataFrame
     shard_count: int
+    fan_out: int
     stored_bytes: int
     scorer: _Scorer
 
@@ -129,36 +132,42 @@ class BloomLanguageModel:
 
     def _score_by_shuffle(self, rows: DataFrame, block_bytes: int) -> DataFrame:
         scorer, count, blocks = self.scorer, self.shard_count, store_blocks(rows, block_bytes)
+        widths = relays.hop_widths(count, self.fan_out)
+        # Shards are copied until each copy answers the n-grams of a few blocks' worth of text.
+        copies = 1 + blocks.count() // (8 * count)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, docs in open_blocks(batches):
-                asked = _by_shard(_Grams(docs["text"], scorer.smoothing.order, count).keys, count)
-                yield asked.append_column("block", pa.repeat(number, asked.num_rows))
-
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            stored = [shard[name][0].as_py() for name in _STORED] if shard.num_rows else _EMPTY_SHARD
-            keys, lengths = unpack_sorted(asked["keys"])
-            level, exact = (pack(values, lengths) for values in _look_up(stored, keys))
-            return pa.table({"shard": asked["shard"], "block": asked["block"], "level": level, "exact": exact})
+                yield relays.send(number, _Grams(docs["text"], scorer.smoothing.order, count).keys, widths[0])
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            (_, docs), answers = open_block(block), answers.sort_by("shard")
+            _, docs = open_block(block)
             grams = _Grams(docs["text"], scorer.smoothing.order, count)
-            levels, counts = (unpack(answers[name])[0].view(np.int64) for name in ("level", "exact"))
-            return pa.table(scorer.scores(docs["doc_id"], grams, levels, counts))
+            return pa.table(scorer.scores(docs["doc_id"], grams, **relays.unpack_columns(answers.sort_by("shard"))))
+
+        asked = blocks.mapInArrow(ask, relays.MESSAGES)
+        answers = relays.ask(asked, widths, partial(self._answer, copies=copies), groups=copies * count)
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+
+    def _answer(self, asked: DataFrame, copies: int) -> DataFrame:
+        def answer(messages: pa.Table, shard: pa.Table) -> pa.Table:
+            stored = [shard[name][0].as_py() for name in _STORED] if shard.num_rows else _EMPTY_SHARD
+            keys, lengths = unpack_sorted(messages["keys"])
+            levels, counts = _look_up(stored, keys)
+            return relays.reply(messages, lengths, levels=levels, counts=counts)
 
-        # Shards are copied until each copy answers the n-grams of a few blocks' worth of text.
-        copies = 1 + blocks.count() // (8 * count)
-        asked = blocks.mapInArrow(ask, "shard long, keys binary, block long")
         asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)).cast("int"))
         shards = self.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         by_shard = asked.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
-        answers = by_shard.applyInArrow(answer, "shard long, block long, level binary, exact binary")
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+        return by_shard.applyInArrow(answer, "shard long, block long, levels binary, counts binary")
 
 
 def fit_language_model(
-    docs: DataFrame, smoothing: Smoothing = Smoothing(), bits_per_entry: int = 10, shard_bytes: int = 8 * MEGABYTE
+    docs: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    bits_per_entry: int = 10,
+    shard_bytes: int = 8 * MEGABYTE,
+    fan_out: int = relays.FAN_OUT,
 ) -> BloomLanguageModel:
     """Count the n-grams of every ``text`` and store them in one filter shard per ``shard_bytes`` of text.
 
@@ -168,19 +177,20 @@ def fit_language_model(
     texts = docs.select(whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     count = math.ceil(size * max(1, smoothing.order - 1) / shard_bytes)
+    widths = relays.hop_widths(count, fan_out)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], shard_bytes // 2):
-                hashes, whole, _ = _hash_grams(batch["text"][part], smoothing.order, count)
-                keys, times = np.unique(hashes[whole], return_counts=True)
-                yield _by_shard(keys, count, times=times)
+        parts = (batch["text"][part] for batch in batches for part in text_slices(batch["text"], shard_bytes // 2))
+        for block, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+            hashes, whole, _ = _hash_grams(part, smoothing.order, count)
+            keys, times = np.unique(hashes[whole], return_counts=True)
+            yield relays.send(block, keys, widths[0], times=times)
 
-    counted = texts.mapInArrow(count_grams, "shard long, keys binary, times binary")
+    counted = relays.deliver(texts.mapInArrow(count_grams, f"{relays.MESSAGES}, times binary"), widths)
     shards = settle(counted.groupBy("shard").applyInArrow(lambda rows: _build_shard(rows, bits_per_entry), _SHARDS))
     sums = [sum(map(F.octet_length, _STORED)), "types", "total", "quantised_total"]
     stored_bytes, *totals = (value or 0 for value in shards.agg(*map(F.sum, sums)).first())
-    return BloomLanguageModel(shards, count, stored_bytes, _Scorer(smoothing, *totals))
+    return BloomLanguageModel(shards, count, fan_out, stored_bytes, _Scorer(smoothing, *totals))
 
 
 class _Grams:
@@ -195,38 +205,20 @@ class _Grams:
 def _hash_grams(texts: pa.Array, order: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of the n-gram that ends at each token, whether it lies within one text, and each text's tokens.
 
-    Single tokens have odd hashes and longer n-grams even ones.
+    Single tokens have odd hashes and longer n-grams even ones, which collide far less often than the filter errs.
     """
     words, counts = lower_words(texts)
     words = words.cast(pa.large_binary()).dictionary_encode()
     distinct = np.fromiter(map(xxh64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     hashes = [np.insert(distinct[words.indices.to_numpy()], np.cumsum(counts), _END) | 1]
     for _ in range(1, order):
-        hashes.append(_narrow(scramble(scramble(np.roll(hashes[-1], 1)) + hashes[0]), shards))
+        hashes.append(relays.narrow(scramble(scramble(np.roll(hashes[-1], 1)) + hashes[0]), shards))
     return np.stack(hashes), ranges(1, counts + 1) >= np.arange(order)[:, None], counts + 1
 
 
-def _narrow(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Even hashes that keep their shard and 31 more bits, so that a shard's lie close together and pack well.
-
-    A shard has about a million n-grams at any corpus size, so one in 2,000 collides: far fewer than the filter errs on.
-    """
-    shard_starts = ((shard_of(hashes, shards) << 32) + shards - 1) // shards
-    return (shard_starts.view(np.uint64) << 32) | (hashes & 0xFFFFFFFE)
-
-
-def _by_shard(keys: np.ndarray, shards: int, **numbers: np.ndarray) -> pa.RecordBatch:
-    """One row for each ``shard`` that has some of the sorted ``keys``: those, and their numbers, packed."""
-    shard, lengths = np.unique(shard_of(keys, shards), return_counts=True)
-    packed = {name: pack(values, lengths) for name, values in numbers.items()}
-    return pa.record_batch({"shard": shard, "keys": pack_sorted(keys, lengths), **packed})
-
-
 def _build_shard(counted: pa.Table, bits_per_entry: int) -> pa.Table:
-    (keys, _), (times, _) = unpack_sorted(counted["keys"]), unpack(counted["times"])
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    keys, counts = keys[order[firsts]], np.add.reduceat(times.view(np.int64)[order], firsts)
+    keys, sums = relays.merge(counted)
+    counts = sums["times"]
     single = (keys & 1).astype(bool)
     row = {
         "shard": counted["shard"][0].as_py(),

@@ -64,6 +64,13 @@ def test_scores_equal_the_formula_whether_the_filter_or_the_probes_travel(corpus
     assert tuples(model.score(docs, max_broadcast_bytes=0, block_bytes=1)) == by_broadcast
 
 
+def test_relayed_counts_and_probes_give_the_same_scores(corpus):
+    training, docs = corpus(enumerate(TRAINING)), corpus(SCORED)
+    direct, relayed = (fit_language_model(training, shard_bytes=2000, fan_out=fan_out) for fan_out in (10**6, 4))
+    assert relayed.shard_count > 4
+    assert tuples(relayed.score(docs, max_broadcast_bytes=0, block_bytes=1)) == tuples(direct.score(docs))
+
+
 def test_held_out_text_scores_above_its_own_words_shuffled(corpus):
     def counting(seed):
         return [f"w{(seed + step) % 50}" for step in range(200)]
