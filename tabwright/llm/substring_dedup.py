@@ -9,7 +9,8 @@ suffix order can be built in independent shards of triggers:
 4. The repeated ranges return to their blocks, which cut them out.
 
 Copies of whole texts are set aside first by their SHA-256. Otherwise hashes only route and prune, and whether two
-strings are equal is decided on their bytes.
+strings are equal is decided on their bytes. In a large corpus, a passage that every block has is merged on its way:
+its triggers by ``relays``, and its contexts among a share of the blocks at a time.
 """
 
 import math
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm import relays
 from tabwright.llm.blocks import address, entries, entry_counts, open_block, open_blocks, settle, store_blocks
 from tabwright.llm.kernels import prefix_free
 from tabwright.llm.kernels.arrays import (
@@ -34,22 +36,28 @@ from tabwright.llm.kernels.arrays import (
     shard_of,
     substrings,
 )
+from tabwright.llm.kernels.packing import unpack, unpack_sorted
 from tabwright.llm.texts import MEGABYTE, whole_text
 from tabwright.operators.joins import join_lookup
+from tabwright.session import group_rows
 from tabwright.storage import checkpoint
 
 _UNIQUE, _REPEATED, _HOT = range(3)
 _BLOCKS_PER_COUNTING_SHARD = 3
 
-_COUNTS = "shard long, block long, trigger array<int>, times array<int>"
-_VERDICTS = "shard long, block long, verdict array<tinyint>, contexts long"
+_COUNTS = f"{relays.MESSAGES}, times binary"
+_VERDICTS = "shard long, block long, verdict binary, contexts long"
 _CONTEXTS = "shard long, block long, context array<binary>, doc_id array<long>, start array<int>, size array<int>"
 _RANGES = "block long, start array<int>, size array<int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 * MEGABYTE, shard_contexts: int = 30_000
+    docs: DataFrame,
+    min_bytes: int = 50,
+    block_bytes: int = 4 * MEGABYTE,
+    shard_contexts: int = 30_000,
+    fan_out: int = relays.FAN_OUT,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also occurs in a document with a smaller id.
 
@@ -58,22 +66,29 @@ def remove_repeats(
 
     Strings are judged on the input and never cross documents. Rows with equal ids take nothing from each other,
     and a row with a NULL id neither loses nor causes anything. A NULL text is empty, a long one is a block of its
-    own, other columns are ignored, and an empty table gives an empty result. ``block_bytes`` and
-    ``shard_contexts`` size the work of one task and do not change the result.
+    own, other columns are ignored, and an empty table gives an empty result. ``block_bytes``, ``shard_contexts``
+    and ``fan_out`` size the work of one task and do not change the result.
     """
     if min_bytes < prefix_free.HASHED_BYTES:
         raise ValueError(f"min_bytes must be at least {prefix_free.HASHED_BYTES}.")
-    steps = _Steps(min_bytes, shard_contexts)
     blocks = store_blocks(_mark_copies(docs, min_bytes), block_bytes)
+    block_count = blocks.count()
+    steps = _Steps(min_bytes, shard_contexts, math.ceil(block_count / _BLOCKS_PER_COUNTING_SHARD))
 
-    counting_shards = math.ceil(blocks.count() / _BLOCKS_PER_COUNTING_SHARD)
-    counts = blocks.mapInArrow(lambda batches: steps.count_triggers(batches, counting_shards), _COUNTS)
-    verdicts = settle(counts.groupBy("shard").applyInArrow(lambda shard: steps.judge_triggers(shard), _VERDICTS))
+    def judge(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("shard").applyInArrow(lambda shard: steps.judge_triggers(shard), _VERDICTS)
+
+    widths = relays.hop_widths(steps.counting_shards, fan_out)
+    counted = blocks.mapInArrow(lambda batches: steps.count_triggers(batches, widths[0]), _COUNTS)
+    verdicts = settle(relays.ask(counted, widths, judge, steps.reply))
 
     sorting_shards = 1 + (verdicts.agg(F.sum("contexts")).first()[0] or 0) // shard_contexts
     contexts = _by_block(blocks, verdicts).applyInArrow(
         lambda block, replies: steps.send_contexts(block, replies, sorting_shards), _CONTEXTS
     )
+    if (lanes := math.ceil(block_count / group_rows(docs.sparkSession))) > 1:
+        by_lane = contexts.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes))).groupBy("shard", "lane")
+        contexts = by_lane.applyInArrow(lambda lane: _thin_out(lane, sorting_shards), _CONTEXTS)
     # The last two steps stay in one plan, where they share one shuffle of the blocks.
     repeats = contexts.groupBy("shard").applyInArrow(lambda shard: steps.find_repeats(shard), _RANGES)
     result = _by_block(blocks, repeats).applyInArrow(_cut_out, _RESULT)
@@ -100,35 +115,37 @@ class _Steps:
 
     min_bytes: int
     shard_contexts: int
+    counting_shards: int
 
-    def count_triggers(self, batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    def count_triggers(self, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
         for number, docs in open_blocks(batches):
-            hashes, times = np.unique(self._contexts(docs)[0], return_counts=True)
-            # The shard stands for a hash's high bits. Triggers that collide in the rest are merely sorted in vain.
-            triggers = hashes.astype(np.int32)
-            yield address(number, shard_of(hashes, shards), trigger=triggers, times=times.astype(np.int32))
+            # Triggers that collide once narrowed are merely sorted in vain.
+            keys, times = np.unique(relays.narrow(self._contexts(docs)[0], self.counting_shards), return_counts=True)
+            yield relays.send(number, keys, width, times=times)
 
     def judge_triggers(self, shard: pa.Table) -> pa.Table:
-        trigger = np.unique(entries(shard, "trigger"), return_inverse=True)[1]
-        times, lengths = entries(shard, "times"), entry_counts(shard, "times")
-        total = np.bincount(trigger, times)[trigger]
-        verdict = np.select([total == 1, total <= self.shard_contexts], [_UNIQUE, _REPEATED], _HOT).astype(np.int8)
+        keys, lengths = unpack_sorted(shard["keys"])
+        trigger = np.unique(keys, return_inverse=True)[1]
+        total = np.bincount(trigger, unpack(shard["times"])[0])[trigger]
+        verdict = np.select([total == 1, total <= self.shard_contexts], [_UNIQUE, _REPEATED], _HOT)
+        return self.reply(shard, lengths, verdict)
+
+    def reply(self, counts: pa.Table, lengths: np.ndarray, verdict: np.ndarray) -> pa.Table:
+        """The verdicts on each message's triggers, and how many ``contexts`` its sender has to sort for them."""
         strings_per_context = (self.min_bytes - prefix_free.trigger_width(self.min_bytes)) // 2 + 1
-        contexts = np.bincount(owners(lengths), times * np.array([0, 1, strings_per_context])[verdict])
-        replies = {"verdict": list_array(verdict, lengths), "contexts": contexts.astype(np.int64)}
-        return pa.table({"shard": shard["shard"], "block": shard["block"], **replies})
+        to_sort = unpack(counts["times"])[0] * np.array([0, 1, strings_per_context])[verdict]
+        contexts = np.bincount(owners(lengths), to_sort).astype(np.int64)
+        return relays.reply(counts, lengths, verdict=verdict).append_column("contexts", pa.array(contexts))
 
     def send_contexts(self, block: pa.Table, verdicts: pa.Table, shards: int) -> pa.Table:
         number, docs = open_block(block)
         data, offsets = flat_bytes(docs["text"])
-        routes, row, starts, sizes = self._suspects(docs, data, entries(verdicts.sort_by("shard"), "verdict"))
+        verdict = relays.unpack_columns(verdicts.sort_by("shard"))["verdict"]
+        routes, row, starts, sizes = self._suspects(docs, data, verdict)
         ids = pc.fill_null(docs["doc_id"], 0).to_numpy()[row]
 
         # Contexts that this block also has under a smaller id are known repeats: whole runs of them need no text.
-        same = substrings(data, starts, sizes).dictionary_encode().indices.to_numpy()
-        least = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, same, ids)
-        known = ids > least[same]
+        known = _has_earlier_copy(substrings(data, starts, sizes), ids)
         runs, run_ends = _merge_ranges(starts[known], (starts + sizes)[known], offsets)
 
         shard = shard_of(np.append(routes[~known], scramble((runs + number).view(np.uint64))), shards)
@@ -164,7 +181,7 @@ class _Steps:
         The contexts of a trigger too common for one shard are split into single strings, routed by all their bytes.
         """
         hashes, row, starts, ends = self._contexts(docs)
-        verdict = verdicts[np.unique(hashes, return_inverse=True)[1]]
+        verdict = verdicts[np.unique(relays.narrow(hashes, self.counting_shards), return_inverse=True)[1]]
         whole, split = verdict == _REPEATED, verdict == _HOT
         strings = (ends - starts - self.min_bytes + 1)[split]
         singles = ranges(starts[split], strings)
@@ -176,6 +193,26 @@ class _Steps:
         )
 
 
+def _has_earlier_copy(contexts: pa.Array, ids: np.ndarray) -> np.ndarray:
+    """Whether each context is also there under a smaller id."""
+    same = contexts.dictionary_encode().indices.to_numpy()
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, same, ids)
+    return ids > least[same]
+
+
+def _thin_out(lane: pa.Table, shards: int) -> pa.Table:
+    """What some blocks send to one shard, with the known repeats among it left without text and scattered over all."""
+    flat = {name: pc.list_flatten(lane[name]).combine_chunks() for name in ("context", "doc_id", "start", "size")}
+    block = np.repeat(lane["block"].to_numpy(), entry_counts(lane, "start"))
+    known = _has_earlier_copy(flat["context"], flat["doc_id"].to_numpy())
+    anywhere = shard_of(scramble((flat["start"].to_numpy() + block).view(np.uint64)), shards)
+    flat["context"] = pc.if_else(known, b"", flat["context"])
+    rows = pa.table({"shard": np.where(known, anywhere, lane["shard"][0].as_py()), "block": block, **flat})
+    messages = rows.group_by(["shard", "block"], use_threads=False).aggregate([(name, "list") for name in flat])
+    return messages.rename_columns({f"{name}_list": name for name in flat})
+
+
 def _first_alike(docs: pa.RecordBatch) -> np.ndarray:
     """For each row of a block, the first with the same id and text. Only that one is parsed, and speaks for all."""
     firsts, texts = {}, docs["text"].dictionary_encode().indices.to_pylist()

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tabwright.llm.kernels.arrays import flat_bytes, substrings
 from tabwright.llm.kernels.prefix_free import suffix_order, trigger_contexts
 from tabwright.llm.substring_dedup import remove_repeats
+from tabwright.session import GROUP_ROWS
 from tests.llm.support import ODD_TEXTS, multiset, prose, with_clashing_columns
 
 
@@ -47,20 +48,31 @@ def test_dictionary_and_parse_combine_into_the_order_of_all_suffixes(texts, leng
     assert list(is_new) == [True, *(a[:length] != b[:length] for a, b in zip(suffixes, suffixes[1:]))]
 
 
-@pytest.mark.parametrize(
-    ("length", "sizes"), [(50, {}), (50, {"block_bytes": 3000, "shard_contexts": 25}), (9, {"block_bytes": 5000})]
-)
-def test_removal_equals_brute_force_at_any_block_and_shard_size(corpus, length, sizes):
+def overlapping_rows():
     draw, passages = random.Random(4), [prose(seed, 5 + 3 * seed) for seed in range(8)]
     pieces = [draw.choice(passages)[draw.randrange(9) :] + prose(number // 3, 3) for number in range(210)]
     texts = ["".join(pieces[at : at + 3]) for at in range(0, 210, 3)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, texts[5], "ab" * 200, "ba" * 100, "\0" * 70, "\0" * 55 + "z"]
     rows = [*zip(draw.sample(range(-50, 500), len(texts)), texts), (None, texts[0]), (None, prose(99, 40))]
-    rows += [(600, prose(99, 40)), (600, prose(99, 40)), (600, prose(99, 45)), (601, prose(99, 50))]
+    return [*rows, (600, prose(99, 40)), (600, prose(99, 40)), (600, prose(99, 45)), (601, prose(99, 50))]
+
+
+@pytest.mark.parametrize(
+    ("length", "sizes"), [(50, {}), (50, {"block_bytes": 3000, "shard_contexts": 25}), (9, {"block_bytes": 5000})]
+)
+def test_removal_equals_brute_force_at_any_block_and_shard_size(corpus, length, sizes):
+    rows = overlapping_rows()
     result = remove_repeats(with_clashing_columns(corpus(rows)), length, **sizes)
     assert outcome(result) == multiset(brute_force(rows, length))
 
 
+def test_removal_equals_brute_force_when_common_passages_are_merged_on_their_way(corpus, configure):
+    configure({GROUP_ROWS: "6"})
+    rows = overlapping_rows()
+    result = remove_repeats(corpus(rows), block_bytes=1000, shard_contexts=150, fan_out=3)
+    assert outcome(result) == multiset(brute_force(rows, 50))
+
+
 def test_only_fifty_bytes_from_one_earlier_document_count(corpus):
     passage, long_text = prose(1, 30, "abcdefgh")[:100], prose(2, 200_000)
     rows = [
