@@ -64,18 +64,19 @@ class Ownership:
     example_repositories: int = 5
 
 
-def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership(), whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, each a ``start``, exclusive ``end``, ``kind``, ``verdict``, ``repositories`` and ``owners``.
 
-    Positions count code points, and cover the secret without the name it is assigned to. Finds are ordered by start,
-    then as in ``RULES``; those of different kinds may overlap. A NULL or empty text has none, and a long one is
-    searched whole. Repeated rows are all returned but add nothing to the counts. Other columns are kept unless
-    named ``secrets``. An empty table gives an empty result.
+    Positions count code points. They cover the secret alone or, with ``whole_matches``, also the name it is assigned
+    to. Finds are ordered by start, then as in ``RULES``; those of different kinds may overlap. A NULL or empty text has
+    none, and a long one is searched whole. Repeated rows are all returned but add nothing to the counts. Other columns
+    are kept unless named ``secrets``. An empty table gives an empty result.
     """
     clean, suspects = _set_apart(docs)
     fields = ("start", "end", "kind", "verdict", "repositories", "owners")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", F.struct(*fields).alias("find"))))["find"]
-    found = _finds(suspects, ownership).groupBy("suspect").agg(in_order.alias("secrets"))
+    finds = _finds(suspects, ownership).withColumn("start", F.col("match_start" if whole_matches else "start"))
+    found = finds.groupBy("suspect").agg(in_order.alias("secrets"))
     none = F.array().cast(_SECRETS)
     marked = F.col("row").withField("secrets", F.coalesce("secrets", none))
     return _reunite(clean.withColumn("secrets", none), suspects.join(found, "suspect", "left"), marked)
@@ -131,10 +132,11 @@ def _candidates(suspects: DataFrame, ownership: Ownership) -> DataFrame:
         # A match that turns out too short still uses up its lead, so such a rule must match at any length.
         pattern = rule.pattern(1 if rule.lead and rule != OPAQUE else rule.shortest)
         whole, secret = (F.regexp_extract_all("row.text", F.lit(pattern), group) for group in (0, 1))
-        steps = F.zip_with(F.split("row.text", pattern), whole, lambda gap, match: F.length(gap) + F.length(match))
-        return F.zip_with(steps, secret, lambda step, value: F.struct(F.lit(number), step, value).cast(match_type))
+        gaps = F.split("row.text", pattern)
+        lengths = F.zip_with(gaps, whole, lambda gap, match: F.struct(F.length(gap), F.length(match)))
+        return F.zip_with(lengths, secret, lambda both, value: F.struct(F.lit(number), both, value).cast(match_type))
 
-    match_type = "struct<rule int, step long, secret string>"
+    match_type = "struct<rule int, lengths struct<gap long, whole long>, secret string>"
     origin = [F.col("row")[ownership.owner].alias("owner"), F.col("row")[ownership.repository].alias("repository")]
     listed = F.posexplode(F.concat(*(matches(number, rule) for number, rule in enumerate(RULES))))
     rows = suspects.select("suspect", *origin, listed.alias("order", "match")).select("*", "match.*")
@@ -145,7 +147,8 @@ def _candidates(suspects: DataFrame, ownership: Ownership) -> DataFrame:
         "repository",
         "rule",
         "order",
-        "step",
+        (F.col("lengths.gap") + F.col("lengths.whole")).alias("step"),
+        "lengths.whole",
         F.length("secret").alias("size"),
         F.unhex(F.sha2("secret", 256)).alias("hash"),
         _looks_real(F.col("secret")).alias("looks_real"),
@@ -153,7 +156,8 @@ def _candidates(suspects: DataFrame, ownership: Ownership) -> DataFrame:
     ).withColumn("end", F.sum("step").over(so_far))
     long_enough = F.col("size") >= F.lit([rule.shortest for rule in RULES])[F.col("rule")]
     accepted = measured.where(long_enough & (F.col("looks_random") | (F.col("rule") < len(BASE_RULES))))
-    return accepted.withColumn("start", F.col("end") - F.col("size")).drop("order", "step", "size", "looks_random")
+    starts = {"start": F.col("end") - F.col("size"), "match_start": F.col("end") - F.col("whole")}
+    return accepted.withColumns(starts).drop("order", "step", "whole", "size", "looks_random")
 
 
 def _finds(suspects: DataFrame, ownership: Ownership) -> DataFrame:

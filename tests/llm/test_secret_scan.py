@@ -17,9 +17,9 @@ PATTERNS = {
 }
 
 
-def base_spans(text):
+def base_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
