@@ -32,8 +32,15 @@ class Buckets:
         return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a subfolder for each bucket that has rows. A large bucket is written by several tasks."""
-        rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        """Write a subfolder for each bucket that has rows. Adaptive execution splits a large bucket over tasks.
+
+        Without it, as in a batch of a stateful stream, Spark ignores the hint and every task would write a file to
+        every bucket. Each bucket then goes to one task.
+        """
+        rows = rows.withColumn(_BUCKET, self._bucket)
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+        gathered = rows.hint("rebalance", _BUCKET) if adaptive else rows.repartition(_BUCKET)
+        gathered.write.partitionBy(_BUCKET).parquet(path)
 
     def folders(self, path: str) -> dict[int, str]:
         """The subfolder of each bucket that was written to a path."""

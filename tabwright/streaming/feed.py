@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabwright.operators.columns import nan_to_null
+from tabwright.session import STATE_SETTINGS, with_defaults
 from tabwright.sources.outputs import Outputs
 
 
@@ -27,9 +28,13 @@ class Feed:
         return nan_to_null(reader.parquet(self.folder))
 
     def run(self, writer: DataStreamWriter, outputs: Outputs) -> None:
-        """Run a query on this feed, from where its last run under ``outputs`` ended."""
+        """Run a query on this feed, from where its last run under ``outputs`` ended.
+
+        Its state is kept on disk unless the session names another store. A resumed query keeps the store it had.
+        """
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        query = writer.option("checkpointLocation", outputs.path("progress")).trigger(**trigger).start()
+        with with_defaults(outputs.spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", outputs.path("progress")).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
