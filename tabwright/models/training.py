@@ -24,7 +24,6 @@ from tabwright.storage import checkpoint
 # scheduling thousands of times, and small enough to stay in an executor's memory.
 _FEWEST_VALUES_PER_TASK = 250_000
 _MOST_VALUES_PER_TASK = 16_000_000
-_TASKS_BEFORE_THEY_GROW = 64
 
 # A first attempt at early stopping leaves room for a best round by which the learning rates add up to this.
 _FIRST_ALLOWANCE = 8.0
@@ -64,9 +63,7 @@ class TrainingSet:
         row_count, classes = _inspect_labels(train, label, task, max_classes)
         encoder = InputEncoder.fit(train, roles)
 
-        values = row_count * len(encoder.slots)
-        busy = min(_TASKS_BEFORE_THEY_GROW, values // _FEWEST_VALUES_PER_TASK)
-        tasks = max(busy, math.ceil(values / _MOST_VALUES_PER_TASK))
+        tasks = task_count(row_count * len(encoder.slots))
         rows = _encode(train.withColumn("_place", F.expr("xxhash64(*)")), encoder, label, row_count, "_place")
         rows = checkpoint(rows.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place"))
         if validation is not None:
@@ -82,6 +79,15 @@ class TrainingSet:
         return [rows.withColumn("label", each.cast("double")) for each in labels]
 
 
+def task_count(values: int) -> int:
+    """How many tasks share a training set of so many input values.
+
+    At every tree level each task sends a shuffle block to each other. With the square root, those blocks grow no
+    faster than the input, until the tasks reach their largest size.
+    """
+    return max(math.isqrt(values // _FEWEST_VALUES_PER_TASK), math.ceil(values / _MOST_VALUES_PER_TASK))
+
+
 class Stop(NamedTuple):
     """Where early stopping ends on a curve. ``final`` is false if the curve ran out before the patience did."""
 
