@@ -29,6 +29,8 @@ _MOST_VALUES_PER_TASK = 16_000_000
 _FIRST_ALLOWANCE = 8.0
 # A curve is taken to have levelled off once a whole patience gains less than this share of its value.
 _LEVELLED_OFF = 0.002
+# Attempts grow by this at least, so all of them cost at most three times the last.
+_LEAST_GROWTH = 1.5
 
 
 @dataclass(frozen=True)
@@ -140,21 +142,34 @@ def boost(
         if stop.final or rounds == params.rounds:
             kept = stop.stop_round + 1
             return replace(model.truncated(kept), curve=curve[:kept], rounds_fitted=spent), stop
-        wanted = rounds_to_retry(curve, params.patience, maximize)
+        wanted = rounds_to_retry(curve, params.patience, maximize, _reach(data.row_count, params))
+        # Ending just short of the limit saves little, and a miss would cost the whole limit on top.
+        if _LEAST_GROWTH * wanted > params.rounds:
+            wanted = params.rounds
 
 
-def rounds_to_retry(curve: Sequence[float | None], patience: int, maximize: bool = False) -> int:
+def rounds_to_retry(curve: Sequence[float | None], patience: int, maximize: bool = False, reach: float = 1.0) -> int:
     """How many rounds to fit next, after a curve that ended before its patience did.
 
     Gains per round fall off about as the inverse square of the round. The gain over the last third of the curve
-    then tells where it levels off. Attempts grow by half at least, so all of them cost at most three times the last.
+    then tells where it levels off. A fit is expected to go on improving for ``reach`` times as long.
     """
     recent = max(1, len(curve) // 3)
     before, now = (curve[find_stop(part, None, maximize).best_round] for part in (curve[:-recent], curve))
     pace = abs(now - before) / max(abs(now), abs(before)) / recent if now and before else 0
     levels_off = len(curve) * math.sqrt(pace * patience / _LEVELLED_OFF)
-    likely_best = max(find_stop(curve, None, maximize).best_round + 1, min(levels_off, 4 * len(curve)))
-    return math.ceil(max(likely_best + patience, 1.5 * len(curve)))
+    likely_best = max(find_stop(curve, None, maximize).best_round + 1, reach * min(levels_off, 4 * len(curve)))
+    return math.ceil(max(likely_best + patience, _LEAST_GROWTH * len(curve)))
+
+
+def _reach(row_count: int, params: BoostingParams) -> float:
+    """How far beyond the levelling off of its curve a fit is likely to improve, as a factor.
+
+    A round helps while it gains more than it loses by fitting noise. That loss grows with the step and the number of
+    leaves and falls with the rows, so a large table still profits from gains that a small one would drown.
+    """
+    noise = params.learning_rate * 2 ** (params.max_depth - 1) / row_count
+    return max(1.0, math.sqrt(_LEVELLED_OFF / params.patience / noise))
 
 
 def fit(
