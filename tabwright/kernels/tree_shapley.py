@@ -32,6 +32,15 @@ class TreePaths(NamedTuple):
     features: np.ndarray
 
 
+def goes_left(split: Split, slots: np.ndarray) -> np.ndarray:
+    """Which rows a split sends left, for inputs as (slot, row)."""
+    if not split.categorical:
+        return slots[split.slot] <= split.left[0]
+    is_left = np.zeros(int(max(split.left, default=0)) + 2, dtype=bool)
+    is_left[np.array(split.left, dtype=int)] = True
+    return is_left.take(slots[split.slot].astype(int), mode="clip")
+
+
 def contributions(trees: Sequence[TreePaths], inputs: np.ndarray, feature_count: int) -> np.ndarray:
     """Each feature's contribution to each row's score, as (row, feature), for inputs as (row, slot)."""
     result = np.zeros((feature_count, len(inputs)))
@@ -41,19 +50,31 @@ def contributions(trees: Sequence[TreePaths], inputs: np.ndarray, feature_count:
             continue
         used, term_owner = np.unique(tree.features, return_inverse=True)
         ownership = np.eye(len(used))[:, term_owner.ravel()]
+        patterns, pattern_of_row = _patterns(np.array([goes_left(split, slots) for split in tree.splits]))
+        by_pattern = np.empty((len(used), patterns.shape[1]))
         block = max(1, _CELLS_PER_BLOCK // tree.shares.size)
-        for start in range(0, len(inputs), block):
-            rows = slice(start, start + block)
-            result[used, rows] += ownership @ _term_contributions(tree, slots[:, rows])
+        for start in range(0, patterns.shape[1], block):
+            part = slice(start, start + block)
+            by_pattern[:, part] = ownership @ _term_contributions(tree, patterns[:, part])
+        for feature, values in zip(used, by_pattern):
+            result[feature] += values.take(pattern_of_row)
     return result.T
 
 
-def _term_contributions(tree: TreePaths, slots: np.ndarray) -> np.ndarray:
-    goes_left = [
-        np.isin(slots[split.slot], split.left) if split.categorical else slots[split.slot] <= split.left[0]
-        for split in tree.splits
-    ]
-    follows_path = tree.turns @ np.where(goes_left, 1.0, -1.0) == np.abs(tree.turns).sum(axis=2, keepdims=True)
+def _patterns(outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns of split outcomes to solve, and which one each row has, for outcomes as (split, row).
+
+    A row's contributions depend on its pattern alone, and a shallow tree has fewer patterns than there are rows.
+    """
+    splits, rows = outcomes.shape
+    if 2**splits > rows:
+        return outcomes, np.arange(rows)
+    bits = (1 << np.arange(splits)).astype(np.min_scalar_type(2**splits))[:, None]
+    return np.arange(2**splits) & bits > 0, np.bitwise_or.reduce(outcomes * bits)
+
+
+def _term_contributions(tree: TreePaths, patterns: np.ndarray) -> np.ndarray:
+    follows_path = tree.turns @ np.where(patterns, 1.0, -1.0) == np.abs(tree.turns).sum(axis=2, keepdims=True)
     shares = tree.shares[:, :, None]
     gain = follows_path - shares
 
