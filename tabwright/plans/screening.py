@@ -53,7 +53,7 @@ def _fit_wide(table: DataFrame, params: BoostingParams) -> tuple[BoostedModel, D
 
 def _shuffle_features(model: BoostedModel, held_out: DataFrame, label: str) -> DataFrame:
     unused = [feature for feature, gain in split_gains(model).items() if not gain]
-    return permutation_importance(model.predict, held_out, "row_id", model.encoder.features, label, ignored=unused)
+    return permutation_importance(model, held_out, "row_id", model.encoder.features, label, ignored=unused)
 
 
 def _rank_against_probes(model: BoostedModel, held_out: DataFrame, label: str, outputs: Outputs) -> DataFrame:
