@@ -74,15 +74,22 @@ class KeyedTable:
             self._folder.commit(partial(self._write_snapshot, crowded), _SNAPSHOT)
         return self.buckets.read(self.buckets.folders(version.path).values(), self.schema)
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or of some."""
+    def read(self, buckets: Collection[int] | None = None, grouped_by: Sequence[str] = ()) -> DataFrame:
+        """The current rows, of all buckets or of some.
+
+        A caller that goes on to group them by a part of the key can name it as ``grouped_by``. Finding the newest
+        rows then shares that one shuffle.
+        """
         self._catch_up()
         wanted = [parts for bucket, parts in self._parts.items() if buckets is None or bucket in buckets]
         current = self.buckets.read((parts[0] for parts in wanted), self._stored_schema)
         if later := [folder for parts in wanted for folder in parts[1:]]:
             changes = self.buckets.read(later, self._stored_schema)
-            newest = keep_first(changes, self.keys, [F.desc(_VERSION)])
-            current = current.join(changes, self.keys, "left_anti").unionByName(newest)
+            newest = partial(keep_first, keys=self.keys, order_by=[F.desc(_VERSION)])
+            if grouped_by:
+                current = newest(current.unionByName(changes).repartition(*grouped_by))
+            else:
+                current = current.join(changes, self.keys, "left_anti").unionByName(newest(changes))
         return current.where(~F.col(_REMOVED)).select(*self.schema.names)
 
     def _catch_up(self) -> None:

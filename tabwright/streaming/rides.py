@@ -57,7 +57,7 @@ def maintain_deviation_alerts(spark: SparkSession, feed: Feed, out_dir: str) ->
 
     def revise(changed_days: DataFrame, batch: int) -> None:
         changed = days.upsert(changed_days, f"batch-{batch}")
-        nearby = days.read(days.buckets.touched_by(changed))
+        nearby = days.read(days.buckets.touched_by(changed), grouped_by=CAR)
         steps = largest_deviation_step(keep_listed(nearby, changed, "car_id"))
         alerts.upsert(steps, f"batch-{batch}", remove=~holds(F.col("max_shift") >= JUMP_THRESHOLD))
 

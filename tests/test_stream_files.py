@@ -1,11 +1,15 @@
-"""The files that a stream's batches add to a stored table."""
+"""The files that a stream's batches add to a stored table, and the cost of reading them back."""
 
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.tables import RIDE_RECORD
 from tabwright.streaming.feed import Feed
 from tabwright.streaming.rides import maintain_deviation_alerts
+from tests.support import tuples
 
 
 def test_a_batch_writes_one_file_to_each_bucket(spark, records, configure, outputs, tmp_path):
@@ -19,3 +23,16 @@ def test_a_batch_writes_one_file_to_each_bucket(spark, records, configure, outpu
     records(RIDE_RECORD, rides).write.parquet(feed.folder)
     assert maintain_deviation_alerts(spark, feed, outputs.folder).count() == 50
     assert [len(list(bucket.glob("*.parquet"))) for bucket in Path(outputs.folder).rglob("_bucket=*")] == [1] * 6
+
+
+def test_the_newest_rows_are_found_and_grouped_in_one_shuffle(spark, table, configure, tmp_path, capsys):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    schema = "car bigint, day bigint, value bigint"
+    first = table(schema, [(1, 1, 10), (1, 2, 20), (1, 3, 30), (2, 1, 5)])
+    days = KeyedTable(spark, str(tmp_path / "days"), ["car", "day"], first.schema, bucket_by=["car"])
+    days.upsert(first, "first")
+    days.upsert(table(schema, [(1, 2, 200), (1, 3, None), (3, 1, 7)]), "second", remove=F.isnull("value"))
+    totals = days.read(grouped_by=["car"]).groupBy("car").sum("value")
+    totals.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(totals) == [(1, 210), (2, 5), (3, 7)]
