@@ -1,4 +1,4 @@
-"""Gradient-boosted trees on MLlib: fitting, early stopping, validation, search and explanation.
+"""Gradient-boosted trees: fitting, early stopping, validation, search and explanation.
 
-Every fit is a distributed MLlib job. Only trees, and a few numbers per feature, fold or boosting round, are collected.
+Every fit runs on the executors. Only trees, and a few numbers per feature, fold or boosting round, are collected.
 """
