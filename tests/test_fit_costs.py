@@ -34,3 +34,10 @@ def test_a_class_costs_no_jobs_of_its_own(spark, prepared):
     with counted_jobs(spark) as jobs:
         model, _ = boost(data, BoostingParams(rounds=10))
     assert [len(trees) for trees in model.trees] == [10] * 3 and 0 < len(jobs) < 8
+
+
+def test_a_refit_without_validation_rows_is_two_jobs(spark, prepared):
+    data = replace(prepared(Task.MULTICLASS, "one block"), validation=None)
+    with counted_jobs(spark) as jobs:
+        assert fit(data, BoostingParams(rounds=10)).rounds == 10
+    assert 0 < len(jobs) <= 2
