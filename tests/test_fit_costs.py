@@ -41,3 +41,9 @@ def test_a_refit_without_validation_rows_is_two_jobs(spark, prepared):
     with counted_jobs(spark) as jobs:
         assert fit(data, BoostingParams(rounds=10)).rounds == 10
     assert 0 < len(jobs) <= 2
+
+
+def test_too_low_a_guess_at_the_best_round_repeats_no_round(prepared):
+    params = BoostingParams(rounds=20, max_depth=1, learning_rate=0.1, patience=3)
+    model, _ = boost(prepared(Task.REGRESSION, "one block"), params, likely_best=1)
+    assert model.rounds_fitted == model.rounds == 20
