@@ -47,3 +47,11 @@ def test_too_low_a_guess_at_the_best_round_repeats_no_round(prepared):
     params = BoostingParams(rounds=20, max_depth=1, learning_rate=0.1, patience=3)
     model, _ = boost(prepared(Task.REGRESSION, "one block"), params, likely_best=1)
     assert model.rounds_fitted == model.rounds == 20
+
+
+def test_the_candidates_of_a_fold_share_its_binned_rows(spark, prepared):
+    data = replace(prepared(Task.REGRESSION, "one block"), validation=None)
+    fit(data, BoostingParams(rounds=2))
+    with counted_jobs(spark) as jobs:
+        fit(data, BoostingParams(rounds=2, max_depth=5, min_leaf_rows=12))
+    assert len(jobs) == 1
