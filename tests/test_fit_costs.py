@@ -55,3 +55,9 @@ def test_the_candidates_of_a_fold_share_its_binned_rows(spark, prepared):
     with counted_jobs(spark) as jobs:
         fit(data, BoostingParams(rounds=2, max_depth=5, min_leaf_rows=12))
     assert len(jobs) == 1
+
+
+def test_a_trial_is_judged_without_building_a_model_for_scoring(prepared, monkeypatch):
+    data = prepared(Task.REGRESSION, "one block")
+    monkeypatch.setattr(GBTRegressionModel, "__init__", lambda *_: pytest.fail("A scoring model was built."))
+    assert len(boost(data, BoostingParams(rounds=3))[0].curve) == 3
