@@ -61,3 +61,12 @@ def test_a_trial_is_judged_without_building_a_model_for_scoring(prepared, monkey
     data = prepared(Task.REGRESSION, "one block")
     monkeypatch.setattr(GBTRegressionModel, "__init__", lambda *_: pytest.fail("A scoring model was built."))
     assert len(boost(data, BoostingParams(rounds=3))[0].curve) == 3
+
+
+def test_deeper_trees_cost_no_more_jobs(spark, prepared):
+    data = replace(prepared(Task.REGRESSION, "one block"), validation=None)
+    with counted_jobs(spark) as shallow:
+        fit(data, BoostingParams(rounds=3, max_depth=1))
+    with counted_jobs(spark) as deep:
+        fit(data, BoostingParams(rounds=3, max_depth=6, min_leaf_rows=3))
+    assert 0 < len(deep) <= len(shallow)
