@@ -70,3 +70,12 @@ def test_deeper_trees_cost_no_more_jobs(spark, prepared):
     with counted_jobs(spark) as deep:
         fit(data, BoostingParams(rounds=3, max_depth=6, min_leaf_rows=3))
     assert 0 < len(deep) <= len(shallow)
+
+
+def test_many_narrow_slots_summed_jointly_equal_their_own_sums():
+    random, widths = np.random.default_rng(0), [32] * 20 + [2] * 20 + [1, 7, 255]
+    bins, labels = np.array([random.integers(0, width, 9000) for width in widths], np.uint8), random.normal(size=9000)
+    rules = Rules(np.cumsum([0, *widths]), [False] * len(widths), False, 3, 0.1, 1, 1.0, 1.0, 0.0, 0, shortcuts=True)
+    counts, sums = Residuals(0, bins, labels, np.zeros(9000), 0, rules).sums(Sapling(0))[:, 0]
+    np.testing.assert_array_equal(counts, np.concatenate([np.bincount(column) for column in bins]))
+    np.testing.assert_allclose(sums, np.concatenate([np.bincount(column, labels) for column in bins]), atol=1e-10)
