@@ -79,3 +79,15 @@ def test_many_narrow_slots_summed_jointly_equal_their_own_sums():
     counts, sums = Residuals(0, bins, labels, np.zeros(9000), 0, rules).sums(Sapling(0))[:, 0]
     np.testing.assert_array_equal(counts, np.concatenate([np.bincount(column) for column in bins]))
     np.testing.assert_allclose(sums, np.concatenate([np.bincount(column, labels) for column in bins]), atol=1e-10)
+
+
+def test_only_finished_trees_are_collected_from_the_blocks(prepared, monkeypatch):
+    binned, collect, results = prepared(Task.BINARY, "blocks").binned(32), RDD.collect, []
+
+    def recording(rdd):
+        results.append(collect(rdd))
+        return results[-1]
+
+    monkeypatch.setattr(RDD, "collect", recording)
+    grown = binned.grow(BoostingParams(max_depth=2), [1], (), 2)
+    np.testing.assert_equal(results, [[grown]])
