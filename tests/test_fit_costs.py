@@ -91,3 +91,10 @@ def test_only_finished_trees_are_collected_from_the_blocks(prepared, monkeypatch
     monkeypatch.setattr(RDD, "collect", recording)
     grown = binned.grow(BoostingParams(max_depth=2), [1], (), 2)
     np.testing.assert_equal(results, [[grown]])
+
+
+def test_classes_share_the_jobs_over_several_blocks(spark, prepared):
+    data = replace(prepared(Task.MULTICLASS, "blocks"), validation=None)
+    with counted_jobs(spark) as jobs:
+        assert len(fit(data, BoostingParams(rounds=2, max_depth=2)).trees) == 3
+    assert 0 < len(jobs) <= 2
