@@ -98,3 +98,10 @@ def test_classes_share_the_jobs_over_several_blocks(spark, prepared):
     with counted_jobs(spark) as jobs:
         assert len(fit(data, BoostingParams(rounds=2, max_depth=2)).trees) == 3
     assert 0 < len(jobs) <= 2
+
+
+def test_a_p4_curve_over_several_blocks_takes_fewer_jobs_than_tree_levels(spark, prepared):
+    data = prepared(Task.BINARY, "blocks")
+    with counted_jobs(spark) as jobs:
+        model, _ = boost(data, BoostingParams(rounds=4, max_depth=2), P4)
+    assert len(model.curve) == 4 and max(model.curve) > 0.65 and 0 < len(jobs) < 8
