@@ -105,3 +105,10 @@ def test_a_p4_curve_over_several_blocks_takes_fewer_jobs_than_tree_levels(spark,
     with counted_jobs(spark) as jobs:
         model, _ = boost(data, BoostingParams(rounds=4, max_depth=2), P4)
     assert len(model.curve) == 4 and max(model.curve) > 0.65 and 0 < len(jobs) < 8
+
+
+def test_several_rounds_over_several_blocks_are_one_job(spark, prepared):
+    data = replace(prepared(Task.REGRESSION, "blocks"), validation=None)
+    with counted_jobs(spark) as jobs:
+        assert fit(data, BoostingParams(rounds=3, max_depth=1)).rounds == 3
+    assert 0 < len(jobs) <= 2
