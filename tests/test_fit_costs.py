@@ -112,3 +112,10 @@ def test_several_rounds_over_several_blocks_are_one_job(spark, prepared):
     with counted_jobs(spark) as jobs:
         assert fit(data, BoostingParams(rounds=3, max_depth=1)).rounds == 3
     assert 0 < len(jobs) <= 2
+
+
+def test_cutting_a_model_short_and_reading_its_trees_needs_no_job(spark, prepared):
+    model, _ = boost(prepared(Task.REGRESSION, "one block"), BoostingParams(rounds=3))
+    with counted_jobs(spark) as jobs:
+        assert model.truncated(2).trees == [model.trees[0][:2]]
+    assert not jobs
