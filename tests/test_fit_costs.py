@@ -119,3 +119,16 @@ def test_cutting_a_model_short_and_reading_its_trees_needs_no_job(spark, prepare
     with counted_jobs(spark) as jobs:
         assert model.truncated(2).trees == [model.trees[0][:2]]
     assert not jobs
+
+
+def test_the_losses_of_all_classes_take_one_pass_over_the_validation_rows(spark, prepared):
+    data, seen = prepared(Task.MULTICLASS, "one block"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting(label):
+        seen.add(1)
+        return label
+
+    counted = data.validation.withColumn("label", counting.asNondeterministic()("label"))
+    boost(replace(data, validation=counted), BoostingParams(rounds=2))
+    assert seen.value == data.validation.count()
