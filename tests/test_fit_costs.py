@@ -132,3 +132,11 @@ def test_the_losses_of_all_classes_take_one_pass_over_the_validation_rows(spark,
     counted = data.validation.withColumn("label", counting.asNondeterministic()("label"))
     boost(replace(data, validation=counted), BoostingParams(rounds=2))
     assert seen.value == data.validation.count()
+
+
+def test_large_sums_that_are_added_up_in_groups_give_the_same_fit(prepared, monkeypatch):
+    data = prepared(Task.REGRESSION, "blocks")
+    params = BoostingParams(rounds=2, max_depth=2, max_bins=256, subsample=0.8, feature_fraction=0.7)
+    direct = boost(data, params)[0].curve
+    monkeypatch.setattr(boosting, "_MOST_BYTES_RECEIVED", 1)
+    assert boost(data, params)[0].curve == pytest.approx(direct, rel=1e-12)
