@@ -31,6 +31,8 @@ _FIRST_ALLOWANCE = 8.0
 _LEVELLED_OFF = 0.002
 # Attempts grow by this at least, so all their curves cost at most three times the last.
 _LEAST_GROWTH = 1.5
+# Over several blocks a few rounds cost as much as a whole curve, so a fit goes at most this far past its stop.
+_CLOSE_GROWTH = 1.15
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,11 @@ class TrainingSet:
         """For each ensemble, the ``numbered`` label that it tells from the rest; ``None`` in regression."""
         return {Task.REGRESSION: [None], Task.BINARY: [1], Task.MULTICLASS: list(range(len(self.classes)))}[self.task]
 
+    @property
+    def is_spread(self) -> bool:
+        """Whether the fitting rows are several blocks, so that trees are grown in stages."""
+        return self.rows.rdd.getNumPartitions() > 1
+
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Encoded rows with a numeric label. A class becomes its position, or -1 if fitting never saw it."""
         label = F.col("label")
@@ -169,10 +176,17 @@ def boost(
         if stop.final or rounds == params.rounds:
             kept = stop.stop_round + 1
             return replace(model.truncated(kept), curve=curve[:kept]), stop
-        wanted = rounds_to_retry(curve, params.patience, maximize, _reach(data.row_count, params))
-        # Ending just short of the limit saves little, and a miss would cost a whole curve on top.
-        if _LEAST_GROWTH * wanted > params.rounds:
-            wanted = params.rounds
+        wanted = _next_attempt(data, params, curve, maximize)
+
+
+def _next_attempt(data: TrainingSet, params: BoostingParams, curve: Sequence[float | None], maximize: bool) -> int:
+    """How many rounds a fit should have when its curve is next looked at."""
+    if data.is_spread:
+        certain = find_stop(curve, None, maximize).best_round + 1 + params.patience
+        return min(params.rounds, max(certain, math.ceil(_CLOSE_GROWTH * len(curve))))
+    wanted = rounds_to_retry(curve, params.patience, maximize, _reach(data.row_count, params))
+    # Ending just short of the limit saves little, and a miss would cost a whole curve on top.
+    return params.rounds if _LEAST_GROWTH * wanted > params.rounds else wanted
 
 
 def rounds_to_retry(curve: Sequence[float | None], patience: int, maximize: bool = False, reach: float = 1.0) -> int:
