@@ -40,6 +40,11 @@ def leaf_outputs(tree: Tree, slots: np.ndarray) -> np.ndarray:
     return tree[0]["value"].take(leaves(tree, slots))
 
 
+def as_slots(features: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as (slot, row)."""
+    return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+
+
 def labelled_slots(batches: Iterable[pa.RecordBatch], values: float = 2e6) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ``features`` as (slot, row) and the ``label``, in runs of batches that hold about so many ``values``."""
 

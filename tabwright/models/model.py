@@ -6,7 +6,6 @@ from enum import StrEnum
 from functools import cached_property
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tabwright.concurrency import concurrently
 from tabwright.functions.scalar import sigmoid_label
 from tabwright.kernels.tree_tables import Tree
 from tabwright.models.inputs import InputEncoder
-from tabwright.models.trees import Node, additive_ensemble, linked, read_ensemble, write_ensemble
+from tabwright.models.trees import Node, additive_ensemble, ensemble_margins, linked, read_ensemble, write_ensemble
 from tabwright.storage import read_text, write_text
 
 _INPUT = "_input"
@@ -62,7 +61,7 @@ class BoostingParams:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Scores raw rows, in a batch or a stream, without Python workers. Only a very large vocabulary needs a shuffle.
+    """Scores raw rows, in a batch or a stream. Only a very large vocabulary needs a shuffle.
 
     There is one ensemble of trees, or for a multiclass model one per class against the rest. An ensemble's
     output is its margin: the predicted value in regression, and log-odds otherwise. ``curve`` is the
@@ -93,7 +92,7 @@ class BoostedModel:
 
     @cached_property
     def ensembles(self) -> list[GBTRegressionModel]:
-        """Each ensemble as the MLlib model that scores with it."""
+        """Each ensemble as an MLlib model, which scores encoded vectors without Python workers."""
         codes = [slot.codes for slot in self.encoder.slots]
         return concurrently(self.spark, lambda trees: additive_ensemble(self.spark, trees, codes), self.tables)
 
@@ -115,11 +114,8 @@ class BoostedModel:
 
     def with_margins(self, df: DataFrame, name: str = "margins", inputs: str = _INPUT) -> DataFrame:
         """Add an array of each ensemble's margin and, if ``inputs`` names a column for it, the encoded input."""
-        scored = self.encoder.with_values(df, inputs).withColumn(_INPUT, array_to_vector(F.col(inputs)))
-        outputs = [f"_margin_{index}" for index in range(len(self.ensembles))]
-        for ensemble, output in zip(self.ensembles, outputs):
-            scored = ensemble.transform(scored, {ensemble.featuresCol: _INPUT, ensemble.predictionCol: output})
-        return scored.withColumn(name, F.array(*outputs)).drop(_INPUT, *outputs)
+        margins = ensemble_margins(self.tables, inputs)
+        return self.encoder.with_values(df, inputs).withColumn(name, margins).drop(_INPUT)
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted value, label or class. It is never NULL."""

@@ -10,15 +10,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabwright.kernels.tree_growth import signed
+from tabwright.kernels.tree_growth import advanced, signed
 from tabwright.kernels.tree_shapley import Split, TreePaths
 from tabwright.kernels.tree_swaps import Fork
-from tabwright.kernels.tree_tables import NODE, Tree, labelled_slots, leaf_outputs, leaves
+from tabwright.kernels.tree_tables import NODE, Tree, as_slots, labelled_slots, leaf_outputs, leaves
 from tabwright.storage import scratch_folder, write_text
 
 # A tree's number, description and weight.
@@ -181,12 +181,24 @@ def _summed(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndar
     return np.array([value for _, value in sorted(sums.collect())])
 
 
+def ensemble_margins(ensembles: Sequence[Sequence[Tree]], inputs: str) -> Column:
+    """An array of each ensemble's output for a column of encoded ``inputs``. The trees travel with the tasks."""
+
+    @F.arrow_udf("array<double>")
+    def margins(features: pa.Array) -> pa.Array:
+        slots = as_slots(features)
+        scores = np.column_stack([advanced(np.zeros(len(features)), slots, trees) for trees in ensembles])
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(ensembles), scores.ravel())
+
+    return margins(inputs)
+
+
 def with_round_scores(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """Add ``round_scores``, the ensemble's output after each of its trees, to rows with an array of ``features``."""
 
     @F.arrow_udf("array<double>")
     def running_sums(features: pa.Array) -> pa.Array:
-        slots = np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+        slots = as_slots(features)
         scores, margins = np.empty((len(features), len(trees))), np.zeros(len(features))
         for number, tree in enumerate(trees):
             margins += leaf_outputs(tree, slots)
