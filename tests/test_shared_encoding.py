@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from tabwright.functions.metrics import rmse
 from tabwright.models.elimination import recursive_elimination
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.model import BoostingParams, Task
 from tabwright.models.training import TrainingSet, fit
+from tabwright.models.validation import cross_validate
+from tabwright.operators.splits import kfold
 from tests.test_boosting import ROLES, planted
 
 SHORT = BoostingParams(rounds=4, patience=2)
@@ -34,3 +37,12 @@ def test_a_narrowed_training_set_gives_the_fit_of_one_built_for_its_features(spa
         narrowed, expected = fit(whole.only(features), SHORT), fit(build(ROLES.only(features)), SHORT)
         assert narrowed.encoder.slots == expected.encoder.slots and narrowed.curve == expected.curve
         np.testing.assert_equal(narrowed.tables, expected.tables)
+
+
+def test_a_fold_is_not_encoded_again_for_its_training_error(spark, monkeypatch):
+    folded, encode, passes = kfold(planted(spark), "x", 2), InputEncoder.with_values, []
+    monkeypatch.setattr(InputEncoder, "with_values", lambda *arguments: passes.append(1) or encode(*arguments))
+    first, _ = cross_validate(folded, ROLES, "y", SHORT, 2).fits
+    assert len(passes) == 4
+    expected = first.model.predict(folded.where("fold = 1")).agg(rmse("y", "prediction")).first()[0]
+    assert first.train_rmse == pytest.approx(expected, rel=1e-12)
