@@ -8,7 +8,7 @@ from tabwright.models.elimination import recursive_elimination
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.model import BoostingParams, Task
 from tabwright.models.training import TrainingSet, fit
-from tabwright.models.validation import cross_validate
+from tabwright.models.validation import FoldSets, cross_validate
 from tabwright.operators.splits import kfold
 from tests.test_boosting import ROLES, planted
 
@@ -46,3 +46,10 @@ def test_a_fold_is_not_encoded_again_for_its_training_error(spark, monkeypatch):
     assert len(passes) == 4
     expected = first.model.predict(folded.where("fold = 1")).agg(rmse("y", "prediction")).first()[0]
     assert first.train_rmse == pytest.approx(expected, rel=1e-12)
+
+
+def test_two_studies_share_the_encoded_rows_of_their_folds(spark, encoders):
+    folded = kfold(planted(spark), "x", 2)
+    sets = FoldSets(folded, ROLES, "y")
+    given, chosen = (cross_validate(folded, ROLES, "y", params, 2, sets) for params in (SHORT, lambda _: SHORT))
+    assert given.summary() == chosen.summary() and len(encoders) == 2
