@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabwright.kernels.tree_tables import NODE, Tree, leaf_outputs, route
+from tabwright.kernels.tree_tables import NODE, SplitTests, Tree, leaf_outputs, route
 
 _PREPARED = "TABWRIGHT_WORKER_PREPARED"
 # A joint table of several slots saves passes over the rows, as long as it is small and mostly filled.
@@ -188,11 +188,11 @@ def signed(labels: np.ndarray, positive: int | None) -> np.ndarray:
     return labels if positive is None else 2.0 * (labels == positive) - 1
 
 
-def advanced(margins: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+def advanced(margins: np.ndarray, tests: SplitTests, trees: Sequence[Tree]) -> np.ndarray:
     """The margins after some more trees."""
     margins = margins.copy()
     for tree in trees:
-        margins += leaf_outputs(tree, bins)
+        margins += leaf_outputs(tree, tests)
     return margins
 
 

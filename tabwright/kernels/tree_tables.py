@@ -1,6 +1,7 @@
 """A tree as a table of nodes, the bins that its cuts are chosen from, and the way of a batch of rows through it."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,25 @@ NODE = np.dtype(
 Tree = tuple[np.ndarray, dict[int, np.ndarray]]
 
 _STEPS_PER_BLOCK = 10_000
+_MOST_REMEMBERED_OUTCOMES = 32_000_000
+# Up to here, testing all rows at every split is cheaper than finding out which of them get there.
+_FEW_NODES = 31
+
+
+class SplitTests:
+    """Which rows, given as (slot, row), go left at a split. Trees repeat the same few cuts, so outcomes are kept."""
+
+    def __init__(self, slots: np.ndarray):
+        remembered = lru_cache(_MOST_REMEMBERED_OUTCOMES // max(1, slots.shape[1]))
+        self.slots = slots
+        self.at_most = remembered(lambda slot, cut: slots[slot] <= slots.dtype.type(cut))
+        self._codes = cache(lambda slot: slots[slot].astype(np.intp))
+
+    def among(self, slot: int, codes: Sequence[float]) -> np.ndarray:
+        """Which rows have one of the ascending ``codes`` in a slot."""
+        listed = np.zeros(int(codes[-1]) + 2 if len(codes) else 1, dtype=bool)
+        listed[np.asarray(codes, dtype=np.intp)] = True
+        return listed.take(self._codes(slot), mode="clip")
 
 
 def route(tree: Tree, slots: np.ndarray, reached: np.ndarray, first: int = 0) -> np.ndarray:
@@ -30,14 +50,26 @@ def route(tree: Tree, slots: np.ndarray, reached: np.ndarray, first: int = 0) ->
     return reached
 
 
-def leaves(tree: Tree, slots: np.ndarray) -> np.ndarray:
-    """The node in which each row ends."""
-    return route(tree, slots, np.zeros(slots.shape[1], np.min_scalar_type(len(tree[0]))))
+def leaves(tree: Tree, rows: np.ndarray | SplitTests) -> np.ndarray:
+    """The node in which each row ends. Trees that see the same rows should share their ``SplitTests``."""
+    (nodes, members), tests = tree, SplitTests(rows) if isinstance(rows, np.ndarray) else rows
+    if 1 < len(nodes) <= _FEW_NODES:
+        return _leaves_below(0, nodes.tolist(), members, tests)
+    return route(tree, tests.slots, np.zeros(tests.slots.shape[1], np.min_scalar_type(len(nodes))))
+
+
+def _leaves_below(node: int, table: list[tuple], members: dict, tests: SplitTests) -> np.ndarray | np.uint8:
+    slot, left, right, cut, *_ = table[node]
+    if slot < 0:
+        return np.uint8(node)
+    low, high = _leaves_below(left, table, members, tests), _leaves_below(right, table, members, tests)
+    goes_left = tests.among(slot, members[node]) if node in members else tests.at_most(slot, cut)
+    return high - goes_left.view(np.uint8) * (high - low)
 
 
-def leaf_outputs(tree: Tree, slots: np.ndarray) -> np.ndarray:
+def leaf_outputs(tree: Tree, rows: np.ndarray | SplitTests) -> np.ndarray:
     """What the tree adds to each row's margin."""
-    return tree[0]["value"].take(leaves(tree, slots))
+    return tree[0]["value"].take(leaves(tree, rows))
 
 
 def as_slots(features: pa.Array) -> np.ndarray:

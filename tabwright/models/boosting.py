@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from tabwright.kernels.tree_growth import Residuals, Rules, Sapling, advanced, prepare_worker, signed
-from tabwright.kernels.tree_tables import Tree, bin_edges, labelled_slots, value_steps
+from tabwright.kernels.tree_tables import SplitTests, Tree, bin_edges, labelled_slots, value_steps
 from tabwright.models.model import BoostingParams
 
 # Margins are stored after each job. Within one, every stage applies the job's earlier trees anew.
@@ -112,7 +112,7 @@ def _grow_in_block(blocks: RDD, rules: Rules, ensembles: dict[int | None, list[T
         prepare_worker()
         at, (bins, labels) = item
         labels, trees = signed(labels, positives[at]), []
-        margins = advanced(np.zeros(len(labels)), bins, earlier.value[positives[at]])
+        margins = advanced(np.zeros(len(labels)), SplitTests(bins), earlier.value[positives[at]])
         for number in numbers:
             sapling, residuals = Sapling(number), Residuals(0, bins, labels, margins, number, rules)
             while sapling.open:
@@ -160,7 +160,7 @@ def _with_margins(blocks: RDD, trees: Callable[[], list[list[Tree]]]) -> RDD:
     def advance(block: tuple) -> tuple:
         bins, labels, *margins = block
         margins = margins or [np.zeros(len(labels))] * len(trees())
-        return bins, labels, *(advanced(own, bins, added) for own, added in zip(margins, trees()))
+        return bins, labels, *(advanced(own, SplitTests(bins), added) for own, added in zip(margins, trees()))
 
     return blocks.mapValues(advance).persist(_CACHED)
 
@@ -196,7 +196,7 @@ def _level(rules: Rules, positives: Sequence[int | None], job: Sequence[int]) ->
         def summed(sapling: Sapling, positive: int | None, before: np.ndarray, added: list[Tree]) -> np.ndarray | int:
             if not sapling.open:
                 return 0
-            now = advanced(before, bins, added)
+            now = advanced(before, SplitTests(bins), added)
             return Residuals(index, bins, signed(labels, positive), now, sapling.number, rules).sums(sapling)
 
         sums = list(map(summed, saplings, positives, margins, trees))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tabwright.kernels.tree_growth import advanced, signed
 from tabwright.kernels.tree_shapley import Split, TreePaths
 from tabwright.kernels.tree_swaps import Fork
-from tabwright.kernels.tree_tables import NODE, Tree, as_slots, labelled_slots, leaf_outputs, leaves
+from tabwright.kernels.tree_tables import NODE, SplitTests, Tree, as_slots, labelled_slots, leaf_outputs, leaves
 from tabwright.storage import scratch_folder, write_text
 
 # A tree's number, description and weight.
@@ -140,8 +140,8 @@ def _depth_first(nodes: np.ndarray) -> Iterator[int]:
 def count_leaf_rows(rows: DataFrame, trees: Sequence[Tree]) -> list[list[int]]:
     """For each tree, how many of the labelled rows end in each leaf from left to right."""
 
-    def counts(slots: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(leaves(tree, slots), minlength=len(tree[0])) for tree in trees])
+    def counts(tests: SplitTests, _: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(leaves(tree, tests), minlength=len(tree[0])) for tree in trees])
 
     by_tree = np.split(_summed(rows, counts), np.cumsum([len(nodes) for nodes, _ in trees]))
     return [
@@ -153,12 +153,12 @@ def count_leaf_rows(rows: DataFrame, trees: Sequence[Tree]) -> list[list[int]]:
 def mean_losses(rows: DataFrame, ensembles: Sequence[Sequence[Tree]], positives: Sequence[int | None]) -> list[float]:
     """The mean loss after each round, summed over the ensembles: deviance for a positive class, else squared error."""
 
-    def losses(slots: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def losses(tests: SplitTests, labels: np.ndarray) -> np.ndarray:
         totals = np.zeros(len(ensembles[0]))
         for trees, positive in zip(ensembles, positives):
             targets, margins = signed(labels, positive), np.zeros(len(labels))
             for number, tree in enumerate(trees):
-                margins += leaf_outputs(tree, slots)
+                margins += leaf_outputs(tree, tests)
                 if positive is None:
                     totals[number] += np.square(targets - margins).sum()
                 else:
@@ -169,12 +169,12 @@ def mean_losses(rows: DataFrame, ensembles: Sequence[Sequence[Tree]], positives:
     return (sums[:-1] / sums[-1]).tolist() if len(sums) else [float("nan")] * len(ensembles[0])
 
 
-def _summed(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of an array that is taken of every batch's inputs, as (slot, row), and labels."""
+def _summed(rows: DataFrame, measure: Callable[[SplitTests, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of an array that is taken of every batch's inputs and labels."""
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slots, labels in labelled_slots(batches):
-            values = measure(slots, labels).astype(float)
+            values = measure(SplitTests(slots), labels).astype(float)
             yield pa.record_batch({"place": np.arange(len(values)), "value": values})
 
     sums = rows.mapInArrow(measured, "place bigint, value double").groupBy("place").sum("value")
@@ -186,8 +186,8 @@ def ensemble_margins(ensembles: Sequence[Sequence[Tree]], inputs: str) -> Column
 
     @F.arrow_udf("array<double>")
     def margins(features: pa.Array) -> pa.Array:
-        slots = as_slots(features)
-        scores = np.column_stack([advanced(np.zeros(len(features)), slots, trees) for trees in ensembles])
+        tests = SplitTests(as_slots(features))
+        scores = np.column_stack([advanced(np.zeros(len(features)), tests, trees) for trees in ensembles])
         return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(ensembles), scores.ravel())
 
     return margins(inputs)
@@ -198,10 +198,10 @@ def with_round_scores(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def running_sums(features: pa.Array) -> pa.Array:
-        slots = as_slots(features)
+        tests = SplitTests(as_slots(features))
         scores, margins = np.empty((len(features), len(trees))), np.zeros(len(features))
         for number, tree in enumerate(trees):
-            margins += leaf_outputs(tree, slots)
+            margins += leaf_outputs(tree, tests)
             scores[:, number] = margins
         return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(trees), scores.ravel())
 

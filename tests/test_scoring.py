@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
+from tabwright.kernels.tree_tables import NODE, SplitTests, leaves, route
 from tabwright.models.model import BoostedModel, BoostingParams
 from tabwright.models.training import fit_multiclass
 from tests.support import physical_plan
@@ -21,3 +22,13 @@ def test_a_loaded_model_gives_the_margins_of_mllib_without_building_its_models(s
         assert physical_plan(model.predict(planted(spark))).count("margins(") == 1
     both = model.ensembles[2].transform(scored.withColumn("features", array_to_vector(F.col("values"))))
     np.testing.assert_allclose(*zip(*both.select(F.col("margins")[2], "prediction").collect()), atol=1e-12)
+
+
+def test_trees_that_repeat_a_cut_test_it_once_and_reach_the_same_leaves():
+    slots = np.random.default_rng(0).integers(0, 9, (2, 500)).astype(float)
+    leaf, tests = (-1, -1, -1, 0, 0, 0, 0), SplitTests(slots)
+    nodes = np.array([(0, 1, 2, 4.0, 0, 0, 0), (1, 3, 4, 0, 0, 0, 0), leaf, leaf, leaf], NODE)
+    for codes in ([0], [1, 5], [2, 3, 8]):
+        tree = (nodes, {1: np.array(codes)})
+        np.testing.assert_array_equal(leaves(tree, tests), route(tree, slots, np.zeros(500, np.uint8)))
+    assert tests.at_most.cache_info().misses == 1
