@@ -1,8 +1,19 @@
 """What fits over several blocks spend on rounds and stages."""
 
-from tabwright.models import training
+import pytest
+
+from tabwright.models import boosting, training
 from tabwright.models.model import BoostedModel, BoostingParams, Task
-from tests.test_boosting import training_set
+from tabwright.models.search import SearchSpace, random_search
+from tests.test_boosting import LAYOUTS, ROLES, planted, training_set
+
+
+@pytest.fixture
+def exchanges(monkeypatch):
+    """Gains an entry for every stage in which the blocks exchange their sums."""
+    exchange, seen = boosting._exchange, []
+    monkeypatch.setattr(boosting, "_exchange", lambda *arguments: seen.append(1) or exchange(*arguments))
+    return seen
 
 
 def test_a_fit_over_several_blocks_ends_soon_after_its_patience(spark, monkeypatch):
@@ -17,3 +28,25 @@ def test_a_fit_over_several_blocks_ends_soon_after_its_patience(spark, monkeypat
     monkeypatch.setattr(training, "_metric_curve", lambda *_: [100 + abs(200 - at) for at in range(attempts[-1])])
     _, stop = training.boost(data, BoostingParams(rounds=1000, patience=100))
     assert stop == (200, 300, True) and attempts[-1] < 350
+
+
+def test_the_candidates_of_a_search_share_the_stages_of_their_fold(spark, monkeypatch, exchanges):
+    rows = planted(spark, 0, 3000)
+    space = SearchSpace({"max_depth": [1, 2], "max_bins": [16, 300]}, rounds=2, candidates=4, folds=2)
+    expected = random_search(rows, "x", ROLES, "y", space, BoostingParams()).trials
+    for setting in LAYOUTS["blocks"]:
+        monkeypatch.setattr(*setting)
+    trials = random_search(rows, "x", ROLES, "y", space, BoostingParams()).trials
+    assert [trial.fold_rmse for trial in trials] == [pytest.approx(trial.fold_rmse, rel=1e-10) for trial in expected]
+    assert len(exchanges) == space.folds * space.rounds * 2
+
+
+def test_fits_that_share_stages_sample_and_stop_as_they_do_alone(spark, monkeypatch):
+    data = training_set(spark, monkeypatch, Task.REGRESSION, "blocks")
+    settings = [
+        BoostingParams(rounds=3, max_depth=3, subsample=0.8, feature_fraction=0.7),
+        BoostingParams(rounds=12, max_depth=1, learning_rate=1.9, max_bins=64, patience=2),
+    ]
+    alone = [training.boost(data, params) for params in settings]
+    together = training.boost_together(data, settings)
+    assert [(model.curve, stop) for model, stop in together] == [(model.curve, stop) for model, stop in alone]
