@@ -60,6 +60,12 @@ class Sapling:
         """The tree so far, with bin numbers for cuts."""
         return self.nodes, self.members
 
+    @property
+    def first_split(self) -> tuple:
+        """For a tree of one level, all that decides which rows are summed for the second."""
+        left = tuple(self.members[0].tolist()) if self.members else float(self.nodes["cut"][0])
+        return int(self.nodes["slot"][0]), left, *self.counted().tolist()
+
     def counted(self) -> np.ndarray:
         """Which of the open nodes have their rows summed."""
         if self.parents is None:
@@ -180,36 +186,67 @@ class Residuals:
 
 
 class Grower:
-    """One task's part in growing the trees of the rounds ``numbers``. Its ``state`` goes from stage to stage."""
+    """One task's part in growing the trees of the rounds ``numbers``. Its ``state`` goes from stage to stage.
+
+    A round moves the residuals of all blocks alike. From the change in its own root sums a task can therefore foresee
+    the first split of the next tree, and it sums the level below that split in the same stage. Those sums are used
+    only if every task foresaw the split that the true totals choose, so the trees are the same either way.
+    """
 
-    def __init__(self, rules: Rules, numbers: range, trees: Sequence[Tree] = (), sapling: dict | None = None):
+    def __init__(
+        self,
+        rules: Rules,
+        numbers: range,
+        trees: Sequence[Tree] = (),
+        sapling: dict | None = None,
+        own_root: np.ndarray | None = None,
+        root: np.ndarray | None = None,
+    ):
         self.rules, self.numbers, self.trees = rules, numbers, list(trees)
-        self.sapling = sapling and Sapling(**sapling)
+        self.sapling, self.own_root, self.root = sapling and Sapling(**sapling), own_root, root
 
     @property
     def state(self) -> dict:
         """The progress so far, as plain values."""
-        return {"trees": self.trees, "sapling": self.sapling and vars(self.sapling)}
+        sapling = self.sapling and vars(self.sapling)
+        return {"trees": self.trees, "sapling": sapling, "own_root": self.own_root, "root": self.root}
 
     def sums(self, block: int, tests: SplitTests, labels: np.ndarray, margins: np.ndarray, stages: int) -> dict:
         """The block's sums for the next level, given its margins before these rounds and the ``stages`` left."""
+        # Rows that are drawn anew for each tree say nothing about how the other blocks have changed.
+        foresees = self.root is not None and self.rules.subsample == 1 and self.rules.levels > 1
         if self.sapling is None:
-            if len(self.trees) == len(self.numbers) or stages < self.rules.levels:
+            if len(self.trees) == len(self.numbers) or stages + foresees < self.rules.levels:
                 return {}
             self.sapling = Sapling(self.numbers[len(self.trees)])
         margins = advanced(margins, tests, self.trees)
         residuals = Residuals(block, tests.slots, labels, margins, self.sapling.number, self.rules)
-        return {_OPEN: residuals.sums(self.sapling)}
+        sums = {_OPEN: residuals.sums(self.sapling)}
+        if not self.sapling.depth:
+            if foresees and (likely := self._foreseen(sums[_OPEN])).open:
+                sums[likely.first_split] = residuals.sums(likely)
+            self.own_root = sums[_OPEN]
+        return sums
 
     def split(self, sums: dict) -> None:
         """Go on by the ``sums`` of all blocks."""
         if self.sapling is None:
             return
         self.sapling.split(sums[_OPEN], self.rules)
+        if self.sapling.depth == 1:
+            self.root = sums[_OPEN]
+            if self.sapling.open and self.sapling.first_split in sums:
+                self.sapling.split(sums[self.sapling.first_split], self.rules)
         if not self.sapling.open:
             self.trees.append(self.sapling.tree)
             self.sapling = None
 
+    def _foreseen(self, own_root: np.ndarray) -> Sapling:
+        """The tree after its first split, if the rows of each cell have moved in all blocks as they have here."""
+        likely, scale = Sapling(self.sapling.number), self.root[0] / np.maximum(own_root[0], 1)
+        likely.split(self.root + scale * (own_root - self.own_root), self.rules)
+        return likely
+
 
 def added_up(received: dict[int, list[dict]]) -> list[dict]:
     """For each ensemble, the totals of the sums that every sender took.

@@ -3,7 +3,8 @@
 A tree level is one stage. Each task sums its block's residuals by node and bin, a shuffle hands every task the sums
 of all blocks, and from those all tasks choose the same splits. Several rounds make one job, and only finished trees
 reach the driver. A training set small enough to be one block has nothing to exchange, and needs no stage per level.
-Ensembles over the same rows share their stages, even if their settings and bins differ.
+Ensembles over the same rows share their stages, even if their settings and bins differ. The first two levels of a
+tree mostly share one too: see ``Grower``.
 """
 
 import pickle

@@ -1,5 +1,6 @@
 """What fits over several blocks spend on rounds and stages."""
 
+import numpy as np
 import pytest
 
 from tabwright.models import boosting, training
@@ -50,3 +51,13 @@ def test_fits_that_share_stages_sample_and_stop_as_they_do_alone(spark, monkeypa
     alone = [training.boost(data, params) for params in settings]
     together = training.boost_together(data, settings)
     assert [(model.curve, stop) for model, stop in together] == [(model.curve, stop) for model, stop in alone]
+
+
+def test_foreseen_first_splits_save_stages_and_change_no_tree(spark, monkeypatch, exchanges):
+    binned = training_set(spark, monkeypatch, Task.REGRESSION, "blocks").binned(8)
+    params = BoostingParams(max_depth=2, learning_rate=0.1)
+    grown = binned.grow(params, [None], (), 10)
+    assert len(exchanges) <= 16
+    # The first tree of a job has no earlier sums to foresee its split from.
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_JOB", 1)
+    np.testing.assert_equal(grown, binned.grow(params, [None], (), 10))
