@@ -20,3 +20,8 @@ def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of some steps that all run at once."""
+    return concurrently(spark, lambda step: step(), steps, len(steps))

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from queue import SimpleQueue
 from threading import Lock
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.concurrency import concurrently
+from tabwright.concurrency import concurrently, side_by_side
 from tabwright.functions.metrics import RMSE, Metric
 from tabwright.kernels.tree_tables import Tree
 from tabwright.models.boosting import BinnedRows, grow_together
@@ -279,15 +280,34 @@ def fit(
 def fit_all_rows(
     df: DataFrame, id_column: str, roles: ColumnRoles, label: str, task: Task, params: BoostingParams
 ) -> BoostedModel:
-    """Fit on every labelled row. With a patience, the learning curve of a held-out fifth first sets the rounds."""
-    labelled, spent = df.dropna(subset=[label]), 0
-    if params.patience:
-        fitting, held_out = holdout_parts(holdout_split(labelled, id_column, seed=params.seed))
+    """Fit on every labelled row. With a patience, the learning curve of a held-out fifth sets the rounds.
+
+    That curve's best round can only move on, so the fit on all rows follows it instead of waiting for its end.
+    """
+    labelled, needed = df.dropna(subset=[label]), SimpleQueue()
+    if not params.patience:
+        return fit(TrainingSet.build(labelled, roles, label, task), params)
+
+    def lead() -> int:
+        try:
+            fitting, held_out = holdout_parts(holdout_split(labelled, id_column, seed=params.seed))
+            if fitting.isEmpty():
+                return 0
+            run = _Run(TrainingSet.build(fitting, roles, label, task, held_out), params)
+            while run.outcome is None:
+                needed.put(run.judge(*_fit_rounds(run.data, params, run.rounds)).best_round + 1)
+            return run.rounds
+        finally:
+            needed.put(None)
+
+    def follow() -> BoostedModel:
         # A single row is all held out, and one tree learns it.
-        trial = None if fitting.isEmpty() else fit(TrainingSet.build(fitting, roles, label, task, held_out), params)
-        spent = trial.rounds_fitted if trial else 0
-        params = replace(params, rounds=trial.rounds if trial else 1, patience=None)
-    model = fit(TrainingSet.build(labelled, roles, label, task), params)
+        data, rounds = TrainingSet.build(labelled, roles, label, task), 1
+        for rounds in iter(needed.get, None):
+            data = replace(data, grown=data.binned(params.max_bins).grow(params, data.positives, data.grown, rounds))
+        return fit(data, replace(params, rounds=rounds, patience=None))
+
+    spent, model = side_by_side(df.sparkSession, lead, follow)
     return replace(model, rounds_fitted=spent + model.rounds_fitted)
 
 
