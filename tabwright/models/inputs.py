@@ -8,6 +8,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.concurrency import side_by_side
 from tabwright.functions.base import computed_once, quoted
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.encoding import Vocabulary
@@ -42,14 +43,17 @@ class InputEncoder:
     def fit(cls, train: DataFrame, roles: ColumnRoles) -> Self:
         """Learn the levels of each category and the mean of each number."""
         finite = F.when(F.abs("value") < float("inf"), F.col("value"))
-        numbers = group_named(
+        by_column = group_named(
             number_cells(train, roles.numeric), ["column_name"], mean=F.avg(finite), gaps=F.bool_or(finite.isNull())
-        ).collect()
+        )
+        numbers, vocabulary = side_by_side(
+            train.sparkSession, by_column.collect, lambda: Vocabulary.fit(train, roles.categorical)
+        )
         means = dict.fromkeys(roles.numeric, 0.0) | {name: mean for name, mean, _ in numbers if mean is not None}
         # The last digits of a distributed sum depend on the partitioning, and would carry over into the trees.
         means = {name: float(f"{mean:.12g}") for name, mean in means.items()}
         flagged = sorted(name for name, mean, gaps in numbers if gaps and mean is not None)
-        return cls(list(roles.features), Vocabulary.fit(train, roles.categorical), means, flagged)
+        return cls(list(roles.features), vocabulary, means, flagged)
 
     def only(self, features: Collection[str]) -> Self:
         """The encoder that the same training rows give for some of the features."""

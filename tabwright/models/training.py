@@ -76,19 +76,27 @@ class TrainingSet:
         if label in roles.features:
             raise ValueError(f"The label {label!r} must not be a feature.")
         train = train.dropna(subset=[label])
-        row_count, classes = _inspect_labels(train, label, task, max_classes)
-        encoder = InputEncoder.fit(train, roles)
-
+        (row_count, classes), encoder = side_by_side(
+            train.sparkSession,
+            lambda: _inspect_labels(train, label, task, max_classes),
+            lambda: InputEncoder.fit(train, roles),
+        )
         tasks = task_count(row_count * len(encoder.slots))
-        rows = _encode(train.withColumn("_place", F.expr("xxhash64(*)")), encoder, label, "_place")
-        rows = checkpoint(rows.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place"))
-        if validation is not None:
-            validation = checkpoint(_encode(validation, encoder, label))
-            validation_count = validation.count()
-            if not validation_count:
+
+        def fitting_rows() -> DataFrame:
+            rows = _encode(train.withColumn("_place", F.expr("xxhash64(*)")), encoder, label, "_place")
+            return checkpoint(rows.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place"))
+
+        def validation_rows() -> DataFrame | None:
+            if validation is None:
+                return None
+            rows = checkpoint(_encode(validation, encoder, label))
+            count = rows.count()
+            if not count:
                 raise ValueError(f"No validation row has a value for {label!r}.")
-            validation = validation.coalesce(max(tasks, task_count(validation_count * len(encoder.slots))))
-        return cls(task, classes, encoder, row_count, rows, validation)
+            return rows.coalesce(max(tasks, task_count(count * len(encoder.slots))))
+
+        return cls(task, classes, encoder, row_count, *side_by_side(train.sparkSession, fitting_rows, validation_rows))
 
     def only(self, features: Sequence[str]) -> Self | None:
         """The set for some of its features, without encoding the rows again. None if they call for fewer blocks."""

@@ -1,9 +1,12 @@
 """Fits on the same rows encode them once."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 
 from tabwright.functions.metrics import rmse
+from tabwright.models import training
 from tabwright.models.elimination import recursive_elimination
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.model import BoostingParams, Task
@@ -53,3 +56,15 @@ def test_two_studies_share_the_encoded_rows_of_their_folds(spark, encoders):
     sets = FoldSets(folded, ROLES, "y")
     given, chosen = (cross_validate(folded, ROLES, "y", params, 2, sets) for params in (SHORT, lambda _: SHORT))
     assert given.summary() == chosen.summary() and len(encoders) == 2
+
+
+def test_fitting_and_validation_rows_are_stored_side_by_side(spark, monkeypatch):
+    store, both = training.checkpoint, Barrier(2, timeout=60)
+
+    def meeting(rows):
+        both.wait()
+        return store(rows)
+
+    monkeypatch.setattr(training, "checkpoint", meeting)
+    data = TrainingSet.build(planted(spark), ROLES, "grade", Task.MULTICLASS, planted(spark, 1500, 2000))
+    assert (data.rows.count(), data.validation.count(), data.classes) == (1500, 500, ["0", "1", "2"])
