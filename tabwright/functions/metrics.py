@@ -37,13 +37,23 @@ def p4_score(label: ColumnLike, margin: ColumnLike) -> Column:
     return F.try_divide(4 * tp * tn, 4 * tp * tn + (tp + tn) * (fp + fn))
 
 
+def p4_of_counts(tp: float, tn: float, fp: float, fn: float) -> float | None:
+    """``p4_score`` of confusion counts that are already taken."""
+    whole = 4 * tp * tn + (tp + tn) * (fp + fn)
+    return 4 * tp * tn / whole if whole else None
+
+
 @dataclass(frozen=True)
 class Metric:
-    """A measure that can steer early stopping: an aggregate of (label, raw score) and its direction."""
+    """A measure that can steer early stopping: an aggregate of (label, raw score) and its direction.
+
+    One that depends on the ``confusion_counts`` alone can say how, and then needs no row per score and round.
+    """
 
     aggregate: Callable[[ColumnLike, ColumnLike], Column]
     maximize: bool = False
+    of_counts: Callable[[float, float, float, float], float | None] | None = None
 
 
 RMSE = Metric(rmse)
-P4 = Metric(p4_score, maximize=True)
+P4 = Metric(p4_score, maximize=True, of_counts=p4_of_counts)

@@ -17,7 +17,7 @@ from tabwright.kernels.tree_tables import Tree
 from tabwright.models.boosting import BinnedRows, Watch, grow_together, is_worth_watching
 from tabwright.models.inputs import InputEncoder
 from tabwright.models.model import BoostedModel, BoostingParams, Task
-from tabwright.models.trees import count_leaf_rows, mean_losses, with_round_scores
+from tabwright.models.trees import confusion_by_round, count_leaf_rows, mean_losses, with_round_scores
 from tabwright.operators.columns import ColumnRoles
 from tabwright.operators.evaluation import TIE_TOLERANCE, metric_by_round
 from tabwright.operators.splits import holdout_parts, holdout_split
@@ -411,9 +411,11 @@ def _model_of(data: TrainingSet, params: BoostingParams, grown: Sequence[list[Tr
 def _metric_curve(model: BoostedModel, rows: DataFrame, metric: Metric) -> list[float | None]:
     if model.task is Task.MULTICLASS:
         raise ValueError("A metric needs exactly one margin per label, and a multiclass model has one per class.")
+    numbered = rows.withColumn("label", F.col("label").cast("double"))
     if metric is RMSE:
-        numbered = rows.withColumn("label", F.col("label").cast("double"))
         return [math.sqrt(loss) for loss in mean_losses(numbered, model.tables, [None])]
+    if metric.of_counts:
+        return [metric.of_counts(*counts) for counts in confusion_by_round(numbered, model.tables[0])]
     scores = with_round_scores(rows, model.tables[0])
     values = dict(metric_by_round(scores, [], "label", "round_scores", metric).collect())
     return [values.get(number) for number in range(model.rounds)]

@@ -169,6 +169,21 @@ def mean_losses(rows: DataFrame, ensembles: Sequence[Sequence[Tree]], positives:
     return (sums[:-1] / sums[-1]).tolist() if len(sums) else [float("nan")] * len(ensembles[0])
 
 
+def confusion_by_round(rows: DataFrame, trees: Sequence[Tree]) -> list[list[float]]:
+    """The counts tp, tn, fp and fn after each round, of the rows whose label is 0 or 1."""
+
+    def counts(tests: SplitTests, labels: np.ndarray) -> np.ndarray:
+        ones, zeros, margins, hits = labels == 1, labels == 0, np.zeros(len(labels)), []
+        for tree in trees:
+            margins += leaf_outputs(tree, tests)
+            positive = margins > 0
+            hits.append((np.count_nonzero(positive & ones), np.count_nonzero(positive & zeros)))
+        tp, fp = np.array(hits).T
+        return np.column_stack([tp, zeros.sum() - fp, fp, ones.sum() - tp]).ravel()
+
+    return _summed(rows, counts).reshape(-1, 4).tolist() or [[0.0] * 4 for _ in trees]
+
+
 def _summed(rows: DataFrame, measure: Callable[[SplitTests, np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of an array that is taken of every batch's inputs and labels."""
 
