@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tabwright.kernels.tree_tables import SplitTests
+
 _CELLS_PER_BLOCK = 100_000
 
 
@@ -32,25 +34,21 @@ class TreePaths(NamedTuple):
     features: np.ndarray
 
 
-def goes_left(split: Split, slots: np.ndarray) -> np.ndarray:
-    """Which rows a split sends left, for inputs as (slot, row)."""
-    if not split.categorical:
-        return slots[split.slot] <= split.left[0]
-    is_left = np.zeros(int(max(split.left, default=0)) + 2, dtype=bool)
-    is_left[np.array(split.left, dtype=int)] = True
-    return is_left.take(slots[split.slot].astype(int), mode="clip")
+def goes_left(split: Split, tests: SplitTests) -> np.ndarray:
+    """Which rows a split sends left."""
+    return tests.among(split.slot, split.left) if split.categorical else tests.at_most(split.slot, split.left[0])
 
 
 def contributions(trees: Sequence[TreePaths], inputs: np.ndarray, feature_count: int) -> np.ndarray:
     """Each feature's contribution to each row's score, as (row, feature), for inputs as (row, slot)."""
     result = np.zeros((feature_count, len(inputs)))
-    slots = np.ascontiguousarray(inputs.T)
+    tests = SplitTests(np.ascontiguousarray(inputs.T))
     for tree in trees:
         if not tree.splits:
             continue
         used, term_owner = np.unique(tree.features, return_inverse=True)
         ownership = np.eye(len(used))[:, term_owner.ravel()]
-        patterns, pattern_of_row = _patterns(np.array([goes_left(split, slots) for split in tree.splits]))
+        patterns, pattern_of_row = _patterns(np.array([goes_left(split, tests) for split in tree.splits]))
         by_pattern = np.empty((len(used), patterns.shape[1]))
         block = max(1, _CELLS_PER_BLOCK // tree.shares.size)
         for start in range(0, patterns.shape[1], block):

@@ -1,6 +1,7 @@
 """A tree ensemble's scores with one feature at a time taken from another row.
 
 Every split is tested once on either row, and a swap is followed only through the subtrees that read its feature.
+A tree costs nothing for the features that it does not read.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from tabwright.kernels.tree_shapley import Split, goes_left
+from tabwright.kernels.tree_tables import SplitTests
 
 
 class Fork(NamedTuple):
@@ -24,21 +26,24 @@ def swapped_scores(
     trees: Sequence[tuple[Fork | np.integer, np.ndarray]], own: np.ndarray, lent: np.ndarray, features: Sequence[str]
 ) -> np.ndarray:
     """The scores as (row, swapped feature), for inputs as (row, slot). A tree is its root and its leaf values."""
-    scores = np.zeros((len(features), len(own)))
-    own, lent = np.ascontiguousarray(own.T), np.ascontiguousarray(lent.T)
+    scores, changes = np.zeros(len(own)), np.zeros((len(features), len(own)))
+    places = {feature: at for at, feature in enumerate(features)}
+    tests = [SplitTests(np.ascontiguousarray(rows.T)) for rows in (own, lent)]
     for root, leaf_values in trees:
-        outputs = {feature: leaf_values.take(leaves) for feature, leaves in _reached(root, own, lent).items()}
-        for score, feature in zip(scores, features):
-            score += outputs.get(feature, outputs[None])
-    return scores.T
+        reached = _reached(root, *tests)
+        unswapped = leaf_values.take(reached[None])
+        scores += unswapped
+        for feature in reached.keys() & places.keys():
+            changes[places[feature]] += leaf_values.take(reached[feature]) - unswapped
+    return (scores + changes[[places[feature] for feature in features]]).T
 
 
-def _reached(node: Fork | np.integer, own: np.ndarray, lent: np.ndarray) -> dict[str | None, np.ndarray]:
+def _reached(node: Fork | np.integer, own: SplitTests, lent: SplitTests) -> dict[str | None, np.ndarray]:
     """Each row's leaf by the feature that is swapped, and under ``None`` without a swap."""
     if isinstance(node, np.integer):
         return {None: node}
     left, right = _reached(node.left, own, lent), _reached(node.right, own, lent)
-    own_turn, lent_turn = goes_left(node.split, own), goes_left(node.split, lent)
+    own_turn, lent_turn = (goes_left(node.split, tests).view(np.uint8) for tests in (own, lent))
     reached = {}
     for feature in {node.feature, *left, *right}:
         low, high = left.get(feature, left[None]), right.get(feature, right[None])

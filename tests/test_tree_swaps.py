@@ -1,7 +1,10 @@
 """Shuffling features inside a model's trees gives what scoring every shuffled row gives."""
 
+import numpy as np
 import pytest
 
+from tabwright.kernels.tree_shapley import Split
+from tabwright.kernels.tree_swaps import Fork, swapped_scores
 from tabwright.models.importance import permutation_importance
 from tabwright.models.model import BoostingParams
 from tabwright.models.training import fit_binary, fit_multiclass
@@ -31,3 +34,16 @@ def test_a_model_loses_the_same_accuracy_as_its_predict_function(spark, fit, lab
     assert shuffles(model) == expected
     assert {feature for feature, *_, drop in expected if drop} == {"kind", "x", "gappy"}
     assert {drop for *_, drop in shuffles(model, ROLES.features)} == {0}
+
+
+def test_a_tree_costs_nothing_for_the_features_that_it_does_not_read():
+    operations = []
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, function, method, *inputs, **options):
+            operations.append(function)
+            return getattr(function, method)(*map(np.asarray, inputs), **options)
+
+    tree = Fork(Split(0, False, [0.5]), "0", np.uint8(0), np.uint8(1)), np.array([1.0, 5.0]).view(Watched)
+    scores = swapped_scores([tree], np.zeros((3, 50)), np.ones((3, 50)), list(map(str, range(50))))
+    assert scores.tolist() == [[5.0] + [1.0] * 49] * 3 and len(operations) <= 3
